@@ -1,0 +1,19 @@
+"""Loading the store continuously. Each batch is an ordinary load, so a replayed one changes nothing."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from consensa.operators.feeds import ADMISSIONS, HospitalFeed
+from consensa.store import Store
+from consensa.store.loads import load_hospital_feed, load_nested_records
+from consensa.streaming.runner import Runner
+
+
+def stream_hospital_feed(store: Store, rows: DataFrame, runner: Runner, feed: HospitalFeed = ADMISSIONS) -> StreamingQuery:
+    """Merge a hospital feed as it arrives. The store itself remembers what was seen, so the stream holds no state."""
+    return runner.for_each_batch(rows, lambda batch: load_hospital_feed(store, batch, feed))
+
+
+def stream_nested_records(store: Store, records: DataFrame, runner: Runner) -> StreamingQuery:
+    """Apply nested records as they arrive, in any order: an older record never overwrites a newer one."""
+    return runner.for_each_batch(records, lambda batch: load_nested_records(store, batch, in_sequence=True))
