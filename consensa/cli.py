@@ -70,14 +70,14 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> str:
         loaded = loads.load_nested_records(store, tables.read(options.feed), strict=strict)
     else:
         loaded = loads.load_hospital_feed(store, tables.read(options.feed), _FEEDS[options.feed], strict=strict)
-    return f"{store.name} is at version {loaded.version}"
+    return _summary(loaded)
 
 
 def _load_ancestry(spark: SparkSession, options: argparse.Namespace) -> str:
     """Replace a store's predicted ancestries with those of the laboratory's file."""
     store = Store.open(spark, options.store)
     loaded = loads.load_ancestry(store, read_sample_stats_tsv(spark, options.tsv), strict=not options.quarantine)
-    return f"{store.name} is at version {loaded.version}"
+    return _summary(loaded)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -128,6 +128,10 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     write_report(records, taxonomy, read_sample_stats_tsv(spark, options.tsv), options.output)
 
 
+def _summary(loaded: loads.Loaded) -> str:
+    return f"version {loaded.snapshot.version}: {loaded.n_accepted()} accepted, {loaded.n_quarantined()} quarantined"
+
+
 def _parser() -> argparse.ArgumentParser:
     meanings = {
         "store": "the store's name in the catalog",

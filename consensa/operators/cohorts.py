@@ -58,8 +58,8 @@ def breakdown(participants: DataFrame, resolved: DataFrame, vocabulary: Vocabula
         .groupBy("programme", "group_code", "best_ethnicity_code")
         .agg(F.count("*").alias("n_participants"))
     )
+    everybody = participants.agg(F.count("*")).scalar()
     # The windows run over combinations of vocabulary codes, not over participants.
-    everybody = F.sum(n).over(Window.partitionBy())
     return cells.withColumns(
         {
             "share": n / F.sum(n).over(Window.partitionBy("programme", "group_code")),
@@ -86,8 +86,11 @@ def reassigned_from_other(reports: DataFrame, policy: Policy = STANDARD_POLICY)
         participants.where(F.col("n_other") > F.col("n_top_usable"))
         .groupBy("assigned_code")
         .agg(F.count("*").alias("n_participants"), F.sum("n_other").alias("n_other_reports"))
-        # One row per code is left for this window.
-        .withColumn("share", F.col("n_participants") / F.sum("n_participants").over(Window.partitionBy()))
+        # One row per code is left. Folding them into one gives their total without a second pass over the reports.
+        .agg(F.collect_list(F.struct("*")).alias("codes"), F.sum("n_participants").alias("n_selected"))
+        .select(F.inline("codes"), "n_selected")
+        .withColumn("share", F.col("n_participants") / F.col("n_selected"))
+        .drop("n_selected")
     )
 
 

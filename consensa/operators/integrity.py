@@ -11,7 +11,8 @@ from consensa.operators.feeds import TableReader, stack
 from consensa.operators.screening import screen_entries, screen_participants
 from consensa.operators.vocabulary import NATURAL_KEY, Vocabulary
 
-_EXAMPLES_IN_ERRORS = 5
+# A vocabulary lists codes, not data. This bound is what lets a store broadcast its own.
+MAX_CONCEPTS = 100_000
 
 
 class ForeignKey(NamedTuple):
@@ -97,13 +98,14 @@ def nulls_in_nested_records(records: DataFrame, vocabulary: Vocabulary) -> DataF
 
 
 def require_sound_vocabulary(concepts: DataFrame) -> None:
-    """Fail if a concept lacks its uid, code or code system, or if a uid or a pair of code and code system repeats."""
-    keys = concepts.select(F.explode(F.array(F.array(*NATURAL_KEY), F.array("uid"))).alias("key"))
-    is_incomplete = F.exists("key", lambda part: part.isNull())
-    faults = keys.groupBy("key").count().where((F.col("count") > 1) | is_incomplete)
-    examples = faults.orderBy(F.desc(F.size("key")), "key").take(_EXAMPLES_IN_ERRORS)
-    if examples:
-        raise VocabularyError(f"incomplete or repeated concept keys, such as {[row.key for row in examples]}")
+    """Fail if a uid, or a pair of code and code system, is incomplete or repeats, or if there are too many concepts."""
+    keys = concepts.select(F.explode(F.array(F.array(*NATURAL_KEY), F.array("uid"))).alias("key")).groupBy("key").count()
+    is_faulty = (F.col("count") > 1) | F.exists("key", lambda part: part.isNull())
+    n_keys, example = keys.agg(F.count("*"), F.max_by("key", F.when(is_faulty, F.size("key")))).first()
+    if example:
+        raise VocabularyError(f"the concept key {example} is incomplete or would be held twice")
+    if n_keys > 2 * MAX_CONCEPTS:
+        raise VocabularyError(f"a vocabulary may hold at most {MAX_CONCEPTS} concepts")
 
 
 def concept_usage(concepts: DataFrame, participants: DataFrame, reports: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 # A key is heavy when it holds this share of the rows, so there are at most 1,000 of them, and enough rows to matter.
 HEAVY_SHARE = 0.001
 HEAVY_MIN_ROWS = 10_000
+# Below this size Spark gives a shuffle a single task anyway.
+_ONE_TASK_BYTES = 1024 * 1024
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -34,6 +36,8 @@ def frequent_values(value: Column, share: float) -> Column:
 
 def heavy_keys(rows: DataFrame, *columns: str) -> dict[str, list]:
     """The heavy values of each column, found in one pass that shuffles only sketches."""
+    if estimated_bytes(rows) < _ONE_TASK_BYTES:
+        return {column: [] for column in columns}
     found = rows.agg(*[frequent_values(F.col(column), HEAVY_SHARE).alias(column) for column in columns]).first()
     return {column: [top["item"] for top in found[column] if top["count"] >= HEAVY_MIN_ROWS] for column in columns}
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from consensa.concurrency import run_together
 from consensa.errors import ConsensaError
 from consensa.operators.feeds import ADMISSIONS, stack
-from consensa.operators.screening import Enrolment, screen_entries, screen_nested, sound
+from consensa.operators.screening import screen_entries, screen_nested, sound
 from consensa.plans.inputs import Inputs, dropping
 from consensa.scratch import materialise, path_exists
 from consensa.store import Store, accounts, loads
@@ -42,7 +42,7 @@ def apc_load_restart(spark: SparkSession, folder: str) -> DataFrame:
         if visible != _fingerprint(lambda table: inputs.read(table.name)):
             raise ConsensaError("a load that was stopped half-way changed what readers see")
         loaded = loads.load_hospital_feed(store, inputs.read("apc"))
-        return materialise(accounts.participants_with_counts(loaded), "participants")
+        return materialise(accounts.participants_with_counts(loaded.snapshot), "participants")
 
 
 def concurrent_loads(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,8 +60,8 @@ def concurrent_loads(spark: SparkSession, folder: str) -> DataFrame:
         try:
             return run_together(
                 spark,
-                lambda: loads.load_hospital_feed(store, admissions),
-                lambda: loads.load_nested_records(store, records),
+                lambda: loads.load_hospital_feed(store, admissions).snapshot,
+                lambda: loads.load_nested_records(store, records).snapshot,
             )
         finally:
             finished.set()
@@ -105,7 +105,7 @@ def _fingerprint(read: Callable[[Table], DataFrame]) -> frozenset:
 
 
 def _accepted_rows(store: Store, admissions: DataFrame, records: DataFrame) -> dict[str, DataFrame]:
-    target = loads.FeedTarget.of(store, [ADMISSIONS.source], Enrolment())
+    target = loads.FeedTarget.of(store, [ADMISSIONS.source])
     admitted = sound(target.screen(admissions, ADMISSIONS))
     submitted = sound(screen_nested(records, target.vocabulary))
     return {

@@ -60,8 +60,8 @@ class Inputs(Tables):
         """``records``, with each code's label and super-category."""
         return with_labels(self.records(), self.taxonomy())
 
-    def buckets_for(self, *names: str) -> int:
-        """A bucket count for a store of these tables: one per core once they are worth it, more as buckets fill up."""
+    def partitions_for(self, *names: str) -> int:
+        """How many buckets or state partitions suit these tables: up to one per core, and more as those fill up."""
         size = sum(estimated_bytes(self.read(name)) for name in names)
         per_core = min(math.ceil(size / _SMALLEST_BUCKET_BYTES), self.spark.sparkContext.defaultParallelism)
         return min(max(1, per_core, math.ceil(size / _LARGEST_BUCKET_BYTES)), _MOST_BUCKETS)
@@ -74,7 +74,7 @@ class Inputs(Tables):
             self.spark,
             scratch_name(),
             new_folder(self.spark, "store"),
-            self.buckets_for(*incoming, *copied.values()),
+            self.partitions_for(*incoming, *copied.values()),
             concepts=self.read("concept"),
             **{role: self.read(name) for role, name in copied.items()},
         )

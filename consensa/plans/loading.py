@@ -16,7 +16,7 @@ def apc_load(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     with dropping(inputs.copy_store("apc")) as store:
         loaded = loads.load_hospital_feed(store, inputs.read("apc"))
-        return materialise(accounts.marked_reports(loaded), "reports")
+        return materialise(accounts.marked_reports(loaded.snapshot), "reports")
 
 
 def nested_record_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,7 +24,7 @@ def nested_record_load(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     with dropping(inputs.copy_store("participant_record")) as store:
         loaded = loads.load_nested_records(store, inputs.read("participant_record"))
-        return materialise(accounts.marked_reports(loaded), "reports")
+        return materialise(accounts.marked_reports(loaded.snapshot), "reports")
 
 
 def participant_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,17 +33,17 @@ def participant_upsert(spark: SparkSession, folder: str) -> DataFrame:
     records = inputs.read("participant_record")
     with dropping(inputs.copy_store("participant_record", reports=False)) as store:
         loaded = loads.upsert_participants(store, records)
-        return materialise(accounts.participant_outcomes(loaded, records), "participants")
+        return materialise(accounts.participant_outcomes(loaded.snapshot, records), "participants")
 
 
 def all_feeds_load(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all five feeds in one commit, and account for each source: offered, set aside, added and now stored."""
     inputs = Inputs(spark, folder)
-    # A load passes over its input more than once. Rescanning the hospital feeds is cheap; the registry joins are not.
+    # A load reads its input twice. Rescanning the hospital feeds is cheap; the registry joins are not.
     registrations = materialise(feeds.registration_records(feeds.Registry.read(inputs.read)), "registrations")
     records = feeds.stack([feeds.hospital_records(inputs.visits()), registrations])
     with dropping(inputs.copy_store("apc", "op", "ae")) as store:
-        return materialise(accounts.by_source(loads.load_records(store, records), records), "account")
+        return materialise(accounts.by_source(loads.load_records(store, records)), "account")
 
 
 def apc_delivery_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +65,7 @@ def best_ethnicity_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def create_load_resolve(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """A store's whole life through the command line: create it, load the admissions, save the codes and drop it."""
     name, output = scratch_name(), output or new_folder(spark, "resolved")
-    layout = ["--root", new_folder(spark, "store"), "--buckets", str(Inputs(spark, folder).buckets_for("apc"))]
+    layout = ["--root", new_folder(spark, "store"), "--buckets", str(Inputs(spark, folder).partitions_for("apc"))]
     cli.run(spark, ["create", name, "--vocabulary-from", folder, *layout])
     try:
         cli.run(spark, ["load", name, folder, "--quarantine"])

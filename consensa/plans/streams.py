@@ -12,6 +12,9 @@ from consensa.store.tables import REPORTS
 from consensa.streaming import live, loads
 from consensa.streaming.runner import Runner
 
+# The state of the monthly counts grows with the calendar only.
+_MOST_COUNT_PARTITIONS = 64
+
 
 def stream_apc_load(spark: SparkSession, folder: str) -> DataFrame:
     """Merge admissions into a copy of the store as they arrive, and return every stored report."""
@@ -33,47 +36,49 @@ def stream_best_ethnicity(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each participant's resolved code current while reports arrive in any order."""
     inputs = Inputs(spark, folder)
     codes = live.current_codes(inputs.vocabulary.decode_reports(inputs.stream(REPORTS.name)))
-    return _kept_current(inputs, codes, live.CURRENT_CODES, sized_like=REPORTS.name)
+    return _kept_current(codes, live.CURRENT_CODES, inputs.partitions_for(REPORTS.name))
 
 
 def stream_monthly_code_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Keep monthly counts of hospital records by super-category current over the three feeds, late rows included."""
     inputs = Inputs(spark, folder)
     counts = live.monthly_counts(feeds.hospital_records(feeds.hospital_visits(inputs.stream)), inputs.taxonomy())
-    return _kept_current(inputs, counts, live.MONTHLY_COUNTS, sized_like="concept")
+    return _kept_current(counts, live.MONTHLY_COUNTS, min(inputs.partitions_for("ae"), _MOST_COUNT_PARTITIONS))
 
 
 def stream_conflict_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Flag each participant as soon as the hospital feeds hold two different usable codes for them."""
     inputs = Inputs(spark, folder)
     alerts = live.conflict_alerts(feeds.hospital_visits(inputs.stream))
-    return _kept_current(inputs, alerts, live.CONFLICT_ALERTS, sized_like="ae")
+    return _kept_current(alerts, live.CONFLICT_ALERTS, inputs.partitions_for("apc"))
 
 
 def stream_distinct_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Pass each clean outpatient observation on exactly once, even if its repeat comes years later."""
-    appointments = Inputs(spark, folder).stream(feeds.OUTPATIENTS.table)
-    return _appended(distinct_observations(appointments, feeds.OUTPATIENTS))
+    inputs = Inputs(spark, folder)
+    return _appended(distinct_observations(inputs.stream("op"), feeds.OUTPATIENTS), inputs.partitions_for("op"))
 
 
 def stream_registration_records(spark: SparkSession, folder: str) -> DataFrame:
     """Write each dated registration once its last piece has arrived; the four streams may come in any order."""
-    return _appended(feeds.registration_records(feeds.Registry.read(Inputs(spark, folder).stream)))
+    inputs = Inputs(spark, folder)
+    records = feeds.registration_records(feeds.Registry.read(inputs.stream))
+    return _appended(records, inputs.partitions_for("registration", "event_detail"))
 
 
-def _runner(spark: SparkSession) -> Runner:
-    return Runner(new_folder(spark, "stream-checkpoint"))
+def _runner(spark: SparkSession, partitions: int | None = None) -> Runner:
+    return Runner(new_folder(spark, "stream-checkpoint"), partitions=partitions)
 
 
-def _appended(rows: DataFrame) -> DataFrame:
+def _appended(rows: DataFrame, partitions: int) -> DataFrame:
     spark = rows.sparkSession
     output = new_folder(spark, "stream-output")
-    _runner(spark).append_to(rows, output).awaitTermination()
+    _runner(spark, partitions).append_to(rows, output).awaitTermination()
     return spark.read.schema(rows.schema).parquet(output)
 
 
-def _kept_current(inputs: Inputs, aggregates: DataFrame, table: Table, sized_like: str) -> DataFrame:
-    spark, buckets = inputs.spark, inputs.buckets_for(sized_like)
-    with dropping(Database.create(spark, scratch_name(), new_folder(spark, "live"), buckets)) as database:
-        _runner(spark).keep_current(aggregates, database, table).awaitTermination()
+def _kept_current(aggregates: DataFrame, table: Table, partitions: int) -> DataFrame:
+    spark = aggregates.sparkSession
+    with dropping(Database.create(spark, scratch_name(), new_folder(spark, "live"), partitions)) as database:
+        _runner(spark, partitions).keep_current(aggregates, database, table).awaitTermination()
         return materialise(database.snapshot().read(table), table.name)

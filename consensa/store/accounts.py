@@ -5,51 +5,55 @@ from pyspark.sql import functions as F
 
 from consensa.codes import SOURCE_SYSTEM
 from consensa.operators.feeds import STORE_SOURCES, stack
-from consensa.operators.screening import screen_participants, screen_records, sound
+from consensa.operators.screening import screen_participants, sound
 from consensa.operators.vocabulary import Vocabulary
 from consensa.sources.tables import literal_table
 from consensa.store.database import Snapshot
+from consensa.store.loads import Loaded
 from consensa.store.tables import ANCESTRY, CONCEPTS, PARTICIPANTS, REPORTS
 
 
-def marked_reports(loaded: Snapshot) -> DataFrame:
+def marked_reports(after: Snapshot) -> DataFrame:
     """Every stored report, with ``is_new`` on those that the load added."""
-    is_new = F.col("version") == loaded.version
-    return loaded.read_with_version(REPORTS).select(*REPORTS.columns, is_new.alias("is_new"))
+    is_new = F.col("version") == after.version
+    return after.read_with_version(REPORTS).select(*REPORTS.columns, is_new.alias("is_new"))
 
 
-def participants_with_counts(loaded: Snapshot) -> DataFrame:
+def participants_with_counts(after: Snapshot) -> DataFrame:
     """Every stored participant, with their ``n_reports`` from all sources."""
-    counts = loaded.read(REPORTS).groupBy(F.col("participant_id").alias("id")).agg(F.count("*").alias("n_reports"))
-    return loaded.read(PARTICIPANTS).join(counts, "id", "left").fillna(0, ["n_reports"])
+    counts = after.read(REPORTS).groupBy(F.col("participant_id").alias("id")).agg(F.count("*").alias("n_reports"))
+    return after.read(PARTICIPANTS).join(counts, "id", "left").fillna(0, ["n_reports"])
 
 
-def participant_outcomes(loaded: Snapshot, records: DataFrame) -> DataFrame:
+def participant_outcomes(after: Snapshot, records: DataFrame) -> DataFrame:
     """Every stored participant after ``upsert_participants`` of ``records``, with an ``outcome``.
 
     That is ``inserted``, ``updated``, ``unchanged`` by their record, or ``untouched`` for want of a sound record.
     """
-    before = loaded.database.snapshot(loaded.version - 1)
+    before = after.database.snapshot(after.version - 1)
     known = before.read(PARTICIPANTS).select("id", F.lit(True).alias("was_known"))
-    accepted = sound(screen_participants(records, Vocabulary(loaded.read(CONCEPTS))))
+    accepted = sound(screen_participants(records, Vocabulary(after.read(CONCEPTS))))
     offered = accepted.select("id", F.lit(True).alias("was_offered")).distinct()
     outcome = (
         F.when(F.col("was_known").isNull(), "inserted")
-        .when(F.col("version") == loaded.version, "updated")
+        .when(F.col("version") == after.version, "updated")
         .when(F.col("was_offered"), "unchanged")
         .otherwise("untouched")
     )
-    compared = loaded.read_with_version(PARTICIPANTS).join(known, "id", "left").join(offered, "id", "left")
+    compared = after.read_with_version(PARTICIPANTS).join(known, "id", "left").join(offered, "id", "left")
     return compared.select(*PARTICIPANTS.columns, outcome.alias("outcome"))
 
 
-def by_source(loaded: Snapshot, records: DataFrame) -> DataFrame:
+def by_source(loaded: Loaded) -> DataFrame:
     """Per source after ``load_records``: records offered and set aside, reports added and stored, and participants."""
-    vocabulary = Vocabulary(loaded.read(CONCEPTS))
-    offered = screen_records(records, vocabulary).groupBy("source_cid")
-    offered = offered.agg(F.count("*").alias("n_records"), F.count("fault").alias("n_quarantined"))
+    counts = [
+        (source, loaded.n_accepted(source) + loaded.n_quarantined(source), loaded.n_quarantined(source))
+        for source in sorted(set(STORE_SOURCES.values()))
+    ]
+    offered = literal_table(loaded.snapshot.database.spark, counts, "source string, n_records long, n_quarantined long")
+    offered = Vocabulary(loaded.snapshot.read(CONCEPTS)).encode(offered, "source", SOURCE_SYSTEM, "source_cid")
     stored = (
-        marked_reports(loaded)
+        marked_reports(loaded.snapshot)
         .groupBy("source_cid")
         .agg(
             F.count_if("is_new").alias("n_inserted"),
@@ -57,15 +61,13 @@ def by_source(loaded: Snapshot, records: DataFrame) -> DataFrame:
             F.count_distinct("participant_id").alias("n_participants"),
         )
     )
-    sources = literal_table(records.sparkSession, [[code] for code in set(STORE_SOURCES.values())], "source string")
-    sources = vocabulary.encode(sources, "source", SOURCE_SYSTEM, "source_cid")
-    return sources.join(offered, "source_cid", "left").join(stored, "source_cid", "left").drop("source_cid").fillna(0)
+    return offered.join(stored, "source_cid", "left").drop("source_cid").fillna(0)
 
 
-def totals(loaded: Snapshot) -> DataFrame:
+def totals(after: Snapshot) -> DataFrame:
     """One row: the stored ``n_participants``, those of them in the research library, and ``n_reports``."""
-    participants = loaded.read(PARTICIPANTS).select("id", "in_ngrl")
-    reports = loaded.read(REPORTS).select(F.lit(True).alias("is_report"))
+    participants = after.read(PARTICIPANTS).select("id", "in_ngrl")
+    reports = after.read(REPORTS).select(F.lit(True).alias("is_report"))
     return stack([participants, reports]).agg(
         F.count("id").alias("n_participants"),
         F.count_if("in_ngrl").alias("n_in_ngrl"),
@@ -73,7 +75,7 @@ def totals(loaded: Snapshot) -> DataFrame:
     )
 
 
-def stored_ancestry(loaded: Snapshot) -> DataFrame:
+def stored_ancestry(after: Snapshot) -> DataFrame:
     """Every stored proportion, with the name of its ``ancestry`` in place of the key."""
-    values = Vocabulary(loaded.read(CONCEPTS)).decode(loaded.read(ANCESTRY), "ancestry_cid", "ancestry")
+    values = Vocabulary(after.read(CONCEPTS)).decode(after.read(ANCESTRY), "ancestry_cid", "ancestry")
     return values.select("participant_id", "ancestry", F.col("prop").cast("double"))

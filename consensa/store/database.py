@@ -14,8 +14,9 @@ import random
 import re
 import time
 import uuid
+from collections import deque
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.errors import AnalysisException
@@ -69,6 +70,8 @@ class Database:
     name: str
     location: str
     buckets: int
+    # A version never changes, so the last one seen need not be read from the log again.
+    _last_seen: deque = field(default_factory=lambda: deque(maxlen=1), init=False, repr=False, compare=False)
 
     @classmethod
     def create(cls, spark: SparkSession, name: str, root: str | None = None, buckets: int | None = None) -> Self:
@@ -150,10 +153,13 @@ class Database:
             version = max((int(row.partition.removeprefix("version=")) for row in partitions), default=0)
         if version == 0:
             return Snapshot(self, 0, {})
+        for seen in list(self._last_seen):
+            if seen.version == version:
+                return seen
         entry = self.history().where(F.col("version") == version).select("loads").first()
         if entry is None:
             raise StoreMissingError(f"{self.name} has no version {version}")
-        return Snapshot(self, version, entry.loads)
+        return self._remember(Snapshot(self, version, entry.loads))
 
     def apply(self, label: str, stage: Callable[["Load"], None], progress: Progress | None = None) -> "Snapshot":
         """Run ``stage`` as one load and commit it. If another load commits first, run it again on top of that one.
@@ -164,7 +170,7 @@ class Database:
             load = Load(self.snapshot(), label, progress)
             stage(load)
             try:
-                return load.commit()
+                return self._remember(load.commit())
             except ConcurrentLoadError:
                 LOG.info("%s: '%s' was overtaken by another load and starts again", self.name, label)
                 load.discard()
@@ -187,6 +193,10 @@ class Database:
         written = {row.partition.split("/")[0].removeprefix("load_id=") for row in partitions}
         return sorted(written - set(self.snapshot().loads.get(table.name, ())))
 
+    def _remember(self, snapshot: "Snapshot") -> "Snapshot":
+        self._last_seen.append(snapshot)
+        return snapshot
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -221,9 +231,12 @@ class Load:
 
     def absent(self, table: Table, rows: DataFrame) -> DataFrame:
         """Those of ``rows``, which must have distinct keys, whose key the table does not hold."""
-        if not self.base.loads.get(table.name):
-            return rows
-        return self._by_bucket(table, rows).join(self.base.read(table), list(table.key), "left_anti")
+        return self._by_bucket(table, rows).join(self._stored(table), list(table.key), "left_anti")
+
+    def beside_stored(self, table: Table, rows: DataFrame) -> DataFrame:
+        """``rows``, which must have distinct keys, with the values that the table holds for each as ``stored``."""
+        stored = self._stored(table).select(*table.key, F.struct(*table.values).alias("stored"))
+        return self._by_bucket(table, rows).join(stored, list(table.key), "left")
 
     def insert(self, table: Table, rows: DataFrame) -> None:
         """Add the ``absent`` rows and pass over the others, so that repeating a load adds nothing."""
@@ -231,12 +244,7 @@ class Load:
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Add or overwrite rows, which must have distinct keys, in a mutable table. Only real changes are written."""
-        if self.base.loads.get(table.name):
-            values = F.struct(*table.values)
-            stored = self.base.read(table).select(*table.key, values.alias("stored"))
-            matched = self._by_bucket(table, rows).join(stored, list(table.key), "left")
-            rows = matched.where(~values.eqNullSafe(F.col("stored")))
-        self.append(table, rows)
+        self.append(table, self.beside_stored(table, rows).where(~F.struct(*table.values).eqNullSafe(F.col("stored"))))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
@@ -248,15 +256,25 @@ class Load:
         if table in self._written:
             raise ValueError(f"this load has written {table.name} already")
         self._written.append(table)
+        rows = rows.select(*table.columns)
+        if table.bucketed:
+            # The bucketed writer's own sort hashes both keys in every comparison. Rows that come sorted spare it nearly
+            # all of them, and the metric in between keeps Spark from folding the two sorts into the slow one.
+            rows = self._by_bucket(table, rows).sortWithinPartitions(*table.key)
+        rows = rows.observe(f"{table.name}_written", F.count("*").alias("n_rows"))
         rows.sparkSession.sql(
             f"""INSERT OVERWRITE {self._database.rows_of(table)} PARTITION (load_id = '{self._id}', version)
                 SELECT *, {self.version} FROM {{rows}}""",
-            rows=self._by_bucket(table, rows.select(*table.columns)),
+            rows=rows,
         )
         self._loads[table.name] = [*self._loads.get(table.name, ()), self._id]
         if self._progress:
             self._progress(table.name)
 
+    def staged(self) -> Snapshot:
+        """The database as it will be once this load commits, going by what it has written so far."""
+        return Snapshot(self._database, self.version, dict(self._loads))
+
     def commit(self) -> Snapshot:
         """Publish everything that was written, or raise ``ConcurrentLoadError`` if ``base`` is no longer current."""
         database = self._database
@@ -276,7 +294,7 @@ class Load:
                 raise ConcurrentLoadError(f"{database.name} has a version {self.version} already") from error
             raise
         LOG.info("%s: committed '%s' as version %d", database.name, self.label, self.version)
-        return Snapshot(database, self.version, self._loads)
+        return self.staged()
 
     def discard(self) -> None:
         """Remove the partitions that this load wrote, after it has failed to commit."""
@@ -286,6 +304,11 @@ class Load:
                     DROP IF EXISTS PARTITION (load_id = '{self._id}', version = {self.version})"""
             )
 
+    def _stored(self, table: Table) -> DataFrame:
+        # Sorted keys compress so well that Spark would take a large table for one that it can broadcast.
+        stored = self.base.read(table)
+        return stored.hint("merge") if table.bucketed else stored
+
     def _by_bucket(self, table: Table, rows: DataFrame) -> DataFrame:
         """Partition ``rows`` like the table's buckets. Spark skips the shuffle if they are partitioned so already."""
         return rows.repartition(self._database.buckets, *table.key) if table.bucketed else rows

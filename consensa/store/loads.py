@@ -3,22 +3,22 @@
 Every load screens its input, sets bad rows aside with a reason, upserts participants and inserts the reports that are
 new, all in one commit. Loading the same input again changes nothing, so the cure for any failure is to run it again.
 With ``strict``, one bad row raises ``LoadRefusedError`` before anything is written.
+
+A load reads its input twice. Files stay the same in between; ``materialise`` an input that may not, such as a query
+on a live database.
 """
 
-from collections.abc import Sequence
+import logging
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from consensa.codes import (
-    ANCESTRIES,
-    ANCESTRY_SYSTEM,
-    ETHNICITY_SYSTEM,
-    GROUP_SYSTEM,
-    PROGRAMME_SYSTEM,
-    SOURCE_SYSTEM,
-)
+from consensa.codes import ANCESTRIES, ANCESTRY_SYSTEM, ETHNICITY_SYSTEM, GROUP_SYSTEM, PROGRAMME_SYSTEM, SOURCE_SYSTEM
+from consensa.concurrency import run_together
 from consensa.errors import LoadRefusedError
 from consensa.operators import ancestry, screening
 from consensa.operators.feeds import ADMISSIONS, STORE_SOURCES, HospitalFeed
@@ -28,7 +28,33 @@ from consensa.operators.vocabulary import Vocabulary, concept_key, concepts_from
 from consensa.scratch import cached
 from consensa.store.database import Load, Progress, Snapshot
 from consensa.store.store import Store
-from consensa.store.tables import ANCESTRY, APPLIED_RECORDS, CONCEPTS, PARTICIPANTS, QUARANTINE, REPORTS
+from consensa.store.tables import (
+    ANCESTRY,
+    APPLIED_RECORDS,
+    CONCEPTS,
+    PARTICIPANTS,
+    QUARANTINE,
+    QUARANTINE_JSON,
+    REPORTS,
+)
+
+LOG = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Loaded:
+    """The store as a load left it, and the load's input rows counted by feed and fault; accepted rows have none."""
+
+    snapshot: Snapshot
+    n_rows: Mapping[tuple[str, str | None], int]
+
+    def n_accepted(self, feed: str | None = None) -> int:
+        """The rows, of one feed or of all, that passed screening. They may have been stored already."""
+        return sum(n for (name, fault), n in self.n_rows.items() if fault is None and feed in (None, name))
+
+    def n_quarantined(self, feed: str | None = None) -> int:
+        """The rows, of one feed or of all, that were set aside."""
+        return sum(n for (name, fault), n in self.n_rows.items() if fault is not None and feed in (None, name))
 
 
 @dataclass(frozen=True)
@@ -36,11 +62,11 @@ class FeedTarget:
     """The keys under which a feed's reports and participants go into a store."""
 
     vocabulary: Vocabulary
-    source_keys: dict[str, str]
-    participant_values: dict[str, str | bool]
+    source_keys: Mapping[str, str]
+    participant_values: Mapping[str, str | bool]
 
     @classmethod
-    def of(cls, store: Store, sources: Sequence[str], enrolment: Enrolment) -> "FeedTarget":
+    def of(cls, store: Store, sources: Sequence[str], enrolment: Enrolment = Enrolment()) -> Self:
         """Look the keys up, or raise ``VocabularyError`` if the store's vocabulary cannot take the feed."""
         vocabulary = store.vocabulary()
         group, programme = (GROUP_SYSTEM, enrolment.group), (PROGRAMME_SYSTEM, enrolment.programme)
@@ -54,9 +80,9 @@ class FeedTarget:
         return ids.withColumns({column: F.lit(value) for column, value in self.participant_values.items()})
 
     def screen(self, rows: DataFrame, feed: HospitalFeed) -> DataFrame:
-        """The hospital rows that claim to carry a report, screened and with their ``source_cid``."""
+        """The hospital rows that claim to carry a report, screened and with their ``feed`` and ``source_cid``."""
         screened = screening.screen_visits(screening.without_skipped(rows, feed), self.vocabulary, feed)
-        return screened.withColumn("source_cid", F.lit(self.source_keys[feed.source]))
+        return screened.withColumns({"feed": F.lit(feed.table), "source_cid": F.lit(self.source_keys[feed.source])})
 
 
 def load_hospital_feed(
@@ -67,25 +93,25 @@ def load_hospital_feed(
     strict: bool = False,
     enrolment: Enrolment = Enrolment(),
     progress: Progress | None = None,
-) -> Snapshot:
+) -> Loaded:
     """Load admissions, or another hospital feed. Rows with a null date, or a null or one-digit code, are skipped."""
     target = FeedTarget.of(store, [feed.source], enrolment)
-    screened = target.screen(rows, feed)
-    return _merge(store, feed.table, target, screened, rejected(screened, feed.table, rows.columns, strict), progress)
+    return _load_reports(store, feed.table, target, target.screen(rows, feed), rows.columns, strict, progress)
 
 
 def load_records(
     store: Store, records: DataFrame, *, strict: bool = False, enrolment: Enrolment = Enrolment()
-) -> Snapshot:
-    """Load the harmonised records of any of the five feeds. Here every record that cannot be stored is a bad one."""
+) -> Loaded:
+    """Load the harmonised records of any of the five feeds, which are counted and quarantined by their store source.
+
+    Nothing is skipped here: every record that cannot be stored is a bad one.
+    """
     target = FeedTarget.of(store, sorted(set(STORE_SOURCES.values())), enrolment)
-    screened = screening.screen_records(records, target.vocabulary)
-    return _merge(store, "records", target, screened, rejected(screened, "records", records.columns, strict))
+    screened = screening.screen_records(records, target.vocabulary).withColumnRenamed("store_source", "feed")
+    return _load_reports(store, "records", target, screened, records.columns, strict)
 
 
-def load_nested_records(
-    store: Store, records: DataFrame, *, strict: bool = False, in_sequence: bool = False
-) -> Snapshot:
+def load_nested_records(store: Store, records: DataFrame, *, strict: bool = False, in_sequence: bool = False) -> Loaded:
     """Load participant records with their lists of reports. A record with any bad field or entry is set aside whole.
 
     Per id, the sound record with the highest ``record_seq`` sets the participant; all sound records give reports. With
@@ -93,92 +119,112 @@ def load_nested_records(
     """
     vocabulary = store.vocabulary()
     vocabulary.require([GROUP_SYSTEM, PROGRAMME_SYSTEM, ETHNICITY_SYSTEM, SOURCE_SYSTEM])
-    with cached(screening.screen_nested(records, vocabulary)) as screened:
-        bad = rejected(screened, "participant_record", records.columns, strict)
-        latest = screening.latest_participants(screened)
-        reports = screening.screen_entries(sound(screened), vocabulary).select(*REPORTS.columns).distinct()
+    screened = screening.screen_nested(records, vocabulary).withColumn("feed", F.lit("participant_record"))
 
-        def stage(load: Load) -> None:
-            load.insert(QUARANTINE, bad)
-            winners = latest
-            if in_sequence:
-                applied = load.base.read(APPLIED_RECORDS).withColumnRenamed("record_seq", "applied_seq")
-                is_newer = F.col("applied_seq").isNull() | (F.col("record_seq") > F.col("applied_seq"))
-                winners = latest.join(applied, "id", "left").where(is_newer)
-                load.append(APPLIED_RECORDS, winners)
-            load.upsert(PARTICIPANTS, winners)
-            load.insert(REPORTS, reports)
+    def stage_participants(load: Load) -> None:
+        winners = screening.latest_participants(screened)
+        if in_sequence:
+            store.ensure(APPLIED_RECORDS)
+            is_newer = F.col("stored").isNull() | (F.col("record_seq") > F.col("stored.record_seq"))
+            winners = load.beside_stored(APPLIED_RECORDS, winners).where(is_newer).drop("stored")
+            load.append(APPLIED_RECORDS, winners)
+        load.upsert(PARTICIPANTS, winners)
+
+    def stage(load: Load) -> None:
+        reports = screening.screen_entries(sound(screened), vocabulary).select(*REPORTS.columns).distinct()
+        run_together(store.spark, lambda: stage_participants(load), lambda: load.insert(REPORTS, reports))
 
-        store.ensure(QUARANTINE, *([APPLIED_RECORDS] if in_sequence else []))
-        return store.apply("participant_record", stage)
+    with cached(screened):
+        return _commit(store, "participant_record", _tally(screened, records.columns), stage, strict)
 
 
-def upsert_participants(store: Store, records: DataFrame, *, strict: bool = False) -> Snapshot:
+def upsert_participants(store: Store, records: DataFrame, *, strict: bool = False) -> Loaded:
     """Apply the group, flag and programme of participant records, ignoring their lists of reports."""
     vocabulary = store.vocabulary()
     vocabulary.require([GROUP_SYSTEM, PROGRAMME_SYSTEM])
     records = records.drop("reported_ethnicities")
-    screened = screening.screen_participants(records, vocabulary)
-    bad = rejected(screened, "participant", records.columns, strict)
-    latest = screening.latest_participants(screened)
+    screened = screening.screen_participants(records, vocabulary).withColumn("feed", F.lit("participant"))
 
     def stage(load: Load) -> None:
-        load.insert(QUARANTINE, bad)
-        load.upsert(PARTICIPANTS, latest)
+        load.upsert(PARTICIPANTS, screening.latest_participants(screened))
 
-    store.ensure(QUARANTINE)
-    return store.apply("participant", stage)
+    return _commit(store, "participant", _tally(screened, records.columns), stage, strict)
 
 
-def load_ancestry(store: Store, samples: DataFrame, *, strict: bool = False) -> Snapshot:
+def load_ancestry(store: Store, samples: DataFrame, *, strict: bool = False) -> Loaded:
     """Replace the predicted ancestries with those of ``samples``, adding the five ancestry concepts where absent.
 
     A value is stored if its participant is and it lies from 0 to 1. The table has no key, so every sample counts.
     """
+    known = store.snapshot().read(PARTICIPANTS).select(F.col("id").alias("participant_id"), "id")
+    fault = (
+        F.when(F.col("participant_id").isNull(), "null_participant")
+        .when(F.col("id").isNull(), "unknown_participant")
+        .when(F.col("prop").isNull() | F.isnan("prop"), "missing_value")
+        .when(~ancestry.is_proportion(F.col("prop")), "out_of_range")
+    )
     concepts = concepts_from(store.spark, [(name, ANCESTRY_SYSTEM, "predicted") for name in ANCESTRIES])
 
-    def stage(load: Load) -> None:
-        added = load.absent(CONCEPTS, concepts.withColumn("uid", concept_key()))
-        vocabulary = Vocabulary(load.base.read(CONCEPTS).unionByName(added))
-        known = load.base.read(PARTICIPANTS).select(F.col("id").alias("participant_id"), F.lit(True).alias("is_known"))
-        fault = (
-            F.when(F.col("participant_id").isNull(), "null_participant")
-            .when(F.col("is_known").isNull(), "unknown_participant")
-            .when(F.col("prop").isNull() | F.isnan("prop"), "missing_value")
-            .when(~ancestry.is_proportion(F.col("prop")), "out_of_range")
-        )
-        with cached(spread_join(samples, known, "participant_id")) as matched:
-            screened = ancestry.long_form(matched, "participant_id", "is_known").withColumn("fault", fault)
-            load.insert(QUARANTINE, rejected(screened, "sample_stats", ["participant_id", "ancestry", "prop"], strict))
-            load.append(CONCEPTS, added)
+    with cached(spread_join(samples, known, "participant_id")) as matched:
+        values = ancestry.long_form(matched, "participant_id", "id")
+        screened = values.withColumns({"feed": F.lit("sample_stats"), "fault": fault})
+
+        def stage(load: Load) -> None:
+            load.insert(CONCEPTS, concepts.withColumn("uid", concept_key()))
+            vocabulary = Vocabulary(load.staged().read(CONCEPTS))
             load.replace(ANCESTRY, vocabulary.encode(sound(screened), "ancestry", ANCESTRY_SYSTEM, "ancestry_cid"))
 
-    store.ensure(QUARANTINE)
-    return store.apply("sample_stats", stage)
+        return _commit(store, "sample_stats", _tally(screened, ["participant_id", "ancestry", "prop"]), stage, strict)
 
 
-def rejected(screened: DataFrame, feed: str, raw_columns: Sequence[str], strict: bool = False) -> DataFrame:
-    """The faulty rows of ``screened`` in the form of the quarantine table; with ``strict``, raise if there are any."""
-    faulty = screened.where(F.col("fault").isNotNull())
-    if strict:
-        reasons = dict(faulty.groupBy("fault").count().collect())
-        if reasons:
-            raise LoadRefusedError(reasons)
-        faulty = faulty.limit(0)
-    record = F.to_json(F.struct(*raw_columns), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
-    described = faulty.select(F.lit(feed).alias("feed"), F.col("fault").alias("reason"), record.alias("record"))
-    return described.groupBy(*QUARANTINE.key).agg(F.count("*").alias("n_copies"))
+def _load_reports(
+    store: Store,
+    label: str,
+    target: FeedTarget,
+    screened: DataFrame,
+    raw_columns: Sequence[str],
+    strict: bool,
+    progress: Progress | None = None,
+) -> Loaded:
+    tally = _tally(screened, raw_columns, keep=["participant_id"])
 
+    def stage(load: Load) -> None:
+        load.upsert(PARTICIPANTS, target.participants_of(sound(tally)))
+        load.insert(REPORTS, sound(screened).select(*REPORTS.columns).distinct())
 
-def _merge(
-    store: Store, label: str, target: FeedTarget, screened: DataFrame, bad: DataFrame, progress: Progress | None = None
-) -> Snapshot:
-    accepted = sound(screened)
+    return _commit(store, label, tally, stage, strict, progress)
+
+
+def _tally(screened: DataFrame, raw_columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """A small digest of the input: each different bad row as JSON, and the sound rows reduced to the ``keep`` columns."""
+    is_sound = F.col("fault").isNull()
+    record = F.to_json(F.struct(*raw_columns), QUARANTINE_JSON)
+    kept = [F.when(is_sound, F.col(column)).alias(column) for column in keep]
+    return screened.groupBy("feed", "fault", F.when(~is_sound, record).alias("record"), *kept).agg(
+        F.count("*").alias("n_copies")
+    )
 
-    def stage(load: Load) -> None:
-        load.insert(QUARANTINE, bad)
-        load.upsert(PARTICIPANTS, target.participants_of(accepted))
-        load.insert(REPORTS, accepted.select(*REPORTS.columns).distinct())
 
-    store.ensure(QUARANTINE)
-    return store.apply(label, stage, progress)
+def _commit(
+    store: Store,
+    label: str,
+    tally: DataFrame,
+    stage: Callable[[Load], None],
+    strict: bool,
+    progress: Progress | None = None,
+) -> Loaded:
+    """Judge the whole input by its tally, then commit ``stage`` together with the quarantined rows."""
+
+    def stage_with_quarantine(load: Load) -> None:
+        bad = tally.where(F.col("fault").isNotNull()).withColumnRenamed("fault", "reason")
+        run_together(store.spark, lambda: load.insert(QUARANTINE, bad), lambda: stage(load))
+
+    with cached(tally):
+        n_rows = {(feed, fault): n for feed, fault, n in tally.groupBy("feed", "fault").sum("n_copies").collect()}
+        reasons = sum((Counter({fault: n}) for (_, fault), n in n_rows.items() if fault), Counter())
+        if reasons and strict:
+            raise LoadRefusedError(dict(reasons))
+        if reasons:
+            LOG.info("%s: '%s' sets rows aside: %s", store.name, label, dict(reasons))
+            store.ensure(QUARANTINE)
+        return Loaded(store.apply(label, stage_with_quarantine if reasons else stage, progress), n_rows)

@@ -1,10 +1,12 @@
 """Creating a store, extending its vocabulary and reading it."""
 
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from consensa.concurrency import run_together
 from consensa.functions.lists import sql_literal
 from consensa.operators.feeds import stack
 from consensa.operators.integrity import dangling_values, repeated_keys, require_sound_vocabulary
@@ -48,9 +50,8 @@ class Store(Database):
         require_sound_vocabulary(seed)
 
         def stage(load: Load) -> None:
-            for table, rows in ((CONCEPTS, seed), (PARTICIPANTS, participants), (REPORTS, reports)):
-                if rows is not None:
-                    load.append(table, rows)
+            given = ((CONCEPTS, seed), (PARTICIPANTS, participants), (REPORTS, reports))
+            run_together(spark, *[partial(load.append, table, rows) for table, rows in given if rows is not None])
 
         store = super().create(spark, name, root, buckets)
         try:
@@ -139,7 +140,10 @@ def _with_keys(concepts: DataFrame) -> DataFrame:
 
 
 def _resolving_query(store: str, policy: Policy) -> str:
-    """The resolver as SQL, because the catalog keeps a view as text. It plans like ``resolve``."""
+    """The resolver as SQL, because the catalog keeps a view as text. It plans like ``resolve``.
+
+    The broadcast is safe for good: a store refuses to hold more than ``MAX_CONCEPTS`` concepts.
+    """
     return f"""
         WITH evidence AS (
             SELECT /*+ BROADCAST(e, s) */

@@ -47,6 +47,7 @@ QUARANTINE = Table(
     {"feed": "string", "reason": "string", "record": "string", "n_copies": "bigint"},
     key=("feed", "reason", "record"),
 )
+QUARANTINE_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 # The place in the order of submission of the record that last set each participant.
 APPLIED_RECORDS = Table("applied_record", {"id": "string", "record_seq": "bigint"}, key=("id",), mutable=True)
 # What became of each delivery of a hospital feed.

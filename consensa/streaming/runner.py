@@ -1,19 +1,18 @@
 """Starting streams, and the sinks that they write to."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from consensa.session import session_settings
 from consensa.store.database import Database, Table
 
-# State that is never expired outgrows the heap, so it lives in RocksDB unless the session says otherwise.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# State that is never expired outgrows the heap, so it lives in RocksDB unless the session has chosen a provider.
+_STATE_ON_DISK = {
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -24,11 +23,13 @@ class Runner:
     """Where one stream keeps its progress, and how often it looks for input.
 
     ``checkpoint`` must be a durable, shared folder that only this stream uses. Without ``every`` (such as
-    ``"5 minutes"``) the stream works off what has arrived and then stops.
+    ``"5 minutes"``) the stream works off what has arrived and then stops. ``partitions`` is the number of parts that its
+    state is kept in, by default ``spark.sql.shuffle.partitions``; the first start fixes it for the checkpoint's life.
     """
 
     checkpoint: str
     every: str | None = None
+    partitions: int | None = None
 
     def for_each_batch(
         self, rows: DataFrame, handle: Callable[[DataFrame], object], mode: str = "append"
@@ -58,18 +59,9 @@ class Runner:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        with _state_settings(spark):
+        settings = {} if spark.conf.get(_PROVIDER, None) else dict(_STATE_ON_DISK)
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
+        # A stream copies the session's settings as it starts, so they need to hold for that moment only.
+        with session_settings(spark, settings):
             return writer.option("checkpointLocation", self.checkpoint).start()
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they need to hold for that moment only."""
-    unset = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
