@@ -14,7 +14,7 @@ from consensa.report import write_report
 from consensa.session import build_session
 from consensa.sources.delimited import read_sample_stats_tsv, read_taxonomy_csv, read_vocabulary_csv
 from consensa.sources.tables import Tables
-from consensa.store import Store, loads
+from consensa.store import Store, loads, quarantine
 from consensa.store.deliveries import backfill_deliveries
 from consensa.store.refresh import refresh_resolved
 from consensa.store.tables import ALL_TABLES
@@ -86,6 +86,16 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return backfill_deliveries(Store.open(spark, options.store), rows, _FEEDS[options.feed]).orderBy("delivered_at")
 
 
+def _quarantine(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Count the rows that a store's loads have set aside, by feed and reason."""
+    return quarantine.summarise(Store.open(spark, options.store).snapshot()).orderBy("feed", "reason")
+
+
+def _repair(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Load the quarantined rows of a hospital feed that only had a padded or lower-case code."""
+    return _summary(quarantine.load_repaired(Store.open(spark, options.store), _FEEDS[options.feed]))
+
+
 def _add_concept(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add a code to a store's vocabulary."""
     Store.open(spark, options.store).add_concept(options.code, options.codesystem, options.description)
@@ -107,7 +117,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> str:
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """List the constraints that a store's tables break."""
+    """Count the rows that break each of a store's constraints."""
     return Store.open(spark, options.store).check()
 
 
@@ -160,7 +170,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--feed", default="apc", choices=[*_FEEDS, "participant_record", "all"])
     for command in (load, verb("load-ancestry", _load_ancestry, "store", "tsv")):
         command.add_argument("--quarantine", action="store_true", help="set bad rows aside instead of refusing the load")
-    verb("backfill", _backfill, "store", "tables").add_argument("--feed", default="apc", choices=list(_FEEDS))
+    for command in (verb("backfill", _backfill, "store", "tables"), verb("repair", _repair, "store")):
+        command.add_argument("--feed", default="apc", choices=list(_FEEDS))
+    verb("quarantine", _quarantine, "store")
     verb("add-concept", _add_concept, "store", "codesystem", "code").add_argument("--description")
     verb("resolve", _resolve, "store", "output")
     verb("lookup", _lookup, "store", "participant_id")

@@ -6,7 +6,7 @@ from consensa import cli
 from consensa.operators import feeds
 from consensa.plans.inputs import Inputs, dropping, scratch_name
 from consensa.scratch import materialise, new_folder
-from consensa.store import accounts, loads
+from consensa.store import accounts, loads, quarantine
 from consensa.store.deliveries import backfill_deliveries
 from consensa.store.refresh import refresh_resolved
 
@@ -53,6 +53,24 @@ def apc_delivery_backfill(spark: SparkSession, folder: str) -> DataFrame:
         return materialise(backfill_deliveries(store, inputs.read("apc")), "deliveries")
 
 
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """What the admissions and the nested records leave in quarantine, by feed and reason, for the senders to mend."""
+    inputs = Inputs(spark, folder)
+    with dropping(inputs.copy_store("apc", "participant_record", participants=False, reports=False)) as store:
+        loads.load_hospital_feed(store, inputs.read("apc"))
+        loaded = loads.load_nested_records(store, inputs.read("participant_record"))
+        return materialise(quarantine.summarise(loaded.snapshot), "quarantine")
+
+
+def quarantine_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the admissions, then the quarantined ones with their codes tidied; return the reports that this rescues."""
+    inputs = Inputs(spark, folder)
+    with dropping(inputs.copy_store("apc")) as store:
+        loads.load_hospital_feed(store, inputs.read("apc"))
+        reports = accounts.marked_reports(quarantine.load_repaired(store).snapshot)
+        return materialise(reports.where("is_new").drop("is_new"), "reports")
+
+
 def best_ethnicity_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Save the resolved codes, merge the admissions, refresh the saved codes, and return those added or changed."""
     inputs = Inputs(spark, folder)

@@ -11,7 +11,8 @@ from consensa.operators.feeds import Registry, stack
 from consensa.operators.integrity import ForeignKey
 from consensa.operators.screening import screen_entries
 from consensa.plans.inputs import Inputs
-from consensa.store.tables import ANCESTRY, FOREIGN_KEYS, PARTICIPANTS, REPORTS
+from consensa.store.constraints import check_constraints
+from consensa.store.tables import ANCESTRY, CONCEPTS, FOREIGN_KEYS, PARTICIPANTS, REPORTS
 
 NEEDED_SYSTEMS = (GROUP_SYSTEM, PROGRAMME_SYSTEM, ETHNICITY_SYSTEM, SOURCE_SYSTEM, ANCESTRY_SYSTEM)
 
@@ -27,6 +28,11 @@ def concept_usage(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.concept_usage(inputs.read("concept"), inputs.read(PARTICIPANTS.name), inputs.read(REPORTS.name))
 
 
+def store_constraint_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Every key and required column of the stored tables with the rows that break it; run it before moving a store."""
+    return check_constraints(Inputs(spark, folder).read, [CONCEPTS, PARTICIPANTS, REPORTS])
+
+
 def unique_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The primary keys that the store would hold twice if the nested records were appended instead of merged."""
     inputs = Inputs(spark, folder)
@@ -72,6 +78,17 @@ def unmapped_codes(spark: SparkSession, folder: str) -> DataFrame:
     return audits.unmapped_codes(stack([visits.toDF(*columns), forms.toDF(*columns)]), inputs.vocabulary)
 
 
+def mangled_participant_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed ids that are a stored id with padding added or zeros lost. A load would enrol them as new participants."""
+    inputs = Inputs(spark, folder)
+    return audits.mangled_ids(inputs.visits(), inputs.read(PARTICIPANTS.name))
+
+
+def resent_code_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits that were delivered again with another code. The store keeps both codes, so each of them votes."""
+    return audits.resent_with_other_code(Inputs(spark, folder).visits())
+
+
 def apc_exclusion_counts(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run of the admissions load that accounts for every row: why it would be left out, or that it is new."""
     inputs = Inputs(spark, folder)

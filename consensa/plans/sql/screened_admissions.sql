@@ -1,5 +1,5 @@
 -- uses: hospital_visits, ethnicity_codes
-SELECT participant_id, ethnos, e.uid AS ethnicity_cid, source_date, delivered_at,
+SELECT hospital_visits.*, e.uid AS ethnicity_cid,
        (SELECT uid FROM concept WHERE codesystem = 'source' AND concept_code = 'hes_apc') AS source_cid,
        CASE WHEN ethnos IS NULL THEN 'null_code'
             WHEN regexp_full_match(ethnos, '[0-9]') THEN 'legacy_code'

@@ -212,8 +212,11 @@ class Snapshot:
 
     def read_with_version(self, table: Table) -> DataFrame:
         """The table's rows, each with the ``version`` that wrote it. Filters on it skip whole loads where they can."""
-        listed = ", ".join(map(sql_literal, self.loads.get(table.name, ())))
-        return self.database.spark.sql(self.database.select_current(table, f"load_id IN ({listed})" if listed else "false"))
+        if not self.loads.get(table.name):
+            columns = [F.lit(None).cast(sql_type).alias(column) for column, sql_type in table.types.items()]
+            return self.database.spark.range(0).select(*columns, F.col("id").alias("version")).limit(0)
+        listed = ", ".join(map(sql_literal, self.loads[table.name]))
+        return self.database.spark.sql(self.database.select_current(table, f"load_id IN ({listed})"))
 
 
 class Load:
@@ -231,12 +234,12 @@ class Load:
 
     def absent(self, table: Table, rows: DataFrame) -> DataFrame:
         """Those of ``rows``, which must have distinct keys, whose key the table does not hold."""
-        return self._by_bucket(table, rows).join(self._stored(table), list(table.key), "left_anti")
+        return self._offered(table, rows).join(self._stored(table), list(table.key), "left_anti")
 
     def beside_stored(self, table: Table, rows: DataFrame) -> DataFrame:
         """``rows``, which must have distinct keys, with the values that the table holds for each as ``stored``."""
         stored = self._stored(table).select(*table.key, F.struct(*table.values).alias("stored"))
-        return self._by_bucket(table, rows).join(stored, list(table.key), "left")
+        return self._offered(table, rows).join(stored, list(table.key), "left")
 
     def insert(self, table: Table, rows: DataFrame) -> None:
         """Add the ``absent`` rows and pass over the others, so that repeating a load adds nothing."""
@@ -304,6 +307,11 @@ class Load:
                     DROP IF EXISTS PARTITION (load_id = '{self._id}', version = {self.version})"""
             )
 
+    def _offered(self, table: Table, rows: DataFrame) -> DataFrame:
+        # The metric also hides constant key columns, such as one feed's source, from the optimiser. It would take them
+        # out of the join key, which would then no longer match the buckets, and shuffle the whole table.
+        return self._by_bucket(table, rows).observe(f"{table.name}_offered", F.count("*").alias("n_rows"))
+
     def _stored(self, table: Table) -> DataFrame:
         # Sorted keys compress so well that Spark would take a large table for one that it can broadcast.
         stored = self.base.read(table)

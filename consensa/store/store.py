@@ -9,20 +9,12 @@ from pyspark.sql import functions as F
 from consensa.concurrency import run_together
 from consensa.functions.lists import sql_literal
 from consensa.operators.feeds import stack
-from consensa.operators.integrity import dangling_values, repeated_keys, require_sound_vocabulary
+from consensa.operators.integrity import require_sound_vocabulary
 from consensa.operators.resolve import STANDARD_POLICY, Policy
 from consensa.operators.vocabulary import Vocabulary, concept_key, concepts_from, standard_concepts
-from consensa.store.database import Database, Load, Snapshot, Table
-from consensa.store.tables import (
-    CONCEPTS,
-    CORE_OBJECTS,
-    CORE_TABLES,
-    FOREIGN_KEYS,
-    OPTIONAL_COLUMNS,
-    PARTICIPANTS,
-    REPORTS,
-    RESOLVED_VIEW,
-)
+from consensa.store.constraints import check_constraints
+from consensa.store.database import Database, Load, Snapshot
+from consensa.store.tables import CONCEPTS, CORE_OBJECTS, CORE_TABLES, PARTICIPANTS, REPORTS, RESOLVED_VIEW
 
 
 class Store(Database):
@@ -106,32 +98,10 @@ class Store(Database):
         return stack(describe(name) for name in CORE_OBJECTS)
 
     def check(self) -> DataFrame:
-        """One row per constraint that the core tables break, with ``n_rows`` at fault. A sound store gives none."""
+        """Every constraint of the core tables with the number of rows that break it, all as of one version."""
         snapshot = self.snapshot()
         rows = {table.name: snapshot.read(table) for table in CORE_TABLES}
-
-        def repeats(table: Table, key: tuple[str, ...]) -> DataFrame:
-            return repeated_keys(rows[table.name], key).select(
-                F.lit(table.name), F.lit("unique"), F.lit(",".join(key)), "n_rows"
-            )
-
-        def nulls(table: Table) -> DataFrame:
-            required = [column for column in table.columns if column not in OPTIONAL_COLUMNS]
-            counts = rows[table.name].agg(*[F.count_if(F.col(column).isNull()).alias(column) for column in required])
-            return counts.unpivot([], required, "column", "n_rows").select(
-                F.lit(table.name), F.lit("not_null"), "column", "n_rows"
-            )
-
-        dangling = dangling_values(rows.get, FOREIGN_KEYS)
-        findings = [
-            dangling.select("child_table", F.lit("foreign_key"), "child_column", "n_rows"),
-            repeats(CONCEPTS, ("uid",)),
-            *[repeats(table, table.key) for table in CORE_TABLES if table.key],
-            *[nulls(table) for table in CORE_TABLES],
-        ]
-        named = stack(finding.toDF("table_name", "constraint_type", "column_names", "n_rows") for finding in findings)
-        totals = named.groupBy("table_name", "constraint_type", "column_names").agg(F.sum("n_rows").alias("n_rows"))
-        return totals.where(F.col("n_rows") > 0)
+        return check_constraints(lambda name: rows[name])
 
 
 def _with_keys(concepts: DataFrame) -> DataFrame:
