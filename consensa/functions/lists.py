@@ -11,7 +11,8 @@ _WORD_BITS = 64
 def sql_literal(value: str | int | float | Sequence) -> str:
     """Spark SQL text for a string, a number or a nested list of them."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # An unescaped dollar sign could start one of Spark's ${...} substitutions.
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
     if isinstance(value, int):
         return f"{value}L"
     if isinstance(value, float):

@@ -97,10 +97,10 @@ def screen_nested(records: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     entry_faults = (
         screen_entries(records, vocabulary)
         .where(F.col("fault").isNotNull())
-        .groupBy("record_seq")
+        .groupBy("record_seq", F.col("participant_id").alias("id"))
         .agg(F.min_by("fault", "entry_no").alias("entry_fault"))
     )
-    screened = screen_participants(records, vocabulary).join(entry_faults, "record_seq", "left")
+    screened = screen_participants(records, vocabulary).join(entry_faults, ["record_seq", "id"], "left")
     return screened.withColumn("fault", F.coalesce("fault", "entry_fault")).drop("entry_fault")
 
 

@@ -22,6 +22,7 @@ from consensa.concurrency import run_together
 from consensa.errors import LoadRefusedError
 from consensa.operators import ancestry, screening
 from consensa.operators.feeds import ADMISSIONS, STORE_SOURCES, HospitalFeed
+from consensa.operators.integrity import repeated_keys
 from consensa.operators.joins import spread_join
 from consensa.operators.screening import Enrolment, sound
 from consensa.operators.vocabulary import Vocabulary, concept_key, concepts_from
@@ -115,8 +116,14 @@ def load_nested_records(store: Store, records: DataFrame, *, strict: bool = Fals
     """Load participant records with their lists of reports. A record with any bad field or entry is set aside whole.
 
     Per id, the sound record with the highest ``record_seq`` sets the participant; all sound records give reports. With
-    ``in_sequence`` that order also holds across loads, so a record that arrives late cannot undo a newer one.
+    ``in_sequence`` that order also holds across loads, so a record that arrives late cannot undo a newer one. Records
+    that come without a ``record_seq`` must have different ids.
     """
+    if "record_seq" not in records.columns:
+        repeated = repeated_keys(records, ["id"]).agg(F.sum("n_rows")).first()[0]
+        if repeated:
+            raise LoadRefusedError({"repeated_id_without_sequence": repeated})
+        records = records.withColumn("record_seq", F.lit(0).cast("long"))
     vocabulary = store.vocabulary()
     vocabulary.require([GROUP_SYSTEM, PROGRAMME_SYSTEM, ETHNICITY_SYSTEM, SOURCE_SYSTEM])
     screened = screening.screen_nested(records, vocabulary).withColumn("feed", F.lit("participant_record"))

@@ -6,6 +6,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from consensa.plans.sql import completed
 from consensa.sources.schemas import SCHEMAS
 
 
@@ -22,6 +23,11 @@ def tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in table.columns], strict=True))
 
 
+def query(sql: str, folder: str) -> list[tuple]:
+    """The rows of ``sql``, which may use the package's own statements."""
+    return tuples(run_sql(completed(sql), folder))
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Both hold the same rows equally often, in any order; floats may differ in their last digits."""
     assert len(actual) == len(expected)
