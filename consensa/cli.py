@@ -1,9 +1,12 @@
 """The command line: ``python -m consensa VERB ...``, or the same arguments to ``run`` inside a session."""
 
 import argparse
+import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,15 +14,29 @@ from consensa.errors import ConsensaError
 from consensa.operators.feeds import HOSPITAL_FEEDS, all_records
 from consensa.operators.vocabulary import standard_taxonomy
 from consensa.report import write_report
+from consensa.scratch import materialise
 from consensa.session import build_session
+from consensa.sources.database import DatabaseQuery
 from consensa.sources.delimited import read_sample_stats_tsv, read_taxonomy_csv, read_vocabulary_csv
+from consensa.sources.schemas import conform
 from consensa.sources.tables import Tables
 from consensa.store import Store, loads, quarantine
 from consensa.store.deliveries import backfill_deliveries
 from consensa.store.refresh import refresh_resolved
 from consensa.store.tables import ALL_TABLES
+from consensa.streaming import jobs
+from consensa.streaming.live import LIVE_TABLES
+from consensa.streaming.runner import Runner
 
 _FEEDS = {feed.table: feed for feed in HOSPITAL_FEEDS}
+_STREAMS_TO_STORES = {
+    **{name: partial(jobs.load_hospital_feed, feed=feed) for name, feed in _FEEDS.items()},
+    "participant_record": jobs.load_nested_records,
+    "current_code": jobs.keep_current_codes,
+    "monthly_count": jobs.keep_monthly_counts,
+    "conflict_alert": jobs.keep_conflict_alerts,
+}
+_STREAMS_TO_FOLDERS = {"observations": jobs.append_observations, "registrations": jobs.append_registrations}
 
 
 def run(spark: SparkSession, arguments: Sequence[str]) -> DataFrame | str | None:
@@ -55,7 +72,7 @@ def _create(spark: SparkSession, options: argparse.Namespace) -> str:
     if options.vocabulary_csv:
         concepts = read_vocabulary_csv(spark, options.vocabulary_csv)
     elif options.vocabulary_from:
-        concepts = Tables(spark, options.vocabulary_from).read("concept")
+        concepts = Tables(spark, options.vocabulary_from).read_checked("concept")
     store = Store.create(spark, options.store, options.root, options.buckets, concepts=concepts)
     return f"created {store.name} at {store.location}"
 
@@ -65,14 +82,33 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> str:
     store, tables = Store.open(spark, options.store), Tables(spark, options.tables)
     strict = not options.quarantine
     if options.feed == "all":
-        loaded = loads.load_records(store, all_records(tables.read), strict=strict)
+        loaded = loads.load_records(store, all_records(tables.read_checked), strict=strict)
     elif options.feed == "participant_record":
-        loaded = loads.load_nested_records(store, tables.read(options.feed), strict=strict)
+        loaded = loads.load_nested_records(store, tables.read_checked(options.feed), strict=strict)
     else:
-        loaded = loads.load_hospital_feed(store, tables.read(options.feed), _FEEDS[options.feed], strict=strict)
+        loaded = loads.load_hospital_feed(store, tables.read_checked(options.feed), _FEEDS[options.feed], strict=strict)
     return _summary(loaded)
 
 
+def _load_database(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Merge a hospital feed that a query on a SQL database returns."""
+    store = Store.open(spark, options.store)
+    settings = json.loads(options.settings.read_text(encoding="utf-8")) if options.settings else {}
+    query = DatabaseQuery(options.url, options.query, settings, options.split_column, options.splits)
+    rows = materialise(conform(query.read(spark), options.feed), "database-feed")
+    return _summary(loads.load_hospital_feed(store, rows, _FEEDS[options.feed], strict=not options.quarantine))
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a streaming job, resuming from its checkpoint."""
+    tables, runner = Tables(spark, options.tables), Runner(options.checkpoint, options.every)
+    if options.job in _STREAMS_TO_FOLDERS:
+        running = _STREAMS_TO_FOLDERS[options.job](tables, options.target, runner)
+    else:
+        running = _STREAMS_TO_STORES[options.job](tables, Store.open(spark, options.target), runner)
+    running.awaitTermination()
+
+
 def _load_ancestry(spark: SparkSession, options: argparse.Namespace) -> str:
     """Replace a store's predicted ancestries with those of the laboratory's file."""
     store = Store.open(spark, options.store)
@@ -82,7 +118,7 @@ def _load_ancestry(spark: SparkSession, options: argparse.Namespace) -> str:
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Merge a hospital feed delivery by delivery, refusing those with a bad row."""
-    rows = Tables(spark, options.tables).read(options.feed)
+    rows = Tables(spark, options.tables).read_checked(options.feed)
     return backfill_deliveries(Store.open(spark, options.store), rows, _FEEDS[options.feed]).orderBy("delivered_at")
 
 
@@ -123,7 +159,7 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fold the many small loads of a store's tables into one each."""
-    Store.open(spark, options.store).compact(*ALL_TABLES)
+    Store.open(spark, options.store).compact(*ALL_TABLES, *LIVE_TABLES)
 
 
 def _drop(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -147,13 +183,17 @@ def _parser() -> argparse.ArgumentParser:
         "store": "the store's name in the catalog",
         "tables": "a folder of input tables, each named <table>.parquet",
         "tsv": "the laboratory's tab-separated sample statistics",
+        "url": "the database's JDBC URL",
+        "query": "a SELECT with the feed's columns",
+        "target": "the store to write to, or a folder for the jobs observations and registrations",
+        "checkpoint": "a durable, shared folder that only this stream uses",
         "output": "a folder that does not exist yet",
     }
     parser = argparse.ArgumentParser(prog="consensa", description="Load, reconcile and profile ethnicity records.")
     parser.add_argument("--show", type=int, default=50, help="how many rows of a result to print")
     verbs = parser.add_subparsers(required=True, metavar="VERB")
 
-    def verb(name: str, action, *positionals: str) -> argparse.ArgumentParser:
+    def verb(name: str, action: Callable, *positionals: str) -> argparse.ArgumentParser:
         command = verbs.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
         for positional in positionals:
@@ -168,10 +208,17 @@ def _parser() -> argparse.ArgumentParser:
     seed.add_argument("--vocabulary-from", metavar="TABLES", help="a folder of tables whose concept table to copy")
     load = verb("load", _load, "store", "tables")
     load.add_argument("--feed", default="apc", choices=[*_FEEDS, "participant_record", "all"])
-    for command in (load, verb("load-ancestry", _load_ancestry, "store", "tsv")):
-        command.add_argument("--quarantine", action="store_true", help="set bad rows aside instead of refusing the load")
-    for command in (verb("backfill", _backfill, "store", "tables"), verb("repair", _repair, "store")):
+    database = verb("load-database", _load_database, "store", "url", "query")
+    database.add_argument("--settings", type=Path, help="a JSON file of JDBC options, such as user and password")
+    database.add_argument("--split-column", help="a numeric or date column by which tasks share the read")
+    database.add_argument("--splits", type=int, default=8)
+    for command in (load, database, verb("load-ancestry", _load_ancestry, "store", "tsv")):
+        command.add_argument("--quarantine", action="store_true", help="set bad rows aside and load the others")
+    for command in (database, verb("backfill", _backfill, "store", "tables"), verb("repair", _repair, "store")):
         command.add_argument("--feed", default="apc", choices=list(_FEEDS))
+    stream = verb("stream", _stream, "tables", "target", "checkpoint")
+    stream.add_argument("--job", default="apc", choices=[*_STREAMS_TO_STORES, *_STREAMS_TO_FOLDERS])
+    stream.add_argument("--every", help='how often to look for input, such as "5 minutes" (default: once)')
     verb("quarantine", _quarantine, "store")
     verb("add-concept", _add_concept, "store", "codesystem", "code").add_argument("--description")
     verb("resolve", _resolve, "store", "output")

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
-    """Run each job in a thread that inherits the caller's job group, wait for all, and return their results in order."""
+    """Run each job in a thread that inherits the caller's job group, wait for all, and return their results."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

@@ -26,10 +26,10 @@ class Clusters:
 
     @classmethod
     def fit(cls, samples: DataFrame, tolerance: float = 0.002, max_iterations: int = 200) -> "Clusters":
-        """Run Lloyd's algorithm on the complete samples, until each centre is within ``tolerance`` of its members' mean.
+        """Run Lloyd's algorithm on the complete samples, until no centre would move by more than ``tolerance``.
 
-        It starts from the samples grouped by their largest proportion. That needs no seed, is usually a step or two from
-        convergence and can only improve. MLlib's k-means offers random starts only, which can merge two rare ancestries.
+        It starts from the samples grouped by their largest proportion, which needs no seed and is close to the end
+        already. MLlib's k-means offers random starts only, which can merge two rare ancestries.
         """
         with cached(complete_samples(samples).select(*proportions())) as points:
             means = _means(points, F.array_position(F.array(*proportions()), F.greatest(*proportions())))
@@ -66,8 +66,8 @@ class Clusters:
 
 def _distances(centres: Sequence[Centre]) -> Column:
     def squared_distance(centre: Centre) -> str:
-        terms = [f"pow({name} - {sql_literal(at)}, 2)" for name, at in zip(PROPORTION_COLUMNS.values(), centre, strict=True)]
-        return " + ".join(terms)
+        coordinates = zip(PROPORTION_COLUMNS.values(), centre, strict=True)
+        return " + ".join(f"pow({name} - {sql_literal(at)}, 2)" for name, at in coordinates)
 
     return F.expr(f"array({', '.join(map(squared_distance, centres))})").cast("array<double>")
 

@@ -20,23 +20,27 @@ from consensa.sources.tables import literal_table
 
 
 def imputation_frame(
-    participants: DataFrame, reports: DataFrame, samples: DataFrame, taxonomy: DataFrame, policy: Policy = STANDARD_POLICY
+    participants: DataFrame,
+    reports: DataFrame,
+    samples: DataFrame,
+    taxonomy: DataFrame,
+    policy: Policy = STANDARD_POLICY,
 ) -> DataFrame:
     """Every participant's ``ethnicity_supercat``, null if unknown, and the ``stratum`` of what else is known of them.
 
     A stratum pairs their main predicted ancestry with the super-category that sources without a vote report most.
     Either may be missing. Strata are combinations of short code lists, so their number does not grow with the data.
     """
-    hearsay = F.when(
-        policy.source_rank().isNull() & policy.value_rank().isNotNull(), F.struct("n_reports", "last_date", "ethnicity_code")
-    )
+    is_hearsay = policy.source_rank().isNull() & policy.value_rank().isNotNull()
+    hearsay_code = F.max(F.when(is_hearsay, F.struct("n_reports", "last_date", "ethnicity_code")))["ethnicity_code"]
     codes = evidence(reports, policy).groupBy("participant_id")
-    codes = codes.agg(policy.elect().alias(policy.result), F.max(hearsay)["ethnicity_code"].alias("hearsay_code"))
+    codes = codes.agg(policy.elect().alias(policy.result), hearsay_code.alias("hearsay_code"))
     main = ancestry.mean_proportions(ancestry.complete_samples(samples))
     main = main.select("participant_id", ancestry.main_ancestry().alias("main_ancestry"))
-    known = with_labels(with_resolved_code(participants, codes).join(main, "participant_id", "left"), taxonomy, "hearsay_code")
-    stratum = F.to_json(F.array("main_ancestry", "ethnicity_supercat"))
-    stratified = known.select("participant_id", policy.result, stratum.alias("stratum"))
+
+    everybody = with_resolved_code(participants, codes).join(main, "participant_id", "left")
+    stratum = F.to_json(F.array("main_ancestry", "ethnicity_supercat")).alias("stratum")
+    stratified = with_labels(everybody, taxonomy, "hearsay_code").select("participant_id", policy.result, stratum)
     return with_labels(stratified, taxonomy, policy.result).select("participant_id", "stratum", "ethnicity_supercat")
 
 
@@ -47,6 +51,8 @@ def imputed_totals(frame: DataFrame, n_imputations: int = 40, confidence: float
     unknown participant from those shares. This assumes that within a stratum the unknown resemble the known. The cohort
     is counted in full, so all uncertainty lies between the imputations. The totals sum to the number of participants.
     """
+    if n_imputations < 2:
+        raise ValueError(f"an interval takes at least 2 imputations, not {n_imputations}")
     frame = materialise(frame, "imputation-frame")
     observed = frame.groupBy("stratum", "ethnicity_supercat").count().collect()
     strata = sorted({row.stratum for row in observed})
@@ -55,35 +61,24 @@ def imputed_totals(frame: DataFrame, n_imputations: int = 40, confidence: float
     for stratum, name, n in observed:
         if name is not None:
             donors[strata.index(stratum), classes.index(name)] = n
-    n_unknown = sum(row["count"] for row in observed) - int(donors.sum())
-
-    shares = literal_table(
-        frame.sparkSession,
-        zip(strata, _cumulative_shares(donors, n_imputations, seed), strict=True) if classes else [],
-        "stratum string, by_imputation array<array<double>>",
-    )
-    unknown = frame.where(F.col("ethnicity_supercat").isNull()).join(broadcast_if_small(shares), "stratum")
-    chance = F.xxhash64(F.lit(seed), "participant_id", "imputation") / 2.0**64 + 0.5
-    drawn = sum(((F.col("chance") >= F.col("steps")[at]).cast("int") for at in range(len(classes) - 1)), F.lit(0))
-    imputed = (
-        unknown.select("participant_id", F.posexplode("by_imputation").alias("imputation", "steps"))
-        .withColumn("chance", chance)
-        .groupBy("imputation", drawn.alias("class_no"))
-        .count()
-        .groupBy("class_no")
-        .agg((F.sum("count") / n_imputations).alias("mean"), F.sum(F.pow("count", 2)).alias("squares"))
-    )
+    n_unknown = sum(n for _, name, n in observed if name is None)
 
     known = literal_table(
         frame.sparkSession,
         [(at, name, int(donors[:, at].sum())) for at, name in enumerate(classes)],
         "class_no int, ethnicity_supercat string, n_known long",
     )
-    between = F.greatest(F.col("squares") - n_imputations * F.pow("mean", 2), F.lit(0)) / (n_imputations - 1)
-    margin = _student_quantile(confidence, n_imputations - 1) * F.sqrt((1 + 1 / n_imputations) * between)
+    # A class that an imputation never drew has no row, so the moments are divided by the number of imputations.
+    moments = (
+        _impute(frame.where(F.col("ethnicity_supercat").isNull()), strata, donors, n_imputations, seed)
+        .groupBy("class_no")
+        .agg((F.sum("count") / n_imputations).alias("mean"), F.sum(F.pow("count", 2)).alias("squares"))
+    )
+    variance = F.greatest(F.col("squares") - n_imputations * F.pow("mean", 2), F.lit(0)) / (n_imputations - 1)
+    margin = _student_quantile(confidence, n_imputations - 1) * F.sqrt((1 + 1 / n_imputations) * variance)
     total = F.col("n_known") + F.col("mean")
     return (
-        known.join(imputed, "class_no", "left")
+        known.join(moments, "class_no", "left")
         .fillna(0.0, ["mean", "squares"])
         .select(
             "ethnicity_supercat",
@@ -95,11 +90,26 @@ def imputed_totals(frame: DataFrame, n_imputations: int = 40, confidence: float
     )
 
 
-def _cumulative_shares(donors: np.ndarray, n_imputations: int, seed: int) -> Sequence[list[list[float]]]:
-    """Per stratum and imputation, running sums of drawn class shares. The prior is one donor like the whole cohort."""
+def _impute(unknown: DataFrame, strata: Sequence[str], donors: np.ndarray, n_imputations: int, seed: int) -> DataFrame:
+    """The ``count`` of unknown participants that each ``imputation`` puts in each ``class_no``.
+
+    A participant's draw is a hash of their id, so it is the same after any retry or repartitioning.
+    """
     random = np.random.default_rng(seed)
+    # The prior is one donor who resembles the whole cohort; it is all that a stratum without donors has.
     prior = donors.sum(axis=0) / donors.sum()
-    return [random.dirichlet(counts + prior, n_imputations).cumsum(axis=1).tolist() for counts in donors]
+    steps = [random.dirichlet(counts + prior, n_imputations).cumsum(axis=1).tolist() for counts in donors if prior.size]
+    shares = literal_table(
+        unknown.sparkSession, zip(strata, steps, strict=False), "stratum string, by_imputation array<array<double>>"
+    )
+    steps_passed = [(F.col("chance") >= F.col("steps")[at]).cast("int") for at in range(prior.size - 1)]
+    return (
+        unknown.join(broadcast_if_small(shares), "stratum")
+        .select("participant_id", F.posexplode("by_imputation").alias("imputation", "steps"))
+        .withColumn("chance", F.xxhash64(F.lit(seed), "participant_id", "imputation") / 2.0**64 + 0.5)
+        .groupBy("imputation", sum(steps_passed, F.lit(0)).alias("class_no"))
+        .count()
+    )
 
 
 def _student_quantile(confidence: float, degrees: int) -> float:

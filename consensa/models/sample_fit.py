@@ -30,7 +30,10 @@ def score_declarations(samples: DataFrame, declared: DataFrame, n_folds: int = 1
     """
     features = mean_proportions(complete_samples(samples)).join(declared.dropna(), "participant_id")
     placed = features.select(
-        "participant_id", "declared_supercat", fold_of("participant_id", n_folds).alias("fold"), _region().alias("region")
+        "participant_id",
+        "declared_supercat",
+        fold_of("participant_id", n_folds).alias("fold"),
+        _region().alias("region"),
     )
     placed = materialise(placed, "sample-regions")
     cell = ["fold", "region", "declared_supercat"]
@@ -62,7 +65,9 @@ def score_declarations(samples: DataFrame, declared: DataFrame, n_folds: int = 1
 
 
 def _region() -> Column:
-    ranked = F.sort_array(F.array(*[F.struct((-x).alias("by_share"), F.lit(at).alias("at")) for at, x in enumerate(proportions())]))
+    """The number of a participant's finest region, counting through ``_GRID`` in row-major order."""
+    shares = [F.struct((-x).alias("by_share"), F.lit(at).alias("at")) for at, x in enumerate(proportions())]
+    ranked = F.sort_array(F.array(*shares))
     largest, second = ranked[0], ranked[1]
     _, n_coarse, _, n_fine = _GRID
     step = F.least(F.floor(-largest["by_share"] * n_coarse * n_fine), F.lit(n_coarse * n_fine - 1))

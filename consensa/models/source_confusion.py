@@ -61,7 +61,7 @@ def _claims_per_class(n_classes: int, n_sources: int) -> Column:
 
 
 def _posterior_odds(prior: np.ndarray, probability: np.ndarray) -> Column:
-    """Prior times likelihood per class, summed as logarithms and scaled to a maximum of 1 so that nothing underflows."""
+    """Prior times likelihood per class, summed as logarithms and scaled to a maximum of 1 against underflow."""
     log_prior = array_of(np.log(prior, out=np.full_like(prior, -np.inf), where=prior > 0).tolist())
     log_likelihood = array_of(np.log(probability).reshape(-1, len(prior)).tolist())
     return F.aggregate(

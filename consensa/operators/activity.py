@@ -13,7 +13,8 @@ from consensa.functions.ethnicity import is_other, is_unknown, is_usable
 def activity_by_resolved_code(visits: DataFrame, resolved: DataFrame) -> DataFrame:
     """Visits per feed, year and resolved code, and how often that code fills in or overrules the visit's own."""
     cell = ["feed", "visit_year", "best_ethnicity_code"]
-    counted = visits.groupBy("participant_id", "feed", F.year("source_date").alias("visit_year"), _usable_code()).count()
+    dated = visits.withColumn("visit_year", F.year("source_date"))
+    counted = dated.groupBy("participant_id", "feed", "visit_year", _usable_code()).count()
     matched = counted.join(resolved, "participant_id", "left")
     is_resolved = is_usable(F.col("best_ethnicity_code"))
     per_participant = matched.groupBy("participant_id", *cell).agg(

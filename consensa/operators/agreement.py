@@ -44,7 +44,8 @@ def source_agreement(records: DataFrame, sources: Sequence[str] = TAGS) -> DataF
     # Date and prevalence are packed into one number, whose maximum a hash aggregation can track.
     n_codes = len(USABLE_CODES)
     freshness = F.unix_date("source_date").cast("long") * n_codes - place_in(F.col("ethnicity_id"), USABLE_CODES)
-    answers = [F.pmod(F.max(F.when(F.col("source") == name, F.col("freshness"))), n_codes).alias(name) for name in sources]
+    freshest = {name: F.max(F.when(F.col("source") == name, F.col("freshness"))) for name in sources}
+    answers = [F.pmod(packed, n_codes).alias(name) for name, packed in freshest.items()]
     patterns = (
         records.where(F.col("participant_id").isNotNull() & is_usable(F.col("ethnicity_id")))
         .withColumn("freshness", freshness)

@@ -43,7 +43,9 @@ def with_enrolment_codes(participants: DataFrame, vocabulary: Vocabulary) -> Dat
     return vocabulary.decode(vocabulary.decode(participants, "group_cid", "group_code"), "programme_cid", "programme")
 
 
-def research_rows(participants: DataFrame, resolved: DataFrame, vocabulary: Vocabulary, taxonomy: DataFrame) -> DataFrame:
+def research_rows(
+    participants: DataFrame, resolved: DataFrame, vocabulary: Vocabulary, taxonomy: DataFrame
+) -> DataFrame:
     """One labelled row per participant who is in the research library."""
     members = with_enrolment_codes(with_resolved_code(participants.where("in_ngrl"), resolved), vocabulary)
     coded = members.select("participant_id", "group_code", "programme", "best_ethnicity_code")

@@ -55,7 +55,8 @@ def dangling_values(table: TableReader, foreign_keys: Sequence[ForeignKey]) -> D
         table(name).select(F.lit(at).alias("parent"), F.col(column).alias("value"))
         for at, (name, column) in enumerate(parents)
     )
-    dangling = used.groupBy(*used.columns).agg(F.count("*").alias("n_rows")).join(known, ["parent", "value"], "left_anti")
+    counted = used.groupBy(*used.columns).agg(F.count("*").alias("n_rows"))
+    dangling = counted.join(known, ["parent", "value"], "left_anti")
     return dangling.select(
         F.lit([key.table for key in foreign_keys])[F.col("constraint")].alias("child_table"),
         F.lit([key.column for key in foreign_keys])[F.col("constraint")].alias("child_column"),
@@ -70,7 +71,7 @@ def null_values(rows: DataFrame, keep: Sequence[str], required: Mapping[str, str
     ``required`` maps each column to the column of raw text that it was derived from.
     """
     checks = [
-        F.struct(F.lit(column).alias("column_name"), F.col(raw).alias("raw_value"), F.col(column).isNull().alias("fails"))
+        F.struct(F.lit(column).alias("column_name"), F.col(raw).alias("raw_value"), F.isnull(column).alias("fails"))
         for column, raw in required.items()
     ]
     return rows.select(*keep, F.inline(F.array(*checks))).where("fails").drop("fails")
@@ -99,7 +100,8 @@ def nulls_in_nested_records(records: DataFrame, vocabulary: Vocabulary) -> DataF
 
 def require_sound_vocabulary(concepts: DataFrame) -> None:
     """Fail if a uid, or a pair of code and code system, is incomplete or repeats, or if there are too many concepts."""
-    keys = concepts.select(F.explode(F.array(F.array(*NATURAL_KEY), F.array("uid"))).alias("key")).groupBy("key").count()
+    both_keys = F.array(F.array(*NATURAL_KEY), F.array("uid"))
+    keys = concepts.select(F.explode(both_keys).alias("key")).groupBy("key").count()
     is_faulty = (F.col("count") > 1) | F.exists("key", lambda part: part.isNull())
     n_keys, example = keys.agg(F.count("*"), F.max_by("key", F.when(is_faulty, F.size("key")))).first()
     if example:
@@ -110,12 +112,9 @@ def require_sound_vocabulary(concepts: DataFrame) -> None:
 
 def concept_usage(concepts: DataFrame, participants: DataFrame, reports: DataFrame) -> DataFrame:
     """Every concept with the number of stored values that hold its key, and of the participants they belong to."""
-    uses = stack(
-        [
-            participants.select(F.col("id").alias("participant_id"), F.array("group_cid", "programme_cid").alias("uids")),
-            reports.select("participant_id", F.array("ethnicity_cid", "source_cid").alias("uids")),
-        ]
-    )
+    enrolled = participants.select("id", F.array("group_cid", "programme_cid"))
+    reported = reports.select("participant_id", F.array("ethnicity_cid", "source_cid"))
+    uses = enrolled.union(reported).toDF("participant_id", "uids")
     counts = (
         uses.select("participant_id", F.explode("uids").alias("uid"))
         .groupBy("uid")

@@ -21,7 +21,11 @@ def summarise_with_median(rows: DataFrame, groups: Sequence[str], value: str, ac
     slack = 3 / accuracy
     bracket = F.percentile_approx(x, [max(0.5 - slack, 0.0), min(0.5 + slack, 1.0)], accuracy)
     summary = rows.groupBy(*groups).agg(
-        F.count("*").alias("n"), F.avg(x).alias("mean"), F.min(x).alias("min"), F.max(x).alias("max"), bracket.alias("bracket")
+        F.count("*").alias("n"),
+        F.avg(x).alias("mean"),
+        F.min(x).alias("min"),
+        F.max(x).alias("max"),
+        bracket.alias("bracket"),
     )
     summary = broadcast_if_small(materialise(summary, "group-summary"))
 

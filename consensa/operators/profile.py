@@ -36,7 +36,8 @@ def frequency_table(rows: DataFrame, levels: Mapping[str, str], weight: Column)
     """
     combinations = rows.groupBy(*[F.col(column).alias(level) for level, column in levels.items()])
     counts = combinations.agg(F.sum(weight).alias("n")).unpivot("n", list(levels), "level", "category")
-    no_nulls = literal_table(rows.sparkSession, [(0, level, None) for level in levels], "n long, level string, category string")
+    zeros = [(0, level, None) for level in levels]
+    no_nulls = literal_table(rows.sparkSession, zeros, "n long, level string, category string")
     within_level = Window.partitionBy("level")
     return (
         counts.unionByName(no_nulls)
@@ -71,7 +72,7 @@ def conflict_profile(code_counts: DataFrame) -> DataFrame:
 
 
 def record_count_histogram(participants: DataFrame, width: int = 100) -> DataFrame:
-    """Participants per non-empty bin of ``n_records``; a bin holds the counts above ``lo`` up to and including ``hi``."""
+    """Participants per non-empty bin of ``n_records``; a bin holds the counts above ``lo`` and up to ``hi``."""
     lo, hi = bin_edges(F.col("bin"), F.lit(width))
     return (
         participants.groupBy(bin_of(F.col("n_records"), F.lit(width)).alias("bin"))

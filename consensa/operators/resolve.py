@@ -218,7 +218,7 @@ def _support(winner: Column, policy: Policy) -> list[Column]:
 
 
 def _standings_by_method(reports: DataFrame, policy: Policy) -> DataFrame:
-    """One row per participant and value, with its standing under the ``standard``, ``pooled`` and ``latest`` methods."""
+    """One row per participant and value, with its ``standard``, ``pooled`` and ``latest`` standing."""
     standing, latest = F.col("standing"), F.col("latest")
     return (
         evidence_by_participant(reports, policy)

@@ -47,7 +47,7 @@ def pairwise_overlap(rows: DataFrame, group: str, names: Sequence[str], key: str
 
 
 def percentiles(rows: DataFrame, group: str, value: str, points: Sequence[int]) -> DataFrame:
-    """Per group and ``percentile``, an ``approx_value`` that occurs there, with exact ``n_values`` and ``max_value``."""
+    """Per group and ``percentile``: an ``approx_value`` that occurs, and the exact ``n_values`` and ``max_value``."""
     estimates = F.percentile_approx(value, array_of([point / 100 for point in points]), _QUANTILE_ACCURACY)
     summary = rows.groupBy(group).agg(
         F.count(value).alias("n_values"),

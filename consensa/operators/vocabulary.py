@@ -56,9 +56,10 @@ class Vocabulary:
 
     def system_sizes(self, codesystems: Sequence[str]) -> DataFrame:
         """How many codes each of ``codesystems`` has, with a row even for those that have none."""
-        wanted = literal_table(self.concepts.sparkSession, [(name, 0) for name in codesystems], "codesystem string, n int")
-        held = self.concepts.where(F.col("codesystem").isin(list(codesystems))).select("codesystem", F.lit(1).alias("n"))
-        sizes = held.unionByName(wanted).groupBy("codesystem").agg(F.sum("n").alias("n_codes"))
+        wanted = literal_table(self.concepts.sparkSession, [[name] for name in codesystems], "codesystem string")
+        held = self.concepts.where(F.col("codesystem").isin(list(codesystems)))
+        by_system = held.unionByName(wanted, allowMissingColumns=True).groupBy("codesystem")
+        sizes = by_system.agg(F.count("uid").alias("n_codes"))
         return sizes.withColumn("is_missing", F.col("n_codes") == 0)
 
     def require(

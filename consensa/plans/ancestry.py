@@ -30,7 +30,7 @@ def ancestry_by_ethnicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ancestry_concordance(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
-    """Samples by their donor's self-declared super-category and their own main ancestry, if one reaches the threshold."""
+    """Samples by their donor's self-declared super-category and by the ancestry, if any, that reaches the threshold."""
     inputs = Inputs(spark, folder)
     samples = inputs.read("sample_stats")
     return ancestry.concordance(samples, inputs.resolved_with_labels(), "ethnicity_supercat", threshold)

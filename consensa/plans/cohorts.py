@@ -16,7 +16,7 @@ def cohort_ethnicity_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cohort_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    """The ethnic make-up of each programme and group beside that of all participants, to show who is under-recruited."""
+    """The ethnic make-up of each programme and group beside that of everybody, to show who is under-recruited."""
     inputs = Inputs(spark, folder)
     return cohorts.breakdown(inputs.read("participant"), inputs.resolved(), inputs.vocabulary)
 
@@ -34,7 +34,7 @@ def research_extract(spark: SparkSession, folder: str, output: str | None = None
 
 
 def activity_by_resolved_code(spark: SparkSession, folder: str) -> DataFrame:
-    """Hospital activity per year by the patient's resolved code, and how often that fills in or overrules the visit's."""
+    """Hospital activity per year by the patient's resolved code, and how often it fills in or overrules the visit's."""
     inputs = Inputs(spark, folder)
     return activity.activity_by_resolved_code(inputs.visits(), inputs.resolved())
 

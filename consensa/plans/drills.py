@@ -49,8 +49,8 @@ def concurrent_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Load admissions and nested records into one store at the same time, while a reader keeps querying it.
 
     One row per table gives its rows before and after, and three counts that must be zero: ``n_lost``, keys that were
-    stored or accepted and are missing; ``n_doubled``, keys that gained a second row; and ``n_torn_reads``, readings of the two
-    tables that match no committed version.
+    stored or accepted and are missing; ``n_doubled``, keys that gained a second row; and ``n_torn_reads``, readings of
+    the two tables that match no committed version.
     """
     inputs = Inputs(spark, folder)
     admissions, records = inputs.read("apc"), inputs.read("participant_record")
@@ -98,7 +98,7 @@ def store_drop(spark: SparkSession, folder: str) -> DataFrame:
 def _fingerprint(read: Callable[[Table], DataFrame]) -> frozenset:
     """Row count and checksum of both watched tables, taken in one query."""
     sums = [
-        read(table).agg(F.lit(table.name), F.count("*"), F.bit_xor(F.xxhash64(*table.columns))).toDF("table", "n", "sum")
+        read(table).agg(F.lit(table.name), F.count("*"), F.bit_xor(F.xxhash64(*table.columns))).toDF("of", "n", "sum")
         for table in _WATCHED
     ]
     return frozenset(map(tuple, stack(sums).collect()))

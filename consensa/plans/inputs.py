@@ -67,7 +67,7 @@ class Inputs(Tables):
         return min(max(1, per_core, math.ceil(size / _LARGEST_BUCKET_BYTES)), _MOST_BUCKETS)
 
     def copy_store(self, *incoming: str, participants: bool = True, reports: bool = True) -> Store:
-        """A new store in the scratch folder that starts as a copy of this folder's, sized for the ``incoming`` tables."""
+        """A new store in the scratch folder that starts as a copy of this one, sized for the ``incoming`` tables."""
         copied = {"participants": "participant"} if participants else {}
         copied |= {"reports": "reported_ethnicity"} if reports else {}
         return Store.create(

@@ -8,7 +8,7 @@ from consensa.plans.inputs import Inputs
 
 
 def harmonised_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The three hospital feeds and both registries as one table of labelled records, which all profiling starts from."""
+    """The three hospital feeds and both registries as one table of labelled records, the start of all profiling."""
     return Inputs(spark, folder).labelled_records()
 
 

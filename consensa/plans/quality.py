@@ -112,6 +112,6 @@ def feed_completeness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def provider_coding_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Per hospital, how often it records an unknown or the other code, and how often it contradicts the resolved one."""
+    """Per hospital, how often it records an unknown or the other code, and how often it contradicts the resolver."""
     inputs = Inputs(spark, folder)
     return activity.provider_quality(inputs.visits(), inputs.resolved())

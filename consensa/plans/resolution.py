@@ -108,8 +108,9 @@ def resolve_any_attribute(
 ) -> DataFrame:
     """The resolver applied to any column of the hospital feeds; by default it finds each patient's usual hospital."""
     policy = resolve.Policy(attribute, priority)
-    days = Inputs(spark, folder).visits().select("participant_id", attribute, F.col("feed").alias("source"), "source_date")
-    resolved = resolve.resolve_with_support(days.dropna(subset=["participant_id", "source_date"]).distinct(), policy)
+    visits = Inputs(spark, folder).visits().dropna(subset=["participant_id", "source_date"])
+    days = visits.select("participant_id", attribute, F.col("feed").alias("source"), "source_date").distinct()
+    resolved = resolve.resolve_with_support(days, policy)
     return resolved.select(
         "participant_id",
         F.col(policy.result).alias(attribute),

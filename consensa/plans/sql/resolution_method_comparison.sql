@@ -9,6 +9,7 @@ others AS (
            first(code ORDER BY latest DESC, latest_is_form, population_rank) AS by_date
     FROM tallies GROUP BY participant_id)
 SELECT method, standard_code, coalesce(code, standard_code) AS method_code, count(*) AS n_participants
-FROM (SELECT best_ethnicity_code AS standard_code, unnest(['pooled', 'latest']) AS method, unnest([by_pool, by_date]) AS code
+FROM (SELECT best_ethnicity_code AS standard_code, unnest(['pooled', 'latest']) AS method,
+             unnest([by_pool, by_date]) AS code
       FROM best_ethnicity LEFT JOIN others USING (participant_id))
 GROUP BY ALL

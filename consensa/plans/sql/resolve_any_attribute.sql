@@ -5,6 +5,7 @@ WITH tallies AS (
 winners AS (
     SELECT * FROM tallies WHERE provider IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY participant_id ORDER BY n DESC, latest DESC, list_position(['apc', 'ae', 'op'], feed), provider) = 1)
+        PARTITION BY participant_id
+        ORDER BY n DESC, latest DESC, list_position(['apc', 'ae', 'op'], feed), provider) = 1)
 SELECT participant_id, provider, feed, coalesce(n, 0) AS n_days
 FROM (SELECT DISTINCT participant_id FROM tallies) LEFT JOIN winners USING (participant_id)

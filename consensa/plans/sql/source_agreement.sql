@@ -14,5 +14,6 @@ chance AS (
     GROUP BY ALL)
 SELECT source_a, source_b, n_both, n_agree,
        (n_both * n_agree - coalesce(e, 0)) / nullif(n_both * n_both - coalesce(e, 0), 0) AS kappa
-FROM (SELECT source_a, source_b, count(*) AS n_both, count(*) FILTER (code_a = code_b) AS n_agree FROM pairs GROUP BY ALL)
+FROM (SELECT source_a, source_b, count(*) AS n_both, count(*) FILTER (code_a = code_b) AS n_agree
+      FROM pairs GROUP BY ALL)
 LEFT JOIN chance USING (source_a, source_b)

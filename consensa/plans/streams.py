@@ -1,15 +1,16 @@
-"""The streaming jobs, run over everything that the folder holds. Each returns its output once the stream is drained."""
+"""The streaming jobs, run from a fresh checkpoint until they have drained the folder. Each returns its output."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from consensa.operators import feeds
-from consensa.operators.observations import distinct_observations
 from consensa.plans.inputs import Inputs, dropping, scratch_name
 from consensa.scratch import materialise, new_folder
 from consensa.store import accounts
 from consensa.store.database import Database, Table
 from consensa.store.tables import REPORTS
-from consensa.streaming import live, loads
+from consensa.streaming import jobs, live
 from consensa.streaming.runner import Runner
 
 # The state of the monthly counts grows with the calendar only.
@@ -20,7 +21,7 @@ def stream_apc_load(spark: SparkSession, folder: str) -> DataFrame:
     """Merge admissions into a copy of the store as they arrive, and return every stored report."""
     inputs = Inputs(spark, folder)
     with dropping(inputs.copy_store("apc")) as store:
-        loads.stream_hospital_feed(store, inputs.stream("apc"), _runner(spark)).awaitTermination()
+        jobs.load_hospital_feed(inputs, store, _runner(spark)).awaitTermination()
         return materialise(store.snapshot().read(REPORTS), "reports")
 
 
@@ -28,57 +29,53 @@ def stream_nested_record_load(spark: SparkSession, folder: str) -> DataFrame:
     """Apply nested records to a copy of the store as they arrive, and return every participant with a report count."""
     inputs = Inputs(spark, folder)
     with dropping(inputs.copy_store("participant_record")) as store:
-        loads.stream_nested_records(store, inputs.stream("participant_record"), _runner(spark)).awaitTermination()
+        jobs.load_nested_records(inputs, store, _runner(spark)).awaitTermination()
         return materialise(accounts.participants_with_counts(store.snapshot()), "participants")
 
 
 def stream_best_ethnicity(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each participant's resolved code current while reports arrive in any order."""
     inputs = Inputs(spark, folder)
-    codes = live.current_codes(inputs.vocabulary.decode_reports(inputs.stream(REPORTS.name)))
-    return _kept_current(codes, live.CURRENT_CODES, inputs.partitions_for(REPORTS.name))
+    return _kept_current(inputs, jobs.keep_current_codes, live.CURRENT_CODES, inputs.partitions_for(REPORTS.name))
 
 
 def stream_monthly_code_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Keep monthly counts of hospital records by super-category current over the three feeds, late rows included."""
     inputs = Inputs(spark, folder)
-    counts = live.monthly_counts(feeds.hospital_records(feeds.hospital_visits(inputs.stream)), inputs.taxonomy())
-    return _kept_current(counts, live.MONTHLY_COUNTS, min(inputs.partitions_for("ae"), _MOST_COUNT_PARTITIONS))
+    partitions = min(inputs.partitions_for("ae"), _MOST_COUNT_PARTITIONS)
+    return _kept_current(inputs, jobs.keep_monthly_counts, live.MONTHLY_COUNTS, partitions)
 
 
 def stream_conflict_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Flag each participant as soon as the hospital feeds hold two different usable codes for them."""
     inputs = Inputs(spark, folder)
-    alerts = live.conflict_alerts(feeds.hospital_visits(inputs.stream))
-    return _kept_current(alerts, live.CONFLICT_ALERTS, inputs.partitions_for("apc"))
+    return _kept_current(inputs, jobs.keep_conflict_alerts, live.CONFLICT_ALERTS, inputs.partitions_for("apc"))
 
 
 def stream_distinct_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Pass each clean outpatient observation on exactly once, even if its repeat comes years later."""
-    inputs = Inputs(spark, folder)
-    return _appended(distinct_observations(inputs.stream("op"), feeds.OUTPATIENTS), inputs.partitions_for("op"))
+    inputs, output = Inputs(spark, folder), new_folder(spark, "observations")
+    jobs.append_observations(inputs, output, _runner(spark, inputs.partitions_for("op"))).awaitTermination()
+    return spark.read.schema("participant_id string, ethnicity_code string, source_date date").parquet(output)
 
 
 def stream_registration_records(spark: SparkSession, folder: str) -> DataFrame:
     """Write each dated registration once its last piece has arrived; the four streams may come in any order."""
-    inputs = Inputs(spark, folder)
-    records = feeds.registration_records(feeds.Registry.read(inputs.stream))
-    return _appended(records, inputs.partitions_for("registration", "event_detail"))
+    inputs, output = Inputs(spark, folder), new_folder(spark, "registrations")
+    runner = _runner(spark, inputs.partitions_for("registration", "event_detail"))
+    jobs.append_registrations(inputs, output, runner).awaitTermination()
+    columns = "participant_id string, ethnicity_id string, source_date date, source string"
+    return spark.read.schema(columns).parquet(output)
 
 
 def _runner(spark: SparkSession, partitions: int | None = None) -> Runner:
     return Runner(new_folder(spark, "stream-checkpoint"), partitions=partitions)
 
 
-def _appended(rows: DataFrame, partitions: int) -> DataFrame:
-    spark = rows.sparkSession
-    output = new_folder(spark, "stream-output")
-    _runner(spark, partitions).append_to(rows, output).awaitTermination()
-    return spark.read.schema(rows.schema).parquet(output)
-
-
-def _kept_current(aggregates: DataFrame, table: Table, partitions: int) -> DataFrame:
-    spark = aggregates.sparkSession
+def _kept_current(
+    inputs: Inputs, start: Callable[[Inputs, Database, Runner], StreamingQuery], table: Table, partitions: int
+) -> DataFrame:
+    spark = inputs.spark
     with dropping(Database.create(spark, scratch_name(), new_folder(spark, "live"), partitions)) as database:
-        _runner(spark, partitions).keep_current(aggregates, database, table).awaitTermination()
+        start(inputs, database, _runner(spark, partitions)).awaitTermination()
         return materialise(database.snapshot().read(table), table.name)

@@ -1,6 +1,8 @@
 """The profiling report: how the feeds use the ethnicity codes, how much they conflict, and the ancestry proportions."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from consensa.concurrency import run_together
@@ -10,37 +12,38 @@ from consensa.scratch import materialise
 from consensa.sources.delimited import NOT_AVAILABLE, write_delimited
 
 
+def report_sections(code_counts: DataFrame, taxonomy: DataFrame, samples: DataFrame) -> dict[str, DataFrame]:
+    """The report's tables by name, each as ``series``, ``item``, ``n`` and the item's ``share`` of its series."""
+    counted = with_labels(code_counts, taxonomy)
+    conflicts = profile.conflict_profile(counted)
+    record_counts = profile.record_count_histogram(conflicts).withColumn("measure", F.lit("n_records"))
+    return {
+        "frequencies": _section(profile.category_frequencies(counted), "level", "category", "n"),
+        "record_counts": _section(record_counts, "measure", "bin", "n_participants"),
+        "distinct_codes": _section(profile.distinct_code_histogram(conflicts), "measure", "n_codes", "n_participants"),
+        "modes": _section(profile.mode_distribution(profile.participant_modes(counted)), "level", "category", "n"),
+        "ancestry": _section(ancestry.histogram(samples), "ancestry", "bin", "n"),
+    }
+
+
 def write_report(records: DataFrame, taxonomy: DataFrame, samples: DataFrame, folder: str) -> None:
     """Write each section to ``folder/sections/section=<name>`` and the taxonomy to ``folder/taxonomy``.
 
     The feeds are scanned once, for counts per participant and code; the four sections on records start from those.
     A folder that holds a report already is refused.
     """
-    taxonomy, code_counts = run_together(
-        records.sparkSession,
-        lambda: materialise(taxonomy, "taxonomy"),
-        lambda: materialise(profile.count_codes(records), "code-counts"),
-    )
-    counted = with_labels(code_counts, taxonomy)
-    conflicts = profile.conflict_profile(counted)
-
-    def write(section: str, rows: DataFrame, series: Column | str, item: str, n: str) -> None:
-        lines = rows.select(series, F.col(item).cast("string"), n).toDF("series", "item", "n")
-        share = F.try_divide("n", F.sum("n").over(Window.partitionBy("series")))
-        lines.withColumn("share", share).write.parquet(f"{folder}/sections/section={section}")
-
-    run_together(
-        records.sparkSession,
-        lambda: write_delimited(taxonomy, f"{folder}/taxonomy", null_text=NOT_AVAILABLE),
-        lambda: write("frequencies", profile.category_frequencies(counted), "level", "category", "n"),
-        lambda: write("record_counts", profile.record_count_histogram(conflicts), F.lit("n_records"), "bin", "n_participants"),
-        lambda: write("distinct_codes", profile.distinct_code_histogram(conflicts), "measure", "n_codes", "n_participants"),
-        lambda: write("modes", profile.mode_distribution(profile.participant_modes(counted)), "level", "category", "n"),
-        lambda: write("ancestry", ancestry.histogram(samples), "ancestry", "bin", "n"),
-    )
+    write_delimited(taxonomy, f"{folder}/taxonomy", null_text=NOT_AVAILABLE)
+    sections = report_sections(materialise(profile.count_codes(records), "code-counts"), taxonomy, samples)
+    writes = [partial(rows.write.parquet, f"{folder}/sections/section={name}") for name, rows in sections.items()]
+    run_together(records.sparkSession, *writes)
 
 
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
     """All sections of a written report as one table."""
     lines = spark.read.schema("series string, item string, n long, share double, section string")
     return lines.parquet(f"{folder}/sections").select("section", "series", "item", "n", "share")
+
+
+def _section(rows: DataFrame, series: str, item: str, n: str) -> DataFrame:
+    lines = rows.select(series, F.col(item).cast("string"), n).toDF("series", "item", "n")
+    return lines.withColumn("share", F.try_divide("n", F.sum("n").over(Window.partitionBy("series"))))

@@ -47,7 +47,9 @@ def write_delimited(
 
 def read_vocabulary_csv(spark: SparkSession, path: str) -> DataFrame:
     """Concepts without keys. ``NA`` is ordinary text here, and an empty description is the empty string."""
-    return read_delimited(spark, path, ["concept_code", "codesystem", "description"]).fillna({"description": ""})
+    # With a null text that cannot occur, only a bare empty field is null, and a quoted one is the empty string.
+    concepts = read_delimited(spark, path, ["concept_code", "codesystem", "description"], null_text="\0")
+    return concepts.fillna({"description": ""})
 
 
 def read_taxonomy_csv(spark: SparkSession, path: str) -> DataFrame:

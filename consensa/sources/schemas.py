@@ -1,6 +1,13 @@
 """Declared schemas of the input tables. Ids and codes are text everywhere, because leading zeros count."""
 
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
 from consensa.codes import ANCESTRIES
+from consensa.errors import MissingColumnsError
 
 PROPORTION_COLUMNS = {ancestry: f"pred_{ancestry}_ancestries" for ancestry in ANCESTRIES}
 
@@ -35,3 +42,22 @@ SCHEMAS = {
     "participant": "id string, group_cid string, in_ngrl boolean, programme_cid string",
     "reported_ethnicity": "participant_id string, ethnicity_cid string, source_cid string, source_date date",
 }
+
+# Columns that only describe a row, so that a load can do without them.
+DESCRIPTIVE_COLUMNS = ("record_key", "provider", "delivered_at", "sample_id", "mean_depth", "lab_note", "supercategory")
+
+
+def require_columns(table: str, present: Sequence[str]) -> None:
+    """Fail unless ``present`` has all of a declared table's columns, the descriptive ones aside."""
+    declared = StructType.fromDDL(SCHEMAS[table]).names
+    missing = [column for column in declared if column not in (*present, *DESCRIPTIVE_COLUMNS)]
+    if missing:
+        raise MissingColumnsError(f"{table} lacks the columns {', '.join(missing)}")
+
+
+def conform(rows: DataFrame, table: str) -> DataFrame:
+    """Rows from elsewhere, such as a database with numeric ids and real dates, in a declared table's schema."""
+    require_columns(table, rows.columns)
+    declared = StructType.fromDDL(SCHEMAS[table])
+    complete = rows.withColumns({name: F.lit(None) for name in declared.names if name not in rows.columns})
+    return complete.select(*[F.col(field.name).cast(field.dataType) for field in declared])

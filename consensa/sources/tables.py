@@ -7,29 +7,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from consensa.sources.schemas import SCHEMAS
+from consensa.sources.schemas import SCHEMAS, require_columns
 
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder in which each table is ``<name>.parquet``: one file, or a folder of files."""
+    """A folder in which each table is ``<name>.parquet``: one file, or a folder of files.
+
+    A stream works off a backlog in batches of ``bytes_per_batch``, so that a failure loses no more work than that.
+    """
 
     spark: SparkSession
     folder: str
+    bytes_per_batch: int = 256 * 1024**3
 
     def read(self, name: str) -> DataFrame:
         """The whole table, with its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream that picks up each new file once."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # Spark would otherwise pass over a new file whose timestamp is a week older than the newest one seen.
-        reader = reader.option("maxFileAge", "36500d")
+    def read_checked(self, name: str) -> DataFrame:
+        """``read``, but fail if the files lack a needed column, which would otherwise pass as a column of nulls."""
+        require_columns(name, self.spark.read.parquet(f"{self.folder}/{name}.parquet").columns)
+        return self.read(name)
+
+    def stream(self, name: str) -> DataFrame:
+        """The table as a stream that picks up each new file once, with its declared schema."""
+        # By default Spark passes over a new file whose timestamp is a week older than the newest one seen.
+        options = {"maxFileAge": "36500d", "maxBytesPerTrigger": self.bytes_per_batch}
         # A plain path must be a folder; written as a glob it may also be a single file.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        pattern = f"{self.folder}/{{{name}.parquet}}"
+        return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

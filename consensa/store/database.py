@@ -122,12 +122,14 @@ class Database:
             # Dynamic overwrites give each write its own staging folder, so two loads can write one table at a time.
             self.spark.sql(
                 f"""CREATE TABLE IF NOT EXISTS {self.rows_of(table)} ({columns}, load_id string, version bigint)
-                    USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (load_id, version) {layout}"""
+                    USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
+                    PARTITIONED BY (load_id, version) {layout}"""
             )
             logged = f"(SELECT max_by(loads['{table.name}'], version) FROM {self.name}.load_log)"
             current = self.select_current(table, f"array_contains({logged}, load_id)")
             self.spark.sql(
-                f"CREATE VIEW IF NOT EXISTS {self.name}.{table.name} AS SELECT {', '.join(table.columns)} FROM ({current})"
+                f"""CREATE VIEW IF NOT EXISTS {self.name}.{table.name}
+                    AS SELECT {", ".join(table.columns)} FROM ({current})"""
             )
 
     def rows_of(self, table: Table) -> str:
@@ -139,7 +141,7 @@ class Database:
         stored = f"FROM {self.rows_of(table)} WHERE {of_loads}"
         if not table.mutable:
             return f"SELECT {', '.join(table.columns)}, version {stored}"
-        latest = [column if column in table.key else f"max_by({column}, version) AS {column}" for column in table.columns]
+        latest = [name if name in table.key else f"max_by({name}, version) AS {name}" for name in table.columns]
         return f"SELECT {', '.join(latest)}, max(version) AS version {stored} GROUP BY {', '.join(table.key)}"
 
     def history(self) -> DataFrame:
@@ -234,12 +236,12 @@ class Load:
 
     def absent(self, table: Table, rows: DataFrame) -> DataFrame:
         """Those of ``rows``, which must have distinct keys, whose key the table does not hold."""
-        return self._offered(table, rows).join(self._stored(table), list(table.key), "left_anti")
+        return self._by_bucket(table, rows).join(self._stored(table), list(table.key), "left_anti")
 
     def beside_stored(self, table: Table, rows: DataFrame) -> DataFrame:
         """``rows``, which must have distinct keys, with the values that the table holds for each as ``stored``."""
         stored = self._stored(table).select(*table.key, F.struct(*table.values).alias("stored"))
-        return self._offered(table, rows).join(stored, list(table.key), "left")
+        return self._by_bucket(table, rows).join(stored, list(table.key), "left")
 
     def insert(self, table: Table, rows: DataFrame) -> None:
         """Add the ``absent`` rows and pass over the others, so that repeating a load adds nothing."""
@@ -290,7 +292,8 @@ class Load:
         ).write.parquet(entry)
         try:
             database.spark.sql(
-                f"ALTER TABLE {database.name}.load_log ADD PARTITION (version = {self.version}) LOCATION {sql_literal(entry)}"
+                f"""ALTER TABLE {database.name}.load_log
+                    ADD PARTITION (version = {self.version}) LOCATION {sql_literal(entry)}"""
             )
         except AnalysisException as error:
             if error.getCondition() == "PARTITIONS_ALREADY_EXIST":
@@ -307,11 +310,6 @@ class Load:
                     DROP IF EXISTS PARTITION (load_id = '{self._id}', version = {self.version})"""
             )
 
-    def _offered(self, table: Table, rows: DataFrame) -> DataFrame:
-        # The metric also hides constant key columns, such as one feed's source, from the optimiser. It would take them
-        # out of the join key, which would then no longer match the buckets, and shuffle the whole table.
-        return self._by_bucket(table, rows).observe(f"{table.name}_offered", F.count("*").alias("n_rows"))
-
     def _stored(self, table: Table) -> DataFrame:
         # Sorted keys compress so well that Spark would take a large table for one that it can broadcast.
         stored = self.base.read(table)

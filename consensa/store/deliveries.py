@@ -27,7 +27,8 @@ def backfill_deliveries(
     counts = by_delivery.agg(F.count("*").alias("n_rows"), F.count_if(F.col("fault").isin(*BAD)).alias("n_bad"))
     verdicts = materialise(counts, "deliveries")
     refused = broadcast_if_small(verdicts).where("n_bad > 0").select(F.col("delivered_at").alias("refused_at"))
-    accepted = target.screen(rows, feed).join(refused, F.col("delivered_at").eqNullSafe(F.col("refused_at")), "left_anti")
+    is_refused = F.col("delivered_at").eqNullSafe(F.col("refused_at"))
+    accepted = target.screen(rows, feed).join(refused, is_refused, "left_anti")
     first_seen = accepted.groupBy(*REPORTS.key).agg(F.min("delivered_at").alias("delivered_at"))
     of_feed = F.col("feed") == feed.table
 

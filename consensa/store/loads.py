@@ -83,7 +83,9 @@ class FeedTarget:
     def screen(self, rows: DataFrame, feed: HospitalFeed) -> DataFrame:
         """The hospital rows that claim to carry a report, screened and with their ``feed`` and ``source_cid``."""
         screened = screening.screen_visits(screening.without_skipped(rows, feed), self.vocabulary, feed)
-        return screened.withColumns({"feed": F.lit(feed.table), "source_cid": F.lit(self.source_keys[feed.source])})
+        # Spark would take a plain constant out of the merge's join key, which would then miss the store's buckets.
+        source_cid = F.when(F.col("ethnicity_cid").isNotNull(), self.source_keys[feed.source])
+        return screened.withColumns({"feed": F.lit(feed.table), "source_cid": source_cid})
 
 
 def load_hospital_feed(
@@ -203,7 +205,7 @@ def _load_reports(
 
 
 def _tally(screened: DataFrame, raw_columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """A small digest of the input: each different bad row as JSON, and the sound rows reduced to the ``keep`` columns."""
+    """A small digest of the input: each different bad row as JSON, and the sound ones cut to the ``keep`` columns."""
     is_sound = F.col("fault").isNull()
     record = F.to_json(F.struct(*raw_columns), QUARANTINE_JSON)
     kept = [F.when(is_sound, F.col(column)).alias(column) for column in keep]

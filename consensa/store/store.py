@@ -128,7 +128,8 @@ def _resolving_query(store: str, policy: Policy) -> str:
                coalesce(
                    (min(struct(-n_reports, -unix_date(last_date), source_rank, value_rank, code))
                        FILTER (WHERE source_rank > 0 AND value_rank > 0)).code,
-                   if(bool_or(code = {sql_literal(policy.other)}), {sql_literal(policy.other)}, {sql_literal(policy.unknown)})
+                   max(code) FILTER (WHERE code = {sql_literal(policy.other)}),
+                   {sql_literal(policy.unknown)}
                ) AS best_ethnicity_code
         FROM evidence
         GROUP BY participant_id"""

@@ -21,7 +21,10 @@ REPORTS = Table(
     {"participant_id": "string", "ethnicity_cid": "string", "source_cid": "string", "source_date": "date"},
     key=("participant_id", "ethnicity_cid", "source_cid", "source_date"),
 )
-ANCESTRY = Table("predicted_ancestry", {"participant_id": "string", "ancestry_cid": "string", "prop": "decimal(38, 18)"})
+ANCESTRY = Table(
+    "predicted_ancestry",
+    {"participant_id": "string", "ancestry_cid": "string", "prop": "decimal(38, 18)"},
+)
 
 CORE_TABLES = (CONCEPTS, PARTICIPANTS, REPORTS, ANCESTRY)
 RESOLVED_VIEW = "vw_participant_ethnicity"

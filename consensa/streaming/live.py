@@ -35,6 +35,7 @@ CONFLICT_ALERTS = Table(
     key=("participant_id",),
     mutable=True,
 )
+LIVE_TABLES = (CURRENT_CODES, MONTHLY_COUNTS, CONFLICT_ALERTS)
 
 
 def current_codes(reports: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
@@ -70,13 +71,17 @@ def monthly_counts(records: DataFrame, taxonomy: DataFrame) -> DataFrame:
 
 
 def conflict_alerts(visits: DataFrame) -> DataFrame:
-    """Participants with two or more usable ``codes``, the ``conflict_date`` when the second came, and their last date."""
+    """Participants with several usable ``codes``, the ``conflict_date`` when the second came, and their last date."""
     code, day = F.col("ethnos"), F.col("source_date")
-    firsts = [F.struct(F.min(F.when(code == name, day)).alias("day"), F.lit(name).alias("code")) for name in sorted(USABLE_CODES)]
+    first_days = [
+        F.struct(F.min(F.when(code == name, day)).alias("day"), F.lit(name).alias("code"))
+        for name in sorted(USABLE_CODES)
+    ]
+    firsts = F.filter(F.array(*first_days), lambda first: first["day"].isNotNull())
     participants = (
         visits.where(F.col("participant_id").isNotNull() & is_usable(code) & day.isNotNull())
         .groupBy("participant_id")
-        .agg(F.filter(F.array(*firsts), lambda first: first["day"].isNotNull()).alias("firsts"), F.max(day).alias("last_date"))
+        .agg(firsts.alias("firsts"), F.max(day).alias("last_date"))
     )
     return participants.where(F.size("firsts") >= 2).select(
         "participant_id",

@@ -23,8 +23,8 @@ class Runner:
     """Where one stream keeps its progress, and how often it looks for input.
 
     ``checkpoint`` must be a durable, shared folder that only this stream uses. Without ``every`` (such as
-    ``"5 minutes"``) the stream works off what has arrived and then stops. ``partitions`` is the number of parts that its
-    state is kept in, by default ``spark.sql.shuffle.partitions``; the first start fixes it for the checkpoint's life.
+    ``"5 minutes"``) the stream works off what has arrived and then stops. Its state is kept in ``partitions`` parts,
+    by default ``spark.sql.shuffle.partitions``; the first start fixes that number for the checkpoint's life.
     """
 
     checkpoint: str
@@ -48,7 +48,7 @@ class Runner:
     def keep_current(self, aggregates: DataFrame, database: Database, table: Table) -> StreamingQuery:
         """Mirror a streaming aggregation in a mutable table.
 
-        Each batch commits only the rows that it changed, and never reads the table. A replay writes the same rows again.
+        Each batch commits only the rows that it changed, and never reads the table. A replay writes the same rows.
         """
         database.ensure(table)
 

@@ -61,10 +61,12 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     draw = random.Random(seed)
     ids = [f"{number:03}" for number in range(60)] + ["7", " 008", "o'x\"", "", "é", "￮", "\U00010000"]
     days = [date(1, 1, 1), date(1582, 10, 10), date(1900, 1, 1), date(9999, 12, 31)]
-    days += [date(2014, 12, 30) + timedelta(days) for days in (0, 1, 2, 400)] * 3 + [date(2019, 10, 7), date(2019, 10, 6)]
+    days += [date(2014, 12, 30) + timedelta(days) for days in (0, 1, 2, 400)] * 3
+    days += [date(2019, 10, 7), date(2019, 10, 6)]
     codes = list("AAABBCHJKRSSSXZ") + ["99"]
     junk_codes = [None, "0", "9", "09", "1 ", "Q", "a", " b ", "\tA", "NA", "", "А", "ſ", "٣", "word " * 500]
-    junk_dates = [None, "", "2016", "2017-02-30", "0000-01-01", " 2015-01-01", "2015-1-1 00", "２０15-01-01", "+2015-01-01"]
+    junk_dates = [None, "", "2016", "2017-02-30", "0000-01-01", " 2015-01-01", "2015-1-1 00"]
+    junk_dates += ["２０15-01-01", "+2015-01-01"]
     moments = [None, datetime(2015, 1, 1), datetime(2015, 1, 1, 23, 59, 59, 999999), datetime(1969, 12, 31, 12)]
 
     def mostly(usual: Sequence, rare: Sequence, odds: float = 0.15):

@@ -1,12 +1,15 @@
 """The command line, from an empty catalog to a dropped store."""
 
+from datetime import date
+
 import pytest
 
 from consensa import cli
-from consensa.errors import LoadRefusedError, StoreMissingError
+from consensa.errors import LoadRefusedError, MissingColumnsError, StoreMissingError
 from consensa.plans.inputs import Inputs
 from consensa.report import read_report
 from consensa.sources.delimited import read_taxonomy_csv, write_delimited
+from consensa.sources.tables import literal_table
 from tests.builders import rows_of, write_tables
 
 
@@ -47,6 +50,26 @@ def test_a_stores_life(spark, files, tmp_path):
         run("drop")
 
 
+def test_loading_from_a_database_and_from_a_stream(spark, store, files, tmp_path):
+    url = "jdbc:derby:memory:hospital"
+    admissions = literal_table(spark, [(12, "C", date(2003, 4, 5))], "PATIENT long, ETHNOS string, ADMIDATE date")
+    admissions.write.jdbc(f"{url};create=true", "stays")
+    with pytest.raises(MissingColumnsError, match="participant_id"):
+        cli.run(spark, ["load-database", store.name, url, "SELECT * FROM stays"])
+    renamed = "SELECT patient AS participant_id, ethnos, admidate FROM stays"
+    cli.run(spark, ["load-database", store.name, url, renamed, "--split-column", "admidate"])
+    cli.run(spark, ["stream", files[0], store.name, str(tmp_path / "checkpoint"), "--job", "op"])
+    assert rows_of(store.resolved()) == [("008", "99"), ("12", "C")]
+
+
+def test_a_feed_without_its_code_column_is_refused(spark, store, tmp_path):
+    spark.range(1).selectExpr("'1' AS participant_id", "'2001-01-01' AS admidate").write.parquet(
+        str(tmp_path / "apc.parquet")
+    )
+    with pytest.raises(MissingColumnsError, match="ethnos"):
+        cli.run(spark, ["load", store.name, str(tmp_path)])
+
+
 def test_the_report(spark, files, tmp_path):
     output = tmp_path / "report"
     cli.run(spark, ["report", *files, str(output)])

@@ -25,7 +25,10 @@ def tangle():
     ordered = [f"a{number:03}" for number in range(130)]
     shuffled = draw.sample([f"b{number}" for number in range(130)], 130)
     crowd = [(f"c{number}", 5_000) for number in range(200)]
-    loose = [(draw.choice([f"d{draw.randrange(90)}", None]), draw.choice([6_000 + draw.randrange(60), None])) for _ in range(400)]
+    loose = [
+        (draw.choice([f"d{draw.randrange(90)}", None]), draw.choice([6_000 + draw.randrange(60), None]))
+        for _ in range(400)
+    ]
     return [*chain(ordered, 0), *chain(shuffled, 1_000), *crowd, *crowd, *loose]
 
 

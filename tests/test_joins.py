@@ -33,10 +33,12 @@ def test_heavy_keys_are_found_and_null_is_not_one(lopsided):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_spread_join_equals_a_plain_join(spark, how):
-    rows = literal_table(spark, [[key] for key in ["hot"] * 9 + ["cold", "alone", None, None]], "key string").repartition(4)
+    keys = ["hot"] * 9 + ["cold", "alone", None, None]
+    rows = literal_table(spark, [[key] for key in keys], "key string").repartition(4)
     lookup = literal_table(spark, [("hot", 1), ("hot", 2), ("cold", 3), (None, 4), ("unused", 5)], "key string, v int")
     with session_settings(spark, ALWAYS_SHUFFLE):
-        assert rows_of(spread_join(rows, lookup, "key", how, ["hot", "alone"])) == rows_of(rows.join(lookup, "key", how))
+        spread = spread_join(rows, lookup, "key", how, heavy=["hot", "alone"])
+        assert rows_of(spread) == rows_of(rows.join(lookup, "key", how))
 
 
 def test_no_task_gets_a_heavy_key_whole(spark, lopsided):

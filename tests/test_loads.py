@@ -55,8 +55,9 @@ def test_a_strict_load_writes_nothing_if_one_row_is_bad(spark, store):
     with pytest.raises(LoadRefusedError) as refusal:
         loads.load_hospital_feed(store, frame(spark, "apc", SOUND + BAD + BAD[:1]), strict=True)
     assert refusal.value.reasons == {"null_participant": 2, "unknown_code": 1, "bad_date": 1}
+    with_null_entry = frame(spark, "participant_record", [(1, "1", "A", True, "100k", [None])])
     with pytest.raises(LoadRefusedError):
-        loads.load_nested_records(store, frame(spark, "participant_record", [(1, "1", "A", True, "100k", [None])]), strict=True)
+        loads.load_nested_records(store, with_null_entry, strict=True)
     assert (store.snapshot().version, store.unused_loads(PARTICIPANTS)) == (1, [])
     loaded = loads.load_hospital_feed(store, frame(spark, "op", SOUND + SKIPPED), OUTPATIENTS, strict=True)
     assert {row.source_cid for row in loaded.snapshot.read(REPORTS).collect()} == {"s-hes_op"}

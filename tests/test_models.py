@@ -100,7 +100,8 @@ def test_cohort_weights(spark, awkward_folder):
         FROM participant LEFT JOIN best_ethnicity ON participant_id = id""",
         awkward_folder,
     )
-    assert_same_rows(rows_of(modelling.sequenced_cohort_weights(spark, awkward_folder)), brute_force_raking(population, 20))
+    weights = modelling.sequenced_cohort_weights(spark, awkward_folder)
+    assert_same_rows(rows_of(weights), brute_force_raking(population, 20))
 
 
 def test_raking_many_cells_in_spark(spark):
@@ -163,7 +164,8 @@ def test_sample_fit_never_learns_from_the_participant_it_scores(spark):
 
     def chance_of(own: str) -> float:
         declared = [(str(n), own if n == 0 else "ab"[n % 2]) for n in range(30)]
-        scored = score_declarations(samples, literal_table(spark, declared, "participant_id string, declared_supercat string"))
+        table = literal_table(spark, declared, "participant_id string, declared_supercat string")
+        scored = score_declarations(samples, table)
         return scored.scores.where("participant_id = '0'").first().declared_probability
 
     assert chance_of("a") + chance_of("b") == pytest.approx(1)
@@ -172,9 +174,10 @@ def test_sample_fit_never_learns_from_the_participant_it_scores(spark):
 def expected_changes(folder: str) -> list[tuple]:
     return query(
         """-- uses: daily_codes
-        SELECT participant_id, arg_max(code, day) FILTER (day <= DATE '2014-12-31') AS early, arg_max(code, day) <> early,
+        SELECT participant_id, arg_max(code, day) FILTER (day <= '2014-12-31') AS early, arg_max(code, day) <> early,
                (SELECT count(*) FROM coded_reports r JOIN usable_codes USING (code)
-                WHERE r.participant_id = d.participant_id AND source IN ('hes_apc', 'dams') AND source_date <= '2014-12-31')
+                WHERE r.participant_id = d.participant_id AND source IN ('hes_apc', 'dams')
+                  AND source_date <= '2014-12-31')
         FROM daily_codes d GROUP BY participant_id HAVING early IS NOT NULL ORDER BY participant_id""",
         folder,
     )

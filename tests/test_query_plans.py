@@ -20,7 +20,8 @@ from tests.test_jobs_against_sql import jobs_of
 
 @pytest.fixture(autouse=True)
 def as_on_large_tables(spark) -> Iterator[None]:
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    with session_settings(spark, settings):
         yield
 
 
@@ -52,13 +53,15 @@ def test_a_lookup_reaches_the_scan(spark, awkward_folder):
 
 
 def test_counting_codes_reads_no_dates(spark, awkward_folder):
-    assert not re.search("admidate|apptdate|arrivaldate|provider", plan_of(profiling.conflict_profile(spark, awkward_folder)))
+    plan = plan_of(profiling.conflict_profile(spark, awkward_folder))
+    assert not re.search("admidate|apptdate|arrivaldate|provider", plan)
 
 
 def test_a_merge_shuffles_the_incoming_rows_and_not_the_store(spark, awkward_folder):
     inputs = Inputs(spark, awkward_folder)
     given = {"concepts": "concept", "participants": "participant", "reports": "reported_ethnicity"}
-    with dropping(Store.create(spark, scratch_name(), **{role: inputs.read(name) for role, name in given.items()})) as store:
+    seed = {role: inputs.read(name) for role, name in given.items()}
+    with dropping(Store.create(spark, scratch_name(), **seed)) as store:
         load, target = Load(store.snapshot(), "planned"), FeedTarget.of(store, [ADMISSIONS.source])
         accepted = sound(target.screen(inputs.read("apc"), ADMISSIONS))
         new_reports = load.absent(REPORTS, accepted.select(*REPORTS.columns).distinct())

@@ -45,7 +45,7 @@ def random_reports():
     ids = ["busy"] * 40 + [str(number) for number in range(80)]
     sources = ["hes_apc", "dams", "hes_op", None]
     days = [date(2001, 1, day) for day in range(1, 20)]
-    return list({(draw.choice(ids), draw.choice("ABCESX"), draw.choice(sources), draw.choice(days)) for _ in range(900)})
+    return list({tuple(map(draw.choice, (ids, "ABCESX", sources, days))) for _ in range(900)})
 
 
 def brute_force(reports) -> str:
@@ -53,7 +53,7 @@ def brute_force(reports) -> str:
         days = [day for _, code, source, day in reports if (code, source) == candidate]
         return len(days), max(days), candidate[1] == "hes_apc", -USABLE_CODES.index(candidate[0])
 
-    candidates = {(code, source) for _, code, source, _ in reports if code in USABLE_CODES and source in ("hes_apc", "dams")}
+    candidates = {report[1:3] for report in reports if report[1] in USABLE_CODES and report[2] in ("hes_apc", "dams")}
     if candidates:
         return max(candidates, key=strength)[0]
     return "S" if any(code == "S" for _, code, _, _ in reports) else "99"
@@ -93,12 +93,14 @@ def test_periods_equal_resolving_again_on_every_day(spark, random_reports):
                 continue
             expected[-1][2] = day
         expected.append([who, day, None, code])
-    assert rows_of(resolved_periods(literal_table(spark, random_reports, SCHEMA))) == sorted(map(tuple, expected), key=repr)
+    periods = resolved_periods(literal_table(spark, random_reports, SCHEMA))
+    assert rows_of(periods) == sorted(map(tuple, expected), key=repr)
 
 
 def test_an_id_is_looked_up_as_a_value(spark):
     hostile = "x' OR '1'='1"
-    reports = literal_table(spark, [(hostile, "B", "dams", date(2001, 1, 1)), ("x", "A", "dams", date(2001, 1, 1))], SCHEMA)
+    day = date(2001, 1, 1)
+    reports = literal_table(spark, [(hostile, "B", "dams", day), ("x", "A", "dams", day)], SCHEMA)
     assert rows_of(resolve.resolve_participant(reports, hostile)) == [(hostile, "B")]
     assert rows_of(resolve.resolve_participant(reports, "x ")) == []
 

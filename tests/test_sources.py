@@ -16,12 +16,12 @@ from consensa.sources.tables import Tables, literal_table
 from tests.builders import rows_of
 from tests.comparison import assert_same_rows
 
-TEXTS = ["a,b", '"q"', '""', " padded ", "two\nlines", "cr\r\nlf", "cr\r", "back\\", "#hash", "NA", "99", "007", "é α", "\t", ""]
+TEXTS = ["a,b", '"q"', '""', " x ", "a\nb", "a\r\nb", "a\r", "a\\", "#a", "NA", "99", "007", "é α", "\t", ""]
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_vocabulary_csv_keeps_every_text(spark, tmp_path, line_end):
-    given = [(text, "system", f"code {text}") for text in [*TEXTS, None]]
+    given = [(text, "system", text) for text in [*TEXTS, None]]
     table = literal_table(spark, given, "description string, codesystem string, concept_code string")
     delimited.write_delimited(table, str(tmp_path / "csv"), line_end=line_end)
     read_back = delimited.read_vocabulary_csv(spark, str(tmp_path / "csv"))
@@ -60,7 +60,11 @@ def test_database_extract_is_the_same_however_it_is_split(spark):
     url = "jdbc:derby:memory:admissions"
     schema = "PARTICIPANT_ID string, ETHNOS string, ADMIDATE string, RECORD_KEY long"
     literal_table(spark, admissions, schema).write.jdbc(f"{url};create=true", "apc")
-    expected = [("007", "A", date(2001, 1, 1)), ("007 ", "1 ", date(2001, 1, 2)), (None, "long" * 10_000, date(2001, 1, 3))]
+    expected = [
+        ("007", "A", date(2001, 1, 1)),
+        ("007 ", "1 ", date(2001, 1, 2)),
+        (None, "long" * 10_000, date(2001, 1, 3)),
+    ]
     for split in ({}, {"split_column": "record_key", "splits": 3}):
         extract = extract_observations(DatabaseQuery(url, "SELECT * FROM apc", **split).read(spark))
         assert_same_rows(rows_of(extract.observations), expected)
@@ -72,8 +76,9 @@ def test_a_new_extract_replaces_the_old_one_unless_it_fails(spark, tmp_path):
     first = literal_table(spark, enumerate([*TEXTS, None, "x" * 300]), "id int, programme string")
     edition = publish_extract(first, str(tmp_path), "programme")
     assert (Path(edition) / "by_programme=007").is_dir()
+    failing = spark.range(2).selectExpr("id", "string(raise_error('broken')) AS programme")
     with pytest.raises(Exception, match="broken"):
-        publish_extract(spark.range(2).selectExpr("id", "string(raise_error('broken')) AS programme"), str(tmp_path), "programme")
+        publish_extract(failing, str(tmp_path), "programme")
     assert rows_of(read_extract(spark, str(tmp_path))) == rows_of(first)
     publish_extract(first.where("id = 0"), str(tmp_path), "programme")
     assert rows_of(read_extract(spark, str(tmp_path))) == [(0, "a,b")]

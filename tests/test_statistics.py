@@ -41,23 +41,27 @@ def test_medians_are_exact_however_rough_the_sketch(spark, accuracy):
     }
     rows = literal_table(spark, [(name, x) for name, xs in groups.items() for x in xs], "name string, x double")
     summary = summarise_with_median(rows.repartition(5), ["name"], "x", accuracy)
-    assert dict(summary.select("name", "median").collect()) == {name: statistics.median(xs) for name, xs in groups.items()}
+    medians = dict(summary.select("name", "median").collect())
+    assert medians == {name: statistics.median(xs) for name, xs in groups.items()}
 
 
 def test_samples_repeat_with_their_seed_and_favour_nobody(spark):
     stratum = F.when(F.col("id") < 3, "tiny").when(F.col("id") < 10_003, "large")
     population = spark.range(10_010).withColumn("stratum", stratum)
     drawn = rows_of(stratified_sample(population, "id", "stratum", 1_200, seed=1))
-    assert Counter(row[1:] for row in drawn) == {("tiny", 3, 1.0): 3, ("large", 10_000, 10 / 1.2): 1_200, (None, 7, 1.0): 7}
+    sizes_and_weights = {("tiny", 3, 1.0): 3, ("large", 10_000, 10 / 1.2): 1_200, (None, 7, 1.0): 7}
+    assert Counter(row[1:] for row in drawn) == sizes_and_weights
     assert statistics.mean(row[0] for row in drawn) == pytest.approx(5_000, abs=350)
-    assert drawn == rows_of(stratified_sample(population.orderBy(F.desc("id")).repartition(3), "id", "stratum", 1_200, 1))
+    reordered = population.orderBy(F.desc("id")).repartition(3)
+    assert drawn == rows_of(stratified_sample(reordered, "id", "stratum", 1_200, seed=1))
     assert drawn != rows_of(stratified_sample(population, "id", "stratum", 1_200, seed=2))
 
 
 def test_conflict_sample_draws_from_the_eligible_only(spark, folder):
     eligible = query(
         """-- uses: best_ethnicity
-        SELECT participant_id, best_ethnicity_code, count(DISTINCT code), count(*) OVER (PARTITION BY best_ethnicity_code)
+        SELECT participant_id, best_ethnicity_code, count(DISTINCT code),
+               count(*) OVER (PARTITION BY best_ethnicity_code)
         FROM coded_reports JOIN usable_codes USING (code) JOIN best_ethnicity USING (participant_id)
         GROUP BY participant_id, best_ethnicity_code HAVING count(DISTINCT code) > 1""",
         folder,
@@ -91,7 +95,8 @@ def test_source_overlap(spark, folder):
 
 
 def test_distinct_counts_hold_once_the_sketches_are_full(spark):
-    keys = spark.range(300_000).withColumn("group", F.lit("a")).union(spark.range(200_000, 400_000).withColumn("group", F.lit("b")))
+    keys = spark.range(300_000).withColumn("group", F.lit("a"))
+    keys = keys.union(spark.range(200_000, 400_000).withColumn("group", F.lit("b")))
     [(_, _, either, both)] = sketches.pairwise_overlap(keys, "group", ["a", "b", "absent"], "id").collect()
     assert (either, both) == pytest.approx((400_000, 100_000), abs=20_000)
     cube = {group: estimate for group, _, estimate in sketches.distinct_cube(keys, ["group"], "id").collect()}
@@ -117,7 +122,8 @@ def test_record_count_quantiles(spark, folder):
 def test_ancestry_quantiles(spark, folder):
     values = query(
         """-- uses: ancestry_unpivot
-        SELECT ancestry, list(prop ORDER BY prop) FROM ancestry_unpivot WHERE isfinite(prop) AND prop > 0 GROUP BY ALL""",
+        SELECT ancestry, list(prop ORDER BY prop) FROM ancestry_unpivot
+        WHERE isfinite(prop) AND prop > 0 GROUP BY ancestry""",
         folder,
     )
     estimated = estimates.approx_ancestry_quantiles(spark, folder).collect()

@@ -7,106 +7,76 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.streaming import StreamingQuery
 
-from consensa.operators import feeds
-from consensa.operators.observations import distinct_observations
 from consensa.plans import sql
 from consensa.plans.inputs import Inputs, dropping, scratch_name
+from consensa.sources.tables import Tables
 from consensa.store import accounts, quarantine
 from consensa.store.database import Database
-from consensa.streaming import live, loads
+from consensa.streaming import jobs, live
 from consensa.streaming.runner import Runner
 from tests.builders import arrow_table, awkward_tables
 from tests.comparison import assert_matches_sql, query
 
 
-class Arrivals:
-    """Delivers the awkward tables in two halves, the later rows first."""
-
-    def __init__(self, given: Inputs, folder: Path):
-        self.given = given
-        self.folder = folder
-        self.runner = Runner(str(folder / "checkpoint"), partitions=2)
-        self.stream = Inputs(given.spark, str(folder)).stream
-
-    def drive(self, start: Callable[[], StreamingQuery]) -> None:
-        """Run a new query after each half. The first loses its commit, as if it had crashed just after writing."""
-        for half in (1, 0):
-            for name, rows in awkward_tables().items():
-                middle = len(rows) // 2
-                (self.folder / f"{name}.parquet").mkdir(exist_ok=True)
-                part = arrow_table(name, rows[middle:] if half else rows[:middle])
-                pq.write_table(part, self.folder / f"{name}.parquet" / f"{half}.parquet")
-            running = start()
-            running.awaitTermination()
-            if half:
-                for commit in (self.folder / "checkpoint" / "commits").iterdir():
-                    commit.unlink()
-        assert [progress.batchId for progress in running.recentProgress] == [0, 1]
-
-    def assert_equals(self, result, statement: str) -> None:
-        assert_matches_sql(result, sql.statement(statement), self.given.folder)
-
-
-@pytest.fixture
-def arrivals(spark, awkward_folder, tmp_path) -> Arrivals:
-    return Arrivals(Inputs(spark, awkward_folder), tmp_path)
-
-
-def test_admissions(arrivals):
-    with dropping(arrivals.given.copy_store()) as store:
-        arrivals.drive(lambda: loads.stream_hospital_feed(store, arrivals.stream("apc"), arrivals.runner))
-        arrivals.assert_equals(accounts.participants_with_counts(store.snapshot()), "apc_load_restart")
+def drive(spark, start: Callable[..., StreamingQuery], target, folder: Path) -> None:
+    """Deliver the awkward tables in two halves, the later rows first, and run a new query after each.
+
+    The first query loses its commit, as if it had crashed just after writing, so the second has to replay its batch.
+    """
+    for half in (1, 0):
+        for name, rows in awkward_tables().items():
+            middle = len(rows) // 2
+            (folder / f"{name}.parquet").mkdir(exist_ok=True)
+            part = arrow_table(name, rows[middle:] if half else rows[:middle])
+            pq.write_table(part, folder / f"{name}.parquet" / f"{half}.parquet")
+        running = start(Tables(spark, str(folder)), target, Runner(str(folder / "checkpoint"), partitions=2))
+        running.awaitTermination()
+        if half:
+            for commit in (folder / "checkpoint" / "commits").iterdir():
+                commit.unlink()
+    assert [progress.batchId for progress in running.recentProgress] == [0, 1]
+
+
+def test_admissions(spark, awkward_folder, tmp_path):
+    with dropping(Inputs(spark, awkward_folder).copy_store()) as store:
+        drive(spark, jobs.load_hospital_feed, store, tmp_path)
+        participants = accounts.participants_with_counts(store.snapshot())
+        assert_matches_sql(participants, sql.statement("apc_load_restart"), awkward_folder)
         set_aside = "-- uses: quarantine_summary\nSELECT reason, n_distinct FROM quarantine_summary WHERE feed = 'apc'"
         summary = quarantine.summarise(store.snapshot()).select("reason", "n_distinct")
-        assert sorted(summary.collect()) == sorted(query(set_aside, arrivals.given.folder))
-
-
-def test_nested_records(arrivals):
-    with dropping(arrivals.given.copy_store()) as store:
-        arrivals.drive(lambda: loads.stream_nested_records(store, arrivals.stream("participant_record"), arrivals.runner))
-        arrivals.assert_equals(accounts.participants_with_counts(store.snapshot()), "stream_nested_record_load")
-
+        assert sorted(summary.collect()) == sorted(query(set_aside, awkward_folder))
 
-def current_codes(arrivals):
-    return live.current_codes(arrivals.given.vocabulary.decode_reports(arrivals.stream("reported_ethnicity")))
 
-
-def monthly_counts(arrivals):
-    return live.monthly_counts(feeds.hospital_records(feeds.hospital_visits(arrivals.stream)), arrivals.given.taxonomy())
-
-
-def conflict_alerts(arrivals):
-    return live.conflict_alerts(feeds.hospital_visits(arrivals.stream))
-
-
-def observations(arrivals):
-    return distinct_observations(arrivals.stream("op"), feeds.OUTPATIENTS)
-
-
-def registrations(arrivals):
-    return feeds.registration_records(feeds.Registry.read(arrivals.stream))
+def test_nested_records(spark, awkward_folder, tmp_path):
+    with dropping(Inputs(spark, awkward_folder).copy_store()) as store:
+        drive(spark, jobs.load_nested_records, store, tmp_path)
+        participants = accounts.participants_with_counts(store.snapshot())
+        assert_matches_sql(participants, sql.statement("stream_nested_record_load"), awkward_folder)
 
 
 @pytest.mark.parametrize(
-    ("build", "table", "statement"),
+    ("start", "table", "statement"),
     [
-        (current_codes, live.CURRENT_CODES, "stream_best_ethnicity"),
-        (monthly_counts, live.MONTHLY_COUNTS, "stream_monthly_code_counts"),
-        (conflict_alerts, live.CONFLICT_ALERTS, "stream_conflict_alerts"),
+        (jobs.keep_current_codes, live.CURRENT_CODES, "stream_best_ethnicity"),
+        (jobs.keep_monthly_counts, live.MONTHLY_COUNTS, "stream_monthly_code_counts"),
+        (jobs.keep_conflict_alerts, live.CONFLICT_ALERTS, "stream_conflict_alerts"),
     ],
 )
-def test_live_tables(spark, arrivals, build, table, statement):
+def test_live_tables(spark, awkward_folder, tmp_path, start, table, statement):
     with dropping(Database.create(spark, scratch_name(), buckets=2)) as database:
-        arrivals.drive(lambda: arrivals.runner.keep_current(build(arrivals), database, table))
-        arrivals.assert_equals(spark.table(f"{database.name}.{table.name}"), statement)
+        drive(spark, start, database, tmp_path)
+        assert_matches_sql(spark.table(f"{database.name}.{table.name}"), sql.statement(statement), awkward_folder)
 
 
 @pytest.mark.parametrize(
-    ("build", "statement"),
-    [(observations, "stream_distinct_observations"), (registrations, "stream_registration_records")],
+    ("start", "statement"),
+    [
+        (jobs.append_observations, "stream_distinct_observations"),
+        (jobs.append_registrations, "stream_registration_records"),
+    ],
 )
-def test_appended_rows(spark, arrivals, build, statement):
-    settings, output = dict(spark.conf.getAll), str(arrivals.folder / "output")
-    arrivals.drive(lambda: arrivals.runner.append_to(build(arrivals), output))
-    arrivals.assert_equals(spark.read.parquet(output), statement)
+def test_appended_rows(spark, awkward_folder, tmp_path, start, statement):
+    settings, output = dict(spark.conf.getAll), str(tmp_path / "output")
+    drive(spark, start, output, tmp_path)
+    assert_matches_sql(spark.read.parquet(output), sql.statement(statement), awkward_folder)
     assert spark.conf.getAll == settings
