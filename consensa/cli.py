@@ -41,7 +41,7 @@ _STREAMS_TO_FOLDERS = {"observations": jobs.append_observations, "registrations"
 
 def run(spark: SparkSession, arguments: Sequence[str]) -> DataFrame | str | None:
     """Carry out one command, and return what it has to show."""
-    options = _parser().parse_args(arguments)
+    options = _parser().parse_args([str(argument) for argument in arguments])
     return options.action(spark, options)
 
 

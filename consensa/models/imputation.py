@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from consensa.operators import ancestry
 from consensa.operators.cohorts import with_resolved_code
 from consensa.operators.joins import broadcast_if_small
-from consensa.operators.resolve import STANDARD_POLICY, Policy, evidence
+from consensa.operators.policy import STANDARD_POLICY, Policy
+from consensa.operators.resolve import evidence
 from consensa.operators.vocabulary import with_labels
 from consensa.scratch import materialise
 from consensa.sources.tables import literal_table

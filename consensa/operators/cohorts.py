@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from consensa.codes import USABLE_CODES
 from consensa.functions.ethnicity import is_other, is_unknown, is_usable
 from consensa.functions.lists import collect_listed
-from consensa.operators.resolve import STANDARD_POLICY, Policy, evidence, evidence_by_participant
+from consensa.operators.policy import STANDARD_POLICY, Policy
+from consensa.operators.resolve import evidence, evidence_by_participant
 from consensa.operators.vocabulary import Vocabulary, with_labels
 
 

@@ -75,32 +75,27 @@ def hospital_records(visits: DataFrame) -> DataFrame:
     return kept.select("participant_id", F.col("ethnos").alias("ethnicity_id"), "source_date", "source")
 
 
-def registration_records(registry: Registry) -> DataFrame:
+def registration_records(registry: Registry, salts: int = 1) -> DataFrame:
     """Distinct dated registrations: cancer forms by their event, rare-disease forms by their subject's message.
 
     Every join input is first cut down to distinct keys and days. Repeats then cannot multiply each other, and both
     sides are shuffled afresh, which lets adaptive execution split a link that many forms share. The tables may be
-    streams.
+    streams; those have no adaptive execution, and spread each link over ``salts`` tasks instead.
     """
 
-    def forms(link: str) -> DataFrame:
-        participant = F.col("participant_identifiers_id").alias("participant_id")
-        return _distinct_links(registry.registration.select(participant, "ethnicity_id", link), link)
-
     def days(parents: DataFrame, link: str, moment: str) -> DataFrame:
-        dated = parents.select(F.col("id").alias(link), F.col(moment).cast("date").alias("source_date"))
-        return _distinct_links(dated, link)
+        return parents.select(F.col("id").alias(link), F.col(moment).cast("date").alias("source_date"))
 
     def records(link: str, linked_days: DataFrame, tag: str) -> DataFrame:
-        dated = forms(link).join(linked_days, link)
-        return dated.select("participant_id", "ethnicity_id", "source_date", F.lit(tag).alias("source"))
+        participant = F.col("participant_identifiers_id").alias("participant_id")
+        forms = registry.registration.select(participant, "ethnicity_id", link)
+        return _follow(forms, link, linked_days, salts).withColumn("source", F.lit(tag))
 
     event_days = days(registry.event_detail, "event_details_id", "event_date")
     message_days = days(registry.rare_diseases_message, "message_id", "metadata_date")
     subjects = registry.rare_diseases_subject.select(F.col("id").alias("subject_id"), "message_id")
-    subject_days = _distinct_links(subjects, "message_id").join(message_days, "message_id").drop("message_id")
     cancer = records("event_details_id", event_days, CANCER_TAG)
-    rare_disease = records("subject_id", _distinct_links(subject_days, "subject_id"), RARE_DISEASE_TAG)
+    rare_disease = records("subject_id", _follow(subjects, "message_id", message_days, salts), RARE_DISEASE_TAG)
     return cancer.unionByName(rare_disease).distinct()
 
 
@@ -109,5 +104,11 @@ def all_records(table: TableReader) -> DataFrame:
     return stack([hospital_records(hospital_visits(table)), registration_records(Registry.read(table))])
 
 
-def _distinct_links(rows: DataFrame, link: str) -> DataFrame:
-    return rows.where(F.col(link).isNotNull()).distinct()
+def _follow(children: DataFrame, link: str, parents: DataFrame, salts: int) -> DataFrame:
+    """Each distinct child with the columns of each distinct parent in place of its ``link``."""
+    children, parents = (rows.where(F.col(link).isNotNull()).distinct() for rows in (children, parents))
+    if salts == 1:
+        return children.join(parents, link).drop(link)
+    children = children.withColumn("salt", F.pmod(F.hash(*children.columns), F.lit(salts)))
+    parents = parents.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return children.join(parents, [link, "salt"]).drop(link, "salt")

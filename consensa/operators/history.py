@@ -7,27 +7,28 @@ one per calendar day, so its size is bounded by the calendar however many report
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from consensa.operators.resolve import STANDARD_POLICY, Policy
+from consensa.operators.policy import STANDARD_POLICY, Policy
 
 
 def resolved_periods(reports: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The periods, ``valid_from`` up to ``valid_to``, in which each participant's resolved value stayed the same.
 
-    A candidate only ever gains by a new report. The winner on a day is therefore the best standing that any report up
-    to that day gave its candidate, and a running minimum replaces resolving again for every date.
+    A candidate only ever gains by a new report. The winner on a day is therefore the greatest strength that any report
+    up to that day gave its candidate, and a running maximum replaces resolving again for every date.
     """
-    candidate_so_far = Window.partitionBy("participant_id", policy.attribute, "source").orderBy("last_date")
+    candidate_so_far = Window.partitionBy("participant_id", policy.attribute, "source").orderBy("source_date")
     by_day = Window.partitionBy("participant_id").orderBy("valid_from")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    strength = policy.strength(policy.candidate(), F.col("n_so_far"), F.col("source_date"))
     value = F.col(policy.result)
     return (
-        reports.select("participant_id", policy.attribute, "source", F.col("source_date").alias("last_date"))
-        .withColumn("n_reports", F.row_number().over(candidate_so_far))
+        reports.withColumn("n_so_far", F.row_number().over(candidate_so_far))
         # Of the reports that cannot vote only the first can change anything, by starting a fallback.
-        .where(policy.can_vote() | (F.col("n_reports") == 1))
-        .groupBy("participant_id", F.col("last_date").alias("valid_from"))
-        .agg(F.min(policy.standing()).alias("standing"), F.bool_or(policy.is_other()).alias("gave_other"))
-        .withColumn(policy.result, policy.outcome(F.min("standing").over(so_far), F.bool_or("gave_other").over(so_far)))
+        .where(policy.can_vote() | (F.col("n_so_far") == 1))
+        .groupBy("participant_id", F.col("source_date").alias("valid_from"))
+        .agg(F.max(strength).alias("strength"))
+        .withColumn("strength", F.max("strength").over(so_far))
+        .withColumn(policy.result, policy.value_of(F.col("strength")))
         .withColumn("continues", (F.row_number().over(by_day) > 1) & value.eqNullSafe(F.lag(value).over(by_day)))
         .where(~F.col("continues"))
         .select("participant_id", "valid_from", F.lead("valid_from").over(by_day).alias("valid_to"), value)

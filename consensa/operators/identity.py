@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from consensa.operators.joins import heavy_keys, spread_join
-from consensa.operators.resolve import STANDARD_POLICY, Policy, resolve
+from consensa.operators.policy import STANDARD_POLICY, Policy
+from consensa.operators.resolve import resolve
 from consensa.operators.vocabulary import Vocabulary
 from consensa.scratch import materialise
 

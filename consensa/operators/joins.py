@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from consensa.operators.sketches import frequent_values
+
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
 # A key is heavy when it holds this share of the rows, so there are at most 1,000 of them, and enough rows to matter.
@@ -24,22 +26,16 @@ def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     return F.broadcast(frame) if estimated_bytes(frame) <= limit_bytes else frame
 
 
-def frequent_values(value: Column, share: float) -> Column:
-    """Aggregate: ``(item, count)`` for each non-null value that holds ``share`` of the group's rows.
-
-    It uses a mergeable Misra-Gries sketch of fixed size, whose counts are off by under a tenth of that share.
-    """
-    most = int(1 / share) + 1
-    top = F.call_function("approx_top_k", value, F.lit(most), F.lit(40 * most))
-    return F.filter(top, lambda entry: entry["item"].isNotNull() & (entry["count"] >= F.count("*") * share))
-
-
 def heavy_keys(rows: DataFrame, *columns: str) -> dict[str, list]:
     """The heavy values of each column, found in one pass that shuffles only sketches."""
-    if estimated_bytes(rows) < _ONE_TASK_BYTES:
-        return {column: [] for column in columns}
-    found = rows.agg(*[frequent_values(F.col(column), HEAVY_SHARE).alias(column) for column in columns]).first()
-    return {column: [top["item"] for top in found[column] if top["count"] >= HEAVY_MIN_ROWS] for column in columns}
+    found = None
+    if estimated_bytes(rows) >= _ONE_TASK_BYTES:
+        # Spark fails to merge these sketches without a grouping column if any partition is empty.
+        found = frequent_values(rows.withColumn("_all", F.lit(True)), ["_all"], columns, HEAVY_SHARE).first()
+    return {
+        column: [top["item"] for top in found[column] if top["count"] >= HEAVY_MIN_ROWS] if found else []
+        for column in columns
+    }
 
 
 def spread_join(

@@ -2,43 +2,52 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from consensa.operators.joins import broadcast_if_small
 from consensa.scratch import materialise
 
 
-def summarise_with_median(rows: DataFrame, groups: Sequence[str], value: str, accuracy: int = 50_000) -> DataFrame:
+def summarise_with_median(
+    rows: DataFrame, groups: Sequence[str], value: str, task_rows: int = 100_000, bins: int = 4_096
+) -> DataFrame:
     """One row per group with the ``n``, ``mean``, exact ``median``, ``min`` and ``max`` of ``value``.
 
-    Spark's ``median`` holds all of a group's values in the memory of one task. Here a first pass brackets the middle
-    of each group with a quantile sketch. A second pass only counts the values on either side of the bracket, and ranks
-    the distinct ones inside it, about ``6 / accuracy`` of the group, in a sort that can spill. The sketch's error sets
-    the bracket's width, never the result. ``rows`` is read twice; groups must not be null and values must be finite.
+    Spark's ``median`` holds all of a group's values in the memory of one task. Here the middle is bracketed instead. A
+    pass counts the bracket's values in equal ``bins`` and keeps the bin with the middle in it, until no bracket holds
+    more than ``task_rows``; a last pass ranks those. Two such passes suffice for a trillion evenly spread values.
+    Groups must not be null, and values must be finite.
     """
-    x = F.col(value)
-    slack = 3 / accuracy
-    bracket = F.percentile_approx(x, [max(0.5 - slack, 0.0), min(0.5 + slack, 1.0)], accuracy)
+    x, lo, hi = F.col(value), F.col("lo"), F.col("hi")
     summary = rows.groupBy(*groups).agg(
-        F.count("*").alias("n"),
-        F.avg(x).alias("mean"),
-        F.min(x).alias("min"),
-        F.max(x).alias("max"),
-        bracket.alias("bracket"),
+        F.count("*").alias("n"), F.avg(x).alias("mean"), F.min(x).alias("min"), F.max(x).alias("max")
     )
-    summary = broadcast_if_small(materialise(summary, "group-summary"))
+    summary = materialise(summary, "group-summary")
+    brackets = summary.select(*groups, "min", "max", "n").toDF(*groups, "lo", "hi", "n_unranked")
+    while not brackets.where(F.col("n_unranked") > task_rows).isEmpty():
+        equal_bins = F.floor(F.try_divide(x - lo, hi - lo) * bins)
+        brackets = materialise(_narrowed(rows, brackets, groups, x, equal_bins), "median-brackets")
+    medians = _narrowed(rows, brackets, groups, x, x).select(*groups, ((lo + hi) / 2).alias("median"))
+    return medians.join(broadcast_if_small(summary), list(groups)).select(*groups, "n", "mean", "median", "min", "max")
 
-    lo, hi = F.col("bracket")[0], F.col("bracket")[1]
-    collapsed = F.when(x < lo, float("-inf")).when(x > hi, float("inf")).otherwise(x)
+
+def _narrowed(rows: DataFrame, brackets: DataFrame, groups: Sequence[str], x: Column, bin_inside: Column) -> DataFrame:
+    """The tightest brackets around the two middle values that counting in these bins can tell."""
+    position = F.when(x < F.col("lo"), float("-inf")).when(x > F.col("hi"), float("inf")).otherwise(bin_inside)
     whole_group = Window.partitionBy(*groups)
-    ranked = (
-        rows.join(summary.select(*groups, "bracket"), list(groups))
-        .groupBy(*groups, collapsed.alias(value))
-        .agg(F.count("*").alias("n"))
-        .withColumns({"up_to": F.sum("n").over(whole_group.orderBy(value)), "total": F.sum("n").over(whole_group)})
+    n, up_to, total = F.col("n"), F.col("up_to"), F.col("total")
+    middle_bins = (
+        rows.join(broadcast_if_small(brackets), list(groups))
+        .groupBy(*groups, position)
+        .agg(F.count("*").alias("n"), F.min(x).alias("first"), F.max(x).alias("last"))
+        .withColumns({"up_to": F.sum(n).over(whole_group.orderBy("first")), "total": F.sum(n).over(whole_group)})
+        .where((2 * up_to >= total) & (2 * (up_to - n) <= total))
+    )
+    # One bin gives its own range. Of two bins, the middle values are the end of the first and the start of the second.
+    ends = F.max("first"), F.min("last")
+    return middle_bins.groupBy(*groups).agg(
+        F.least(*ends).alias("lo"),
+        F.greatest(*ends).alias("hi"),
+        F.when(F.max("first") < F.min("last"), F.sum(n)).otherwise(0).alias("n_unranked"),
     )
-    lower_middle = F.min(F.when(2 * F.col("up_to") >= F.col("total"), x))
-    upper_middle = F.min(F.when(2 * F.col("up_to") > F.col("total"), x))
-    medians = ranked.groupBy(*groups).agg(((lower_middle + upper_middle) / 2).alias("median"))
-    return medians.join(summary, list(groups)).select(*groups, "n", "mean", "median", "min", "max")

@@ -7,89 +7,12 @@ task no more than a few rows.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
-from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from consensa.codes import NOT_KNOWN_CODE, OTHER_CODE, USABLE_CODES
-from consensa.functions.lists import array_of, place_in
-
-
-@dataclass(frozen=True)
-class Policy:
-    """Who may vote on an attribute, and how ties are broken.
-
-    The candidate, a pair of value and source, with the most reports wins. Ties go to the latest report, then to the
-    source listed first, then to the value listed first. Unlisted sources and values cannot vote; without a list of
-    ``values`` any non-null value can, and ties go by code point order. A participant with no candidate gets ``other``
-    if they ever reported it, and ``unknown`` if not.
-    """
-
-    attribute: str
-    sources: Sequence[str]
-    values: Sequence[str] | None = None
-    other: str | None = None
-    unknown: str | None = None
-
-    def __post_init__(self):
-        for listed in (self.sources, self.values or ()):
-            if len(set(listed)) != len(listed):
-                raise ValueError(f"a priority list must not repeat an entry: {', '.join(listed)}")
-
-    @property
-    def result(self) -> str:
-        """The name of the column that holds the resolved value."""
-        return f"best_{self.attribute}"
-
-    def with_sources(self, sources: Sequence[str]) -> Self:
-        """The same policy with other voting sources, best first."""
-        return replace(self, sources=tuple(sources))
-
-    def source_rank(self) -> Column:
-        """A row's source priority from 1, or null if its source cannot vote."""
-        return place_in(F.col("source"), self.sources)
-
-    def value_rank(self) -> Column:
-        """A row's value priority from 1, or null if its value cannot vote."""
-        value = F.col(self.attribute)
-        return F.when(value.isNotNull(), 1) if self.values is None else place_in(value, self.values)
-
-    def can_vote(self) -> Column:
-        """Whether a row's source and value may both vote."""
-        return self.source_rank().isNotNull() & self.value_rank().isNotNull()
-
-    def standing(self) -> Column:
-        """A struct that sorts evidence rows strongest first; null for rows that cannot vote."""
-        return F.when(
-            self.can_vote(),
-            F.struct(
-                (-F.col("n_reports")).alias("by_count"),
-                (-F.unix_date("last_date")).alias("by_recency"),
-                self.source_rank().alias("by_source"),
-                self.value_rank().alias("by_prevalence"),
-                F.col(self.attribute).alias("value"),
-            ),
-        )
-
-    def is_other(self) -> Column:
-        """Whether a row holds the catch-all value."""
-        return F.col(self.attribute) == F.lit(self.other)
-
-    def outcome(self, winner: Column, gave_other: Column) -> Column:
-        """The value of the winning standing, or the fallback if there is no winner."""
-        return F.coalesce(winner["value"], F.when(gave_other, F.lit(self.other)), F.lit(self.unknown))
-
-    def elect(self, standing: Column | None = None) -> Column:
-        """Aggregate: the resolved value of one participant's evidence, by this policy's standing or another."""
-        return self.outcome(F.min(self.standing() if standing is None else standing), F.bool_or(self.is_other()))
-
-
-# The store's rule: admissions outrank enrolment forms, and no other source votes.
-STANDARD_POLICY = Policy("ethnicity_code", ("hes_apc", "dams"), USABLE_CODES, OTHER_CODE, NOT_KNOWN_CODE)
-# Every feed votes, the better recorded ones first.
-ALL_SOURCES_POLICY = STANDARD_POLICY.with_sources(("hes_apc", "hes_ae", "hes_op", "dams"))
+from consensa.functions.lists import array_of
+from consensa.operators.policy import ALL_SOURCES_POLICY, STANDARD_POLICY, Policy
 
 
 def evidence(reports: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
@@ -109,7 +32,17 @@ def evidence_by_participant(reports: DataFrame, policy: Policy = STANDARD_POLICY
 
 def resolve(reports: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """One row per reporting participant, with the resolved value in the column ``policy.result``."""
-    return evidence(reports, policy).groupBy("participant_id").agg(policy.elect().alias(policy.result))
+    if policy.values is None:
+        return resolve_with_support(reports, policy).select("participant_id", policy.result)
+    # Numbered candidates make the shuffled rows narrow, and fold all that cannot vote into two rows per participant.
+    strength = policy.strength(F.col("candidate"), F.count("*"), F.max("source_date"))
+    return (
+        reports.withColumn("candidate", policy.candidate())
+        .groupBy("participant_id", "candidate")
+        .agg(strength.alias("strength"))
+        .groupBy("participant_id")
+        .agg(policy.value_of(F.max("strength")).alias(policy.result))
+    )
 
 
 def resolve_participant(reports: DataFrame, participant_id: str, policy: Policy = STANDARD_POLICY) -> DataFrame:

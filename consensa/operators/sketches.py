@@ -3,16 +3,16 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from consensa.functions.lists import array_of
-from consensa.operators.joins import frequent_values
 
 # Distinct-count sketches keep 2^14 entries, for a standard error of 0.8%.
 _LOG_ENTRIES = 14
 # Quantile sketches miss a rank by at most 1 / 2,000 of the rows.
 _QUANTILE_ACCURACY = 2_000
+_SLICES = 1_024
 
 
 def distinct_cube(rows: DataFrame, dimensions: Sequence[str], key: str) -> DataFrame:
@@ -21,7 +21,7 @@ def distinct_cube(rows: DataFrame, dimensions: Sequence[str], key: str) -> DataF
     Only the finest cells read the rows. The totals merge those cells' sketches, where a plain cube would copy every
     row once per total.
     """
-    cells = rows.groupBy(*dimensions).agg(
+    cells = _in_slices(rows, dimensions).agg(
         F.count("*").alias("n_rows"), F.hll_sketch_agg(F.xxhash64(key), _LOG_ENTRIES).alias("sketch")
     )
     return cells.cube(*dimensions).agg(
@@ -31,8 +31,15 @@ def distinct_cube(rows: DataFrame, dimensions: Sequence[str], key: str) -> DataF
 
 def pairwise_overlap(rows: DataFrame, group: str, names: Sequence[str], key: str) -> DataFrame:
     """For each two of the named groups that have rows, estimates of the keys in either and in both."""
-    sketches = rows.groupBy(group).agg(F.theta_sketch_agg(F.xxhash64(key), _LOG_ENTRIES).alias("sketch"))
-    side_by_side = sketches.groupBy().pivot(group, list(names)).agg(F.first("sketch"))
+    side_by_side = (
+        _in_slices(rows, [group])
+        .agg(F.theta_sketch_agg(F.xxhash64(key), _LOG_ENTRIES).alias("sketch"))
+        .groupBy(group)
+        .agg(F.theta_union_agg("sketch", _LOG_ENTRIES).alias("sketch"))
+        .groupBy()
+        .pivot(group, list(names))
+        .agg(F.first("sketch"))
+    )
     pairs = [
         F.struct(F.lit(a).alias(f"{group}_a"), F.lit(b).alias(f"{group}_b"), F.col(a).alias("a"), F.col(b).alias("b"))
         for a, b in combinations(sorted(names), 2)
@@ -57,8 +64,35 @@ def percentiles(rows: DataFrame, group: str, value: str, points: Sequence[int])
     return summary.select(group, "n_values", "max_value", F.explode("estimates").alias("percentile", "approx_value"))
 
 
+def frequent_values(rows: DataFrame, groups: Sequence[str], columns: Sequence[str], share: float) -> DataFrame:
+    """Per group: ``n_rows``, and in each column a list of ``(item, count)`` for the non-null values with that share.
+
+    The counts come from Misra-Gries sketches, and are off by under a tenth of the share.
+    """
+    most = int(1 / share) + 1
+
+    def sketch(step: str, column: str) -> Column:
+        return F.call_function(f"approx_top_k_{step}", F.col(column), F.lit(40 * most)).alias(column)
+
+    def frequent(column: str) -> Column:
+        top = F.call_function("approx_top_k_estimate", F.col(column), F.lit(most))
+        return F.filter(top, lambda seen: seen["item"].isNotNull() & (seen["count"] >= F.col("n_rows") * share))
+
+    return (
+        _in_slices(rows, groups)
+        .agg(F.count("*").alias("n_rows"), *[sketch("accumulate", column) for column in columns])
+        .groupBy(*groups)
+        .agg(F.sum("n_rows").alias("n_rows"), *[sketch("combine", column) for column in columns])
+        .select(*groups, "n_rows", *[frequent(column).alias(column) for column in columns])
+    )
+
+
 def heavy_hitters(rows: DataFrame, group: str, key: str, share: float) -> DataFrame:
     """Per group, every non-null key with at least ``share`` of its rows, and none with under half of that."""
-    heavy = frequent_values(F.col(key), 0.75 * share)
-    summary = rows.where(F.col(key).isNotNull()).groupBy(group).agg(F.count("*").alias("n_rows"), heavy.alias("heavy"))
-    return summary.select(group, "n_rows", F.inline("heavy").alias(key, "approx_rows"))
+    found = frequent_values(rows.where(F.col(key).isNotNull()), [group], [key], 0.75 * share)
+    return found.select(group, "n_rows", F.inline(key).alias(key, "approx_rows"))
+
+
+def _in_slices(rows: DataFrame, groups: Sequence[str]) -> GroupedData:
+    """Group by a slice of the scan's tasks as well, so that no one task has to merge the sketches of a million."""
+    return rows.withColumn("_slice", F.spark_partition_id() % _SLICES).groupBy(*groups, "_slice")

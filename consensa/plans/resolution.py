@@ -9,6 +9,7 @@ from consensa.functions.lists import translated
 from consensa.operators import cohorts, history, identity, resolve
 from consensa.operators.feeds import OUTPATIENTS, STORE_SOURCES, as_visits
 from consensa.operators.joins import as_of_join
+from consensa.operators.policy import ALL_SOURCES_POLICY, Policy
 from consensa.operators.vocabulary import with_labels
 from consensa.plans.inputs import Inputs
 
@@ -16,7 +17,7 @@ SOURCE_LISTS = {
     "apc_only": ("hes_apc",),
     "dams_only": ("dams",),
     "dams_first": ("dams", "hes_apc"),
-    "four_sources": resolve.ALL_SOURCES_POLICY.sources,
+    "four_sources": ALL_SOURCES_POLICY.sources,
 }
 
 
@@ -107,7 +108,7 @@ def resolve_any_attribute(
     spark: SparkSession, folder: str, attribute: str = "provider", priority: Sequence[str] = ("apc", "ae", "op")
 ) -> DataFrame:
     """The resolver applied to any column of the hospital feeds; by default it finds each patient's usual hospital."""
-    policy = resolve.Policy(attribute, priority)
+    policy = Policy(attribute, priority)
     visits = Inputs(spark, folder).visits().dropna(subset=["participant_id", "source_date"])
     days = visits.select("participant_id", attribute, F.col("feed").alias("source"), "source_date").distinct()
     resolved = resolve.resolve_with_support(days, policy)

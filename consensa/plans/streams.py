@@ -1,5 +1,6 @@
 """The streaming jobs, run from a fresh checkpoint until they have drained the folder. Each returns its output."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,8 +63,10 @@ def stream_distinct_observations(spark: SparkSession, folder: str) -> DataFrame:
 def stream_registration_records(spark: SparkSession, folder: str) -> DataFrame:
     """Write each dated registration once its last piece has arrived; the four streams may come in any order."""
     inputs, output = Inputs(spark, folder), new_folder(spark, "registrations")
-    runner = _runner(spark, inputs.partitions_for("registration", "event_detail"))
-    jobs.append_registrations(inputs, output, runner).awaitTermination()
+    partitions = inputs.partitions_for("registration", "event_detail")
+    # Even a link with a third of the forms needs no more than a third of the partitions.
+    salts = min(math.ceil(partitions / 3), jobs.LINK_SALTS)
+    jobs.append_registrations(inputs, output, _runner(spark, partitions), salts).awaitTermination()
     columns = "participant_id string, ethnicity_id string, source_date date, source string"
     return spark.read.schema(columns).parquet(output)
 

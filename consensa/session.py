@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Loads and streams repeat the same few dozen plans, whose generated classes outnumber the default cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression costs more than planning most of these jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -83,12 +83,8 @@ class Database:
         # The folder is always a fresh one, so dropping the database cannot take anybody else's files with it.
         location = f"{root or spark.conf.get('spark.sql.warehouse.dir')}/{name}-{uuid.uuid4().hex[:12]}"
         buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        try:
-            spark.sql(f"CREATE DATABASE {name} LOCATION {sql_literal(location)}")
-        except AnalysisException as error:
-            if error.getCondition() == "SCHEMA_ALREADY_EXISTS":
-                raise StoreExistsError(f"{name} exists already") from error
-            raise
+        if not _creates(spark, f"CREATE DATABASE {name} LOCATION {sql_literal(location)}"):
+            raise StoreExistsError(f"{name} exists already")
         spark.sql(
             f"""CREATE TABLE {name}.load_log (
                     label string, committed_at timestamp, loads map<string, array<string>>, version bigint)
@@ -112,25 +108,11 @@ class Database:
         self.spark.sql(f"DROP DATABASE {self.name} CASCADE")
 
     def ensure(self, *tables: Table) -> None:
-        """Create those of ``tables`` that the database does not have yet."""
+        """Create those of ``tables`` that the database does not have yet. Several loads may try so at once."""
         for table in tables:
-            if self.spark.catalog.tableExists(f"{self.name}.{table.name}"):
-                continue
-            columns = ", ".join(f"{column} {sql_type}" for column, sql_type in table.types.items())
-            key = ", ".join(table.key)
-            layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS" if table.bucketed else ""
-            # Dynamic overwrites give each write its own staging folder, so two loads can write one table at a time.
-            self.spark.sql(
-                f"""CREATE TABLE IF NOT EXISTS {self.rows_of(table)} ({columns}, load_id string, version bigint)
-                    USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
-                    PARTITIONED BY (load_id, version) {layout}"""
-            )
-            logged = f"(SELECT max_by(loads['{table.name}'], version) FROM {self.name}.load_log)"
-            current = self.select_current(table, f"array_contains({logged}, load_id)")
-            self.spark.sql(
-                f"""CREATE VIEW IF NOT EXISTS {self.name}.{table.name}
-                    AS SELECT {", ".join(table.columns)} FROM ({current})"""
-            )
+            if not self.spark.catalog.tableExists(f"{self.name}.{table.name}"):
+                _creates(self.spark, self._table_definition(table))
+                _creates(self.spark, self._view_definition(table))
 
     def rows_of(self, table: Table) -> str:
         """The name of the catalog table that holds the rows of all loads."""
@@ -195,6 +177,20 @@ class Database:
         written = {row.partition.split("/")[0].removeprefix("load_id=") for row in partitions}
         return sorted(written - set(self.snapshot().loads.get(table.name, ())))
 
+    def _table_definition(self, table: Table) -> str:
+        columns = ", ".join(f"{column} {sql_type}" for column, sql_type in table.types.items())
+        key = ", ".join(table.key)
+        layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS" if table.bucketed else ""
+        # Dynamic overwrites give each write its own staging folder, so two loads can write one table at a time.
+        return f"""CREATE TABLE {self.rows_of(table)} ({columns}, load_id string, version bigint)
+                   USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
+                   PARTITIONED BY (load_id, version) {layout}"""
+
+    def _view_definition(self, table: Table) -> str:
+        logged = f"(SELECT max_by(loads['{table.name}'], version) FROM {self.name}.load_log)"
+        current = self.select_current(table, f"array_contains({logged}, load_id)")
+        return f"CREATE VIEW {self.name}.{table.name} AS SELECT {', '.join(table.columns)} FROM ({current})"
+
     def _remember(self, snapshot: "Snapshot") -> "Snapshot":
         self._last_seen.append(snapshot)
         return snapshot
@@ -283,22 +279,18 @@ class Load:
     def commit(self) -> Snapshot:
         """Publish everything that was written, or raise ``ConcurrentLoadError`` if ``base`` is no longer current."""
         database = self._database
-        entry = f"{database.location}/load_log/{self._id}"
+        entry = f"{database.location}/load_log/{self._id}-{uuid.uuid4().hex[:4]}"
         loads = ", ".join(f"{sql_literal(name)}, {sql_literal(ids)}" for name, ids in self._loads.items())
         database.spark.range(1, numPartitions=1).select(
             F.lit(self.label).alias("label"),
             F.current_timestamp().alias("committed_at"),
             F.expr(f"map({loads})").cast("map<string, array<string>>").alias("loads"),
         ).write.parquet(entry)
-        try:
-            database.spark.sql(
-                f"""ALTER TABLE {database.name}.load_log
-                    ADD PARTITION (version = {self.version}) LOCATION {sql_literal(entry)}"""
-            )
-        except AnalysisException as error:
-            if error.getCondition() == "PARTITIONS_ALREADY_EXIST":
-                raise ConcurrentLoadError(f"{database.name} has a version {self.version} already") from error
-            raise
+        partition = f"PARTITION (version = {self.version}) LOCATION {sql_literal(entry)}"
+        if not _creates(database.spark, f"ALTER TABLE {database.name}.load_log ADD {partition}"):
+            # A metastore client that retries a call whose answer was lost is refused by its own first attempt.
+            if database.snapshot(self.version).loads != self._loads:
+                raise ConcurrentLoadError(f"{database.name} has a version {self.version} already")
         LOG.info("%s: committed '%s' as version %d", database.name, self.label, self.version)
         return self.staged()
 
@@ -320,6 +312,17 @@ class Load:
         return rows.repartition(self._database.buckets, *table.key) if table.bucketed else rows
 
 
+def _creates(spark: SparkSession, statement: str) -> bool:
+    """Run a statement that adds an object to the catalog; false if somebody else has added it first."""
+    try:
+        spark.sql(statement)
+    except AnalysisException as error:
+        if (error.getCondition() or "").endswith(("ALREADY_EXISTS", "ALREADY_EXIST")):
+            return False
+        raise
+    return True
+
+
 def _require_plain(name: str) -> None:
     if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
         raise ValueError(f"a store's name must be letters, digits and underscores, not {name!r}")

@@ -10,7 +10,7 @@ from consensa.concurrency import run_together
 from consensa.functions.lists import sql_literal
 from consensa.operators.feeds import stack
 from consensa.operators.integrity import require_sound_vocabulary
-from consensa.operators.resolve import STANDARD_POLICY, Policy
+from consensa.operators.policy import STANDARD_POLICY, Policy
 from consensa.operators.vocabulary import Vocabulary, concept_key, concepts_from, standard_concepts
 from consensa.store.constraints import check_constraints
 from consensa.store.database import Database, Load, Snapshot
@@ -31,7 +31,6 @@ class Store(Database):
         concepts: DataFrame | None = None,
         participants: DataFrame | None = None,
         reports: DataFrame | None = None,
-        policy: Policy = STANDARD_POLICY,
     ) -> Self:
         """Create a store and seed it with ``concepts``, by default the standard vocabulary.
 
@@ -48,7 +47,7 @@ class Store(Database):
         store = super().create(spark, name, root, buckets)
         try:
             store.ensure(*CORE_TABLES)
-            spark.sql(f"CREATE VIEW {name}.{RESOLVED_VIEW} AS {_resolving_query(name, policy)}")
+            spark.sql(f"CREATE VIEW {name}.{RESOLVED_VIEW} AS {_resolving_query(name, STANDARD_POLICY)}")
             store.apply("creation", stage)
         except Exception:
             store.drop()

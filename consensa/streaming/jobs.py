@@ -12,6 +12,8 @@ from consensa.store.database import Database
 from consensa.streaming import live
 from consensa.streaming.runner import Runner
 
+LINK_SALTS = 8
+
 
 def load_hospital_feed(tables: Tables, store: Store, runner: Runner, feed: HospitalFeed = ADMISSIONS) -> StreamingQuery:
     """Merge a hospital feed into a store as it arrives.
@@ -54,6 +56,10 @@ def append_observations(
     return runner.append_to(distinct_observations(tables.stream(feed.table), feed), output)
 
 
-def append_registrations(tables: Tables, output: str, runner: Runner) -> StreamingQuery:
-    """Append each dated registration to ``output`` once its form and all the rows that date it have arrived."""
-    return runner.append_to(feeds.registration_records(feeds.Registry.read(tables.stream)), output)
+def append_registrations(tables: Tables, output: str, runner: Runner, salts: int = LINK_SALTS) -> StreamingQuery:
+    """Append each dated registration to ``output`` once its form and all the rows that date it have arrived.
+
+    The forms of one link are spread over ``salts`` tasks, at the price of keeping each dating row that many times. The
+    salts are part of the state's keys, so their number must stay the same for the checkpoint's life.
+    """
+    return runner.append_to(feeds.registration_records(feeds.Registry.read(tables.stream), salts), output)

@@ -4,15 +4,12 @@ Each is a single aggregation of counts, minima and maxima, with a fixed-size sta
 order of arrival or on where batches end, and they are combined before the shuffle, however busy one key is.
 """
 
-from itertools import product
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from consensa.codes import USABLE_CODES
 from consensa.functions.ethnicity import is_usable
-from consensa.functions.lists import array_of
-from consensa.operators.resolve import STANDARD_POLICY, Policy
+from consensa.operators.policy import STANDARD_POLICY, Policy
 from consensa.operators.vocabulary import with_labels
 from consensa.store.database import Table
 
@@ -44,23 +41,16 @@ def current_codes(reports: DataFrame, policy: Policy = STANDARD_POLICY) -> DataF
     A stream without a watermark cannot chain two aggregations. A participant's state is therefore one wide row with a
     count and a latest date for every possible candidate.
     """
-    # Candidates are numbered in the order that breaks ties: by source, then by value.
-    values = [value for _, value in product(policy.sources, policy.values)]
-    candidate = (policy.source_rank() - 1) * len(policy.values) + policy.value_rank() - 1
-    standings = ", ".join(
-        f"""named_struct(
-            'by_count', -count(if(candidate = {at}, 1, NULL)),
-            'by_recency', -unix_date(max(if(candidate = {at}, source_date, NULL))),
-            'candidate', {at})"""
-        for at in range(len(values))
-    )
+    days = [f"if(candidate = {number}, source_date, NULL)" for number in range(policy.n_candidates)]
+    tallies = ", ".join(f"named_struct('n_reports', count({day}), 'last_date', max({day}))" for day in days)
     tallied = (
-        reports.withColumn("candidate", candidate)
+        reports.withColumn("candidate", policy.candidate())
         .groupBy("participant_id")
-        .agg(F.expr(f"array_min(array({standings}))").alias("best"), F.bool_or(policy.is_other()).alias("gave_other"))
+        .agg(F.expr(f"array({tallies})").alias("tallies"), F.max("candidate").alias("fallback"))
     )
-    winner = F.when(F.col("best.by_count") < 0, F.struct(array_of(values)[F.col("best.candidate")].alias("value")))
-    return tallied.select("participant_id", policy.outcome(winner, F.col("gave_other")).alias(policy.result))
+    strengths = F.transform("tallies", lambda seen, at: policy.strength(at, seen["n_reports"], seen["last_date"]))
+    strongest = tallied.withColumn("strength", F.coalesce(F.array_max(strengths), "fallback"))
+    return strongest.select("participant_id", policy.value_of(F.col("strength")).alias(policy.result))
 
 
 def monthly_counts(records: DataFrame, taxonomy: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Starting streams, and the sinks that they write to."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -16,6 +17,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -63,5 +65,5 @@ class Runner:
         if self.partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.partitions)
         # A stream copies the session's settings as it starts, so they need to hold for that moment only.
-        with session_settings(spark, settings):
+        with _starting, session_settings(spark, settings):
             return writer.option("checkpointLocation", self.checkpoint).start()

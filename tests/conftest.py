@@ -16,7 +16,7 @@ from tests.builders import awkward_tables, concepts, frame, write_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     scratch = tmp_path_factory.mktemp("spark")
     return build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.leafNodeDefaultParallelism": "2",
@@ -27,7 +27,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
             "spark.driver.memory": "4g",
-            # Many tiny queries run faster without the optimising compiler.
+            # Many tiny queries run faster without a class loader per session and without the optimising compiler.
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.driver.extraJavaOptions": (
                 f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={scratch}/derby.log"
             ),

@@ -27,8 +27,10 @@ def largest_task_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
-def test_heavy_keys_are_found_and_null_is_not_one(lopsided):
-    assert heavy_keys(lopsided, "key", "day") == {"key": ["hot"], "day": []}
+def test_heavy_keys_are_found_and_null_is_not_one(spark, lopsided):
+    with session_settings(spark, ALWAYS_SHUFFLE):
+        assert heavy_keys(lopsided.coalesce(2), "key", "day") == {"key": ["hot"], "day": []}
+    assert heavy_keys(lopsided.where("length(key) > 99"), "key") == {"key": []}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

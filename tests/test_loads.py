@@ -3,6 +3,8 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from consensa.errors import LoadRefusedError, VocabularyError
 from consensa.operators.feeds import OUTPATIENTS
@@ -51,6 +53,19 @@ def test_a_stopped_and_repeated_load_ends_like_a_single_one(spark, store):
     assert content(store) == [participants, reports, set_aside]
 
 
+def test_retried_tasks_count_and_store_each_row_once(spark, store):
+    @F.udf("boolean")
+    def survives_on_second_attempt() -> bool:
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("an executor failure that is made up for the test")
+        return True
+
+    rows = frame(spark, "apc", SOUND + BAD).where(survives_on_second_attempt())
+    loaded = loads.load_hospital_feed(store, rows)
+    assert (loaded.n_accepted(), loaded.n_quarantined()) == (3, 3)
+    assert [len(table) for table in content(store)] == [2, 2, 3]
+
+
 def test_a_strict_load_writes_nothing_if_one_row_is_bad(spark, store):
     with pytest.raises(LoadRefusedError) as refusal:
         loads.load_hospital_feed(store, frame(spark, "apc", SOUND + BAD + BAD[:1]), strict=True)

@@ -5,8 +5,9 @@ from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from consensa.operators.feeds import ADMISSIONS
+from consensa.operators.feeds import ADMISSIONS, Registry, registration_records
 from consensa.operators.screening import sound
 from consensa.plans import cohorts, estimates, profiling, quality, resolution
 from consensa.plans.inputs import Inputs, dropping, scratch_name
@@ -57,6 +58,28 @@ def test_counting_codes_reads_no_dates(spark, awkward_folder):
     assert not re.search("admidate|apptdate|arrivaldate|provider", plan)
 
 
+def test_a_link_that_many_forms_share_is_split(spark):
+    link = F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("id"))
+    forms = spark.range(20_000, numPartitions=8).withColumns(
+        {
+            "participant_identifiers_id": F.md5(F.col("id").cast("string")),
+            "ethnicity_id": F.lit("A"),
+            **dict.fromkeys(["event_details_id", "subject_id", "message_id"], link),
+            **dict.fromkeys(["event_date", "metadata_date"], F.timestamp_seconds("id")),
+        }
+    )
+    tiny = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, tiny):
+        records = registration_records(Registry(forms, forms, forms, forms))
+        assert len(records.collect()) == 40_000
+    assert plan_of(records).count("SortMergeJoin(skew=true)") == 3
+
+
 def test_a_merge_shuffles_the_incoming_rows_and_not_the_store(spark, awkward_folder):
     inputs = Inputs(spark, awkward_folder)
     given = {"concepts": "concept", "participants": "participant", "reports": "reported_ethnicity"}

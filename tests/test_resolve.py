@@ -8,6 +8,7 @@ import pytest
 from consensa.codes import USABLE_CODES
 from consensa.operators import resolve
 from consensa.operators.history import resolved_periods
+from consensa.operators.policy import Policy
 from consensa.sources.tables import literal_table
 from consensa.streaming.live import current_codes
 from tests.builders import rows_of
@@ -29,6 +30,7 @@ CASES = {
     "A/hes_op/2001": ("99", "unknown_fallback"),
     "A/hes_op/2001 S/hes_op/2000": ("S", "other_fallback"),
     "R/dams/2001 S/dams/2002": ("R", "only_code"),
+    "E/dams/1 E/dams/2 A/hes_apc/9999": ("E", "count"),
     "X/dams/2001": ("99", "unknown_fallback"),
 }
 
@@ -76,12 +78,13 @@ def test_pooling_adds_up_a_code_over_its_sources(worked_cases):
     assert pooled["S/dams/1900 Z/dams/1900"] == ("S", 0)
 
 
-@pytest.mark.parametrize("resolver", [resolve.resolve, current_codes])
+@pytest.mark.parametrize("resolver", [resolve.resolve, resolve.explain, current_codes])
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_random_reports(spark, random_reports, resolver, partitions):
     resolved = resolver(literal_table(spark, random_reports, SCHEMA).repartition(partitions))
     ids = {report[0] for report in random_reports}
-    assert dict(resolved.collect()) == {who: brute_force([r for r in random_reports if r[0] == who]) for who in ids}
+    codes = dict(resolved.select("participant_id", "best_ethnicity_code").collect())
+    assert codes == {who: brute_force([r for r in random_reports if r[0] == who]) for who in ids}
 
 
 def test_periods_equal_resolving_again_on_every_day(spark, random_reports):
@@ -105,8 +108,17 @@ def test_an_id_is_looked_up_as_a_value(spark):
     assert rows_of(resolve.resolve_participant(reports, "x ")) == []
 
 
+def test_any_attribute_can_be_resolved(spark):
+    day = date(2001, 1, 1)
+    given = [("1", "Welsh", "form", day), ("1", "Urdu", "form", day), ("2", None, "form", day)]
+    reports = literal_table(spark, given, "participant_id string, language string, source string, source_date date")
+    assert rows_of(resolve.resolve(reports, Policy("language", ["form"]))) == [("1", "Urdu"), ("2", None)]
+    ranked = Policy("language", ["form"], ["Welsh", "Urdu"], unknown="?")
+    assert rows_of(resolve.resolve(reports, ranked)) == [("1", "Welsh"), ("2", "?")]
+
+
 def test_priority_lists_must_not_repeat(worked_cases):
     with pytest.raises(ValueError, match="repeat"):
         resolve.compare_source_lists(worked_cases, {"twice": ["dams", "hes_apc", "dams"]})
     with pytest.raises(ValueError, match="repeat"):
-        resolve.Policy("colour", ["form"], ["red", "red"])
+        Policy("colour", ["form"], ["red", "red"])

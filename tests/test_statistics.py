@@ -28,19 +28,21 @@ def assert_is_percentile(estimate, ordered, percentile):
     assert below / len(ordered) - 0.002 <= percentile / 100 <= up_to / len(ordered) + 0.002
 
 
-@pytest.mark.parametrize("accuracy", [2, 30, 50_000])
-def test_medians_are_exact_however_rough_the_sketch(spark, accuracy):
+@pytest.mark.parametrize("task_rows", [5, 100_000])
+def test_medians_are_exact_after_any_number_of_passes(spark, task_rows):
     draw = random.Random(4)
     groups = {
         "one": [0.5],
         "two": [0.0, 1.0],
         "odd": [draw.random() for _ in range(2_001)],
         "even": [draw.random() for _ in range(2_000)],
+        "equal": [0.25] * 50,
+        "huddled": [0.0, 1.0] + [0.5 + draw.random() / 1_000 for _ in range(50)],
         "split": [0.0] * 700 + [1.0] * 700,
         "mostly zero": [0.0] * 900 + [draw.random() for _ in range(899)],
     }
     rows = literal_table(spark, [(name, x) for name, xs in groups.items() for x in xs], "name string, x double")
-    summary = summarise_with_median(rows.repartition(5), ["name"], "x", accuracy)
+    summary = summarise_with_median(rows.repartition(5), ["name"], "x", task_rows, bins=16)
     medians = dict(summary.select("name", "median").collect())
     assert medians == {name: statistics.median(xs) for name, xs in groups.items()}
 

@@ -13,7 +13,7 @@ from consensa.plans.inputs import Inputs, dropping, scratch_name
 from consensa.scratch import path_exists
 from consensa.store import Store
 from consensa.store.database import Load
-from consensa.store.tables import CONCEPTS, PARTICIPANTS, REPORTS
+from consensa.store.tables import CONCEPTS, PARTICIPANTS, QUARANTINE, REPORTS
 from tests.builders import concepts, frame, rows_of
 from tests.comparison import assert_matches_sql
 
@@ -119,6 +119,18 @@ def test_simultaneous_loads_all_arrive(spark, store):
     assert visible(store) == ([("1", True), ("2", True), ("3", True)], 3)
 
 
+def test_several_loads_may_add_the_same_table_at_once(spark, store):
+    run_together(spark, *[lambda: store.ensure(QUARANTINE)] * 6)
+    assert spark.table(f"{store.name}.quarantine").columns == QUARANTINE.columns
+
+
+def test_a_commit_that_is_sent_twice_counts_once(store):
+    load = Load(store.snapshot(), "resent")
+    put(load, "1")
+    assert load.commit() == load.commit()
+    assert visible(store) == ([("1", True)], 1)
+
+
 def test_compaction_changes_no_row_and_no_earlier_version(store):
     first = store.apply("first", lambda load: put(load, "1"))
     store.apply("second", lambda load: put(load, "1", in_ngrl=False))
