@@ -1,6 +1,6 @@
 """Expressions over short lists that are known before the job starts."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,13 +27,13 @@ def array_of(values: Sequence) -> Column:
 
 def place_in(value: Column, values: Sequence[str]) -> Column:
     """The place of ``value`` in ``values``, counted from 1; null if it is not listed."""
-    place = F.array_position(array_of(values).cast("array<string>"), value)
+    place = F.array_position(_texts(values), value)
     return F.nullif(place.cast("int"), F.lit(0))
 
 
 def translated(value: Column, mapping: Mapping[str, str]) -> Column:
     """What ``mapping`` gives for ``value``; null if it has no entry."""
-    return F.try_element_at(F.map_from_arrays(array_of(list(mapping)), array_of(list(mapping.values()))), value)
+    return F.try_element_at(F.map_from_arrays(_texts(mapping.keys()), _texts(mapping.values())), value)
 
 
 def collect_indexes(index: Column, size: int) -> Column:
@@ -58,4 +58,8 @@ def collect_indexes(index: Column, size: int) -> Column:
 def collect_listed(value: Column, values: Sequence[str]) -> Column:
     """Aggregate: those of ``values`` that occur in the group, once each and in their listed order."""
     present = collect_indexes(place_in(value, values) - 1, len(values))
-    return F.transform(present, lambda at: array_of(values)[at])
+    return F.transform(present, lambda at: _texts(values)[at])
+
+
+def _texts(values: Iterable[str]) -> Column:
+    return array_of(list(values)).cast("array<string>")

@@ -9,6 +9,7 @@ from consensa.scratch import materialise, new_folder
 from consensa.store import accounts, loads, quarantine
 from consensa.store.deliveries import backfill_deliveries
 from consensa.store.refresh import refresh_resolved
+from consensa.store.tables import REPORTS
 
 
 def apc_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,7 +17,7 @@ def apc_load(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     with dropping(inputs.copy_store("apc")) as store:
         loaded = loads.load_hospital_feed(store, inputs.read("apc"))
-        return materialise(accounts.marked_reports(loaded.snapshot), "reports")
+        return materialise(loaded.snapshot.read_marked(REPORTS), "reports")
 
 
 def nested_record_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,7 +25,7 @@ def nested_record_load(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     with dropping(inputs.copy_store("participant_record")) as store:
         loaded = loads.load_nested_records(store, inputs.read("participant_record"))
-        return materialise(accounts.marked_reports(loaded.snapshot), "reports")
+        return materialise(loaded.snapshot.read_marked(REPORTS), "reports")
 
 
 def participant_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +68,7 @@ def quarantine_repair(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     with dropping(inputs.copy_store("apc")) as store:
         loads.load_hospital_feed(store, inputs.read("apc"))
-        reports = accounts.marked_reports(quarantine.load_repaired(store).snapshot)
+        reports = quarantine.load_repaired(store).snapshot.read_marked(REPORTS)
         return materialise(reports.where("is_new").drop("is_new"), "reports")
 
 

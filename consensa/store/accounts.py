@@ -13,12 +13,6 @@ from consensa.store.loads import Loaded
 from consensa.store.tables import ANCESTRY, CONCEPTS, PARTICIPANTS, REPORTS
 
 
-def marked_reports(after: Snapshot) -> DataFrame:
-    """Every stored report, with ``is_new`` on those that the load added."""
-    is_new = F.col("version") == after.version
-    return after.read_with_version(REPORTS).select(*REPORTS.columns, is_new.alias("is_new"))
-
-
 def participants_with_counts(after: Snapshot) -> DataFrame:
     """Every stored participant, with their ``n_reports`` from all sources."""
     counts = after.read(REPORTS).groupBy(F.col("participant_id").alias("id")).agg(F.count("*").alias("n_reports"))
@@ -36,11 +30,11 @@ def participant_outcomes(after: Snapshot, records: DataFrame) -> DataFrame:
     offered = accepted.select("id", F.lit(True).alias("was_offered")).distinct()
     outcome = (
         F.when(F.col("was_known").isNull(), "inserted")
-        .when(F.col("version") == after.version, "updated")
+        .when(F.col("is_new"), "updated")
         .when(F.col("was_offered"), "unchanged")
         .otherwise("untouched")
     )
-    compared = after.read_with_version(PARTICIPANTS).join(known, "id", "left").join(offered, "id", "left")
+    compared = after.read_marked(PARTICIPANTS).join(known, "id", "left").join(offered, "id", "left")
     return compared.select(*PARTICIPANTS.columns, outcome.alias("outcome"))
 
 
@@ -53,7 +47,7 @@ def by_source(loaded: Loaded) -> DataFrame:
     offered = literal_table(loaded.snapshot.database.spark, counts, "source string, n_records long, n_quarantined long")
     offered = Vocabulary(loaded.snapshot.read(CONCEPTS)).encode(offered, "source", SOURCE_SYSTEM, "source_cid")
     stored = (
-        marked_reports(loaded.snapshot)
+        loaded.snapshot.read_marked(REPORTS)
         .groupBy("source_cid")
         .agg(
             F.count_if("is_new").alias("n_inserted"),

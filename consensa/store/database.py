@@ -6,7 +6,9 @@ Parquet tables have no transactions, so this follows the write-then-publish patt
 * The table ``load_log`` has one row per version, which lists the loads that make up each table.
 * The view ``t`` shows only the listed loads, so rows stay invisible until their load is logged.
 * A load commits by adding its log row as the partition ``version = n + 1``. The catalog adds a partition atomically
-  and refuses one that exists. All of a load's tables therefore appear at once, and of two rival loads one must retry.
+  and refuses one that exists, so all of a load's tables appear at once and no commit can overwrite another.
+* A load that finds its version taken commits on top of the winner if they wrote different tables, and otherwise has
+  to start again.
 """
 
 import logging
@@ -70,8 +72,8 @@ class Database:
     name: str
     location: str
     buckets: int
-    # A version never changes, so the last one seen need not be read from the log again.
-    _last_seen: deque = field(default_factory=lambda: deque(maxlen=1), init=False, repr=False, compare=False)
+    # A version never changes, so the last ones seen need not be read from the log again.
+    _last_seen: deque = field(default_factory=lambda: deque(maxlen=2), init=False, repr=False, compare=False)
 
     @classmethod
     def create(cls, spark: SparkSession, name: str, root: str | None = None, buckets: int | None = None) -> Self:
@@ -87,7 +89,8 @@ class Database:
             raise StoreExistsError(f"{name} exists already")
         spark.sql(
             f"""CREATE TABLE {name}.load_log (
-                    label string, committed_at timestamp, loads map<string, array<string>>, version bigint)
+                    label string, committed_at timestamp, base_version bigint, loads map<string, array<string>>,
+                    version bigint)
                 USING parquet PARTITIONED BY (version) TBLPROPERTIES ('{_BUCKETS_PROPERTY}' = '{buckets:d}')"""
         )
         return cls(spark, name, location, buckets)
@@ -114,20 +117,20 @@ class Database:
                 _creates(self.spark, self._table_definition(table))
                 _creates(self.spark, self._view_definition(table))
 
-    def rows_of(self, table: Table) -> str:
+    def rows_of(self, table_name: str) -> str:
         """The name of the catalog table that holds the rows of all loads."""
-        return f"{self.name}.{table.name}_rows"
+        return f"{self.name}.{table_name}_rows"
 
     def select_current(self, table: Table, of_loads: str) -> str:
-        """SQL for the rows that are in force after the loads matching ``of_loads``, each with its ``version``."""
-        stored = f"FROM {self.rows_of(table)} WHERE {of_loads}"
+        """SQL for the rows that are in force after the loads matching ``of_loads``, each with its ``load_id``."""
+        columns, stored = [*table.columns, "load_id"], f"FROM {self.rows_of(table.name)} WHERE {of_loads}"
         if not table.mutable:
-            return f"SELECT {', '.join(table.columns)}, version {stored}"
-        latest = [name if name in table.key else f"max_by({name}, version) AS {name}" for name in table.columns]
-        return f"SELECT {', '.join(latest)}, max(version) AS version {stored} GROUP BY {', '.join(table.key)}"
+            return f"SELECT {', '.join(columns)} {stored}"
+        latest = [name if name in table.key else f"max_by({name}, base_version) AS {name}" for name in columns]
+        return f"SELECT {', '.join(latest)} {stored} GROUP BY {', '.join(table.key)}"
 
     def history(self) -> DataFrame:
-        """One row per committed load: its ``version``, ``label`` and time, and the loads then in force."""
+        """One row per ``version``: its load's ``label``, time and ``base_version``, and the loads then in force."""
         return self.spark.table(f"{self.name}.load_log")
 
     def snapshot(self, version: int | None = None) -> "Snapshot":
@@ -146,7 +149,7 @@ class Database:
         return self._remember(Snapshot(self, version, entry.loads))
 
     def apply(self, label: str, stage: Callable[["Load"], None], progress: Progress | None = None) -> "Snapshot":
-        """Run ``stage`` as one load and commit it. If another load commits first, run it again on top of that one.
+        """Run ``stage`` as one load and commit it. If a rival changes its tables first, run it again on top of that.
 
         ``progress`` is told the name of each table as soon as the load has written it.
         """
@@ -173,7 +176,7 @@ class Database:
 
     def unused_loads(self, table: Table) -> list[str]:
         """Loads that left rows in ``table`` but are not in force: replaced, stopped half-way or still running."""
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.rows_of(table)}").collect()
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.rows_of(table.name)}").collect()
         written = {row.partition.split("/")[0].removeprefix("load_id=") for row in partitions}
         return sorted(written - set(self.snapshot().loads.get(table.name, ())))
 
@@ -182,9 +185,9 @@ class Database:
         key = ", ".join(table.key)
         layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS" if table.bucketed else ""
         # Dynamic overwrites give each write its own staging folder, so two loads can write one table at a time.
-        return f"""CREATE TABLE {self.rows_of(table)} ({columns}, load_id string, version bigint)
+        return f"""CREATE TABLE {self.rows_of(table.name)} ({columns}, load_id string, base_version bigint)
                    USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
-                   PARTITIONED BY (load_id, version) {layout}"""
+                   PARTITIONED BY (load_id, base_version) {layout}"""
 
     def _view_definition(self, table: Table) -> str:
         logged = f"(SELECT max_by(loads['{table.name}'], version) FROM {self.name}.load_log)"
@@ -206,13 +209,22 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows."""
-        return self.read_with_version(table).drop("version")
+        return self._read_with_loads(table).drop("load_id")
 
-    def read_with_version(self, table: Table) -> DataFrame:
-        """The table's rows, each with the ``version`` that wrote it. Filters on it skip whole loads where they can."""
+    def read_marked(self, table: Table, since: int | None = None) -> DataFrame:
+        """The table's rows, with ``is_new`` on those written after version ``since``, by default the previous one.
+
+        Unless the table is mutable, a filter on that mark skips whole loads. A compaction writes every row anew.
+        """
+        earlier = self.database.snapshot(self.version - 1 if since is None else since).loads.get(table.name, ())
+        added = sorted(set(self.loads.get(table.name, ())) - set(earlier))
+        return self._read_with_loads(table).select(*table.columns, F.col("load_id").isin(added).alias("is_new"))
+
+    def _read_with_loads(self, table: Table) -> DataFrame:
         if not self.loads.get(table.name):
-            columns = [F.lit(None).cast(sql_type).alias(column) for column, sql_type in table.types.items()]
-            return self.database.spark.range(0).select(*columns, F.col("id").alias("version")).limit(0)
+            types = {**table.types, "load_id": "string"}
+            columns = [F.lit(None).cast(sql_type).alias(column) for column, sql_type in types.items()]
+            return self.database.spark.range(0).select(*columns).limit(0)
         listed = ", ".join(map(sql_literal, self.loads[table.name]))
         return self.database.spark.sql(self.database.select_current(table, f"load_id IN ({listed})"))
 
@@ -223,12 +235,11 @@ class Load:
     def __init__(self, base: Snapshot, label: str, progress: Progress | None = None):
         self.base = base
         self.label = label
-        self.version = base.version + 1
         self._database = base.database
         self._progress = progress
-        self._id = f"v{self.version}-{uuid.uuid4().hex[:12]}"
-        self._loads = dict(base.loads)
-        self._written: list[Table] = []
+        self._id = f"load-{uuid.uuid4().hex[:16]}"
+        # For each table that this load has written, the loads that will make it up.
+        self._written: dict[str, list[str]] = {}
 
     def absent(self, table: Table, rows: DataFrame) -> DataFrame:
         """Those of ``rows``, which must have distinct keys, whose key the table does not hold."""
@@ -249,14 +260,39 @@ class Load:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._loads[table.name] = []
-        self.append(table, rows)
+        self._write(table, rows, kept=())
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Write ``rows`` without reading the table. In a mutable table they supersede the stored rows of their keys."""
-        if table in self._written:
+        self._write(table, rows, kept=self.base.loads.get(table.name, ()))
+
+    def staged(self, onto: Snapshot | None = None) -> Snapshot:
+        """The database as it would be if what this load has written so far were committed."""
+        onto = onto or self.base
+        return Snapshot(self._database, onto.version + 1, {**onto.loads, **self._written})
+
+    def commit(self) -> Snapshot:
+        """Publish everything that was written, or raise ``ConcurrentLoadError`` if one of its tables has changed."""
+        onto = self.base
+        while not self._publishes(self.staged(onto)):
+            onto = self._database.snapshot()
+            changed = [name for name in self._written if onto.loads.get(name) != self.base.loads.get(name)]
+            if changed:
+                raise ConcurrentLoadError(f"another load has changed {', '.join(changed)}")
+        LOG.info("%s: committed '%s' as version %d", self._database.name, self.label, onto.version + 1)
+        return self.staged(onto)
+
+    def discard(self) -> None:
+        """Remove the partitions that this load wrote, after it has failed to commit."""
+        for name in self._written:
+            self._database.spark.sql(
+                f"""ALTER TABLE {self._database.rows_of(name)}
+                    DROP IF EXISTS PARTITION (load_id = '{self._id}', base_version = {self.base.version})"""
+            )
+
+    def _write(self, table: Table, rows: DataFrame, kept: Sequence[str]) -> None:
+        if table.name in self._written:
             raise ValueError(f"this load has written {table.name} already")
-        self._written.append(table)
         rows = rows.select(*table.columns)
         if table.bucketed:
             # The bucketed writer's own sort hashes both keys in every comparison. Rows that come sorted spare it nearly
@@ -264,43 +300,29 @@ class Load:
             rows = self._by_bucket(table, rows).sortWithinPartitions(*table.key)
         rows = rows.observe(f"{table.name}_written", F.count("*").alias("n_rows"))
         rows.sparkSession.sql(
-            f"""INSERT OVERWRITE {self._database.rows_of(table)} PARTITION (load_id = '{self._id}', version)
-                SELECT *, {self.version} FROM {{rows}}""",
+            f"""INSERT OVERWRITE {self._database.rows_of(table.name)} PARTITION (load_id = '{self._id}', base_version)
+                SELECT *, {self.base.version} FROM {{rows}}""",
             rows=rows,
         )
-        self._loads[table.name] = [*self._loads.get(table.name, ()), self._id]
+        self._written[table.name] = [*kept, self._id]
         if self._progress:
             self._progress(table.name)
 
-    def staged(self) -> Snapshot:
-        """The database as it will be once this load commits, going by what it has written so far."""
-        return Snapshot(self._database, self.version, dict(self._loads))
-
-    def commit(self) -> Snapshot:
-        """Publish everything that was written, or raise ``ConcurrentLoadError`` if ``base`` is no longer current."""
+    def _publishes(self, snapshot: Snapshot) -> bool:
+        """Try to enter ``snapshot`` in the log; false if another load holds its version."""
         database = self._database
-        entry = f"{database.location}/load_log/{self._id}-{uuid.uuid4().hex[:4]}"
-        loads = ", ".join(f"{sql_literal(name)}, {sql_literal(ids)}" for name, ids in self._loads.items())
+        entry = f"{database.location}/load_log/{snapshot.version}-{uuid.uuid4().hex[:16]}"
+        loads = ", ".join(f"{sql_literal(name)}, {sql_literal(ids)}" for name, ids in snapshot.loads.items())
         database.spark.range(1, numPartitions=1).select(
             F.lit(self.label).alias("label"),
             F.current_timestamp().alias("committed_at"),
+            F.lit(self.base.version).cast("long").alias("base_version"),
             F.expr(f"map({loads})").cast("map<string, array<string>>").alias("loads"),
         ).write.parquet(entry)
-        partition = f"PARTITION (version = {self.version}) LOCATION {sql_literal(entry)}"
-        if not _creates(database.spark, f"ALTER TABLE {database.name}.load_log ADD {partition}"):
-            # A metastore client that retries a call whose answer was lost is refused by its own first attempt.
-            if database.snapshot(self.version).loads != self._loads:
-                raise ConcurrentLoadError(f"{database.name} has a version {self.version} already")
-        LOG.info("%s: committed '%s' as version %d", database.name, self.label, self.version)
-        return self.staged()
-
-    def discard(self) -> None:
-        """Remove the partitions that this load wrote, after it has failed to commit."""
-        for table in self._written:
-            self._database.spark.sql(
-                f"""ALTER TABLE {self._database.rows_of(table)}
-                    DROP IF EXISTS PARTITION (load_id = '{self._id}', version = {self.version})"""
-            )
+        partition = f"PARTITION (version = {snapshot.version}) LOCATION {sql_literal(entry)}"
+        added = _creates(database.spark, f"ALTER TABLE {database.name}.load_log ADD {partition}")
+        # A metastore client that repeats a call whose answer was lost is refused by its own first attempt.
+        return added or database.snapshot(snapshot.version) == snapshot
 
     def _stored(self, table: Table) -> DataFrame:
         # Sorted keys compress so well that Spark would take a large table for one that it can broadcast.

@@ -22,22 +22,21 @@ def refresh_resolved(store: Store) -> DataFrame:
     """
 
     def stage(load: Load) -> None:
-        earlier = store.history().where((F.col("label") == _LABEL) & (F.col("version") < load.version))
-        refreshed_at = earlier.agg(F.max("version")).first()[0]
-        stored = load.base.read_with_version(REPORTS)
-        if refreshed_at is not None:
-            touched = stored.where(F.col("version") > refreshed_at).select("participant_id").distinct()
+        earlier = store.history().where((F.col("label") == _LABEL) & (F.col("version") <= load.base.version))
+        seen_until = earlier.agg(F.max("base_version")).first()[0]
+        stored = load.base.read(REPORTS)
+        if seen_until is not None:
+            touched = load.base.read_marked(REPORTS, seen_until).where("is_new").select("participant_id").distinct()
             # Once written, the list has a known size, and Spark broadcasts it if it is short.
             stored = spread_join(stored, materialise(touched, "touched"), "participant_id", "left_semi")
         fresh = resolve(Vocabulary(load.base.read(CONCEPTS)).decode_reports(stored))
         saved = load.base.read(RESOLVED).withColumnRenamed("best_ethnicity_code", "old_code")
         differs = ~F.col("best_ethnicity_code").eqNullSafe(F.col("old_code"))
         with cached(fresh.join(saved, "participant_id", "left").where(differs)) as changes:
-            logged = {"new_code": F.col("best_ethnicity_code"), "refresh_version": F.lit(load.version)}
+            logged = {"new_code": F.col("best_ethnicity_code"), "as_of_version": F.lit(load.base.version)}
             load.append(RESOLVED_CHANGES, changes.withColumns(logged))
             load.append(RESOLVED, changes)
 
     store.ensure(RESOLVED, RESOLVED_CHANGES)
-    after = store.apply(_LABEL, stage)
-    changes = after.read_with_version(RESOLVED_CHANGES).where(F.col("version") == after.version)
+    changes = store.apply(_LABEL, stage).read_marked(RESOLVED_CHANGES).where("is_new")
     return changes.select("participant_id", "old_code", "new_code")

@@ -77,7 +77,7 @@ RESOLVED = Table(
 )
 RESOLVED_CHANGES = Table(
     "resolved_ethnicity_change",
-    {"participant_id": "string", "old_code": "string", "new_code": "string", "refresh_version": "bigint"},
+    {"participant_id": "string", "old_code": "string", "new_code": "string", "as_of_version": "bigint"},
 )
 
 ALL_TABLES = (*CORE_TABLES, QUARANTINE, APPLIED_RECORDS, DELIVERIES, RESOLVED, RESOLVED_CHANGES)

@@ -1,6 +1,8 @@
 """Every job that SQL can state gives exactly what DuckDB computes from that statement."""
 
 import inspect
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -8,19 +10,39 @@ from consensa.plans import ancestry, cohorts, drills, loading, profiling, qualit
 from tests.comparison import assert_matches_sql
 
 
-def jobs_of(*modules) -> list:
+def jobs_of(*modules) -> list[Callable]:
     return [
-        pytest.param(job, id=name)
+        job
         for module in modules
         for name, job in inspect.getmembers(module, inspect.isfunction)
         if job.__module__ == module.__name__ and not name.startswith("_")
     ]
 
 
-@pytest.mark.parametrize("job", jobs_of(resolution, profiling, quality, cohorts, ancestry, loading, drills, streams))
-def test_on_awkward_tables(spark, awkward_folder, job):
-    assert_matches_sql(job(spark, awkward_folder), sql.statement(job.__name__), awkward_folder)
-    assert [database.name for database in spark.catalog.listDatabases("consensa_scratch_*")] == []
+# Who is drawn into a sample is open, so SQL cannot state that one.
+EXACT_JOBS = [
+    job
+    for job in jobs_of(resolution, profiling, quality, cohorts, ancestry, loading, drills, streams)
+    if job is not cohorts.conflict_review_sample
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_folder) -> dict[Callable, Future]:
+    """The selected jobs, compared a few at a time: on tables this small each one keeps only a single core busy."""
+
+    def compare(job: Callable) -> None:
+        assert_matches_sql(job(spark, awkward_folder), sql.statement(job.__name__), awkward_folder)
+
+    selected = [item.callspec.params["job"] for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(compare, job) for job in selected}
+
+
+@pytest.mark.parametrize("job", EXACT_JOBS)
+def test_on_awkward_tables(spark, comparisons, job):
+    comparisons[job].result()
+    assert spark.catalog.listDatabases("consensa_scratch_*") == []
 
 
 @pytest.mark.parametrize(

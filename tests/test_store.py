@@ -98,6 +98,7 @@ def test_nothing_shows_before_the_commit_and_everything_after(spark, store):
 
 def test_an_overtaken_load_starts_again_on_top_of_its_rival(store):
     stale, bases = Load(store.snapshot(), "stale"), []
+    put(stale, "2")
 
     def stage(load: Load) -> None:
         bases.append(load.base.version)
@@ -108,10 +109,21 @@ def test_an_overtaken_load_starts_again_on_top_of_its_rival(store):
     store.apply("overtaken", stage)
     assert bases == [1, 2]
     assert visible(store) == ([("1", None)], 1)
-    assert store.unused_loads(PARTICIPANTS) == []
     assert [row.label for row in store.history().orderBy("version").collect()] == ["creation", "rival", "overtaken"]
     with pytest.raises(ConcurrentLoadError):
         stale.commit()
+    stale.discard()
+    assert store.unused_loads(PARTICIPANTS) == []
+
+
+def test_loads_of_different_tables_do_not_overtake_each_other(store):
+    slow = Load(store.snapshot(), "slow")
+    put(slow, "1")
+    store.add_concept("new", "test")
+    after = slow.commit()
+    assert (after.version, after) == (3, Store.open(store.spark, store.name).snapshot())
+    assert after.read(CONCEPTS).count() == len(concepts()) + 1
+    assert [row.is_new for row in after.read_marked(REPORTS).collect()] == [True]
 
 
 def test_simultaneous_loads_all_arrive(spark, store):
