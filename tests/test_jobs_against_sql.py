@@ -6,6 +6,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
+from consensa.operators import joins
 from consensa.plans import ancestry, cohorts, drills, loading, profiling, quality, resolution, sql, streams
 from tests.comparison import assert_matches_sql
 
@@ -74,3 +75,18 @@ def test_on_sample_tables(spark, sample_folder, job):
 )
 def test_on_empty_tables(spark, empty_folder, job):
     assert_matches_sql(job(spark, empty_folder), sql.statement(job.__name__), empty_folder)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        resolution.outpatient_code_as_of,
+        resolution.linked_id_resolution,
+        quality.registration_link_audit,
+        ancestry.ancestry_sample_checks,
+    ],
+)
+def test_with_the_commoner_keys_treated_as_heavy(spark, awkward_folder, monkeypatch, job):
+    for threshold, lowered in {"HEAVY_SHARE": 0.02, "HEAVY_MIN_ROWS": 1, "_ONE_TASK_BYTES": 0}.items():
+        monkeypatch.setattr(joins, threshold, lowered)
+    assert_matches_sql(job(spark, awkward_folder), sql.statement(job.__name__), awkward_folder)
