@@ -1,4 +1,7 @@
-"""Loads, rehearsed on a private copy of the folder's store. Each returns what the store holds afterwards."""
+"""Loads, rehearsed on a private copy of the folder's store. Each returns what the store holds afterwards.
+
+Bad rows are quarantined, unless ``strict`` makes one of them refuse the whole load.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,19 +15,19 @@ from consensa.store.refresh import refresh_resolved
 from consensa.store.tables import REPORTS
 
 
-def apc_load(spark: SparkSession, folder: str) -> DataFrame:
+def apc_load(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Merge the admissions, setting bad rows aside; return every stored report, and whether this load added it."""
     inputs = Inputs(spark, folder)
     with dropping(inputs.copy_store("apc")) as store:
-        loaded = loads.load_hospital_feed(store, inputs.read("apc"))
+        loaded = loads.load_hospital_feed(store, inputs.read("apc"), strict=strict)
         return materialise(loaded.snapshot.read_marked(REPORTS), "reports")
 
 
-def nested_record_load(spark: SparkSession, folder: str) -> DataFrame:
+def nested_record_load(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Merge the nested records, setting bad ones aside; return every stored report, and whether this load added it."""
     inputs = Inputs(spark, folder)
     with dropping(inputs.copy_store("participant_record")) as store:
-        loaded = loads.load_nested_records(store, inputs.read("participant_record"))
+        loaded = loads.load_nested_records(store, inputs.read("participant_record"), strict=strict)
         return materialise(loaded.snapshot.read_marked(REPORTS), "reports")
 
 

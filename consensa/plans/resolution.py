@@ -12,6 +12,7 @@ from consensa.operators.joins import as_of_join
 from consensa.operators.policy import ALL_SOURCES_POLICY, Policy
 from consensa.operators.vocabulary import with_labels
 from consensa.plans.inputs import Inputs
+from consensa.store.view import resolving_query
 
 SOURCE_LISTS = {
     "apc_only": ("hes_apc",),
@@ -21,13 +22,18 @@ SOURCE_LISTS = {
 }
 
 
-def best_ethnicity(spark: SparkSession, folder: str) -> DataFrame:
+def best_ethnicity(spark: SparkSession, folder: str, view: str | None = None) -> DataFrame:
     """One code per reporting participant, chosen by frequency, recency, source priority and population prevalence.
 
     Reports are counted per code and source. Somebody with no usable code from a voting source gets S if they ever gave
-    it, and otherwise 99. A store offers the same result as its view ``vw_participant_ethnicity``.
+    it, and otherwise 99. Given a ``view`` name, the result is also offered as a session view that takes in reports
+    added to the folder later. Every store has such a view from the start, ``vw_participant_ethnicity``.
     """
-    return Inputs(spark, folder).resolved()
+    inputs = Inputs(spark, folder)
+    if view:
+        reports, concepts = (f"parquet.`{inputs.path(name)}`" for name in ("reported_ethnicity", "concept"))
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{view}` AS {resolving_query(reports, concepts, broadcast=False)}")
+    return inputs.resolved()
 
 
 def best_ethnicity_lookup(spark: SparkSession, folder: str, participant_id: str | None = None) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The streaming jobs, run from a fresh checkpoint until they have drained the folder. Each returns its output."""
+"""The streaming jobs, run from a fresh checkpoint until they have drained the folder. Each returns its output.
+
+To stop and resume one, start it from ``consensa.streaming.jobs``, or with the ``stream`` command, on a checkpoint that
+is kept.
+"""
 
 import math
 from collections.abc import Callable

@@ -21,13 +21,17 @@ class Tables:
     folder: str
     bytes_per_batch: int = 256 * 1024**3
 
+    def path(self, name: str) -> str:
+        """Where a table lies."""
+        return f"{self.folder}/{name}.parquet"
+
     def read(self, name: str) -> DataFrame:
         """The whole table, with its declared schema."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def read_checked(self, name: str) -> DataFrame:
         """``read``, but fail if the files lack a needed column, which would otherwise pass as a column of nulls."""
-        require_columns(name, self.spark.read.parquet(f"{self.folder}/{name}.parquet").columns)
+        require_columns(name, self.spark.read.parquet(self.path(name)).columns)
         return self.read(name)
 
     def stream(self, name: str) -> DataFrame:

@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from consensa.concurrency import run_together
-from consensa.functions.lists import sql_literal
 from consensa.operators.feeds import stack
 from consensa.operators.integrity import require_sound_vocabulary
-from consensa.operators.policy import STANDARD_POLICY, Policy
 from consensa.operators.vocabulary import Vocabulary, concept_key, concepts_from, standard_concepts
 from consensa.store.constraints import check_constraints
 from consensa.store.database import Database, Load, Snapshot
 from consensa.store.tables import CONCEPTS, CORE_OBJECTS, CORE_TABLES, PARTICIPANTS, REPORTS, RESOLVED_VIEW
+from consensa.store.view import resolving_query
 
 
 class Store(Database):
@@ -47,7 +46,9 @@ class Store(Database):
         store = super().create(spark, name, root, buckets)
         try:
             store.ensure(*CORE_TABLES)
-            spark.sql(f"CREATE VIEW {name}.{RESOLVED_VIEW} AS {_resolving_query(name, STANDARD_POLICY)}")
+            # The broadcast stays safe, since a store refuses to hold more than MAX_CONCEPTS concepts.
+            query = resolving_query(f"{name}.{REPORTS.name}", f"{name}.{CONCEPTS.name}", broadcast=True)
+            spark.sql(f"CREATE VIEW {name}.{RESOLVED_VIEW} AS {query}")
             store.apply("creation", stage)
         except Exception:
             store.drop()
@@ -106,29 +107,3 @@ class Store(Database):
 def _with_keys(concepts: DataFrame) -> DataFrame:
     keyed = concepts if "uid" in concepts.columns else concepts.withColumn("uid", concept_key())
     return keyed.select(*CONCEPTS.columns)
-
-
-def _resolving_query(store: str, policy: Policy) -> str:
-    """The resolver as SQL, because the catalog keeps a view as text. It plans like ``resolve``.
-
-    The broadcast is safe for good: a store refuses to hold more than ``MAX_CONCEPTS`` concepts.
-    """
-    return f"""
-        WITH evidence AS (
-            SELECT /*+ BROADCAST(e, s) */
-                   r.participant_id, e.concept_code AS code, count(*) AS n_reports, max(r.source_date) AS last_date,
-                   array_position({sql_literal(policy.sources)}, s.concept_code) AS source_rank,
-                   array_position({sql_literal(policy.values)}, e.concept_code) AS value_rank
-            FROM {store}.{REPORTS.name} r
-            JOIN {store}.{CONCEPTS.name} e ON e.uid = r.ethnicity_cid
-            LEFT JOIN {store}.{CONCEPTS.name} s ON s.uid = r.source_cid
-            GROUP BY r.participant_id, e.concept_code, s.concept_code)
-        SELECT participant_id,
-               coalesce(
-                   (min(struct(-n_reports, -unix_date(last_date), source_rank, value_rank, code))
-                       FILTER (WHERE source_rank > 0 AND value_rank > 0)).code,
-                   max(code) FILTER (WHERE code = {sql_literal(policy.other)}),
-                   {sql_literal(policy.unknown)}
-               ) AS best_ethnicity_code
-        FROM evidence
-        GROUP BY participant_id"""

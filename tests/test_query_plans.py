@@ -13,9 +13,9 @@ from consensa.plans import cohorts, estimates, profiling, quality, resolution
 from consensa.plans.inputs import Inputs, dropping, scratch_name
 from consensa.session import session_settings
 from consensa.store import Store
-from consensa.store.database import Load
+from consensa.store.database import Database, Load
 from consensa.store.loads import FeedTarget
-from consensa.store.tables import PARTICIPANTS, REPORTS
+from consensa.store.tables import PARTICIPANTS, REPORTS, RESOLVED
 from tests.test_jobs_against_sql import jobs_of
 
 
@@ -53,6 +53,15 @@ def test_a_lookup_reaches_the_scan(spark, awkward_folder):
     assert "EqualTo(participant_id,007)" in plan_of(resolution.best_ethnicity_lookup(spark, awkward_folder, "007"))
 
 
+def test_lookups_in_a_store_reach_the_scan_or_a_single_bucket(spark, awkward_folder):
+    with dropping(Inputs(spark, awkward_folder).copy_store()) as store:
+        assert "EqualTo(participant_id,007)" in plan_of(store.resolved().where("participant_id = '007'"))
+    with dropping(Database.create(spark, scratch_name(), buckets=4)) as database:
+        database.ensure(RESOLVED)
+        saved = spark.table(f"{database.name}.{RESOLVED.name}")
+        assert "SelectedBucketsCount: 1 out of 4" in plan_of(saved.where("participant_id = '007'"))
+
+
 def test_counting_codes_reads_no_dates(spark, awkward_folder):
     plan = plan_of(profiling.conflict_profile(spark, awkward_folder))
     assert not re.search("admidate|apptdate|arrivaldate|provider", plan)

@@ -9,9 +9,10 @@ from consensa.codes import USABLE_CODES
 from consensa.operators import resolve
 from consensa.operators.history import resolved_periods
 from consensa.operators.policy import Policy
+from consensa.plans.resolution import best_ethnicity
 from consensa.sources.tables import literal_table
 from consensa.streaming.live import current_codes
-from tests.builders import rows_of
+from tests.builders import concepts, frame, rows_of
 
 SCHEMA = "participant_id string, ethnicity_code string, source string, source_date date"
 
@@ -108,6 +109,17 @@ def test_an_id_is_looked_up_as_a_value(spark):
     assert rows_of(resolve.resolve_participant(reports, "x ")) == []
 
 
+def test_the_view_over_a_folder_takes_in_later_reports(spark, tmp_path):
+    def add(name, rows):
+        frame(spark, name, rows).write.mode("append").parquet(str(tmp_path / f"{name}.parquet"))
+
+    add("concept", concepts())
+    add("reported_ethnicity", [("1", "e-A", "s-dams", date(2001, 1, 1))])
+    assert rows_of(best_ethnicity(spark, str(tmp_path), view="codes")) == rows_of(spark.table("codes")) == [("1", "A")]
+    add("reported_ethnicity", [("1", "e-B", "s-dams", date(2002, 1, 1))])
+    assert rows_of(spark.table("codes")) == [("1", "B")]
+
+
 def test_any_attribute_can_be_resolved(spark):
     day = date(2001, 1, 1)
     given = [("1", "Welsh", "form", day), ("1", "Urdu", "form", day), ("2", None, "form", day)]
