@@ -21,15 +21,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialise(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute ``frame`` once into the shared folder and return it without its lineage."""
-    spark = frame.sparkSession
-    folder = new_folder(spark, purpose)
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return _written(frame, new_folder(frame.sparkSession, purpose))
+
+
+@contextmanager
+def materialised(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``materialise`` for the length of a block, so that a stream does not leave a copy behind for every batch."""
+    folder = new_folder(frame.sparkSession, purpose)
+    try:
+        yield _written(frame, folder)
+    finally:
+        file_system, path = _hadoop_path(frame.sparkSession, folder)
+        file_system.delete(path, True)
 
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` on the executors for the length of a block; lost blocks are rebuilt from its lineage."""
+    """Keep ``frame`` on the executors for a block that iterates over it; lost parts are rebuilt from its lineage."""
     frame.persist()
     try:
         yield frame
@@ -43,6 +51,11 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def _written(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from consensa.operators.feeds import ADMISSIONS, HospitalFeed, stack
 from consensa.operators.joins import broadcast_if_small
 from consensa.operators.screening import BAD, Enrolment, screen_visits
-from consensa.scratch import cached, materialise
+from consensa.scratch import materialise, materialised
 from consensa.store.database import Load
 from consensa.store.loads import FeedTarget
 from consensa.store.store import Store
@@ -34,7 +34,7 @@ def backfill_deliveries(
 
     def stage(load: Load) -> None:
         load.upsert(PARTICIPANTS, target.participants_of(accepted))
-        with cached(load.absent(REPORTS, first_seen)) as new_reports:
+        with materialised(load.absent(REPORTS, first_seen), "new-reports") as new_reports:
             credited_now = new_reports.select("delivered_at", F.lit(1).alias("n_inserted"))
             credited_before = load.base.read(DELIVERIES).where(of_feed).select("delivered_at", "n_inserted")
             load.upsert(DELIVERIES, _outcomes(stack([verdicts, credited_now, credited_before]), feed))

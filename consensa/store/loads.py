@@ -2,7 +2,7 @@
 
 Every load screens its input, sets bad rows aside with a reason, upserts participants and inserts the reports that are
 new, all in one commit. Loading the same input again changes nothing, so the cure for any failure is to run it again.
-With ``strict``, one bad row raises ``LoadRefusedError`` before anything is written.
+With ``strict``, one bad row raises ``LoadRefusedError`` before anything is written to the store.
 
 A load reads its input twice. Files stay the same in between; ``materialise`` an input that may not, such as a query
 on a live database.
@@ -11,6 +11,7 @@ on a live database.
 import logging
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import Self
 
@@ -26,7 +27,7 @@ from consensa.operators.integrity import repeated_keys
 from consensa.operators.joins import spread_join
 from consensa.operators.screening import Enrolment, sound
 from consensa.operators.vocabulary import Vocabulary, concept_key, concepts_from
-from consensa.scratch import cached
+from consensa.scratch import materialised
 from consensa.store.database import Load, Progress, Snapshot
 from consensa.store.store import Store
 from consensa.store.tables import (
@@ -129,22 +130,21 @@ def load_nested_records(store: Store, records: DataFrame, *, strict: bool = Fals
     vocabulary = store.vocabulary()
     vocabulary.require([GROUP_SYSTEM, PROGRAMME_SYSTEM, ETHNICITY_SYSTEM, SOURCE_SYSTEM])
     screened = screening.screen_nested(records, vocabulary).withColumn("feed", F.lit("participant_record"))
+    if in_sequence:
+        store.ensure(APPLIED_RECORDS)
 
-    def stage_participants(load: Load) -> None:
-        winners = screening.latest_participants(screened)
-        if in_sequence:
-            store.ensure(APPLIED_RECORDS)
-            is_newer = F.col("stored").isNull() | (F.col("record_seq") > F.col("stored.record_seq"))
-            winners = load.beside_stored(APPLIED_RECORDS, winners).where(is_newer).drop("stored")
-            load.append(APPLIED_RECORDS, winners)
-        load.upsert(PARTICIPANTS, winners)
-
-    def stage(load: Load) -> None:
+    with materialised(screened, "records") as screened, _tallied(screened, records.columns) as tally:
+        latest = screening.latest_participants(screened)
         reports = screening.screen_entries(sound(screened), vocabulary).select(*REPORTS.columns).distinct()
-        run_together(store.spark, lambda: stage_participants(load), lambda: load.insert(REPORTS, reports))
 
-    with cached(screened):
-        return _commit(store, "participant_record", _tally(screened, records.columns), stage, strict)
+        def stage(load: Load) -> None:
+            run_together(
+                store.spark,
+                lambda: load.upsert(PARTICIPANTS, _newer_than_applied(load, latest) if in_sequence else latest),
+                lambda: load.insert(REPORTS, reports),
+            )
+
+        return _commit(store, "participant_record", tally, stage, strict)
 
 
 def upsert_participants(store: Store, records: DataFrame, *, strict: bool = False) -> Loaded:
@@ -157,7 +157,8 @@ def upsert_participants(store: Store, records: DataFrame, *, strict: bool = Fals
     def stage(load: Load) -> None:
         load.upsert(PARTICIPANTS, screening.latest_participants(screened))
 
-    return _commit(store, "participant", _tally(screened, records.columns), stage, strict)
+    with _tallied(screened, records.columns) as tally:
+        return _commit(store, "participant", tally, stage, strict)
 
 
 def load_ancestry(store: Store, samples: DataFrame, *, strict: bool = False) -> Loaded:
@@ -174,7 +175,7 @@ def load_ancestry(store: Store, samples: DataFrame, *, strict: bool = False) ->
     )
     concepts = concepts_from(store.spark, [(name, ANCESTRY_SYSTEM, "predicted") for name in ANCESTRIES])
 
-    with cached(spread_join(samples, known, "participant_id")) as matched:
+    with materialised(spread_join(samples, known, "participant_id"), "samples") as matched:
         values = ancestry.long_form(matched, "participant_id", "id")
         screened = values.withColumns({"feed": F.lit("sample_stats"), "fault": fault})
 
@@ -183,7 +184,8 @@ def load_ancestry(store: Store, samples: DataFrame, *, strict: bool = False) ->
             vocabulary = Vocabulary(load.staged().read(CONCEPTS))
             load.replace(ANCESTRY, vocabulary.encode(sound(screened), "ancestry", ANCESTRY_SYSTEM, "ancestry_cid"))
 
-        return _commit(store, "sample_stats", _tally(screened, ["participant_id", "ancestry", "prop"]), stage, strict)
+        with _tallied(screened, ["participant_id", "ancestry", "prop"]) as tally:
+            return _commit(store, "sample_stats", tally, stage, strict)
 
 
 def _load_reports(
@@ -195,23 +197,31 @@ def _load_reports(
     strict: bool,
     progress: Progress | None = None,
 ) -> Loaded:
-    tally = _tally(screened, raw_columns, keep=["participant_id"])
+    with _tallied(screened, raw_columns, keep=["participant_id"]) as tally:
 
-    def stage(load: Load) -> None:
-        load.upsert(PARTICIPANTS, target.participants_of(sound(tally)))
-        load.insert(REPORTS, sound(screened).select(*REPORTS.columns).distinct())
+        def stage(load: Load) -> None:
+            load.upsert(PARTICIPANTS, target.participants_of(sound(tally)))
+            load.insert(REPORTS, sound(screened).select(*REPORTS.columns).distinct())
+
+        return _commit(store, label, tally, stage, strict, progress)
 
-    return _commit(store, label, tally, stage, strict, progress)
 
+def _newer_than_applied(load: Load, latest: DataFrame) -> DataFrame:
+    """The participants whose record follows the one last applied to them; the load notes those records as applied."""
+    is_newer = F.col("stored").isNull() | (F.col("record_seq") > F.col("stored.record_seq"))
+    newer = load.beside_stored(APPLIED_RECORDS, latest).where(is_newer).drop("stored")
+    load.append(APPLIED_RECORDS, newer)
+    return newer
 
-def _tally(screened: DataFrame, raw_columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+
+def _tallied(
+    screened: DataFrame, raw_columns: Sequence[str], keep: Sequence[str] = ()
+) -> AbstractContextManager[DataFrame]:
     """A small digest of the input: each different bad row as JSON, and the sound ones cut to the ``keep`` columns."""
     is_sound = F.col("fault").isNull()
-    record = F.to_json(F.struct(*raw_columns), QUARANTINE_JSON)
+    record = F.when(~is_sound, F.to_json(F.struct(*raw_columns), QUARANTINE_JSON)).alias("record")
     kept = [F.when(is_sound, F.col(column)).alias(column) for column in keep]
-    return screened.groupBy("feed", "fault", F.when(~is_sound, record).alias("record"), *kept).agg(
-        F.count("*").alias("n_copies")
-    )
+    return materialised(screened.groupBy("feed", "fault", record, *kept).agg(F.count("*").alias("n_copies")), "tally")
 
 
 def _commit(
@@ -228,12 +238,14 @@ def _commit(
         bad = tally.where(F.col("fault").isNotNull()).withColumnRenamed("fault", "reason")
         run_together(store.spark, lambda: load.insert(QUARANTINE, bad), lambda: stage(load))
 
-    with cached(tally):
-        n_rows = {(feed, fault): n for feed, fault, n in tally.groupBy("feed", "fault").sum("n_copies").collect()}
-        reasons = sum((Counter({fault: n}) for (_, fault), n in n_rows.items() if fault), Counter())
-        if reasons and strict:
-            raise LoadRefusedError(dict(reasons))
-        if reasons:
-            LOG.info("%s: '%s' sets rows aside: %s", store.name, label, dict(reasons))
-            store.ensure(QUARANTINE)
-        return Loaded(store.apply(label, stage_with_quarantine if reasons else stage, progress), n_rows)
+    n_rows = {(feed, fault): n for feed, fault, n in tally.groupBy("feed", "fault").sum("n_copies").collect()}
+    reasons = Counter()
+    for (_, fault), n in n_rows.items():
+        if fault:
+            reasons[fault] += n
+    if reasons and strict:
+        raise LoadRefusedError(dict(reasons))
+    if reasons:
+        LOG.info("%s: '%s' sets rows aside: %s", store.name, label, dict(reasons))
+        store.ensure(QUARANTINE)
+    return Loaded(store.apply(label, stage_with_quarantine if reasons else stage, progress), n_rows)

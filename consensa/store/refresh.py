@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from consensa.operators.joins import spread_join
 from consensa.operators.resolve import resolve
 from consensa.operators.vocabulary import Vocabulary
-from consensa.scratch import cached, materialise
+from consensa.scratch import materialise, materialised
 from consensa.store.database import Load
 from consensa.store.store import Store
 from consensa.store.tables import CONCEPTS, REPORTS, RESOLVED, RESOLVED_CHANGES
@@ -32,7 +32,7 @@ def refresh_resolved(store: Store) -> DataFrame:
         fresh = resolve(Vocabulary(load.base.read(CONCEPTS)).decode_reports(stored))
         saved = load.base.read(RESOLVED).withColumnRenamed("best_ethnicity_code", "old_code")
         differs = ~F.col("best_ethnicity_code").eqNullSafe(F.col("old_code"))
-        with cached(fresh.join(saved, "participant_id", "left").where(differs)) as changes:
+        with materialised(fresh.join(saved, "participant_id", "left").where(differs), "changes") as changes:
             logged = {"new_code": F.col("best_ethnicity_code"), "as_of_version": F.lit(load.base.version)}
             load.append(RESOLVED_CHANGES, changes.withColumns(logged))
             load.append(RESOLVED, changes)

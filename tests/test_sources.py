@@ -87,6 +87,10 @@ def test_a_new_extract_replaces_the_old_one_unless_it_fails(spark, tmp_path):
 def test_scratch_data_goes_to_the_checkpoint_folder(spark):
     [file] = scratch.materialise(spark.range(1, numPartitions=1), "test").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
+    with scratch.materialised(spark.range(1, numPartitions=1), "test") as brief:
+        [brief_file] = brief.inputFiles()
+    assert scratch.path_exists(spark, file)
+    assert not scratch.path_exists(spark, brief_file)
 
 
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
