@@ -13,17 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from consensa.errors import ConsensaError
 from consensa.operators.feeds import HOSPITAL_FEEDS, all_records
 from consensa.operators.vocabulary import standard_taxonomy
-from consensa.report import write_report
+from consensa.report import read_report, write_report
 from consensa.scratch import materialise
 from consensa.session import build_session
 from consensa.sources.database import DatabaseQuery
 from consensa.sources.delimited import read_sample_stats_tsv, read_taxonomy_csv, read_vocabulary_csv
-from consensa.sources.schemas import conform
+from consensa.sources.schemas import SCHEMAS, conform
 from consensa.sources.tables import Tables
 from consensa.store import Store, loads, quarantine
 from consensa.store.deliveries import backfill_deliveries
 from consensa.store.refresh import refresh_resolved
-from consensa.store.tables import ALL_TABLES
+from consensa.store.tables import ALL_TABLES, SEED_TABLES
 from consensa.streaming import jobs
 from consensa.streaming.live import LIVE_TABLES
 from consensa.streaming.runner import Runner
@@ -67,13 +67,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _create(spark: SparkSession, options: argparse.Namespace) -> str:
-    """Create a store and seed its vocabulary."""
-    concepts = None
+    """Create a store and seed its vocabulary, or start it as a copy of an exported one."""
+    seed = {}
     if options.vocabulary_csv:
-        concepts = read_vocabulary_csv(spark, options.vocabulary_csv)
+        seed["concepts"] = read_vocabulary_csv(spark, options.vocabulary_csv)
     elif options.vocabulary_from:
-        concepts = Tables(spark, options.vocabulary_from).read_checked("concept")
-    store = Store.create(spark, options.store, options.root, options.buckets, concepts=concepts)
+        seed["concepts"] = Tables(spark, options.vocabulary_from).read_checked("concept")
+    elif options.copy_of:
+        seed = {role: Tables(spark, options.copy_of).read_checked(table.name) for role, table in SEED_TABLES.items()}
+    store = Store.create(spark, options.store, options.root, options.buckets, **seed)
     return f"created {store.name} at {store.location}"
 
 
@@ -93,12 +95,15 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> str:
 def _load_database(spark: SparkSession, options: argparse.Namespace) -> str:
     """Merge a hospital feed that a query on a SQL database returns."""
     store = Store.open(spark, options.store)
-    settings = json.loads(options.settings.read_text(encoding="utf-8")) if options.settings else {}
-    query = DatabaseQuery(options.url, options.query, settings, options.split_column, options.splits)
-    rows = materialise(conform(query.read(spark), options.feed), "database-feed")
+    rows = materialise(_queried(spark, options, options.feed), "database-feed")
     return _summary(loads.load_hospital_feed(store, rows, _FEEDS[options.feed], strict=not options.quarantine))
 
 
+def _import(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy what a query on a SQL database returns into a folder of tables, where every job can read it."""
+    _queried(spark, options, options.table).write.parquet(Tables(spark, options.tables).path(options.table))
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job, resuming from its checkpoint."""
     tables, runner = Tables(spark, options.tables), Runner(options.checkpoint, options.every)
@@ -152,6 +157,11 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> str:
     return f"{refresh_resolved(Store.open(spark, options.store)).count()} codes added or changed"
 
 
+def _status(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List a store's core tables and its view, with their row counts."""
+    return Store.open(spark, options.store).inventory()
+
+
 def _check(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Count the rows that break each of a store's constraints."""
     return Store.open(spark, options.store).check()
@@ -167,11 +177,18 @@ def _drop(spark: SparkSession, options: argparse.Namespace) -> None:
     Store.open(spark, options.store).drop()
 
 
-def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write the profiling report of the five feeds and the laboratory's file."""
     taxonomy = read_taxonomy_csv(spark, options.taxonomy_csv) if options.taxonomy_csv else standard_taxonomy(spark)
     records = all_records(Tables(spark, options.tables).read)
     write_report(records, taxonomy, read_sample_stats_tsv(spark, options.tsv), options.output)
+    return read_report(spark, options.output)
+
+
+def _queried(spark: SparkSession, options: argparse.Namespace, table: str) -> DataFrame:
+    settings = json.loads(options.settings.read_text(encoding="utf-8")) if options.settings else {}
+    query = DatabaseQuery(options.url, options.query, settings, options.split_column, options.splits)
+    return conform(query.read(spark), table)
 
 
 def _summary(loaded: loads.Loaded) -> str:
@@ -184,7 +201,7 @@ def _parser() -> argparse.ArgumentParser:
         "tables": "a folder of input tables, each named <table>.parquet",
         "tsv": "the laboratory's tab-separated sample statistics",
         "url": "the database's JDBC URL",
-        "query": "a SELECT with the feed's columns",
+        "query": "a SELECT with the table's columns",
         "target": "the store to write to, or a folder for the jobs observations and registrations",
         "checkpoint": "a durable, shared folder that only this stream uses",
         "output": "a folder that does not exist yet",
@@ -206,12 +223,16 @@ def _parser() -> argparse.ArgumentParser:
     seed = create.add_mutually_exclusive_group()
     seed.add_argument("--vocabulary-csv", help="a CSV file of concept_code, codesystem and description")
     seed.add_argument("--vocabulary-from", metavar="TABLES", help="a folder of tables whose concept table to copy")
+    seed.add_argument("--copy-of", metavar="TABLES", help="a folder that holds an exported store's tables")
     load = verb("load", _load, "store", "tables")
     load.add_argument("--feed", default="apc", choices=[*_FEEDS, "participant_record", "all"])
     database = verb("load-database", _load_database, "store", "url", "query")
-    database.add_argument("--settings", type=Path, help="a JSON file of JDBC options, such as user and password")
-    database.add_argument("--split-column", help="a numeric or date column by which tasks share the read")
-    database.add_argument("--splits", type=int, default=8)
+    importer = verb("import", _import, "url", "query", "tables")
+    importer.add_argument("table", choices=list(SCHEMAS))
+    for command in (database, importer):
+        command.add_argument("--settings", type=Path, help="a JSON file of JDBC options, such as user and password")
+        command.add_argument("--split-column", help="a numeric or date column by which tasks share the read")
+        command.add_argument("--splits", type=int, default=8, help="how many tasks share the read")
     for command in (load, database, verb("load-ancestry", _load_ancestry, "store", "tsv")):
         command.add_argument("--quarantine", action="store_true", help="set bad rows aside and load the others")
     for command in (database, verb("backfill", _backfill, "store", "tables"), verb("repair", _repair, "store")):
@@ -224,6 +245,7 @@ def _parser() -> argparse.ArgumentParser:
     verb("resolve", _resolve, "store", "output")
     verb("lookup", _lookup, "store", "participant_id")
     verb("refresh", _refresh, "store")
+    verb("status", _status, "store")
     verb("check", _check, "store")
     verb("compact", _compact, "store")
     verb("drop", _drop, "store")

@@ -17,6 +17,7 @@ from consensa.scratch import new_folder
 from consensa.sources.tables import Tables
 from consensa.store import Store
 from consensa.store.database import Database
+from consensa.store.tables import SEED_TABLES
 
 AnyDatabase = TypeVar("AnyDatabase", bound=Database)
 
@@ -68,16 +69,11 @@ class Inputs(Tables):
 
     def copy_store(self, *incoming: str, participants: bool = True, reports: bool = True) -> Store:
         """A new store in the scratch folder that starts as a copy of this one, sized for the ``incoming`` tables."""
-        copied = {"participants": "participant"} if participants else {}
-        copied |= {"reports": "reported_ethnicity"} if reports else {}
-        return Store.create(
-            self.spark,
-            scratch_name(),
-            new_folder(self.spark, "store"),
-            self.partitions_for(*incoming, *copied.values()),
-            concepts=self.read("concept"),
-            **{role: self.read(name) for role, name in copied.items()},
-        )
+        wanted = {"concepts": True, "participants": participants, "reports": reports}
+        copied = {role: table.name for role, table in SEED_TABLES.items() if wanted[role]}
+        buckets = self.partitions_for(*incoming, *copied.values())
+        seed = {role: self.read(name) for role, name in copied.items()}
+        return Store.create(self.spark, scratch_name(), new_folder(self.spark, "store"), buckets, **seed)
 
 
 @contextmanager

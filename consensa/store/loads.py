@@ -111,7 +111,8 @@ def load_records(
     Nothing is skipped here: every record that cannot be stored is a bad one.
     """
     target = FeedTarget.of(store, sorted(set(STORE_SOURCES.values())), enrolment)
-    screened = screening.screen_records(records, target.vocabulary).withColumnRenamed("store_source", "feed")
+    feed = F.coalesce("store_source", F.lit("records"))
+    screened = screening.screen_records(records, target.vocabulary).withColumn("feed", feed)
     return _load_reports(store, "records", target, screened, records.columns, strict)
 
 

@@ -27,6 +27,8 @@ ANCESTRY = Table(
 )
 
 CORE_TABLES = (CONCEPTS, PARTICIPANTS, REPORTS, ANCESTRY)
+# The tables that a new store can start with, by the argument that takes their rows.
+SEED_TABLES = {"concepts": CONCEPTS, "participants": PARTICIPANTS, "reports": REPORTS}
 RESOLVED_VIEW = "vw_participant_ethnicity"
 CORE_OBJECTS = (*(table.name for table in CORE_TABLES), RESOLVED_VIEW)
 

@@ -1,6 +1,6 @@
 """The command line, from an empty catalog to a dropped store."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -10,7 +10,7 @@ from consensa.plans.inputs import Inputs
 from consensa.report import read_report
 from consensa.sources.delimited import read_taxonomy_csv, write_delimited
 from consensa.sources.tables import literal_table
-from tests.builders import rows_of, write_tables
+from tests.builders import awkward_tables, rows_of, write_tables
 
 
 @pytest.fixture
@@ -62,6 +62,21 @@ def test_loading_from_a_database_and_from_a_stream(spark, store, files, tmp_path
     assert rows_of(store.resolved()) == [("008", "99"), ("12", "C")]
 
 
+def test_importing_a_table_keeps_its_timestamps(spark, tmp_path):
+    url = "jdbc:derby:memory:registry;create=true"
+    event = "SELECT 7 AS id, TIMESTAMP('2015-06-30 23:59:59') AS event_date FROM sysibm.sysdummy1"
+    cli.run(spark, ["import", url, event, str(tmp_path), "event_detail"])
+    assert rows_of(Inputs(spark, str(tmp_path)).read("event_detail")) == [(7, datetime(2015, 6, 30, 23, 59, 59))]
+
+
+def test_moving_an_exported_store_in(spark, awkward_folder):
+    cli.run(spark, ["create", "moved", "--copy-of", awkward_folder, "--buckets", "1"])
+    held = {row.object_name: row.n_rows for row in cli.run(spark, ["status", "moved"]).collect()}
+    cli.run(spark, ["drop", "moved"])
+    for name in ("concept", "participant", "reported_ethnicity"):
+        assert held[name] == len(awkward_tables()[name])
+
+
 def test_a_feed_without_its_code_column_is_refused(spark, store, tmp_path):
     spark.range(1).selectExpr("'1' AS participant_id", "'2001-01-01' AS admidate").write.parquet(
         str(tmp_path / "apc.parquet")

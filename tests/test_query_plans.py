@@ -15,7 +15,7 @@ from consensa.session import session_settings
 from consensa.store import Store
 from consensa.store.database import Database, Load
 from consensa.store.loads import FeedTarget
-from consensa.store.tables import PARTICIPANTS, REPORTS, RESOLVED
+from consensa.store.tables import PARTICIPANTS, REPORTS, RESOLVED, SEED_TABLES
 from tests.test_jobs_against_sql import jobs_of
 
 
@@ -91,8 +91,7 @@ def test_a_link_that_many_forms_share_is_split(spark):
 
 def test_a_merge_shuffles_the_incoming_rows_and_not_the_store(spark, awkward_folder):
     inputs = Inputs(spark, awkward_folder)
-    given = {"concepts": "concept", "participants": "participant", "reports": "reported_ethnicity"}
-    seed = {role: inputs.read(name) for role, name in given.items()}
+    seed = {role: inputs.read(table.name) for role, table in SEED_TABLES.items()}
     with dropping(Store.create(spark, scratch_name(), **seed)) as store:
         load, target = Load(store.snapshot(), "planned"), FeedTarget.of(store, [ADMISSIONS.source])
         accepted = sound(target.screen(inputs.read("apc"), ADMISSIONS))
