@@ -11,13 +11,14 @@ from consensa.scratch import materialise
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Turn links from a ``node`` to a smaller ``parent`` into one link from each node to the smallest of its component.
+    """Turn links between a ``node`` and a ``parent`` into one link from each node to the smallest of its component.
 
     The smallest nodes themselves get no row. This is the alternating star algorithm of Kiveris et al., "Connected
     Components in MapReduce and Beyond" (2014). It never adds to the number of links, and about halves every chain in
     each pass. Each pass is written out, so the plan stays short and a lost executor costs only that pass.
     """
-    links = materialise(links.select("node", "parent"), "links")
+    downward = links.select(F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent"))
+    links = materialise(downward.where(F.col("node") != F.col("parent")).distinct(), "links")
     while not _are_stars(links):
         heavy = heavy_keys(links, "node", "parent")
         links = materialise(_small_star(_large_star(links, heavy["parent"]), heavy["node"]), "links")
@@ -31,8 +32,7 @@ def persons(registration: DataFrame) -> DataFrame:
     # Linking each id only to its subject's first id connects the same ids as linking every pair of them.
     first_ids = enrolled.groupBy("subject_id").agg(F.min("node").alias("parent"), F.max("node").alias("last"))
     shared = first_ids.where(F.col("parent") != F.col("last")).drop("last")
-    links = spread_join(enrolled, shared, "subject_id", "inner").where(F.col("node") != F.col("parent"))
-    roots = connected_components(links.select("node", "parent").distinct())
+    roots = connected_components(spread_join(enrolled, shared, "subject_id", "inner"))
     ids = forms.select("node").distinct().join(roots, "node", "left")
     return ids.select(F.col("node").alias("participant_id"), F.coalesce("parent", "node").alias("person_id"))
 

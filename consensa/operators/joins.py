@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from consensa.operators.sketches import frequent_values
+from consensa.scratch import materialise
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
@@ -61,24 +62,22 @@ def as_of_join(events: DataFrame, periods: DataFrame, key: str, day: str, heavy:
     """Give each event the columns of its key's period that covers ``day``, or nulls if none does.
 
     A period runs from ``valid_from`` up to ``valid_to``, which is excluded and null while the period is open. Periods
-    of one key must not overlap. Most keys are matched in one shuffle by key. A heavy key is first answered once per
-    distinct day, and its events are matched by key and day, so they neither meet in one task nor each search all
-    of the key's periods.
+    of one key must not overlap. Most keys are matched in one shuffle by key. Heavy keys are answered once per distinct
+    day instead, and their events, with those of the null key, look that answer up: without any shuffle if the answers
+    are few enough to broadcast, and spread by day if not.
     """
     if heavy is None:
         heavy = heavy_keys(events, key)[key]
-    is_heavy = F.col(key).isin(list(heavy))
     periods = periods.withColumnRenamed(key, "_key")
     covers = (
         (F.col(key) == F.col("_key"))
         & (F.col("valid_from") <= F.col(day))
         & (F.col("valid_to").isNull() | (F.col(day) < F.col("valid_to")))
     )
-    answers = periods.where(~F.col("_key").isin(list(heavy))).withColumn("_answer_slot", F.lit(0))
+    is_heavy = F.col(key).isin(list(heavy))
+    ordinary = events.where(F.col(key).isNotNull() & ~is_heavy).join(periods, covers, "left")
+    crowded = events.where(F.col(key).isNull() | is_heavy)
     if heavy:
-        daily = events.where(is_heavy).select(key, day).distinct().join(periods, covers)
-        answers = answers.unionByName(daily.withColumn("_answer_slot", F.unix_date(day)).drop(key, day))
-    unanswerable = F.col(key).isNull() | F.col(day).isNull()
-    slot = F.when(unanswerable, F.spark_partition_id()).when(is_heavy, F.unix_date(day)).otherwise(0)
-    matched = events.withColumn("_slot", slot).join(answers, covers & (F.col("_slot") == F.col("_answer_slot")), "left")
-    return matched.drop("_key", "_slot", "_answer_slot")
+        answers = materialise(events.where(is_heavy).select(key, day).distinct().join(periods, covers), "daily-answers")
+        crowded = crowded.join(broadcast_if_small(answers), [key, day], "left")
+    return ordinary.unionByName(crowded, allowMissingColumns=True).drop("_key")

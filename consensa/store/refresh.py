@@ -30,10 +30,10 @@ def refresh_resolved(store: Store) -> DataFrame:
             # Once written, the list has a known size, and Spark broadcasts it if it is short.
             stored = spread_join(stored, materialise(touched, "touched"), "participant_id", "left_semi")
         fresh = resolve(Vocabulary(load.base.read(CONCEPTS)).decode_reports(stored))
-        saved = load.base.read(RESOLVED).withColumnRenamed("best_ethnicity_code", "old_code")
-        differs = ~F.col("best_ethnicity_code").eqNullSafe(F.col("old_code"))
-        with materialised(fresh.join(saved, "participant_id", "left").where(differs), "changes") as changes:
-            logged = {"new_code": F.col("best_ethnicity_code"), "as_of_version": F.lit(load.base.version)}
+        new_code, old_code = F.col("best_ethnicity_code"), F.col("stored.best_ethnicity_code")
+        differing = load.beside_stored(RESOLVED, fresh).where(~new_code.eqNullSafe(old_code))
+        with materialised(differing, "changes") as changes:
+            logged = {"old_code": old_code, "new_code": new_code, "as_of_version": F.lit(load.base.version)}
             load.append(RESOLVED_CHANGES, changes.withColumns(logged))
             load.append(RESOLVED, changes)
 
