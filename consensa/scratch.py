@@ -51,6 +51,12 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob, on whichever file system it names."""
+    file_system, path = _hadoop_path(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+
+
 def _written(frame: DataFrame, folder: str) -> DataFrame:
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)

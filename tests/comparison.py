@@ -1,20 +1,20 @@
 """Comparing a Spark result with what DuckDB computes over the same tables."""
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from consensa.plans.sql import completed
-from consensa.sources.schemas import SCHEMAS
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of ``sql`` over the folder's tables."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return pa.table(database.sql(sql))
 
 
