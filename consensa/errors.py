@@ -21,6 +21,14 @@ class MissingColumnsError(ConsensaError):
     """An input lacks columns that the job needs."""
 
 
+class ForeignFolderError(ConsensaError):
+    """A folder that was to be replaced holds something that this package did not put there."""
+
+
+class NotConvergedError(ConsensaError):
+    """A model has not settled within the iterations that it was given."""
+
+
 class VocabularyError(ConsensaError):
     """The vocabulary lacks a needed code, or would stop being unique."""
 

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from consensa.errors import NotConvergedError
 from consensa.functions.lists import array_of, sql_literal
 from consensa.operators.ancestry import complete_samples, proportions
 from consensa.scratch import cached
@@ -39,8 +40,8 @@ class Clusters:
                 centres = _topped_up(points, means)
                 means = _means(points.withColumn("distances", _distances(centres)), _nearest())
                 if len(means) == len(centres) and np.allclose(means, centres, rtol=0, atol=tolerance):
-                    break
-        return cls(centres)
+                    return cls(centres)
+        raise NotConvergedError(f"the centres still move by over {tolerance} after {max_iterations} iterations")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Clusters":

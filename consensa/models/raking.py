@@ -2,58 +2,32 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from consensa.operators.joins import broadcast_if_small
 from consensa.scratch import materialise
 
+_SWEEPS_PER_WRITE = 2
 
-def rake(
-    population: DataFrame, margins: Sequence[str], is_member: str, sweeps: int = 20, local_cells: int = 50_000
-) -> DataFrame:
+
+def rake(population: DataFrame, margins: Sequence[str], is_member: str, sweeps: int = 20) -> DataFrame:
     """The members of ``population``, each with a positive ``weight``. Null is a category like any other.
 
     A sweep takes the margins in turn and scales the members of each category until they weigh as much as its
-    population. People who agree on all margins are scaled alike, so the sweeps run over those cells. Coded margins give
-    a few hundred, which are fitted in memory; beyond ``local_cells`` Spark runs the sweeps.
+    population. People who agree on all margins are scaled alike, so the sweeps run over those cells, and a category
+    has no more rows in them than the other margins have combinations.
     """
     population = materialise(population.withColumn("cell", F.struct(*margins)), "population")
-    cells = population.groupBy("cell").agg(F.count("*").alias("n_population"), F.count_if(is_member).alias("n_members"))
-    fetched = cells.limit(local_cells + 1).toArrow()
-    if fetched.num_rows <= local_cells:
-        weights = population.sparkSession.createDataFrame(_sweep_in_memory(fetched, margins, sweeps))
-    else:
-        weights = _sweep_in_spark(cells, margins, sweeps)
-    weights = broadcast_if_small(weights).select("cell", "weight")
-    return population.where(is_member).join(weights, "cell").drop("cell")
-
-
-def _sweep_in_memory(cells: pa.Table, margins: Sequence[str], sweeps: int) -> pa.Table:
-    n_population, n_members = cells["n_population"].to_numpy(), cells["n_members"].to_numpy()
-    flat = cells.flatten()
-    categories = [pd.factorize(flat[f"cell.{margin}"].to_pandas(), use_na_sentinel=False)[0] for margin in margins]
-    weight = np.ones(cells.num_rows)
-    for _ in range(sweeps):
-        for category in categories:
-            target = np.bincount(category, n_population)[category]
-            current = np.bincount(category, n_members * weight)[category]
-            weight *= np.divide(target, current, out=np.ones_like(weight), where=n_members > 0)
-    return cells.append_column("weight", pa.array(weight))
-
-
-def _sweep_in_spark(cells: DataFrame, margins: Sequence[str], sweeps: int) -> DataFrame:
-    cells = cells.withColumn("weight", F.lit(1.0))
-    factor = F.try_divide(F.sum("n_population"), F.sum(F.col("n_members") * F.col("weight")))
-    scaled = F.when(F.col("n_members") > 0, F.col("weight") * F.col("factor")).otherwise(1.0)
-    for _ in range(sweeps):
+    cells = population.groupBy("cell").agg(
+        F.count("*").alias("n_population"), F.count_if(is_member).alias("n_members"), F.lit(1.0).alias("weight")
+    )
+    for sweep in range(1, sweeps + 1):
         for margin in margins:
-            # Wrapped in a struct, a null category joins like any other.
-            placed = cells.withColumn("category", F.struct(F.col("cell")[margin]))
-            factors = placed.groupBy("category").agg(factor.alias("factor"))
-            cells = placed.join(factors, "category").withColumn("weight", scaled).drop("category", "factor")
-        cells = materialise(cells, "raked-cells")
-    return cells
+            category = Window.partitionBy(F.col("cell")[margin])
+            factor = F.sum("n_population").over(category) / F.sum(F.col("n_members") * F.col("weight")).over(category)
+            cells = cells.withColumn("weight", F.when(F.col("n_members") > 0, F.col("weight") * factor))
+        if sweep % _SWEEPS_PER_WRITE == 0 or sweep == sweeps:
+            cells = materialise(cells, "raked-cells")
+    weights = broadcast_if_small(cells).select("cell", "weight")
+    return population.where(is_member).join(weights, "cell").drop("cell")

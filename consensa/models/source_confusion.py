@@ -10,10 +10,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from consensa.functions.lists import array_of, translated
+from consensa.functions.lists import array_of
 from consensa.models.claims import claim_patterns, participant_claims
 from consensa.operators.feeds import TAGS
-from consensa.operators.vocabulary import supercategories
+from consensa.operators.vocabulary import categorised, with_labels
 from consensa.scratch import materialise
 from consensa.sources.tables import literal_table
 
@@ -28,9 +28,9 @@ def confusion_matrices(
     Only sources and classes that have a claim take part. Each iteration is one aggregation over the claim patterns.
     """
     spark = records.sparkSession
-    class_of = supercategories(taxonomy)
-    classes = sorted(set(class_of.values()))
-    claims = participant_claims(records, translated(F.col("ethnicity_id"), class_of), classes, sources)
+    # The result has a row for every two classes, so it is far larger than this list.
+    classes = sorted(name for (name,) in categorised(taxonomy).select("ethnicity_supercat").distinct().collect())
+    claims = participant_claims(with_labels(records, taxonomy), F.col("ethnicity_supercat"), classes, sources)
     patterns = materialise(claim_patterns(claims), "claim-patterns")
     if patterns.isEmpty():
         return literal_table(spark, [], _SCHEMA)

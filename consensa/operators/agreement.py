@@ -1,6 +1,6 @@
 """How far sources overlap and agree, and which codes are given for the same people.
 
-Each job reduces a participant to a pattern of fixed size in one shuffle and then counts participants per pattern.
+Each job reduces a participant to a pattern of bounded size and then counts participants per pattern.
 Pairs are only ever formed within a pattern, so their number depends on the code lists and not on the data.
 """
 
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from consensa.codes import USABLE_CODES
 from consensa.functions.ethnicity import is_usable
-from consensa.functions.lists import collect_listed, place_in, translated
+from consensa.functions.lists import collect_listed, place_in
 from consensa.operators.feeds import TAGS
-from consensa.operators.vocabulary import supercategories
+from consensa.operators.vocabulary import categorised, with_labels
 
 
 def source_coverage(records: DataFrame, sources: Sequence[str] = TAGS) -> DataFrame:
@@ -85,23 +85,27 @@ def source_agreement(records: DataFrame, sources: Sequence[str] = TAGS) -> DataF
 
 def code_overlap(records: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """For each two categorised codes that share a participant: how many have both, how many either, and the ratio."""
-    supercategory = supercategories(taxonomy)
-    codes = sorted(supercategory)
+    held = with_labels(records.dropna(subset="participant_id"), categorised(taxonomy), how="inner")
     patterns = (
-        records.where(F.col("participant_id").isNotNull() & F.col("ethnicity_id").isin(codes))
+        held.select("participant_id", "ethnicity_id")
+        .distinct()
         .groupBy("participant_id")
-        .agg(collect_listed(F.col("ethnicity_id"), codes).alias("codes"))
+        .agg(F.sort_array(F.collect_list("ethnicity_id")).alias("codes"))
         .groupBy("codes")
         .agg(F.count("*").alias("n"))
     )
     # A code is also paired with itself; that cell counts everybody who has the code, and so is its largest.
     cells = (
         patterns.select("n", "codes", F.posexplode("codes").alias("place", "code_a"))
-        .select("n", "code_a", F.explode(F.slice("codes", F.col("place") + 1, len(codes))).alias("code_b"))
+        .select("n", "code_a", F.explode(F.slice("codes", F.col("place") + 1, F.size("codes"))).alias("code_b"))
         .groupBy("code_a", "code_b")
         .agg(F.sum("n").alias("n_both"))
     )
     n_a, n_b = (F.max("n_both").over(Window.partitionBy(side)) for side in ("code_a", "code_b"))
     pairs = cells.withColumn("n_either", n_a + n_b - F.col("n_both")).where(F.col("code_a") != F.col("code_b"))
-    same_supercat = translated(F.col("code_a"), supercategory) == translated(F.col("code_b"), supercategory)
-    return pairs.withColumns({"overlap": F.col("n_both") / F.col("n_either"), "same_supercat": same_supercat})
+    for side in "ab":
+        labelled = with_labels(pairs, taxonomy, f"code_{side}").drop("ethnicity_label")
+        pairs = labelled.withColumnRenamed("ethnicity_supercat", f"supercat_{side}")
+    return pairs.withColumns(
+        {"overlap": F.col("n_both") / F.col("n_either"), "same_supercat": F.col("supercat_a") == F.col("supercat_b")}
+    ).drop("supercat_a", "supercat_b")

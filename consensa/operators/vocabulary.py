@@ -11,7 +11,6 @@ from consensa.operators.joins import broadcast_if_small
 from consensa.sources.tables import literal_table
 
 NATURAL_KEY = ("concept_code", "codesystem")
-MAX_TAXONOMY_CODES = 4096
 
 
 class Vocabulary:
@@ -110,9 +109,6 @@ def with_labels(rows: DataFrame, taxonomy: DataFrame, code: str = "ethnicity_id"
     return rows.join(labels, code, how).select(*rows.columns, "ethnicity_label", "ethnicity_supercat")
 
 
-def supercategories(taxonomy: DataFrame) -> dict[str, str]:
-    """The super-category of each code that has one, for jobs whose output has a cell for every pair of categories."""
-    categorised = taxonomy.select("ethnicity_id", "ethnicity_supercat").dropna().take(MAX_TAXONOMY_CODES + 1)
-    if len(categorised) > MAX_TAXONOMY_CODES:
-        raise VocabularyError(f"a taxonomy of over {MAX_TAXONOMY_CODES} codes is too fine to compare pair by pair")
-    return dict(categorised)
+def categorised(taxonomy: DataFrame) -> DataFrame:
+    """The part of a taxonomy whose codes have a super-category."""
+    return taxonomy.dropna(subset=["ethnicity_id", "ethnicity_supercat"])

@@ -9,12 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from consensa.codes import USABLE_CODES
+from consensa.errors import NotConvergedError
 from consensa.models.change_risk import change_risk
 from consensa.models.clusters import Clusters
 from consensa.models.imputation import imputed_totals
 from consensa.models.raking import rake
 from consensa.models.sample_fit import score_declarations
+from consensa.models.source_confusion import confusion_matrices
 from consensa.models.source_weights import weighted_vote
+from consensa.models.validation import ranking_quality
+from consensa.operators.agreement import code_overlap
 from consensa.plans import modelling
 from consensa.plans.inputs import Inputs
 from consensa.sources.schemas import PROPORTION_COLUMNS
@@ -104,12 +108,12 @@ def test_cohort_weights(spark, awkward_folder):
     assert_same_rows(rows_of(weights), brute_force_raking(population, 20))
 
 
-def test_raking_many_cells_in_spark(spark):
+def test_raking_passes_over_categories_without_members(spark):
     population = [(n, [None, "a", "b"][n % 3], [None, "x", "y", "z"][n * n % 7 % 4], n % 5 < 2) for n in range(60)]
     population.append((60, "nobody sequenced", "x", False))
     rows = literal_table(spark, population, "id int, one string, two string, is_member boolean")
-    weighted = rake(rows, ["one", "two"], "is_member", sweeps=2, local_cells=3)
-    assert_same_rows(rows_of(weighted.select("id", "weight")), brute_force_raking(population, 2))
+    weighted = rake(rows, ["one", "two"], "is_member", sweeps=3)
+    assert_same_rows(rows_of(weighted.select("id", "weight")), brute_force_raking(population, 3))
 
 
 @pytest.mark.parametrize("folder", ["awkward_folder", "sample_folder"])
@@ -130,6 +134,11 @@ def test_clusters_converge_and_beat_grouping_by_the_largest_share(spark, request
     assert table.squared_distance.sum() <= sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups) + 1e-9
 
 
+def test_clusters_that_do_not_settle_are_refused(spark, awkward_folder):
+    with pytest.raises(NotConvergedError):
+        Clusters.fit(Inputs(spark, awkward_folder).read("sample_stats"), tolerance=0, max_iterations=1)
+
+
 def test_clusters_with_few_distinct_points(spark):
     points = [(1.0, 0.0, 0.0, 0.0, 0.0), (2 / 3, 1 / 3, 0.0, 0.0, 0.0), (0.5, 0.0, 0.1, 0.1, 0.3)]
     samples = frame(spark, "sample_stats", [(None, None, *point) for point in points * 3])
@@ -237,3 +246,20 @@ def test_imputed_totals_add_up_to_the_cohort(spark, awkward_folder):
     assert sorted(row[:2] for row in totals) == sorted(row for row in known if row[0])
     assert sum(row.estimated_total for row in totals) == pytest.approx(sum(n for _, n in known))
     assert all(row.n_known <= row.interval_low <= row.estimated_total <= row.interval_high for row in totals)
+
+
+def test_ranking_quality_tells_the_closest_scores_apart(spark):
+    rows = [(n % 3 == 0, n % 7 / 10 + n % 5 * 1e-9) for n in range(100)]
+    wins = [(a > b) + (a == b) / 2 for is_true, a in rows if is_true for is_also, b in rows if not is_also]
+    quality = ranking_quality(literal_table(spark, rows, "label boolean, risk double"), "label", model=F.col("risk"))
+    assert quality == {"model": pytest.approx(sum(wins) / len(wins), abs=1e-12)}
+
+
+def test_a_taxonomy_of_five_thousand_codes(spark):
+    taxonomy = spark.range(5000).selectExpr(
+        "format_string('%04d', id) AS ethnicity_id", "'' AS ethnicity_label", "string(id % 3) AS ethnicity_supercat"
+    )
+    records = taxonomy.selectExpr("int(ethnicity_id) % 2500 AS participant_id", "ethnicity_id", "'HES_OP' AS source")
+    expected = [(f"{n:04}", f"{n + 2500:04}", 1, 1, 1.0, False) for n in range(2500)]
+    assert rows_of(code_overlap(records, taxonomy)) == expected
+    assert confusion_matrices(records, taxonomy, iterations=1).count() == 9
