@@ -85,7 +85,7 @@ def mangled_participant_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resent_code_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Visits that were delivered again with another code. The store keeps both codes, so each of them votes."""
+    """Visits to which a later delivery added a code. Loads take no report back, so a correction replaces nothing."""
     return audits.resent_with_other_code(Inputs(spark, folder).visits())
 
 

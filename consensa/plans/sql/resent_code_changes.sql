@@ -1,10 +1,7 @@
 -- uses: hospital_visits
-SELECT feed, first_code, last_code, count(*) AS n_visits
-FROM (SELECT feed, first(ethnos ORDER BY delivered_at, ethnos NULLS FIRST) AS first_code,
-             last(ethnos ORDER BY delivered_at, ethnos NULLS FIRST) AS last_code
-      FROM hospital_visits
-      WHERE record_key IS NOT NULL AND delivered_at IS NOT NULL
-      GROUP BY feed, record_key
-      HAVING count(DISTINCT delivered_at) > 1)
-WHERE first_code IS DISTINCT FROM last_code
+WITH coded AS (FROM hospital_visits WHERE record_key IS NOT NULL AND delivered_at IS NOT NULL AND ethnos IS NOT NULL),
+opening AS (FROM coded QUALIFY delivered_at = min(delivered_at) OVER (PARTITION BY feed, record_key))
+SELECT feed, first_code, ethnos AS added_code, count(*) AS n_visits
+FROM (SELECT feed, record_key, ethnos FROM coded EXCEPT SELECT feed, record_key, ethnos FROM opening)
+JOIN (SELECT feed, record_key, min(ethnos) AS first_code FROM opening GROUP BY ALL) USING (feed, record_key)
 GROUP BY ALL
