@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from consensa.functions.bins import bin_edges, bin_of
+from consensa.operators.joins import broadcast_if_small
+from consensa.operators.vocabulary import with_labels
 from consensa.sources.tables import literal_table
 
 # The two levels of the taxonomy, and the column that holds each.
@@ -89,7 +91,20 @@ def distinct_code_histogram(conflicts: DataFrame) -> DataFrame:
 
 
 def participant_modes(counted: DataFrame) -> DataFrame:
-    """Each participant's most frequent label and super-category: ``Unclear`` on a tie, null if they have none.
+    """Each participant's most frequent label and super-category: ``Unclear`` on a tie, null if they have none."""
+    by_label = counted.groupBy("participant_id", *LEVELS.values())
+    return _modes(by_label.agg(F.sum("n_records").alias("n_records")))
+
+
+def modes_of_records(records: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """``participant_modes`` straight from records. Counting before labelling keeps labels out of the large shuffle."""
+    mapped = broadcast_if_small(taxonomy).select("ethnicity_id", F.col("ethnicity_id").alias("mapped"))
+    folded = records.join(mapped, "ethnicity_id", "left").withColumn("ethnicity_id", F.col("mapped"))
+    return _modes(with_labels(count_codes(folded), taxonomy))
+
+
+def _modes(counted: DataFrame) -> DataFrame:
+    """The modes of participants who have no more rows than the taxonomy, so that all steps can share one shuffle.
 
     Spark's own ``mode`` would pick a winner on a tie. Here the top count is looked up twice, with the values in
     opposite orders; both lookups find the same value exactly when there is no tie.
@@ -102,9 +117,8 @@ def participant_modes(counted: DataFrame) -> DataFrame:
         return F.when(first != last, TIED_MODE).otherwise(first).alias(f"mode_{level}")
 
     return (
-        counted.groupBy("participant_id", *[F.col(column).alias(level) for level, column in LEVELS.items()])
-        .agg(F.sum("n_records").alias("n"))
-        # A participant is down to one row per label by now, so the remaining steps can share this shuffle.
+        counted.select("participant_id", *LEVELS.values(), "n_records")
+        .toDF("participant_id", *LEVELS, "n")
         .repartition("participant_id")
         .select("participant_id", "n", F.explode(_by_level()).alias("level", "value"))
         .groupBy("participant_id", "level", "value")

@@ -29,7 +29,9 @@ def category_frequencies(spark: SparkSession, folder: str) -> DataFrame:
 
 def conflict_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each participant's number of records and of different codes, with and without the unknown ones."""
-    return profile.conflict_profile(_labelled_code_counts(Inputs(spark, folder)))
+    inputs = Inputs(spark, folder)
+    # Counting before labelling keeps the long labels out of the one large shuffle.
+    return profile.conflict_profile(with_labels(profile.count_codes(inputs.records()), inputs.taxonomy()))
 
 
 def record_count_histogram(spark: SparkSession, folder: str, width: int = 100) -> DataFrame:
@@ -45,7 +47,8 @@ def distinct_code_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def participant_modes(spark: SparkSession, folder: str) -> DataFrame:
     """Each participant's most frequent label and super-category, with ties marked as unclear."""
-    return profile.participant_modes(_labelled_code_counts(Inputs(spark, folder)))
+    inputs = Inputs(spark, folder)
+    return profile.modes_of_records(inputs.records(), inputs.taxonomy())
 
 
 def mode_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,8 +77,3 @@ def conflicting_code_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Which codes are reported for the same people, and whether each conflict crosses super-categories."""
     inputs = Inputs(spark, folder)
     return agreement.code_overlap(inputs.records(), inputs.taxonomy())
-
-
-def _labelled_code_counts(inputs: Inputs) -> DataFrame:
-    """Counting before labelling keeps the long labels out of the one large shuffle."""
-    return with_labels(profile.count_codes(inputs.records()), inputs.taxonomy())
