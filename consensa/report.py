@@ -9,7 +9,7 @@ from consensa.concurrency import run_together
 from consensa.operators import ancestry, profile
 from consensa.operators.vocabulary import with_labels
 from consensa.scratch import materialise
-from consensa.sources.delimited import NOT_AVAILABLE, write_delimited
+from consensa.sources.delimited import write_statistics
 
 
 def report_sections(code_counts: DataFrame, taxonomy: DataFrame, samples: DataFrame) -> dict[str, DataFrame]:
@@ -30,9 +30,10 @@ def write_report(records: DataFrame, taxonomy: DataFrame, samples: DataFrame, fo
     """Write each section to ``folder/sections/section=<name>`` and the taxonomy to ``folder/taxonomy``.
 
     The feeds are scanned once, for counts per participant and code; the four sections on records start from those.
-    A folder that holds a report already is refused.
+    The laboratory's file is parsed once too. A folder that holds a report already is refused.
     """
-    write_delimited(taxonomy, f"{folder}/taxonomy", null_text=NOT_AVAILABLE)
+    write_statistics(taxonomy, f"{folder}/taxonomy")
+    samples = materialise(samples, "samples")
     sections = report_sections(materialise(profile.count_codes(records), "code-counts"), taxonomy, samples)
     writes = [partial(rows.write.parquet, f"{folder}/sections/section={name}") for name, rows in sections.items()]
     run_together(records.sparkSession, *writes)

@@ -1,5 +1,6 @@
 """Intermediate results that survive the loss of an executor."""
 
+import re
 import tempfile
 import threading
 import uuid
@@ -31,7 +32,7 @@ def materialised(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
     try:
         yield _written(frame, folder)
     finally:
-        file_system, path = _hadoop_path(frame.sparkSession, folder)
+        file_system, path = hadoop_path(frame.sparkSession, folder)
         file_system.delete(path, True)
 
 
@@ -47,16 +48,21 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 def path_exists(spark: SparkSession, location: str) -> bool:
     """Whether anything lies at ``location``, on whichever file system it names."""
-    file_system, path = _hadoop_path(spark, location)
+    file_system, path = hadoop_path(spark, location)
     return file_system.exists(path)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, on whichever file system it names."""
-    file_system, path = _hadoop_path(spark, pattern)
+    file_system, path = hadoop_path(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def is_cluster(spark: SparkSession) -> bool:
+    """Whether tasks run outside this process, where its local folders cannot be seen."""
+    return not re.match(r"local($|\[)", spark.sparkContext.master)
+
+
 def _written(frame: DataFrame, folder: str) -> DataFrame:
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
@@ -67,7 +73,7 @@ def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if is_cluster(spark):
         raise ConsensaError("set spark.checkpoint.dir to a folder that every executor can reach")
     return tempfile.gettempdir()
 
@@ -78,13 +84,14 @@ def _run_folder(spark: SparkSession) -> str:
     run = (spark.sparkContext.applicationId, root)
     with _run_folders_lock:
         if run not in _run_folders:
-            file_system, path = _hadoop_path(spark, f"{root}/consensa-{uuid.uuid4().hex}")
+            file_system, path = hadoop_path(spark, f"{root}/consensa-{uuid.uuid4().hex}")
             file_system.mkdirs(path)
             file_system.deleteOnExit(path)
             _run_folders[run] = file_system.makeQualified(path).toString()
         return _run_folders[run]
 
 
-def _hadoop_path(spark: SparkSession, location: str):
+def hadoop_path(spark: SparkSession, location: str):
+    """The Hadoop file system that ``location`` lies on, and its path there."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,8 +1,8 @@
 """Headed CSV and TSV files: the vocabulary, the taxonomy and the laboratory's sample statistics."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from consensa.errors import MissingColumnsError
@@ -10,6 +10,7 @@ from consensa.sources.schemas import PROPORTION_COLUMNS
 
 # How statistical tools write a missing value.
 NOT_AVAILABLE = "NA"
+_ESCAPED_NA = "\\NA"
 
 # RFC 4180: a quote is escaped by doubling it, and spaces belong to the value.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -27,11 +28,12 @@ def read_delimited(
     """Read ``columns`` as text, matched by header name; other columns are ignored.
 
     Files whose values may hold line breaks are read one file per task. Turn ``line_breaks_in_values`` off to let
-    Spark split a single large file. Files of one folder must agree on their header, or the read fails.
+    Spark split a single large file. The read fails on a record with too few or too many fields, as the rest of a
+    value that goes on in another line is, and if the files of one folder disagree on their header.
     """
-    table = spark.read.options(
-        **_DIALECT, sep=separator, nullValue=null_text, multiLine=line_breaks_in_values, enforceSchema=False
-    ).csv(path)
+    strict = {"enforceSchema": False, "mode": "FAILFAST", "columnPruning": False}
+    reader = spark.read.options(**_DIALECT, **strict, sep=separator, nullValue=null_text)
+    table = reader.csv(path, multiLine=line_breaks_in_values)
     missing = [column for column in columns if column not in table.columns]
     if missing:
         raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}")
@@ -52,14 +54,28 @@ def read_vocabulary_csv(spark: SparkSession, path: str) -> DataFrame:
     return concepts.fillna({"description": ""})
 
 
+def write_statistics(table: DataFrame, path: str, *, separator: str = ",") -> None:
+    r"""Write one line per row, with ``NA`` for null.
+
+    A backslash keeps other values from looking like those two: the text NA is ``\NA``, line breaks are ``\n`` and
+    ``\r``, and a backslash is doubled.
+    """
+    texts = {name: _escaped(F.col(name)) for name, sql_type in table.dtypes if sql_type == "string"}
+    write_delimited(table.withColumns(texts), path, separator=separator, null_text=NOT_AVAILABLE)
+
+
 def read_taxonomy_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Each ethnicity code's label and super-category, with ``NA`` as null."""
+    """Each ethnicity code's label and super-category, with the nulls and escapes of ``write_statistics``."""
     columns = ["ethnicity_id", "ethnicity_label", "ethnicity_supercat"]
-    return read_delimited(spark, path, columns, null_text=NOT_AVAILABLE)
+    table = read_delimited(spark, path, columns, null_text=NOT_AVAILABLE)
+    return table.withColumns({column: _unescaped(F.col(column)) for column in columns})
+
 
+def read_sample_stats_tsv(spark: SparkSession, path: str, *, line_breaks_in_values: bool = False) -> DataFrame:
+    """The participant and the predicted proportions of each sample; ``NA`` and other non-numbers become null.
 
-def read_sample_stats_tsv(spark: SparkSession, path: str, *, line_breaks_in_values: bool = True) -> DataFrame:
-    """The participant and the predicted proportions of each sample; ``NA`` and other non-numbers become null."""
+    Many tasks share a large file, unless it is said to have bare ``line_breaks_in_values``.
+    """
     proportions = list(PROPORTION_COLUMNS.values())
     table = read_delimited(
         spark,
@@ -69,4 +85,22 @@ def read_sample_stats_tsv(spark: SparkSession, path: str, *, line_breaks_in_valu
         null_text=NOT_AVAILABLE,
         line_breaks_in_values=line_breaks_in_values,
     )
-    return table.withColumns({column: F.col(column).try_cast("double") for column in proportions})
+    numbers = {column: F.col(column).try_cast("double") for column in proportions}
+    return table.withColumns({"participant_id": _unescaped(F.col("participant_id")), **numbers})
+
+
+def _escaped(text: Column) -> Column:
+    escaped = _replaced(text, {"\\": "\\\\", "\n": "\\n", "\r": "\\r"})
+    return F.when(text == NOT_AVAILABLE, _ESCAPED_NA).otherwise(escaped)
+
+
+def _unescaped(text: Column) -> Column:
+    parts = F.transform(F.split(text, r"\\\\"), lambda part: _replaced(part, {"\\n": "\n", "\\r": "\r"}))
+    plain = F.when(text == _ESCAPED_NA, NOT_AVAILABLE).when(text.contains("\\"), F.array_join(parts, "\\"))
+    return plain.otherwise(text)
+
+
+def _replaced(text: Column, replacements: Mapping[str, str]) -> Column:
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text

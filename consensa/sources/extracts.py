@@ -1,36 +1,32 @@
-"""Extracts that are published to a folder and replaced by later runs.
-
-Each run writes a new edition beside the earlier ones and then enters it in the folder's index. Readers follow the
-index, so they never meet a half-written extract, and a failed run leaves the previous edition in force.
-"""
-
-import uuid
-from datetime import UTC, datetime
+"""Extracts: ordinary partitioned Parquet datasets, which a later run replaces whole."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from consensa.sources.tables import literal_table
+from consensa.scratch import matching_paths
+from consensa.sources.folders import replace_folder
 
-_INDEX_SCHEMA = "edition string, columns string"
 _LONGEST_FOLDER_NAME = 100
 
 
-def publish_extract(rows: DataFrame, folder: str, split_by: str) -> str:
-    """Make ``rows`` the folder's current extract, with one sub-folder per value of ``split_by``; return its path."""
-    edition = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+def publish_extract(rows: DataFrame, folder: str, split_by: str) -> str | None:
+    """Make ``rows`` all that the folder holds, with one sub-folder per value of ``split_by``.
+
+    Returns where the earlier extract was moved to, if there was one; see ``replace_folder``.
+    """
     # Folder names cannot tell null from empty text or 007 from 7, so the column itself stays in the files.
     encoded = F.url_encode(split_by)
     folder_name = F.when(F.length(encoded) > _LONGEST_FOLDER_NAME, F.md5(encoded)).otherwise(encoded)
-    rows.withColumn(f"by_{split_by}", folder_name).write.partitionBy(f"by_{split_by}").parquet(f"{folder}/{edition}")
-    entry = literal_table(rows.sparkSession, [(edition, rows.schema.toDDL())], _INDEX_SCHEMA)
-    entry.write.mode("append").json(f"{folder}/index")
-    return f"{folder}/{edition}"
+
+    def write(path: str) -> None:
+        rows.withColumn(f"by_{split_by}", folder_name).write.partitionBy(f"by_{split_by}").parquet(path)
+        if not matching_paths(rows.sparkSession, f"{path}/by_*"):
+            # Without rows there is no sub-folder, and readers need a file to learn the columns from.
+            rows.limit(0).write.mode("append").parquet(path)
+
+    return replace_folder(rows.sparkSession, folder, write)
 
 
 def read_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """The extract most recently published to ``folder``."""
-    latest = spark.read.schema(_INDEX_SCHEMA).json(f"{folder}/index").orderBy(F.desc("edition")).first()
-    schema = StructType.fromDDL(latest["columns"])
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(f"{folder}/{latest.edition}")
+    """The rows published to ``folder``, without the column that its sub-folders are named by."""
+    return spark.read.option("recursiveFileLookup", True).parquet(folder)

@@ -41,10 +41,23 @@ SCHEMAS = {
     "concept": "uid string, concept_code string, codesystem string, description string, supercategory string",
     "participant": "id string, group_cid string, in_ngrl boolean, programme_cid string",
     "reported_ethnicity": "participant_id string, ethnicity_cid string, source_cid string, source_date date",
+    "ancestry_concept": "uid string, concept_code string, codesystem string, description string",
+    "predicted_ancestry": "participant_id string, ancestry_cid string, prop double",
+    "withdrawal": "request_id bigint, participant_id string, requested_at timestamp_ntz",
 }
 
 # Columns that only describe a row, so that a load can do without them.
-DESCRIPTIVE_COLUMNS = ("record_key", "provider", "delivered_at", "sample_id", "mean_depth", "lab_note", "supercategory")
+DESCRIPTIVE_COLUMNS = (
+    "record_key",
+    "provider",
+    "delivered_at",
+    "sample_id",
+    "mean_depth",
+    "lab_note",
+    "supercategory",
+    "request_id",
+    "requested_at",
+)
 
 
 def require_columns(table: str, present: Sequence[str]) -> None:

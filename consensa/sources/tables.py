@@ -1,13 +1,28 @@
 """Parquet tables, read whole or as streams."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from consensa.sources.schemas import SCHEMAS, require_columns
+from consensa.sources.schemas import DESCRIPTIVE_COLUMNS, SCHEMAS, require_columns
+
+# A table that is pulled from databases has a sub-folder for each source table, named like a partition of this column.
+PART_COLUMN = "pulled_from"
+
+# For each type, a value that no delivery holds. A flag has none to spare.
+_NO_TEXT = r"'\u0000no such column'"
+_ABSENT = {
+    "string": _NO_TEXT,
+    "long": "-9223372036854775807L",
+    "date": "DATE '-9999-01-01'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '-9999-01-01 00:00:00'",
+    "array": f"array(named_struct('ethnicity_code', {_NO_TEXT}, 'source', '', 'source_date', ''))",
+}
 
 
 @dataclass(frozen=True)
@@ -27,20 +42,41 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """The whole table, with its declared schema."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)).drop(PART_COLUMN)
 
     def read_checked(self, name: str) -> DataFrame:
-        """``read``, but fail if the files lack a needed column, which would otherwise pass as a column of nulls."""
+        """``read``, but fail if a file lacks a needed column, which would otherwise pass as a column of nulls."""
         require_columns(name, self.spark.read.parquet(self.path(name)).columns)
-        return self.read(name)
+        return _guarded(name, lambda schema: self.spark.read.schema(schema).parquet(self.path(name))).drop("file")
+
+    def stream(self, name: str, with_file: bool = False) -> DataFrame:
+        """The table as a stream that picks up each new file once, with its declared schema and perhaps the ``file``.
 
-    def stream(self, name: str) -> DataFrame:
-        """The table as a stream that picks up each new file once, with its declared schema."""
+        A file that lacks a needed column fails its batch, so the stream stops before it has passed the file over.
+        """
         # By default Spark passes over a new file whose timestamp is a week older than the newest one seen.
-        options = {"maxFileAge": "36500d", "maxBytesPerTrigger": self.bytes_per_batch}
+        reader = self.spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=self.bytes_per_batch)
         # A plain path must be a folder; written as a glob it may also be a single file.
-        pattern = f"{self.folder}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+        rows = _guarded(name, lambda schema: reader.schema(schema).parquet(f"{self.folder}/{{{name}.parquet}}"))
+        return rows if with_file else rows.drop("file")
+
+    def require_in_files(self, name: str, flag: str, rows: DataFrame) -> None:
+        """Fail if a ``file`` of ``rows`` lacks the column ``flag``. Only files where it is always null are opened."""
+        for file, _ in rows.groupBy("file").agg(F.count(flag).alias("n")).where("n = 0").toLocalIterator():
+            require_columns(name, self.spark.read.parquet(unquote(file)).columns)
+
+
+def _guarded(name: str, read: Callable[[StructType], DataFrame]) -> DataFrame:
+    """Read a table with a column default that Spark fills in where a file lacks the column, and fail on meeting it."""
+    schema, file = StructType.fromDDL(SCHEMAS[name]), F.col("_metadata.file_path")
+    lacking = []
+    for field in schema:
+        if field.name not in DESCRIPTIVE_COLUMNS and (absent := _ABSENT.get(field.dataType.typeName())):
+            field.metadata = {"EXISTS_DEFAULT": absent}
+            lacking.append(F.when(F.col(field.name) == F.expr(absent), field.name))
+    complaint = F.raise_error(F.concat(file, F.lit(" lacks the columns "), F.concat_ws(", ", *lacking)))
+    checked = read(schema).where(F.when(F.coalesce(*lacking).isNull(), True).otherwise(complaint))
+    return checked.select(*[F.col(column).alias(column, metadata={}) for column in schema.names], file.alias("file"))
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from consensa.codes import ETHNICITY_SYSTEM, STANDARD_CATEGORIES
+from consensa.codes import ANCESTRIES, ETHNICITY_SYSTEM, STANDARD_CATEGORIES
 from consensa.sources.schemas import SCHEMAS
 
 DELIVERED = datetime(2020, 1, 5, 1, 0, 0, 123456)
@@ -142,4 +142,16 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
             for name in ids[3:]
         ],
         "reported_ethnicity": sorted(reports),
+        "ancestry_concept": [(f"a-{name}", name, "ancestry", None) for name in ANCESTRIES],
+        "predicted_ancestry": with_copies(
+            [
+                (
+                    draw.choice(ids),
+                    mostly([f"a-{name}" for name in ANCESTRIES], ["african", "e-A"]),
+                    mostly([0.0, 0.25, 1.0], [-0.01, 1.01, float("nan")]),
+                )
+                for _ in range(150)
+            ]
+        ),
+        "withdrawal": list(enumerate([*ids[::5], *ids[:2], "999", "8", "010 ", "newcomer", "o'x\"", None])),
     }

@@ -1,17 +1,22 @@
 """Files, databases and extracts give back exactly what was put in."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from consensa import scratch
-from consensa.errors import ConsensaError, MissingColumnsError
+from consensa.errors import ConsensaError, ForeignFolderError, MissingColumnsError
 from consensa.operators.observations import extract_observations
+from consensa.session import session_settings
 from consensa.sources import delimited
-from consensa.sources.database import DatabaseQuery
+from consensa.sources.database import DatabaseQuery, pull
 from consensa.sources.extracts import publish_extract, read_extract
+from consensa.sources.json_lines import read_json_records
+from consensa.sources.schemas import PROPORTION_COLUMNS
 from consensa.sources.tables import Tables, literal_table
 from tests.builders import rows_of
 from tests.comparison import assert_same_rows
@@ -40,11 +45,65 @@ def test_a_hand_written_file_is_read_by_header_name(spark, tmp_path):
 
 def test_sample_stats_survive_the_tsv(spark, awkward_folder, tmp_path):
     samples = Tables(spark, awkward_folder).read("sample_stats")
-    delimited.write_delimited(samples, str(tmp_path / "tsv"), separator="\t", null_text="NA")
+    delimited.write_statistics(samples, str(tmp_path / "tsv"), separator="\t")
     read_back = delimited.read_sample_stats_tsv(spark, str(tmp_path / "tsv"))
     assert_same_rows(rows_of(read_back), rows_of(samples.select(read_back.columns)))
 
 
+def test_the_text_na_and_backslashes_survive_the_taxonomy_file(spark, tmp_path):
+    given = [(text,) * 3 for text in [*TEXTS, None, "\\NA", "\\n", "\\\n", "\\\\r"]]
+    table = literal_table(spark, given, "ethnicity_id string, ethnicity_label string, ethnicity_supercat string")
+    delimited.write_statistics(table, str(tmp_path / "csv"))
+    assert_same_rows(rows_of(delimited.read_taxonomy_csv(spark, str(tmp_path / "csv"))), given)
+
+
+def test_one_large_tsv_is_split_and_a_broken_record_fails(spark, tmp_path):
+    path, header = tmp_path / "lab.tsv", "\t".join(["participant_id", *PROPORTION_COLUMNS.values(), "lab_note"])
+    lines = [header, *[f'{n:05}\t0\t0\t0\t1\tNA\t"a\t""b"""' for n in range(2000)]]
+    path.write_text("\n".join(lines))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        samples = delimited.read_sample_stats_tsv(spark, str(path))
+        assert samples.select(F.spark_partition_id()).distinct().count() > 2
+        assert rows_of(samples) == [(f"{n:05}", 0, 0, 0, 1, None) for n in range(2000)]
+    path.write_text("\n".join([*lines, 'last\t0\t0\t0\t1\t0\t"two\nlines"']))
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
+        rows_of(delimited.read_sample_stats_tsv(spark, str(path)))
+    assert len(rows_of(delimited.read_sample_stats_tsv(spark, str(path), line_breaks_in_values=True))) == 2001
+
+
+def test_json_lines_are_whole_objects_or_broken(spark, tmp_path):
+    # The broken lines are corrupted on purpose.
+    broken = ['{"id": "1"', '{"id": "1"} {"id": "2"}', '{"id": "1"}]', '[{"id": "1"}]', '{"id": "1", "in_ngrl": "yes"}']
+    nameless = ["", "null", "{'id': '1'}"]
+    whole = ['{"programme": "p", "extra": [1], "group": "é\\t\\"", "id": "007"}\r', "{}"]
+    (tmp_path / "records.json").write_bytes("\n".join([*broken, *nameless, *whole]).encode())
+    assert_same_rows(
+        rows_of(read_json_records(spark, str(tmp_path)).select("id", "group_code", "programme", "broken_line")),
+        [
+            *[("1", None, None, line) for line in broken],
+            *[(None, None, None, line) for line in nameless],
+            ("007", 'é\t"', "p", None),
+            (None, None, None, None),
+        ],
+    )
+
+
+def test_a_pull_replaces_its_own_source_only_and_only_if_it_succeeds(spark, tmp_path):
+    def forms(*ids: str) -> DatabaseQuery:
+        columns = "id, participant_identifiers_id, ethnicity_id, event_details_id, subject_id"
+        values = ", ".join(f"({number}, '007 ', 'a', 1, 2)" for number in ids)
+        return DatabaseQuery("jdbc:derby:memory:forms;create=true", f"SELECT * FROM (VALUES {values}) v ({columns})")
+
+    tables = Tables(spark, str(tmp_path))
+    assert pull(forms("1", "2"), tables, "registration", "cancer") is None
+    pull(forms("3", "3"), tables, "registration", "rare")
+    assert spark.read.parquet(pull(forms("2", "4"), tables, "registration", "cancer")).count() == 2
+    with pytest.raises(Exception, match="divide by zero"):
+        pull(replace(forms("5", "1 / 0"), splits=1), tables, "registration", "rare")
+    for read in (tables.read, tables.read_checked):
+        assert rows_of(read("registration")) == [(number, "007 ", "a", 1, 2) for number in (2, 3, 3, 4)]
+
+
 def test_database_extract_is_the_same_however_it_is_split(spark):
     admissions = [
         ("007", "A", "2001-01-01", 1),
@@ -74,14 +133,26 @@ def test_database_extract_is_the_same_however_it_is_split(spark):
 
 def test_a_new_extract_replaces_the_old_one_unless_it_fails(spark, tmp_path):
     first = literal_table(spark, enumerate([*TEXTS, None, "x" * 300]), "id int, programme string")
-    edition = publish_extract(first, str(tmp_path), "programme")
-    assert (Path(edition) / "by_programme=007").is_dir()
+    folder = str(tmp_path / "extract")
+    assert publish_extract(first, folder, "programme") is None
+    assert (Path(folder) / "by_programme=007").is_dir()
     failing = spark.range(2).selectExpr("id", "string(raise_error('broken')) AS programme")
     with pytest.raises(Exception, match="broken"):
-        publish_extract(failing, str(tmp_path), "programme")
-    assert rows_of(read_extract(spark, str(tmp_path))) == rows_of(first)
-    publish_extract(first.where("id = 0"), str(tmp_path), "programme")
-    assert rows_of(read_extract(spark, str(tmp_path))) == [(0, "a,b")]
+        publish_extract(failing, folder, "programme")
+    assert rows_of(read_extract(spark, folder)) == rows_of(first)
+    earlier = publish_extract(first.where("id = 0"), folder, "programme")
+    assert rows_of(spark.read.parquet(folder).select("id", "programme")) == [(0, "a,b")]
+    assert len(list(Path(folder).rglob("*.parquet"))) == 1
+    assert rows_of(read_extract(spark, earlier)) == rows_of(first)
+    publish_extract(first.limit(0), folder, "programme")
+    assert (spark.read.parquet(folder).dtypes, rows_of(read_extract(spark, folder))) == (first.dtypes, [])
+
+
+def test_an_extract_does_not_replace_somebody_elses_folder(spark, tmp_path):
+    (tmp_path / "thesis.txt").write_text("the only copy")
+    with pytest.raises(ForeignFolderError):
+        publish_extract(spark.range(1).selectExpr("id", "'a' AS programme"), str(tmp_path), "programme")
+    assert [path.name for path in tmp_path.iterdir()] == ["thesis.txt"]
 
 
 def test_scratch_data_goes_to_the_checkpoint_folder(spark):
