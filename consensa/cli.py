@@ -11,21 +11,22 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from consensa.errors import ConsensaError
-from consensa.operators.feeds import HOSPITAL_FEEDS, all_records
+from consensa.operators.feeds import HOSPITAL_FEEDS, all_records, stack
 from consensa.operators.vocabulary import standard_taxonomy
+from consensa.release import publish_release
 from consensa.report import read_report, write_report
-from consensa.scratch import materialise
 from consensa.session import build_session
-from consensa.sources.database import DatabaseQuery
+from consensa.sources.database import DatabaseQuery, pull
 from consensa.sources.delimited import read_sample_stats_tsv, read_taxonomy_csv, read_vocabulary_csv
+from consensa.sources.json_lines import read_json_records
 from consensa.sources.schemas import SCHEMAS, conform
 from consensa.sources.tables import Tables
-from consensa.store import Store, loads, quarantine
+from consensa.store import Store, loads, migration, quarantine
 from consensa.store.deliveries import backfill_deliveries
 from consensa.store.refresh import refresh_resolved
 from consensa.store.tables import ALL_TABLES, SEED_TABLES
+from consensa.store.withdrawals import withdraw
 from consensa.streaming import jobs
-from consensa.streaming.live import LIVE_TABLES
 from consensa.streaming.runner import Runner
 
 _FEEDS = {feed.table: feed for feed in HOSPITAL_FEEDS}
@@ -95,13 +96,48 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> str:
 def _load_database(spark: SparkSession, options: argparse.Namespace) -> str:
     """Merge a hospital feed that a query on a SQL database returns."""
     store = Store.open(spark, options.store)
-    rows = materialise(_queried(spark, options, options.feed), "database-feed")
+    rows = conform(_database_query(options).read(spark), options.feed)
     return _summary(loads.load_hospital_feed(store, rows, _FEEDS[options.feed], strict=not options.quarantine))
 
 
-def _import(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Copy what a query on a SQL database returns into a folder of tables, where every job can read it."""
-    _queried(spark, options, options.table).write.parquet(Tables(spark, options.tables).path(options.table))
+def _load_reports(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Add flat reports of any source in the vocabulary to stored participants, without changing those."""
+    store = Store.open(spark, options.store)
+    return _summary(loads.load_reports(store, spark.read.parquet(options.reports), strict=not options.quarantine))
+
+
+def _load_json(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Merge nested participant records that come as JSON, one object per line."""
+    store, records = Store.open(spark, options.store), read_json_records(spark, options.json)
+    return _summary(loads.load_nested_records(store, records, strict=not options.quarantine))
+
+
+def _import(spark: SparkSession, options: argparse.Namespace) -> str | None:
+    """Save what a query on a SQL database returns in a folder of tables, replacing the same source's earlier rows."""
+    earlier = pull(_database_query(options), Tables(spark, options.tables), options.table, options.source)
+    return earlier and f"the earlier rows are now at {earlier}"
+
+
+def _migrate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Create a store from an exported one under new concept keys, setting aside the rows that break a foreign key."""
+    old = Tables(spark, options.tables).read_checked
+    concepts = stack([old("concept"), old("ancestry_concept")])
+    store = migration.migrate(concepts, old, options.store, options.root, options.buckets)
+    return migration.migration_account(store.snapshot(), concepts).orderBy("table_name", "column_name", "outcome")
+
+
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Remove everybody in the table withdrawal from a store, and print the statements that erase the old files."""
+    withdrawn = withdraw(Store.open(spark, options.store), Tables(spark, options.tables).read_checked("withdrawal"))
+    return _erasure_script(f"withdrawn as of version {withdrawn.snapshot.version}", withdrawn.left_to_erase)
+
+
+def _release(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Load all feeds and records, honour withdrawals, republish the research extract and list what changed."""
+    store, tables = Store.open(spark, options.store), Tables(spark, options.tables)
+    release = publish_release(store, tables.read_checked, _taxonomy(spark, options), options.extract, options.changes)
+    counts = dict(sorted(release.changes.groupBy("change").count().collect()))
+    return _erasure_script(f"{counts}; earlier extract: {release.superseded_extract}", release.left_to_erase)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -117,8 +153,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 def _load_ancestry(spark: SparkSession, options: argparse.Namespace) -> str:
     """Replace a store's predicted ancestries with those of the laboratory's file."""
     store = Store.open(spark, options.store)
-    loaded = loads.load_ancestry(store, read_sample_stats_tsv(spark, options.tsv), strict=not options.quarantine)
-    return _summary(loaded)
+    return _summary(loads.load_ancestry(store, _samples(spark, options), strict=not options.quarantine))
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -169,7 +204,7 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fold the many small loads of a store's tables into one each."""
-    Store.open(spark, options.store).compact(*ALL_TABLES, *LIVE_TABLES)
+    Store.open(spark, options.store).compact(*ALL_TABLES)
 
 
 def _drop(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -179,16 +214,27 @@ def _drop(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write the profiling report of the five feeds and the laboratory's file."""
-    taxonomy = read_taxonomy_csv(spark, options.taxonomy_csv) if options.taxonomy_csv else standard_taxonomy(spark)
-    records = all_records(Tables(spark, options.tables).read)
-    write_report(records, taxonomy, read_sample_stats_tsv(spark, options.tsv), options.output)
+    records = all_records(Tables(spark, options.tables).read_checked)
+    write_report(records, _taxonomy(spark, options), _samples(spark, options), options.output)
     return read_report(spark, options.output)
 
 
-def _queried(spark: SparkSession, options: argparse.Namespace, table: str) -> DataFrame:
+def _taxonomy(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return read_taxonomy_csv(spark, options.taxonomy_csv) if options.taxonomy_csv else standard_taxonomy(spark)
+
+
+def _samples(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return read_sample_stats_tsv(spark, options.tsv, line_breaks_in_values=options.multi_line)
+
+
+def _database_query(options: argparse.Namespace) -> DatabaseQuery:
     settings = json.loads(options.settings.read_text(encoding="utf-8")) if options.settings else {}
-    query = DatabaseQuery(options.url, options.query, settings, options.split_column, options.splits)
-    return conform(query.read(spark), table)
+    return DatabaseQuery(options.url, options.query, settings, options.split_column, options.splits)
+
+
+def _erasure_script(outcome: str, statements: Sequence[str]) -> str:
+    todo = ["-- Replaced files still hold the withdrawn rows until these statements are run."] if statements else []
+    return "\n".join([f"-- {outcome}", *todo, *(f"{statement};" for statement in statements)])
 
 
 def _summary(loaded: loads.Loaded) -> str:
@@ -205,6 +251,10 @@ def _parser() -> argparse.ArgumentParser:
         "target": "the store to write to, or a folder for the jobs observations and registrations",
         "checkpoint": "a durable, shared folder that only this stream uses",
         "output": "a folder that does not exist yet",
+        "reports": "Parquet files of participant_id, ethnicity_code, source and source_date",
+        "json": "a file, or a folder of files, with one record per line",
+        "extract": "the folder of the research extract, which is replaced",
+        "changes": "the folder of the list of changes, which is replaced",
     }
     parser = argparse.ArgumentParser(prog="consensa", description="Load, reconcile and profile ethnicity records.")
     parser.add_argument("--show", type=int, default=50, help="how many rows of a result to print")
@@ -218,8 +268,9 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     create = verb("create", _create, "store")
-    create.add_argument("--root", help="the folder in which the store makes its own (default: Spark's warehouse)")
-    create.add_argument("--buckets", type=int, help="buckets per table (default: spark.sql.shuffle.partitions)")
+    for command in (create, verb("migrate", _migrate, "tables", "store")):
+        command.add_argument("--root", help="the folder in which the store makes its own (default: Spark's warehouse)")
+        command.add_argument("--buckets", type=int, help="buckets per table (default: spark.sql.shuffle.partitions)")
     seed = create.add_mutually_exclusive_group()
     seed.add_argument("--vocabulary-csv", help="a CSV file of concept_code, codesystem and description")
     seed.add_argument("--vocabulary-from", metavar="TABLES", help="a folder of tables whose concept table to copy")
@@ -229,11 +280,14 @@ def _parser() -> argparse.ArgumentParser:
     database = verb("load-database", _load_database, "store", "url", "query")
     importer = verb("import", _import, "url", "query", "tables")
     importer.add_argument("table", choices=list(SCHEMAS))
+    importer.add_argument("--source", help="a name for these rows, if several queries add up to one table")
     for command in (database, importer):
         command.add_argument("--settings", type=Path, help="a JSON file of JDBC options, such as user and password")
         command.add_argument("--split-column", help="a numeric or date column by which tasks share the read")
         command.add_argument("--splits", type=int, default=8, help="how many tasks share the read")
-    for command in (load, database, verb("load-ancestry", _load_ancestry, "store", "tsv")):
+    ancestry = verb("load-ancestry", _load_ancestry, "store", "tsv")
+    flat = verb("load-reports", _load_reports, "store", "reports")
+    for command in (load, database, ancestry, flat, verb("load-json", _load_json, "store", "json")):
         command.add_argument("--quarantine", action="store_true", help="set bad rows aside and load the others")
     for command in (database, verb("backfill", _backfill, "store", "tables"), verb("repair", _repair, "store")):
         command.add_argument("--feed", default="apc", choices=list(_FEEDS))
@@ -250,5 +304,9 @@ def _parser() -> argparse.ArgumentParser:
     verb("compact", _compact, "store")
     verb("drop", _drop, "store")
     report = verb("report", _report, "tables", "tsv", "output")
-    report.add_argument("--taxonomy-csv", help="labels and super-categories (default: the standard ones)")
+    verb("withdraw", _withdraw, "store", "tables")
+    for command in (report, verb("release", _release, "store", "tables", "extract", "changes")):
+        command.add_argument("--taxonomy-csv", help="labels and super-categories (default: the standard ones)")
+    for command in (report, ancestry):
+        command.add_argument("--multi-line", action="store_true", help="allow line breaks in values; one task per file")
     return parser

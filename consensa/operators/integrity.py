@@ -11,9 +11,6 @@ from consensa.operators.feeds import TableReader, stack
 from consensa.operators.screening import screen_entries, screen_participants
 from consensa.operators.vocabulary import NATURAL_KEY, Vocabulary
 
-# A vocabulary lists codes, not data. This bound is what lets a store broadcast its own.
-MAX_CONCEPTS = 100_000
-
 
 class ForeignKey(NamedTuple):
     """``table.column`` must be null or equal to some ``parent_table.parent_column``."""
@@ -99,15 +96,13 @@ def nulls_in_nested_records(records: DataFrame, vocabulary: Vocabulary) -> DataF
 
 
 def require_sound_vocabulary(concepts: DataFrame) -> None:
-    """Fail if a uid, or a pair of code and code system, is incomplete or repeats, or if there are too many concepts."""
+    """Fail if a uid, or a pair of code and code system, is incomplete or repeats."""
     both_keys = F.array(F.array(*NATURAL_KEY), F.array("uid"))
     keys = concepts.select(F.explode(both_keys).alias("key")).groupBy("key").count()
     is_faulty = (F.col("count") > 1) | F.exists("key", lambda part: part.isNull())
-    n_keys, example = keys.agg(F.count("*"), F.max_by("key", F.when(is_faulty, F.size("key")))).first()
+    example = keys.agg(F.max_by("key", F.when(is_faulty, F.size("key")))).first()[0]
     if example:
         raise VocabularyError(f"the concept key {example} is incomplete or would be held twice")
-    if n_keys > 2 * MAX_CONCEPTS:
-        raise VocabularyError(f"a vocabulary may hold at most {MAX_CONCEPTS} concepts")
 
 
 def concept_usage(concepts: DataFrame, participants: DataFrame, reports: DataFrame) -> DataFrame:

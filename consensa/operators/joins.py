@@ -1,14 +1,18 @@
 """Joins that stay balanced when one key, or null, holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from consensa.functions.lists import sql_literal
 from consensa.operators.sketches import frequent_values
 from consensa.scratch import materialise
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+# A filter lists this many values at most, and only a table of this size is looked at for so few.
+_MOST_LISTED = 1000
+_LISTED_BYTES = 32 * 1024
 
 # A key is heavy when it holds this share of the rows, so there are at most 1,000 of them, and enough rows to matter.
 HEAVY_SHARE = 0.001
@@ -22,9 +26,36 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark ``frame`` for broadcast if it is known to be under the limit; otherwise joins with it shuffle."""
-    return F.broadcast(frame) if estimated_bytes(frame) <= limit_bytes else frame
+def is_small(frame: DataFrame) -> bool:
+    """Whether ``frame`` is known to be under the limit for broadcasts."""
+    return estimated_bytes(frame) <= BROADCAST_LIMIT_BYTES
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Mark ``frame`` for broadcast if it ``is_small``; otherwise joins with it shuffle."""
+    return F.broadcast(frame) if is_small(frame) else frame
+
+
+def prefilter(values: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
+    """A way to spare a join those rows whose column holds none of ``values``, one column of text, without a shuffle.
+
+    A few values become a filter that lets Parquet skip the pages of a sorted table, more are broadcast, and too many
+    for that let every row through. Rows that hold one of the values always pass.
+    """
+    few = values.distinct().take(_MOST_LISTED + 1) if estimated_bytes(values) <= _LISTED_BYTES else None
+    if few is not None and len(few) <= _MOST_LISTED:
+        listed = ", ".join(sql_literal(value) for (value,) in few if value is not None)
+        return lambda rows, column: rows.where(f"{column} IN ({listed})" if listed else "false")
+    if is_small(values):
+        return lambda rows, column: rows.join(F.broadcast(values.toDF(column).distinct()), column, "left_semi")
+    return lambda rows, column: rows
+
+
+def without_listed(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``column`` is null or holds none of ``values``, a table of one column without repeats."""
+    if is_small(values):
+        return rows.join(F.broadcast(values.toDF(column)), column, "left_anti").select(*rows.columns)
+    return spread_join(rows, values.toDF(column), column, "left_anti").select(*rows.columns)
 
 
 def heavy_keys(rows: DataFrame, *columns: str) -> dict[str, list]:

@@ -13,9 +13,9 @@ from consensa.codes import NOT_KNOWN_CODE, OTHER_CODE, USABLE_CODES
 from consensa.functions.lists import array_of, place_in
 
 # Candidate numbers of rows that cannot vote: they rank below every real candidate, the catch-all above the rest.
-_OTHER, _SILENT = -1, -2
+OTHER, SILENT = -1, -2
 # More days than lie between any two SQL dates.
-_CALENDAR_DAYS = date.max.toordinal()
+CALENDAR_DAYS = date.max.toordinal()
 
 
 @dataclass(frozen=True)
@@ -102,18 +102,18 @@ class Policy:
     def candidate(self) -> Column:
         """A row's candidate as a number from 0, where the higher one wins a tie; negative if the row cannot vote."""
         number = self.n_candidates - (self.source_rank() - 1) * len(self.values) - self.value_rank()
-        return F.coalesce(number, F.when(self.is_other(), _OTHER).otherwise(_SILENT))
+        return F.coalesce(number, F.when(self.is_other(), OTHER).otherwise(SILENT))
 
     def strength(self, candidate: Column, n_reports: Column, last_date: Column) -> Column:
         """Count, date and candidate as the digits of one number. A participant's largest one decides their value."""
-        evidence = n_reports.cast("long") * _CALENDAR_DAYS + F.unix_date(last_date)
+        evidence = n_reports.cast("long") * CALENDAR_DAYS + F.unix_date(last_date)
         return F.when(candidate >= 0, evidence * self.n_candidates + candidate).otherwise(candidate)
 
     def value_of(self, strength: Column) -> Column:
         """The value that a participant's largest ``strength`` resolves to, fallbacks included."""
         by_candidate = array_of([value for _, value in product(self.sources, self.values)][::-1])
         winner = F.when(strength >= 0, by_candidate[(strength % self.n_candidates).cast("int")])
-        return F.coalesce(winner, F.when(strength == _OTHER, F.lit(self.other)), F.lit(self.unknown))
+        return F.coalesce(winner, F.when(strength == OTHER, F.lit(self.other)), F.lit(self.unknown))
 
 
 # The store's rule: admissions outrank enrolment forms, and no other source votes.

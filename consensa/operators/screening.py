@@ -76,32 +76,45 @@ def screen_participants(records: DataFrame, vocabulary: Vocabulary) -> DataFrame
     return encoded.withColumn("fault", fault)
 
 
-def screen_entries(records: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """One row per list entry of nested records, numbered as ``entry_no`` from 1, with its keys, date and ``fault``."""
-    entries = records.select("record_seq", "id", F.posexplode("reported_ethnicities").alias("place", "entry")).select(
+def list_entries(records: DataFrame) -> DataFrame:
+    """One flat report per list entry of nested records, with its ``record_seq`` and its ``entry_no`` from 1."""
+    return records.select("record_seq", "id", F.posexplode("reported_ethnicities").alias("place", "entry")).select(
         "record_seq",
         (F.col("place") + 1).alias("entry_no"),
         F.col("id").alias("participant_id"),
         "entry.ethnicity_code",
         "entry.source",
-        F.col("entry.source_date").cast("string").alias("date_text"),
+        "entry.source_date",
     )
-    entries = vocabulary.encode(entries, "ethnicity_code", ETHNICITY_SYSTEM, "ethnicity_cid")
-    entries = vocabulary.encode(entries, "source", SOURCE_SYSTEM, "source_cid")
+
+
+def screen_reports(reports: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Flat reports with both keys, their ``source_date`` read from its ``date_text``, and the ``fault`` of these."""
+    encoded = vocabulary.encode(reports, "ethnicity_code", ETHNICITY_SYSTEM, "ethnicity_cid")
+    encoded = vocabulary.encode(encoded, "source", SOURCE_SYSTEM, "source_cid")
+    date_text = F.col("source_date").cast("string")
     fault = _first_null(ethnicity_cid="unknown_code", source_cid="unknown_source", source_date="bad_date")
-    return entries.withColumn("source_date", leading_date(F.col("date_text"))).withColumn("fault", fault)
+    dated = encoded.withColumn("date_text", date_text).withColumn("source_date", leading_date(F.col("date_text")))
+    return dated.withColumn("fault", fault)
+
+
+def screen_entries(records: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``screen_reports`` of the ``list_entries`` of nested records."""
+    return screen_reports(list_entries(records), vocabulary)
 
 
 def screen_nested(records: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``screen_participants``, in which a record also takes the fault of its first bad entry."""
+    # Wrapped in a struct, a missing sequence number joins like any other.
     entry_faults = (
         screen_entries(records, vocabulary)
         .where(F.col("fault").isNotNull())
-        .groupBy("record_seq", F.col("participant_id").alias("id"))
+        .groupBy(F.struct("record_seq", F.col("participant_id").alias("id")).alias("of_record"))
         .agg(F.min_by("fault", "entry_no").alias("entry_fault"))
     )
-    screened = screen_participants(records, vocabulary).join(entry_faults, ["record_seq", "id"], "left")
-    return screened.withColumn("fault", F.coalesce("fault", "entry_fault")).drop("entry_fault")
+    own = screen_participants(records, vocabulary).withColumn("of_record", F.struct("record_seq", "id"))
+    screened = own.join(entry_faults, "of_record", "left")
+    return screened.withColumn("fault", F.coalesce("fault", "entry_fault")).drop("of_record", "entry_fault")
 
 
 def sound(screened: DataFrame) -> DataFrame:

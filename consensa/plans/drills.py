@@ -1,5 +1,6 @@
 """Drills that prove, on a private copy of the store, that a cluster's catalog and storage keep loads whole."""
 
+import logging
 import threading
 from collections.abc import Callable
 from contextlib import suppress
@@ -9,15 +10,12 @@ from pyspark.sql import functions as F
 
 from consensa.concurrency import run_together
 from consensa.errors import ConsensaError
-from consensa.operators.feeds import ADMISSIONS, stack
-from consensa.operators.screening import screen_entries, screen_nested, sound
-from consensa.plans.inputs import Inputs, dropping
+from consensa.plans.inputs import Inputs, lasting
 from consensa.scratch import materialise, path_exists
 from consensa.store import Store, accounts, loads
-from consensa.store.database import Snapshot, Table
 from consensa.store.tables import CORE_OBJECTS, PARTICIPANTS, REPORTS
 
-_WATCHED = (PARTICIPANTS, REPORTS)
+LOG = logging.getLogger(__name__)
 
 
 class _Stopped(Exception):
@@ -35,52 +33,44 @@ def apc_load_restart(spark: SparkSession, folder: str) -> DataFrame:
             raise _Stopped
 
     inputs = Inputs(spark, folder)
-    with dropping(inputs.copy_store("apc")) as store:
-        with suppress(_Stopped):
-            loads.load_hospital_feed(store, inputs.read("apc"), progress=stop_after_participants)
-        visible = _fingerprint(lambda table: spark.table(f"{store.name}.{table.name}"))
-        if visible != _fingerprint(lambda table: inputs.read(table.name)):
-            raise ConsensaError("a load that was stopped half-way changed what readers see")
-        loaded = loads.load_hospital_feed(store, inputs.read("apc"))
-        return materialise(accounts.participants_with_counts(loaded.snapshot), "participants")
-
-
-def concurrent_loads(spark: SparkSession, folder: str) -> DataFrame:
-    """Load admissions and nested records into one store at the same time, while a reader keeps querying it.
-
-    One row per table gives its rows before and after, and three counts that must be zero: ``n_lost``, keys that were
-    stored or accepted and are missing; ``n_doubled``, keys that gained a second row; and ``n_torn_reads``, readings of
-    the two tables that match no committed version.
+    store = lasting(inputs.copy_store("apc"))
+    before = store.snapshot()
+    with suppress(_Stopped):
+        loads.load_hospital_feed(store, inputs.read("apc"), progress=stop_after_participants)
+    if Store.open(spark, store.name).snapshot().loads != before.loads:
+        raise ConsensaError("a load that was stopped half-way changed what readers see")
+    return accounts.participants_with_counts(loads.load_hospital_feed(store, inputs.read("apc")).snapshot)
+
+
+def concurrent_loads(spark: SparkSession, folder: str, reader: Callable[[Store], None] | None = None) -> DataFrame:
+    """Load admissions and nested records into one store at the same time, while a ``reader`` keeps querying it.
+
+    Returns every stored report and whether either load added it, which is what the two loads give in turn. By default
+    the reader logs the store's totals.
     """
-    inputs = Inputs(spark, folder)
-    admissions, records = inputs.read("apc"), inputs.read("participant_record")
-    finished = threading.Event()
+    inputs, finished = Inputs(spark, folder), threading.Event()
+    store = lasting(inputs.copy_store("apc", "participant_record"))
 
-    def write(store: Store) -> list[Snapshot]:
+    def write() -> None:
         try:
-            return run_together(
+            run_together(
                 spark,
-                lambda: loads.load_hospital_feed(store, admissions).snapshot,
-                lambda: loads.load_nested_records(store, records).snapshot,
+                lambda: loads.load_hospital_feed(store, inputs.read("apc")),
+                lambda: loads.load_nested_records(store, inputs.read("participant_record")),
             )
         finally:
             finished.set()
 
-    def read(store: Store) -> list[frozenset]:
-        readings = [_fingerprint(store.snapshot().read)]
+    def read() -> None:
         # The pauses double, so that a long load is not slowed by endless scans.
-        while not finished.wait(0.25 * 2 ** len(readings)):
-            readings.append(_fingerprint(store.snapshot().read))
-        return readings
+        pause = 0.25
+        while not finished.wait(pause):
+            (reader or _log_totals)(store)
+            pause *= 2
 
-    with dropping(inputs.copy_store("apc", "participant_record")) as store:
-        before = store.snapshot()
-        commits, readings = run_together(spark, lambda: write(store), lambda: read(store))
-        committed = [_fingerprint(snapshot.read) for snapshot in (before, *commits)]
-        n_torn_reads = F.lit(sum(reading not in committed for reading in readings)).cast("long")
-        accepted, after = _accepted_rows(store, admissions, records), store.snapshot()
-        audits = stack(_audit(table, before.read(table), accepted[table.name], after.read(table)) for table in _WATCHED)
-        return materialise(audits.withColumn("n_torn_reads", n_torn_reads), "drill")
+    seeded = store.snapshot().version
+    run_together(spark, write, read)
+    return store.snapshot().read_marked(REPORTS, since=seeded)
 
 
 def store_drop(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,32 +85,5 @@ def store_drop(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _fingerprint(read: Callable[[Table], DataFrame]) -> frozenset:
-    """Row count and checksum of both watched tables, taken in one query."""
-    sums = [
-        read(table).agg(F.lit(table.name), F.count("*"), F.bit_xor(F.xxhash64(*table.columns))).toDF("of", "n", "sum")
-        for table in _WATCHED
-    ]
-    return frozenset(map(tuple, stack(sums).collect()))
-
-
-def _accepted_rows(store: Store, admissions: DataFrame, records: DataFrame) -> dict[str, DataFrame]:
-    target = loads.FeedTarget.of(store, [ADMISSIONS.source])
-    admitted = sound(target.screen(admissions, ADMISSIONS))
-    submitted = sound(screen_nested(records, target.vocabulary))
-    return {
-        PARTICIPANTS.name: stack([admitted.withColumnRenamed("participant_id", "id"), submitted]),
-        REPORTS.name: stack([admitted, screen_entries(submitted, target.vocabulary)]),
-    }
-
-
-def _audit(table: Table, before: DataFrame, accepted: DataFrame, after: DataFrame) -> DataFrame:
-    stages = {"before": before, "accepted": accepted, "after": after}
-    keys = stack(rows.select(*table.key, F.lit(stage).alias("stage")) for stage, rows in stages.items())
-    copies = keys.groupBy(*table.key).agg(*[F.count_if(F.col("stage") == stage).alias(stage) for stage in stages])
-    return copies.agg(
-        F.lit(table.name).alias("table_name"),
-        *[F.coalesce(F.sum(stage), F.lit(0)).alias(f"n_{stage}") for stage in ("before", "after")],
-        F.count_if(F.col("after") == 0).alias("n_lost"),
-        F.count_if(F.col("after") > F.greatest("before", F.lit(1))).alias("n_doubled"),
-    )
+def _log_totals(store: Store) -> None:
+    LOG.info("%s holds %s", store.name, accounts.totals(store.snapshot()).first().asDict())

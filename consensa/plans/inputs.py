@@ -1,5 +1,6 @@
 """The inputs that the ready-made jobs share."""
 
+import atexit
 import math
 import uuid
 from collections.abc import Iterator
@@ -7,7 +8,7 @@ from contextlib import contextmanager
 from functools import cached_property
 from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from consensa.operators import feeds
 from consensa.operators.joins import estimated_bytes
@@ -25,6 +26,8 @@ _SMALLEST_BUCKET_BYTES = 512 * 1024
 _LARGEST_BUCKET_BYTES = 64 * 1024 * 1024
 _MOST_BUCKETS = 100_000
 
+_lasting: list[Database] = []
+
 
 class Inputs(Tables):
     """A folder of tables, with the views of them that many jobs start from."""
@@ -67,15 +70,36 @@ class Inputs(Tables):
         per_core = min(math.ceil(size / _SMALLEST_BUCKET_BYTES), self.spark.sparkContext.defaultParallelism)
         return min(max(1, per_core, math.ceil(size / _LARGEST_BUCKET_BYTES)), _MOST_BUCKETS)
 
-    def copy_store(self, *incoming: str, participants: bool = True, reports: bool = True) -> Store:
+    def whole_vocabulary(self) -> DataFrame:
+        """The concepts of a store that also holds predicted ancestries."""
+        return feeds.stack([self.read("concept"), self.read("ancestry_concept")])
+
+    def copy_store(
+        self, *incoming: str, participants: bool = True, reports: bool = True, ancestry: bool = False
+    ) -> Store:
         """A new store in the scratch folder that starts as a copy of this one, sized for the ``incoming`` tables."""
         wanted = {"concepts": True, "participants": participants, "reports": reports}
         copied = {role: table.name for role, table in SEED_TABLES.items() if wanted[role]}
         buckets = self.partitions_for(*incoming, *copied.values())
         seed = {role: self.read(name) for role, name in copied.items()}
+        if ancestry:
+            seed |= {"concepts": self.whole_vocabulary(), "ancestry": self.read("predicted_ancestry")}
         return Store.create(self.spark, scratch_name(), new_folder(self.spark, "store"), buckets, **seed)
 
 
+def lasting(database: AnyDatabase) -> AnyDatabase:
+    """Keep a scratch database until ``drop_lasting``, so that results can be read from it without being copied."""
+    _lasting.append(database)
+    return database
+
+
+@atexit.register
+def drop_lasting() -> None:
+    """Drop the ``lasting`` databases. This happens at exit; with a metastore, call it before stopping a session."""
+    while _lasting and SparkSession.getActiveSession():
+        _lasting.pop().drop()
+
+
 @contextmanager
 def dropping(database: AnyDatabase) -> Iterator[AnyDatabase]:
     """Drop a scratch database after the block. Results that have to outlive it must be materialised."""

@@ -6,82 +6,103 @@ Bad rows are quarantined, unless ``strict`` makes one of them refuse the whole l
 from pyspark.sql import DataFrame, SparkSession
 
 from consensa import cli
-from consensa.operators import feeds
-from consensa.plans.inputs import Inputs, dropping, scratch_name
+from consensa.operators.screening import list_entries
+from consensa.plans.inputs import Inputs, lasting, scratch_name
 from consensa.scratch import materialise, new_folder
-from consensa.store import accounts, loads, quarantine
+from consensa.store import accounts, loads, migration, quarantine
 from consensa.store.deliveries import backfill_deliveries
 from consensa.store.refresh import refresh_resolved
 from consensa.store.tables import REPORTS
+from consensa.store.withdrawals import withdraw
 
 
 def apc_load(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Merge the admissions, setting bad rows aside; return every stored report, and whether this load added it."""
     inputs = Inputs(spark, folder)
-    with dropping(inputs.copy_store("apc")) as store:
-        loaded = loads.load_hospital_feed(store, inputs.read("apc"), strict=strict)
-        return materialise(loaded.snapshot.read_marked(REPORTS), "reports")
+    store = lasting(inputs.copy_store("apc"))
+    return loads.load_hospital_feed(store, inputs.read("apc"), strict=strict).snapshot.read_marked(REPORTS)
 
 
 def nested_record_load(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Merge the nested records, setting bad ones aside; return every stored report, and whether this load added it."""
     inputs = Inputs(spark, folder)
-    with dropping(inputs.copy_store("participant_record")) as store:
-        loaded = loads.load_nested_records(store, inputs.read("participant_record"), strict=strict)
-        return materialise(loaded.snapshot.read_marked(REPORTS), "reports")
+    store = lasting(inputs.copy_store("participant_record"))
+    loaded = loads.load_nested_records(store, inputs.read("participant_record"), strict=strict)
+    return loaded.snapshot.read_marked(REPORTS)
+
+
+def report_only_load(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Add each list entry of the records as a report of a stored participant, leaving the participants as they are.
+
+    Returns every stored report, whether this load added it, and its participant's values.
+    """
+    inputs = Inputs(spark, folder)
+    store = lasting(inputs.copy_store("participant_record"))
+    loaded = loads.load_reports(store, list_entries(inputs.read("participant_record")), strict=strict)
+    return accounts.reports_with_participants(loaded.snapshot)
 
 
 def participant_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the records' group, flag and programme; return every stored participant, and what happened to them."""
     inputs = Inputs(spark, folder)
-    records = inputs.read("participant_record")
-    with dropping(inputs.copy_store("participant_record", reports=False)) as store:
-        loaded = loads.upsert_participants(store, records)
-        return materialise(accounts.participant_outcomes(loaded.snapshot, records), "participants")
+    store, records = lasting(inputs.copy_store("participant_record", reports=False)), inputs.read("participant_record")
+    return accounts.participant_outcomes(loads.upsert_participants(store, records).snapshot, records)
 
 
 def all_feeds_load(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all five feeds in one commit, and account for each source: offered, set aside, added and now stored."""
     inputs = Inputs(spark, folder)
-    # A load reads its input twice. Rescanning the hospital feeds is cheap; the registry joins are not.
-    registrations = materialise(feeds.registration_records(feeds.Registry.read(inputs.read)), "registrations")
-    records = feeds.stack([feeds.hospital_records(inputs.visits()), registrations])
-    with dropping(inputs.copy_store("apc", "op", "ae")) as store:
-        return materialise(accounts.by_source(loads.load_records(store, records)), "account")
+    return accounts.by_source(loads.load_records(lasting(inputs.copy_store("apc", "op", "ae")), inputs.records()))
 
 
 def apc_delivery_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Catch the store up on all admission deliveries, refusing any with a bad row; return each delivery's outcome."""
     inputs = Inputs(spark, folder)
-    with dropping(inputs.copy_store("apc")) as store:
-        return materialise(backfill_deliveries(store, inputs.read("apc")), "deliveries")
+    return backfill_deliveries(lasting(inputs.copy_store("apc")), inputs.read("apc"))
 
 
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     """What the admissions and the nested records leave in quarantine, by feed and reason, for the senders to mend."""
     inputs = Inputs(spark, folder)
-    with dropping(inputs.copy_store("apc", "participant_record", participants=False, reports=False)) as store:
-        loads.load_hospital_feed(store, inputs.read("apc"))
-        loaded = loads.load_nested_records(store, inputs.read("participant_record"))
-        return materialise(quarantine.summarise(loaded.snapshot), "quarantine")
+    store = lasting(inputs.copy_store("apc", "participant_record", participants=False, reports=False))
+    loads.load_hospital_feed(store, inputs.read("apc"))
+    return quarantine.summarise(loads.load_nested_records(store, inputs.read("participant_record")).snapshot)
 
 
 def quarantine_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the admissions, then the quarantined ones with their codes tidied; return the reports that this rescues."""
     inputs = Inputs(spark, folder)
-    with dropping(inputs.copy_store("apc")) as store:
-        loads.load_hospital_feed(store, inputs.read("apc"))
-        reports = quarantine.load_repaired(store).snapshot.read_marked(REPORTS)
-        return materialise(reports.where("is_new").drop("is_new"), "reports")
+    store = lasting(inputs.copy_store("apc"))
+    loads.load_hospital_feed(store, inputs.read("apc"))
+    return quarantine.load_repaired(store).snapshot.read_marked(REPORTS).where("is_new").drop("is_new")
 
 
 def best_ethnicity_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Save the resolved codes, merge the admissions, refresh the saved codes, and return those added or changed."""
     inputs = Inputs(spark, folder)
-    with dropping(inputs.copy_store("apc", participants=False)) as store:
-        refresh_resolved(store)
-        loads.load_hospital_feed(store, inputs.read("apc"))
-        return materialise(refresh_resolved(store), "changed-codes")
+    store = lasting(inputs.copy_store("apc", participants=False))
+    refresh_resolved(store)
+    loads.load_hospital_feed(store, inputs.read("apc"))
+    return refresh_resolved(store)
+
+
+def participant_withdrawal(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the admissions and the records, then remove everybody who has asked to leave, and account for every id."""
+    inputs = Inputs(spark, folder)
+    store, requests = lasting(inputs.copy_store("apc", "participant_record", ancestry=True)), inputs.read("withdrawal")
+    loads.load_hospital_feed(store, inputs.read("apc"))
+    loaded = loads.load_nested_records(store, inputs.read("participant_record"))
+    # The withdrawal erases the files that these counts come from.
+    before = materialise(accounts.holdings(loaded.snapshot), "holdings")
+    return accounts.withdrawal_outcomes(before, requests, withdraw(store, requests).snapshot, store.resolved())
+
+
+def store_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """Move the store into a new one with other concept keys; count what moved and what broke a key, per concept."""
+    inputs = Inputs(spark, folder)
+    concepts, buckets = inputs.whole_vocabulary(), inputs.partitions_for("participant", REPORTS.name)
+    store = lasting(migration.migrate(concepts, inputs.read, scratch_name(), new_folder(spark, "store"), buckets))
+    return migration.migration_account(store.snapshot(), concepts)
 
 
 def create_load_resolve(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

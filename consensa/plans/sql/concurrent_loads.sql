@@ -1,8 +1,3 @@
--- uses: apc_load, apc_load_restart, nested_record_load, stream_nested_record_load
-SELECT *, 0::BIGINT AS n_lost, 0::BIGINT AS n_doubled, 0::BIGINT AS n_torn_reads
-FROM (SELECT 'participant' AS table_name, (SELECT count(*) FROM participant) AS n_before, count(*) AS n_after
-      FROM (SELECT id FROM apc_load_restart UNION SELECT id FROM stream_nested_record_load)
-      UNION ALL
-      SELECT 'reported_ethnicity', (SELECT count(*) FROM reported_ethnicity), count(*)
-      FROM (FROM apc_load WHERE NOT is_new
-            UNION ALL (FROM apc_load WHERE is_new UNION FROM nested_record_load WHERE is_new)))
+-- uses: apc_load, nested_record_load
+FROM apc_load WHERE NOT is_new
+UNION ALL (FROM apc_load WHERE is_new UNION FROM nested_record_load WHERE is_new)

@@ -4,18 +4,17 @@ To stop and resume one, start it from ``consensa.streaming.jobs``, or with the `
 is kept.
 """
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from consensa.plans.inputs import Inputs, dropping, scratch_name
-from consensa.scratch import materialise, new_folder
+from consensa.plans.inputs import Inputs, lasting, scratch_name
+from consensa.scratch import new_folder
 from consensa.store import accounts
 from consensa.store.database import Database, Table
-from consensa.store.tables import REPORTS
-from consensa.streaming import jobs, live
+from consensa.store.tables import CONFLICT_ALERTS, CURRENT_CODES, MONTHLY_COUNTS, REPORTS
+from consensa.streaming import jobs
 from consensa.streaming.runner import Runner
 
 # The state of the monthly counts grows with the calendar only.
@@ -25,36 +24,36 @@ _MOST_COUNT_PARTITIONS = 64
 def stream_apc_load(spark: SparkSession, folder: str) -> DataFrame:
     """Merge admissions into a copy of the store as they arrive, and return every stored report."""
     inputs = Inputs(spark, folder)
-    with dropping(inputs.copy_store("apc")) as store:
-        jobs.load_hospital_feed(inputs, store, _runner(spark)).awaitTermination()
-        return materialise(store.snapshot().read(REPORTS), "reports")
+    store = lasting(inputs.copy_store("apc"))
+    jobs.load_hospital_feed(inputs, store, _runner(spark)).awaitTermination()
+    return store.snapshot().read(REPORTS)
 
 
 def stream_nested_record_load(spark: SparkSession, folder: str) -> DataFrame:
     """Apply nested records to a copy of the store as they arrive, and return every participant with a report count."""
     inputs = Inputs(spark, folder)
-    with dropping(inputs.copy_store("participant_record")) as store:
-        jobs.load_nested_records(inputs, store, _runner(spark)).awaitTermination()
-        return materialise(accounts.participants_with_counts(store.snapshot()), "participants")
+    store = lasting(inputs.copy_store("participant_record"))
+    jobs.load_nested_records(inputs, store, _runner(spark)).awaitTermination()
+    return accounts.participants_with_counts(store.snapshot())
 
 
 def stream_best_ethnicity(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each participant's resolved code current while reports arrive in any order."""
     inputs = Inputs(spark, folder)
-    return _kept_current(inputs, jobs.keep_current_codes, live.CURRENT_CODES, inputs.partitions_for(REPORTS.name))
+    return _kept_current(inputs, jobs.keep_current_codes, CURRENT_CODES, inputs.partitions_for(REPORTS.name))
 
 
 def stream_monthly_code_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Keep monthly counts of hospital records by super-category current over the three feeds, late rows included."""
     inputs = Inputs(spark, folder)
     partitions = min(inputs.partitions_for("ae"), _MOST_COUNT_PARTITIONS)
-    return _kept_current(inputs, jobs.keep_monthly_counts, live.MONTHLY_COUNTS, partitions)
+    return _kept_current(inputs, jobs.keep_monthly_counts, MONTHLY_COUNTS, partitions)
 
 
 def stream_conflict_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Flag each participant as soon as the hospital feeds hold two different usable codes for them."""
     inputs = Inputs(spark, folder)
-    return _kept_current(inputs, jobs.keep_conflict_alerts, live.CONFLICT_ALERTS, inputs.partitions_for("apc"))
+    return _kept_current(inputs, jobs.keep_conflict_alerts, CONFLICT_ALERTS, inputs.partitions_for("apc"))
 
 
 def stream_distinct_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,12 +63,10 @@ def stream_distinct_observations(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema("participant_id string, ethnicity_code string, source_date date").parquet(output)
 
 
-def stream_registration_records(spark: SparkSession, folder: str) -> DataFrame:
+def stream_registration_records(spark: SparkSession, folder: str, salts: int = jobs.LINK_SALTS) -> DataFrame:
     """Write each dated registration once its last piece has arrived; the four streams may come in any order."""
     inputs, output = Inputs(spark, folder), new_folder(spark, "registrations")
     partitions = inputs.partitions_for("registration", "event_detail")
-    # Even a link with a third of the forms needs no more than a third of the partitions.
-    salts = min(math.ceil(partitions / 3), jobs.LINK_SALTS)
     jobs.append_registrations(inputs, output, _runner(spark, partitions), salts).awaitTermination()
     columns = "participant_id string, ethnicity_id string, source_date date, source string"
     return spark.read.schema(columns).parquet(output)
@@ -83,6 +80,6 @@ def _kept_current(
     inputs: Inputs, start: Callable[[Inputs, Database, Runner], StreamingQuery], table: Table, partitions: int
 ) -> DataFrame:
     spark = inputs.spark
-    with dropping(Database.create(spark, scratch_name(), new_folder(spark, "live"), partitions)) as database:
-        start(inputs, database, _runner(spark, partitions)).awaitTermination()
-        return materialise(database.snapshot().read(table), table.name)
+    database = lasting(Database.create(spark, scratch_name(), new_folder(spark, "live"), partitions))
+    start(inputs, database, _runner(spark, partitions)).awaitTermination()
+    return database.snapshot().read(table)

@@ -10,7 +10,7 @@ from consensa.operators.vocabulary import Vocabulary
 from consensa.sources.tables import literal_table
 from consensa.store.database import Snapshot
 from consensa.store.loads import Loaded
-from consensa.store.tables import ANCESTRY, CONCEPTS, PARTICIPANTS, REPORTS
+from consensa.store.tables import ANCESTRY, CONCEPTS, PARTICIPANTS, QUARANTINE, REPORTS
 
 
 def participants_with_counts(after: Snapshot) -> DataFrame:
@@ -19,6 +19,17 @@ def participants_with_counts(after: Snapshot) -> DataFrame:
     return after.read(PARTICIPANTS).join(counts, "id", "left").fillna(0, ["n_reports"])
 
 
+def reports_with_participants(after: Snapshot) -> DataFrame:
+    """Every stored report, whether it ``is_new``, and its participant's values if they are stored."""
+    participants = after.read(PARTICIPANTS).withColumnRenamed("id", "participant_id")
+    return after.read_marked(REPORTS).join(participants, "participant_id", "left")
+
+
+def participants_with_reports(after: Snapshot) -> DataFrame:
+    """Every stored participant beside each of their reports, or once with nulls if they have none."""
+    return after.read(PARTICIPANTS).join(after.read(REPORTS).withColumnRenamed("participant_id", "id"), "id", "left")
+
+
 def participant_outcomes(after: Snapshot, records: DataFrame) -> DataFrame:
     """Every stored participant after ``upsert_participants`` of ``records``, with an ``outcome``.
 
@@ -73,3 +84,40 @@ def stored_ancestry(after: Snapshot) -> DataFrame:
     """Every stored proportion, with the name of its ``ancestry`` in place of the key."""
     values = Vocabulary(after.read(CONCEPTS)).decode(after.read(ANCESTRY), "ancestry_cid", "ancestry")
     return values.select("participant_id", "ancestry", F.col("prop").cast("double"))
+
+
+def holdings(snapshot: Snapshot) -> DataFrame:
+    """Per ``participant_id``, null included: its participant rows, reports, ancestry rows and quarantined copies."""
+    one = F.lit(1)
+    counted = [
+        snapshot.read(PARTICIPANTS).select(F.col("id").alias("participant_id"), one.alias("n_participants")),
+        snapshot.read(REPORTS).select("participant_id", one.alias("n_reports")),
+        snapshot.read(ANCESTRY).select("participant_id", one.alias("n_ancestry")),
+        snapshot.read(QUARANTINE).select("participant_id", F.col("n_copies").alias("n_quarantined")),
+    ]
+    return _summed_by_participant(stack(counted))
+
+
+def withdrawal_outcomes(before: DataFrame, requests: DataFrame, after: Snapshot, resolved: DataFrame) -> DataFrame:
+    """Every id that had ``holdings`` before or was requested: its ``outcome``, the rows removed, and what remains."""
+    n_rows = F.expr("n_participants + n_reports + n_ancestry + n_quarantined")
+    asked = requests.select("participant_id", F.lit(1).alias("n_requests")).dropna()
+    facts = stack([before.select("participant_id", n_rows.alias("n_before")), asked, holdings(after)])
+    n_removed = F.col("n_before") - n_rows
+    outcome = F.when(F.col("n_requests") == 0, "kept").when(n_removed > 0, "withdrawn").otherwise("not_found")
+    with_codes = _summed_by_participant(facts).join(resolved, "participant_id", "left")
+    return with_codes.select(
+        "participant_id",
+        outcome.alias("outcome"),
+        n_removed.alias("n_removed"),
+        (F.col("n_participants") > 0).alias("is_participant"),
+        "n_reports",
+        "n_ancestry",
+        "n_quarantined",
+        "best_ethnicity_code",
+    )
+
+
+def _summed_by_participant(counts: DataFrame) -> DataFrame:
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.columns if name != "participant_id"]
+    return counts.groupBy("participant_id").agg(*sums)

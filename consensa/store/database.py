@@ -25,15 +25,20 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from consensa.errors import ConcurrentLoadError, StoreExistsError, StoreMissingError
+from consensa.errors import ConcurrentLoadError, ConsensaError, StoreExistsError, StoreMissingError
 from consensa.functions.lists import sql_literal
+from consensa.scratch import is_cluster
 
 LOG = logging.getLogger(__name__)
 
 _BUCKETS_PROPERTY = "consensa.buckets"
 _MAX_ATTEMPTS = 10
+# The ids of all loads that this process makes start alike.
+_OWN_LOADS = f"load-{uuid.uuid4().hex[:12]}-"
 
 Progress = Callable[[str], None]
+# Cuts a table down, by the first column of its key, to some part that holds all the rows which a merge can match.
+Prefilter = Callable[[DataFrame, str], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -83,7 +88,7 @@ class Database:
         """
         _require_plain(name)
         # The folder is always a fresh one, so dropping the database cannot take anybody else's files with it.
-        location = f"{root or spark.conf.get('spark.sql.warehouse.dir')}/{name}-{uuid.uuid4().hex[:12]}"
+        location = f"{root or _warehouse(spark)}/{name}-{uuid.uuid4().hex[:12]}"
         buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         if not _creates(spark, f"CREATE DATABASE {name} LOCATION {sql_literal(location)}"):
             raise StoreExistsError(f"{name} exists already")
@@ -110,10 +115,14 @@ class Database:
         """Drop the database with its views, its tables and their data."""
         self.spark.sql(f"DROP DATABASE {self.name} CASCADE")
 
+    def has(self, table: Table) -> bool:
+        """Whether the table has been created."""
+        return self.spark.catalog.tableExists(f"{self.name}.{table.name}")
+
     def ensure(self, *tables: Table) -> None:
         """Create those of ``tables`` that the database does not have yet. Several loads may try so at once."""
         for table in tables:
-            if not self.spark.catalog.tableExists(f"{self.name}.{table.name}"):
+            if not self.has(table):
                 _creates(self.spark, self._table_definition(table))
                 _creates(self.spark, self._view_definition(table))
 
@@ -136,8 +145,7 @@ class Database:
     def snapshot(self, version: int | None = None) -> "Snapshot":
         """All tables as of one version, by default the latest. Later loads do not change what it reads."""
         if version is None:
-            partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}.load_log").collect()
-            version = max((int(row.partition.removeprefix("version=")) for row in partitions), default=0)
+            version = self._latest_version()
         if version == 0:
             return Snapshot(self, 0, {})
         for seen in list(self._last_seen):
@@ -164,21 +172,54 @@ class Database:
                 time.sleep(random.uniform(0, 0.1 * 2**attempt))
         raise ConcurrentLoadError(f"'{label}' was overtaken {_MAX_ATTEMPTS} times in a row")
 
-    def compact(self, *tables: Table) -> "Snapshot":
-        """Rewrite each table as a single load, without its superseded rows. What readers see does not change."""
+    def compact(self, *tables: Table, spare: int = 0) -> "Snapshot":
+        """Rewrite each table as a single load, without its superseded rows. What readers see does not change.
+
+        The ``spare`` oldest loads stay as they are, so that the bulk of a table need not be copied.
+        """
 
         def stage(load: Load) -> None:
             for table in tables:
-                if len(load.base.loads.get(table.name, ())) > 1:
-                    load.replace(table, load.base.read(table))
+                loads = load.base.loads.get(table.name, ())
+                if len(loads) > spare + 1:
+                    newer = Snapshot(self, load.base.version, {table.name: loads[spare:]})
+                    load.replace(table, newer.read(table), kept=loads[:spare])
 
         return self.apply("compaction", stage)
 
     def unused_loads(self, table: Table) -> list[str]:
         """Loads that left rows in ``table`` but are not in force: replaced, stopped half-way or still running."""
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.rows_of(table.name)}").collect()
-        written = {row.partition.split("/")[0].removeprefix("load_id=") for row in partitions}
-        return sorted(written - set(self.snapshot().loads.get(table.name, ())))
+        return sorted(load for load, _ in self._partitions_outside(self.snapshot(), table))
+
+    def erase_replaced(self, table: Table, replaced: "Snapshot") -> list[str]:
+        """Drop the partitions that can no longer come into force, now that ``table`` has been ``replaced`` whole.
+
+        Only those that this process wrote are dropped. For the others, the statements that drop them are returned.
+        """
+        left = []
+        for load, base_version in self._partitions_outside(replaced, table):
+            if base_version < replaced.version:
+                statement = _drop_partition(self.rows_of(table.name), load, base_version)
+                if load.startswith(_OWN_LOADS):
+                    self.spark.sql(statement)
+                else:
+                    left.append(statement)
+        return left
+
+    def _partitions_outside(self, snapshot: "Snapshot", table: Table) -> list[tuple[str, int]]:
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.rows_of(table.name)}").collect()
+        partitions = [re.fullmatch(r"load_id=(.+)/base_version=(\d+)", row.partition).groups() for row in listed]
+        return [(load, int(base)) for load, base in partitions if load not in snapshot.loads.get(table.name, ())]
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so probing on from the last one seen finds the end without listing the log."""
+        version, step = max((seen.version for seen in list(self._last_seen)), default=0), 1
+        while step:
+            if _has_partition(self.spark, f"{self.name}.load_log", f"version = {version + step}"):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        return version
 
     def _table_definition(self, table: Table) -> str:
         columns = ", ".join(f"{column} {sql_type}" for column, sql_type in table.types.items())
@@ -237,34 +278,37 @@ class Load:
         self.label = label
         self._database = base.database
         self._progress = progress
-        self._id = f"load-{uuid.uuid4().hex[:16]}"
+        self._id = f"{_OWN_LOADS}{uuid.uuid4().hex[:12]}"
         # For each table that this load has written, the loads that will make it up.
         self._written: dict[str, list[str]] = {}
 
-    def absent(self, table: Table, rows: DataFrame) -> DataFrame:
+    def absent(self, table: Table, rows: DataFrame, near: Prefilter | None = None) -> DataFrame:
         """Those of ``rows``, which must have distinct keys, whose key the table does not hold."""
-        return self._by_bucket(table, rows).join(self._stored(table), list(table.key), "left_anti")
+        return self._by_bucket(table, rows).join(self._stored(table, near), list(table.key), "left_anti")
 
-    def beside_stored(self, table: Table, rows: DataFrame) -> DataFrame:
+    def beside_stored(self, table: Table, rows: DataFrame, near: Prefilter | None = None) -> DataFrame:
         """``rows``, which must have distinct keys, with the values that the table holds for each as ``stored``."""
-        stored = self._stored(table).select(*table.key, F.struct(*table.values).alias("stored"))
+        stored = self._stored(table, near).select(*table.key, F.struct(*table.values).alias("stored"))
         return self._by_bucket(table, rows).join(stored, list(table.key), "left")
 
-    def insert(self, table: Table, rows: DataFrame) -> None:
+    def insert(self, table: Table, rows: DataFrame, near: Prefilter | None = None) -> None:
         """Add the ``absent`` rows and pass over the others, so that repeating a load adds nothing."""
-        self.append(table, self.absent(table, rows))
+        self.append(table, self.absent(table, rows, near))
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
+    def upsert(self, table: Table, rows: DataFrame, near: Prefilter | None = None) -> None:
         """Add or overwrite rows, which must have distinct keys, in a mutable table. Only real changes are written."""
-        self.append(table, self.beside_stored(table, rows).where(~F.struct(*table.values).eqNullSafe(F.col("stored"))))
+        compared = self.beside_stored(table, rows, near)
+        self.append(table, compared.where(~F.struct(*table.values).eqNullSafe(F.col("stored"))))
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content."""
-        self._write(table, rows, kept=())
+    def replace(self, table: Table, rows: DataFrame, kept: Sequence[str] = ()) -> None:
+        """Make ``rows`` the table's whole content, apart from the loads that are ``kept``."""
+        self._write(table, rows, kept)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Write ``rows`` without reading the table. In a mutable table they supersede the stored rows of their keys."""
         self._write(table, rows, kept=self.base.loads.get(table.name, ()))
+        if not _has_partition(self._database.spark, self._database.rows_of(table.name), f"load_id = '{self._id}'"):
+            self._written[table.name].remove(self._id)
 
     def staged(self, onto: Snapshot | None = None) -> Snapshot:
         """The database as it would be if what this load has written so far were committed."""
@@ -285,10 +329,7 @@ class Load:
     def discard(self) -> None:
         """Remove the partitions that this load wrote, after it has failed to commit."""
         for name in self._written:
-            self._database.spark.sql(
-                f"""ALTER TABLE {self._database.rows_of(name)}
-                    DROP IF EXISTS PARTITION (load_id = '{self._id}', base_version = {self.base.version})"""
-            )
+            self._database.spark.sql(_drop_partition(self._database.rows_of(name), self._id, self.base.version))
 
     def _write(self, table: Table, rows: DataFrame, kept: Sequence[str]) -> None:
         if table.name in self._written:
@@ -324,9 +365,9 @@ class Load:
         # A metastore client that repeats a call whose answer was lost is refused by its own first attempt.
         return added or database.snapshot(snapshot.version) == snapshot
 
-    def _stored(self, table: Table) -> DataFrame:
+    def _stored(self, table: Table, near: Prefilter | None) -> DataFrame:
+        stored = near(self.base.read(table), table.key[0]) if near else self.base.read(table)
         # Sorted keys compress so well that Spark would take a large table for one that it can broadcast.
-        stored = self.base.read(table)
         return stored.hint("merge") if table.bucketed else stored
 
     def _by_bucket(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -345,6 +386,23 @@ def _creates(spark: SparkSession, statement: str) -> bool:
     return True
 
 
+def _has_partition(spark: SparkSession, table: str, condition: str) -> bool:
+    return bool(spark.sql(f"SHOW PARTITIONS {table} PARTITION ({condition})").collect())
+
+
+def _drop_partition(table: str, load: str, base_version: int) -> str:
+    partition = f"load_id = {sql_literal(load)}, base_version = {base_version}"
+    return f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({partition})"
+
+
+def _warehouse(spark: SparkSession) -> str:
+    folder = spark.conf.get("spark.sql.warehouse.dir")
+    # Unless it is configured, the warehouse is a folder of this name on the machine that submits the job.
+    if is_cluster(spark) and re.fullmatch("file:.*/spark-warehouse/?", folder):
+        raise ConsensaError("give the store a root, or set spark.sql.warehouse.dir, that every executor can reach")
+    return folder
+
+
 def _require_plain(name: str) -> None:
     if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
         raise ValueError(f"a store's name must be letters, digits and underscores, not {name!r}")

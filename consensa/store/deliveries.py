@@ -23,12 +23,15 @@ def backfill_deliveries(
     accepted delivery that holds it, which gives the same store and the same counts. A rerun leaves both as they are.
     """
     target = FeedTarget.of(store, [feed.source], enrolment)
-    by_delivery = screen_visits(rows, target.vocabulary, feed).groupBy("delivered_at")
-    counts = by_delivery.agg(F.count("*").alias("n_rows"), F.count_if(F.col("fault").isin(*BAD)).alias("n_bad"))
-    verdicts = materialise(counts, "deliveries")
+    screened = screen_visits(rows, target.vocabulary, feed).withColumn("is_bad", F.col("fault").isin(*BAD))
+    source_cid = F.lit(target.source_keys[feed.source]).alias("source_cid")
+    report = F.when(F.col("fault").isNull(), F.struct("participant_id", "ethnicity_cid", source_cid, "source_date"))
+    tally = materialise(screened.groupBy("delivered_at", "is_bad", report.alias("report")).count(), "tally")
+    n_bad = F.sum(F.when(F.col("is_bad"), F.col("count")).otherwise(0)).alias("n_bad")
+    verdicts = materialise(tally.groupBy("delivered_at").agg(F.sum("count").alias("n_rows"), n_bad), "deliveries")
     refused = broadcast_if_small(verdicts).where("n_bad > 0").select(F.col("delivered_at").alias("refused_at"))
     is_refused = F.col("delivered_at").eqNullSafe(F.col("refused_at"))
-    accepted = target.screen(rows, feed).join(refused, is_refused, "left_anti")
+    accepted = tally.dropna(subset="report").select("delivered_at", "report.*").join(refused, is_refused, "left_anti")
     first_seen = accepted.groupBy(*REPORTS.key).agg(F.min("delivered_at").alias("delivered_at"))
     of_feed = F.col("feed") == feed.table
 

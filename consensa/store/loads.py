@@ -4,8 +4,8 @@ Every load screens its input, sets bad rows aside with a reason, upserts partici
 new, all in one commit. Loading the same input again changes nothing, so the cure for any failure is to run it again.
 With ``strict``, one bad row raises ``LoadRefusedError`` before anything is written to the store.
 
-A load reads its input twice. Files stay the same in between; ``materialise`` an input that may not, such as a query
-on a live database.
+A load reads its input once and works from a reduced copy. It compares that only with the stored rows of the
+participants it names, so a small load stays cheap in a large store.
 """
 
 import logging
@@ -15,7 +15,7 @@ from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from consensa.codes import ANCESTRIES, ANCESTRY_SYSTEM, ETHNICITY_SYSTEM, GROUP_SYSTEM, PROGRAMME_SYSTEM, SOURCE_SYSTEM
@@ -23,12 +23,12 @@ from consensa.concurrency import run_together
 from consensa.errors import LoadRefusedError
 from consensa.operators import ancestry, screening
 from consensa.operators.feeds import ADMISSIONS, STORE_SOURCES, HospitalFeed
-from consensa.operators.integrity import repeated_keys
-from consensa.operators.joins import spread_join
+from consensa.operators.joins import prefilter, spread_join
 from consensa.operators.screening import Enrolment, sound
 from consensa.operators.vocabulary import Vocabulary, concept_key, concepts_from
 from consensa.scratch import materialised
-from consensa.store.database import Load, Progress, Snapshot
+from consensa.sources.json_lines import BROKEN_LINE
+from consensa.store.database import Load, Prefilter, Progress, Snapshot
 from consensa.store.store import Store
 from consensa.store.tables import (
     ANCESTRY,
@@ -84,9 +84,7 @@ class FeedTarget:
     def screen(self, rows: DataFrame, feed: HospitalFeed) -> DataFrame:
         """The hospital rows that claim to carry a report, screened and with their ``feed`` and ``source_cid``."""
         screened = screening.screen_visits(screening.without_skipped(rows, feed), self.vocabulary, feed)
-        # Spark would take a plain constant out of the merge's join key, which would then miss the store's buckets.
-        source_cid = F.when(F.col("ethnicity_cid").isNotNull(), self.source_keys[feed.source])
-        return screened.withColumns({"feed": F.lit(feed.table), "source_cid": source_cid})
+        return screened.withColumns({"feed": F.lit(feed.table), "source_cid": F.lit(self.source_keys[feed.source])})
 
 
 def load_hospital_feed(
@@ -97,10 +95,14 @@ def load_hospital_feed(
     strict: bool = False,
     enrolment: Enrolment = Enrolment(),
     progress: Progress | None = None,
+    origin: str = "",
 ) -> Loaded:
-    """Load admissions, or another hospital feed. Rows with a null date, or a null or one-digit code, are skipped."""
+    """Load admissions, or another hospital feed. Rows with a null date, or a null or one-digit code, are skipped.
+
+    Give each part of a feed that is loaded in parts its own ``origin``, and the quarantine adds up their copies.
+    """
     target = FeedTarget.of(store, [feed.source], enrolment)
-    return _load_reports(store, feed.table, target, target.screen(rows, feed), rows.columns, strict, progress)
+    return _load_feed(store, feed.table, target, target.screen(rows, feed), rows.columns, strict, progress, origin)
 
 
 def load_records(
@@ -113,39 +115,61 @@ def load_records(
     target = FeedTarget.of(store, sorted(set(STORE_SOURCES.values())), enrolment)
     feed = F.coalesce("store_source", F.lit("records"))
     screened = screening.screen_records(records, target.vocabulary).withColumn("feed", feed)
-    return _load_reports(store, "records", target, screened, records.columns, strict)
+    return _load_feed(store, "records", target, screened, records.columns, strict)
+
+
+def load_reports(store: Store, reports: DataFrame, *, strict: bool = False) -> Loaded:
+    """Add flat reports from any source in the vocabulary to stored participants, who stay as they are.
+
+    Reports have ``participant_id``, ``ethnicity_code``, ``source`` and ``source_date``. Those of an id that the store
+    does not hold are bad.
+    """
+    vocabulary = store.vocabulary()
+    vocabulary.require([ETHNICITY_SYSTEM, SOURCE_SYSTEM])
+    given = reports.select("participant_id", "ethnicity_code", "source", "source_date")
+    matched = _with_stored_id(store, given)
+    screened = screening.screen_reports(matched, vocabulary).withColumns(
+        {"feed": F.lit("reports"), "fault": F.coalesce(_participant_fault(), "fault")}
+    )
+    raw_columns = ["participant_id", "ethnicity_code", "source", "date_text"]
+    with tallied(screened, raw_columns, keep=REPORTS.columns) as tally:
+        accepted = sound(tally).select(*REPORTS.columns)
+        near = prefilter(accepted.select("participant_id"))
+        return commit(store, "reports", tally, lambda load: load.insert(REPORTS, accepted, near), strict)
 
 
-def load_nested_records(store: Store, records: DataFrame, *, strict: bool = False, in_sequence: bool = False) -> Loaded:
+def load_nested_records(
+    store: Store, records: DataFrame, *, strict: bool = False, in_sequence: bool = False, origin: str = ""
+) -> Loaded:
     """Load participant records with their lists of reports. A record with any bad field or entry is set aside whole.
 
-    Per id, the sound record with the highest ``record_seq`` sets the participant; all sound records give reports. With
-    ``in_sequence`` that order also holds across loads, so a record that arrives late cannot undo a newer one. Records
-    that come without a ``record_seq`` must have different ids.
+    Per id, the sound record with the highest ``record_seq`` sets the participant; all sound records give reports. The
+    store notes the highest number that it has seen for each id, and with ``in_sequence`` only a higher one sets the
+    participant, so a record that arrives late cannot undo a newer one. A record without a ``record_seq`` must be the
+    only one of its id. The broken lines of ``read_json_records`` are set aside with their text.
     """
     if "record_seq" not in records.columns:
-        repeated = repeated_keys(records, ["id"]).agg(F.sum("n_rows")).first()[0]
-        if repeated:
-            raise LoadRefusedError({"repeated_id_without_sequence": repeated})
-        records = records.withColumn("record_seq", F.lit(0).cast("long"))
+        records = records.withColumn("record_seq", F.lit(None).cast("long"))
     vocabulary = store.vocabulary()
     vocabulary.require([GROUP_SYSTEM, PROGRAMME_SYSTEM, ETHNICITY_SYSTEM, SOURCE_SYSTEM])
     screened = screening.screen_nested(records, vocabulary).withColumn("feed", F.lit("participant_record"))
-    if in_sequence:
-        store.ensure(APPLIED_RECORDS)
+    if BROKEN_LINE in records.columns:
+        screened = screened.withColumn("fault", F.nvl2(BROKEN_LINE, F.lit(BROKEN_LINE), "fault"))
 
-    with materialised(screened, "records") as screened, _tallied(screened, records.columns) as tally:
-        latest = screening.latest_participants(screened)
+    with materialised(screened, "records") as screened, tallied(screened, records.columns, "id") as tally:
+        _require_order(screened.where(F.col("id").isNotNull() & ~F.col("fault").eqNullSafe(BROKEN_LINE)))
+        latest, near = screening.latest_participants(screened), prefilter(sound(screened).select("id"))
         reports = screening.screen_entries(sound(screened), vocabulary).select(*REPORTS.columns).distinct()
 
+        def set_participants(load: Load) -> None:
+            store.ensure(APPLIED_RECORDS)
+            newer = _newer_than_applied(load, latest, near)
+            load.upsert(PARTICIPANTS, newer if in_sequence else latest, near)
+
         def stage(load: Load) -> None:
-            run_together(
-                store.spark,
-                lambda: load.upsert(PARTICIPANTS, _newer_than_applied(load, latest) if in_sequence else latest),
-                lambda: load.insert(REPORTS, reports),
-            )
+            run_together(store.spark, lambda: set_participants(load), lambda: load.insert(REPORTS, reports, near))
 
-        return _commit(store, "participant_record", tally, stage, strict)
+        return commit(store, "participant_record", tally, stage, strict, origin=origin)
 
 
 def upsert_participants(store: Store, records: DataFrame, *, strict: bool = False) -> Loaded:
@@ -155,11 +179,9 @@ def upsert_participants(store: Store, records: DataFrame, *, strict: bool = Fals
     records = records.drop("reported_ethnicities")
     screened = screening.screen_participants(records, vocabulary).withColumn("feed", F.lit("participant"))
 
-    def stage(load: Load) -> None:
-        load.upsert(PARTICIPANTS, screening.latest_participants(screened))
-
-    with _tallied(screened, records.columns) as tally:
-        return _commit(store, "participant", tally, stage, strict)
+    with materialised(screened, "records") as screened, tallied(screened, records.columns, "id") as tally:
+        latest, near = screening.latest_participants(screened), prefilter(sound(screened).select("id"))
+        return commit(store, "participant", tally, lambda load: load.upsert(PARTICIPANTS, latest, near), strict)
 
 
 def load_ancestry(store: Store, samples: DataFrame, *, strict: bool = False) -> Loaded:
@@ -167,16 +189,14 @@ def load_ancestry(store: Store, samples: DataFrame, *, strict: bool = False) ->
 
     A value is stored if its participant is and it lies from 0 to 1. The table has no key, so every sample counts.
     """
-    known = store.snapshot().read(PARTICIPANTS).select(F.col("id").alias("participant_id"), "id")
     fault = (
-        F.when(F.col("participant_id").isNull(), "null_participant")
-        .when(F.col("id").isNull(), "unknown_participant")
+        _participant_fault()
         .when(F.col("prop").isNull() | F.isnan("prop"), "missing_value")
         .when(~ancestry.is_proportion(F.col("prop")), "out_of_range")
     )
     concepts = concepts_from(store.spark, [(name, ANCESTRY_SYSTEM, "predicted") for name in ANCESTRIES])
 
-    with materialised(spread_join(samples, known, "participant_id"), "samples") as matched:
+    with materialised(_with_stored_id(store, samples), "samples") as matched:
         values = ancestry.long_form(matched, "participant_id", "id")
         screened = values.withColumns({"feed": F.lit("sample_stats"), "fault": fault})
 
@@ -185,59 +205,39 @@ def load_ancestry(store: Store, samples: DataFrame, *, strict: bool = False) ->
             vocabulary = Vocabulary(load.staged().read(CONCEPTS))
             load.replace(ANCESTRY, vocabulary.encode(sound(screened), "ancestry", ANCESTRY_SYSTEM, "ancestry_cid"))
 
-        with _tallied(screened, ["participant_id", "ancestry", "prop"]) as tally:
-            return _commit(store, "sample_stats", tally, stage, strict)
-
-
-def _load_reports(
-    store: Store,
-    label: str,
-    target: FeedTarget,
-    screened: DataFrame,
-    raw_columns: Sequence[str],
-    strict: bool,
-    progress: Progress | None = None,
-) -> Loaded:
-    with _tallied(screened, raw_columns, keep=["participant_id"]) as tally:
-
-        def stage(load: Load) -> None:
-            load.upsert(PARTICIPANTS, target.participants_of(sound(tally)))
-            load.insert(REPORTS, sound(screened).select(*REPORTS.columns).distinct())
-
-        return _commit(store, label, tally, stage, strict, progress)
-
-
-def _newer_than_applied(load: Load, latest: DataFrame) -> DataFrame:
-    """The participants whose record follows the one last applied to them; the load notes those records as applied."""
-    is_newer = F.col("stored").isNull() | (F.col("record_seq") > F.col("stored.record_seq"))
-    newer = load.beside_stored(APPLIED_RECORDS, latest).where(is_newer).drop("stored")
-    load.append(APPLIED_RECORDS, newer)
-    return newer
+        with tallied(screened, ["participant_id", "ancestry", "prop"]) as tally:
+            return commit(store, "sample_stats", tally, stage, strict)
 
 
-def _tallied(
-    screened: DataFrame, raw_columns: Sequence[str], keep: Sequence[str] = ()
+def tallied(
+    screened: DataFrame, raw_columns: Sequence[str], owner: str = "participant_id", keep: Sequence[str] = ()
 ) -> AbstractContextManager[DataFrame]:
-    """A small digest of the input: each different bad row as JSON, and the sound ones cut to the ``keep`` columns."""
-    is_sound = F.col("fault").isNull()
-    record = F.when(~is_sound, F.to_json(F.struct(*raw_columns), QUARANTINE_JSON)).alias("record")
-    kept = [F.when(is_sound, F.col(column)).alias(column) for column in keep]
-    return materialised(screened.groupBy("feed", "fault", record, *kept).agg(F.count("*").alias("n_copies")), "tally")
+    """The input reduced, with ``n_copies``: bad rows as JSON beside their ``owner``, and sound ones cut to ``keep``."""
+    is_bad = F.col("fault").isNotNull()
+    record = F.when(is_bad, F.to_json(F.struct(*raw_columns), QUARANTINE_JSON)).alias("record")
+    participant = F.when(is_bad | F.lit(owner in keep), F.col(owner)).alias("participant_id")
+    kept = [F.when(~is_bad, F.col(column)).alias(column) for column in keep if column != owner]
+    counted = screened.groupBy("feed", "fault", record, participant, *kept).agg(F.count("*").alias("n_copies"))
+    return materialised(counted, "tally")
 
 
-def _commit(
+def commit(
     store: Store,
     label: str,
     tally: DataFrame,
     stage: Callable[[Load], None],
     strict: bool,
     progress: Progress | None = None,
+    origin: str = "",
 ) -> Loaded:
     """Judge the whole input by its tally, then commit ``stage`` together with the quarantined rows."""
 
+    def set_aside(load: Load) -> None:
+        bad = tally.where(F.col("fault").isNotNull()).withColumns({"reason": F.col("fault"), "origin": F.lit(origin)})
+        load.insert(QUARANTINE, bad, lambda stored, column: stored.where(F.col(column) == origin))
+
     def stage_with_quarantine(load: Load) -> None:
-        bad = tally.where(F.col("fault").isNotNull()).withColumnRenamed("fault", "reason")
-        run_together(store.spark, lambda: load.insert(QUARANTINE, bad), lambda: stage(load))
+        run_together(store.spark, lambda: set_aside(load), lambda: stage(load))
 
     n_rows = {(feed, fault): n for feed, fault, n in tally.groupBy("feed", "fault").sum("n_copies").collect()}
     reasons = Counter()
@@ -250,3 +250,51 @@ def _commit(
         LOG.info("%s: '%s' sets rows aside: %s", store.name, label, dict(reasons))
         store.ensure(QUARANTINE)
     return Loaded(store.apply(label, stage_with_quarantine if reasons else stage, progress), n_rows)
+
+
+def _load_feed(
+    store: Store,
+    label: str,
+    target: FeedTarget,
+    screened: DataFrame,
+    raw_columns: Sequence[str],
+    strict: bool,
+    progress: Progress | None = None,
+    origin: str = "",
+) -> Loaded:
+    with tallied(screened, raw_columns, keep=REPORTS.columns) as tally:
+        accepted = sound(tally).select(*REPORTS.columns)
+        near = prefilter(accepted.select("participant_id"))
+
+        def stage(load: Load) -> None:
+            load.upsert(PARTICIPANTS, target.participants_of(accepted), near)
+            load.insert(REPORTS, accepted, near)
+
+        return commit(store, label, tally, stage, strict, progress, origin)
+
+
+def _with_stored_id(store: Store, rows: DataFrame) -> DataFrame:
+    """``rows`` with an ``id`` that is null unless the store holds their participant."""
+    known = store.snapshot().read(PARTICIPANTS).select(F.col("id").alias("participant_id"), "id")
+    return spread_join(rows, known, "participant_id")
+
+
+def _participant_fault() -> Column:
+    is_null, is_unknown = F.col("participant_id").isNull(), F.col("id").isNull()
+    return F.when(is_null, "null_participant").when(is_unknown, "unknown_participant")
+
+
+def _require_order(records: DataFrame) -> None:
+    if not records.where(F.col("record_seq").isNull()).isEmpty():
+        by_id = records.groupBy("id").agg(F.count("*").alias("n"), F.count("record_seq").alias("n_numbered"))
+        repeated = by_id.where("n > 1 AND n > n_numbered").agg(F.sum("n")).first()[0]
+        if repeated:
+            raise LoadRefusedError({"repeated_id_without_sequence": repeated})
+
+
+def _newer_than_applied(load: Load, latest: DataFrame, near: Prefilter) -> DataFrame:
+    """The participants whose record follows all those applied to them; the load notes those records as applied."""
+    is_newer = F.col("stored.record_seq").isNull() | (F.col("record_seq") > F.col("stored.record_seq"))
+    newer = load.beside_stored(APPLIED_RECORDS, latest, near).where(is_newer).drop("stored")
+    load.append(APPLIED_RECORDS, newer.dropna(subset="record_seq"))
+    return newer

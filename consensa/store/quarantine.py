@@ -16,12 +16,12 @@ from consensa.store.tables import QUARANTINE, QUARANTINE_JSON
 def summarise(snapshot: Snapshot) -> DataFrame:
     """The quarantine by feed and reason: ``n_distinct`` rows, and ``n_rows`` with their copies."""
     by_reason = snapshot.read(QUARANTINE).groupBy("feed", "reason")
-    return by_reason.agg(F.count("*").alias("n_distinct"), F.sum("n_copies").alias("n_rows"))
+    return by_reason.agg(F.count_distinct("record").alias("n_distinct"), F.sum("n_copies").alias("n_rows"))
 
 
 def quarantined_rows(snapshot: Snapshot, table: str) -> DataFrame:
     """The rows of an input table that were set aside, in that table's own columns, each with its ``reason``."""
-    of_table = snapshot.read(QUARANTINE).where(F.col("feed") == table)
+    of_table = snapshot.read(QUARANTINE).where(F.col("feed") == table).select("reason", "record").distinct()
     return of_table.withColumn("row", F.from_json("record", SCHEMAS[table], QUARANTINE_JSON)).select("row.*", "reason")
 
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from consensa.concurrency import run_together
 from consensa.operators.feeds import stack
 from consensa.operators.integrity import require_sound_vocabulary
+from consensa.operators.joins import is_small
 from consensa.operators.vocabulary import Vocabulary, concept_key, concepts_from, standard_concepts
 from consensa.store.constraints import check_constraints
 from consensa.store.database import Database, Load, Snapshot
-from consensa.store.tables import CONCEPTS, CORE_OBJECTS, CORE_TABLES, PARTICIPANTS, REPORTS, RESOLVED_VIEW
+from consensa.store.tables import ANCESTRY, CONCEPTS, CORE_OBJECTS, CORE_TABLES, PARTICIPANTS, REPORTS, RESOLVED_VIEW
 from consensa.store.view import resolving_query
 
 
@@ -30,26 +31,25 @@ class Store(Database):
         concepts: DataFrame | None = None,
         participants: DataFrame | None = None,
         reports: DataFrame | None = None,
+        ancestry: DataFrame | None = None,
     ) -> Self:
         """Create a store and seed it with ``concepts``, by default the standard vocabulary.
 
-        To move an existing store here, pass its concepts with their ``uid``, and its ``participants`` and ``reports``;
-        they are copied as they are. If the name is taken or the seeding fails, nothing is left behind.
+        To move an existing store here, pass its concepts with their ``uid``, and its other tables; they are copied as
+        they are. If the name is taken or the seeding fails, nothing is left behind.
         """
         seed = _with_keys(standard_concepts(spark) if concepts is None else concepts)
         require_sound_vocabulary(seed)
 
         def stage(load: Load) -> None:
-            given = ((CONCEPTS, seed), (PARTICIPANTS, participants), (REPORTS, reports))
+            given = ((CONCEPTS, seed), (PARTICIPANTS, participants), (REPORTS, reports), (ANCESTRY, ancestry))
             run_together(spark, *[partial(load.append, table, rows) for table, rows in given if rows is not None])
 
         store = super().create(spark, name, root, buckets)
         try:
             store.ensure(*CORE_TABLES)
-            # The broadcast stays safe, since a store refuses to hold more than MAX_CONCEPTS concepts.
-            query = resolving_query(f"{name}.{REPORTS.name}", f"{name}.{CONCEPTS.name}", broadcast=True)
-            spark.sql(f"CREATE VIEW {name}.{RESOLVED_VIEW} AS {query}")
             store.apply("creation", stage)
+            store._define_view()
         except Exception:
             store.drop()
             raise
@@ -67,7 +67,10 @@ class Store(Database):
             require_sound_vocabulary(load.base.read(CONCEPTS).unionByName(additions))
             load.append(CONCEPTS, additions)
 
-        return self.apply("concepts", stage)
+        added = self.apply("concepts", stage)
+        if not is_small(added.read(CONCEPTS)):
+            self._define_view()
+        return added
 
     def add_concept(self, concept_code: str, codesystem: str, description: str | None = None) -> Snapshot:
         """Add one concept. A code that its code system has already raises ``VocabularyError``."""
@@ -83,7 +86,10 @@ class Store(Database):
         return row.best_ethnicity_code if row else None
 
     def inventory(self) -> DataFrame:
-        """The core tables and the resolving view as the catalog has them: kind, column names and row count."""
+        """The core objects with their kind, column names and row count.
+
+        Whatever holds rows is a ``table`` here, although the catalog lists it as a view of its committed loads.
+        """
 
         def describe(name: str) -> DataFrame:
             rows = self.spark.table(f"{self.name}.{name}")
@@ -103,6 +109,12 @@ class Store(Database):
         rows = {table.name: snapshot.read(table) for table in CORE_TABLES}
         return check_constraints(lambda name: rows[name])
 
+    def _define_view(self) -> None:
+        # Through a view Spark cannot tell the vocabulary's size, so it is measured here, and again when it grows.
+        small = is_small(self.snapshot().read(CONCEPTS))
+        query = resolving_query(f"{self.name}.{REPORTS.name}", f"{self.name}.{CONCEPTS.name}", broadcast=small)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name}.{RESOLVED_VIEW} AS {query}")
+
 
 def _with_keys(concepts: DataFrame) -> DataFrame:
     keyed = concepts if "uid" in concepts.columns else concepts.withColumn("uid", concept_key())

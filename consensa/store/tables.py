@@ -46,14 +46,22 @@ OPTIONAL_COLUMNS = ("description", "group_cid", "in_ngrl")
 
 # The tables below are bookkeeping. The first job that needs one creates it.
 
-# Input rows that a load set aside, as JSON, with the number of copies that this load saw.
+# Input rows that a load set aside, as JSON, with the number of copies that came from each origin, such as one batch of
+# a stream. Loads that name no origin share the empty one, so running such a load again counts nothing twice.
 QUARANTINE = Table(
     "quarantine",
-    {"feed": "string", "reason": "string", "record": "string", "n_copies": "bigint"},
-    key=("feed", "reason", "record"),
+    {
+        "feed": "string",
+        "reason": "string",
+        "record": "string",
+        "participant_id": "string",
+        "origin": "string",
+        "n_copies": "bigint",
+    },
+    key=("origin", "feed", "reason", "record"),
 )
 QUARANTINE_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-# The place in the order of submission of the record that last set each participant.
+# The latest place in the order of submission among the records that have set each participant.
 APPLIED_RECORDS = Table("applied_record", {"id": "string", "record_seq": "bigint"}, key=("id",), mutable=True)
 # What became of each delivery of a hospital feed.
 DELIVERIES = Table(
@@ -81,5 +89,42 @@ RESOLVED_CHANGES = Table(
     "resolved_ethnicity_change",
     {"participant_id": "string", "old_code": "string", "new_code": "string", "as_of_version": "bigint"},
 )
+# What streams keep current.
+CURRENT_CODES = Table(
+    "current_code",
+    {"participant_id": "string", "best_ethnicity_code": "string"},
+    key=("participant_id",),
+    mutable=True,
+)
+MONTHLY_COUNTS = Table(
+    "monthly_count",
+    {"source": "string", "visit_month": "date", "ethnicity_supercat": "string", "n_records": "bigint"},
+    key=("source", "visit_month", "ethnicity_supercat"),
+    mutable=True,
+    small=True,
+)
+CONFLICT_ALERTS = Table(
+    "conflict_alert",
+    {"participant_id": "string", "codes": "string", "conflict_date": "date", "last_date": "date"},
+    key=("participant_id",),
+    mutable=True,
+)
+
+# The tables whose rows each belong to one participant.
+PERSONAL_TABLES = (
+    PARTICIPANTS,
+    REPORTS,
+    ANCESTRY,
+    QUARANTINE,
+    APPLIED_RECORDS,
+    RESOLVED,
+    RESOLVED_CHANGES,
+    CURRENT_CODES,
+    CONFLICT_ALERTS,
+)
+ALL_TABLES = (CONCEPTS, DELIVERIES, MONTHLY_COUNTS, *PERSONAL_TABLES)
+
 
-ALL_TABLES = (*CORE_TABLES, QUARANTINE, APPLIED_RECORDS, DELIVERIES, RESOLVED, RESOLVED_CHANGES)
+def owner_column(table: Table) -> str:
+    """The column that names the participant in one of the ``PERSONAL_TABLES``."""
+    return "id" if "id" in table.types else "participant_id"

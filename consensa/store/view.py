@@ -1,27 +1,37 @@
 """The resolver as SQL, because a view is kept as text. It takes the same two aggregations as ``resolve``."""
 
+from itertools import product
+
 from consensa.functions.lists import sql_literal
-from consensa.operators.policy import STANDARD_POLICY, Policy
+from consensa.operators.policy import CALENDAR_DAYS, OTHER, SILENT, STANDARD_POLICY, Policy
 
 
 def resolving_query(reports: str, concepts: str, *, broadcast: bool, policy: Policy = STANDARD_POLICY) -> str:
-    """A query for one code per participant over two relations; ``broadcast`` the concepts only if they are bounded."""
+    """A query for one code per participant over two relations; ``broadcast`` the concepts only if they are small."""
+    source_rank = f"nullif(array_position({sql_literal(policy.sources)}, concept_code), 0)"
+    value_rank = f"nullif(array_position({sql_literal(policy.values)}, concept_code), 0)"
+    n, other = policy.n_candidates, sql_literal(policy.other)
+    by_candidate = sql_literal([value for _, value in product(policy.sources, policy.values)][::-1])
     return f"""
-        WITH evidence AS (
+        WITH ranks AS (
+            SELECT uid, {n} - ({source_rank} - 1) * {len(policy.values)} AS as_source, {value_rank} AS as_value,
+                   if(concept_code = {other}, {OTHER}, {SILENT}) AS without_vote
+            FROM {concepts}),
+        candidates AS (
             SELECT {"/*+ BROADCAST(e, s) */" if broadcast else ""}
-                   r.participant_id, e.concept_code AS code, count(*) AS n_reports, max(r.source_date) AS last_date,
-                   array_position({sql_literal(policy.sources)}, s.concept_code) AS source_rank,
-                   array_position({sql_literal(policy.values)}, e.concept_code) AS value_rank
-            FROM {reports} r
-            JOIN {concepts} e ON e.uid = r.ethnicity_cid
-            LEFT JOIN {concepts} s ON s.uid = r.source_cid
-            GROUP BY r.participant_id, e.concept_code, s.concept_code)
+                   participant_id, source_date, coalesce(s.as_source - e.as_value, e.without_vote) AS candidate
+            FROM {reports}
+            JOIN ranks e ON e.uid = ethnicity_cid
+            LEFT JOIN ranks s ON s.uid = source_cid),
+        evidence AS (
+            SELECT participant_id,
+                   candidate + if(candidate < 0, 0, (count(*) * {CALENDAR_DAYS} + unix_date(max(source_date))) * {n})
+                       AS strength
+            FROM candidates
+            GROUP BY participant_id, candidate)
         SELECT participant_id,
-               coalesce(
-                   (min(struct(-n_reports, -unix_date(last_date), source_rank, value_rank, code))
-                       FILTER (WHERE source_rank > 0 AND value_rank > 0)).code,
-                   max(code) FILTER (WHERE code = {sql_literal(policy.other)}),
-                   {sql_literal(policy.unknown)}
-               ) AS {policy.result}
+               CASE WHEN max(strength) >= 0 THEN {by_candidate}[int(max(strength) % {n})]
+                    WHEN max(strength) = {OTHER} THEN {other}
+                    ELSE {sql_literal(policy.unknown)} END AS {policy.result}
         FROM evidence
         GROUP BY participant_id"""

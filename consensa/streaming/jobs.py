@@ -1,5 +1,6 @@
 """The streaming jobs. Each follows a folder of tables, starts from its runner's checkpoint and returns the query."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from consensa.operators import feeds
@@ -9,6 +10,15 @@ from consensa.operators.vocabulary import Vocabulary
 from consensa.sources.tables import Tables
 from consensa.store import Store, loads
 from consensa.store.database import Database
+from consensa.store.tables import (
+    APPLIED_RECORDS,
+    CONFLICT_ALERTS,
+    CURRENT_CODES,
+    MONTHLY_COUNTS,
+    PARTICIPANTS,
+    QUARANTINE,
+    REPORTS,
+)
 from consensa.streaming import live
 from consensa.streaming.runner import Runner
 
@@ -21,32 +31,42 @@ def load_hospital_feed(tables: Tables, store: Store, runner: Runner, feed: Hospi
     Each batch is an ordinary load, so a replayed one changes nothing. The store itself remembers what it has seen, and
     the stream holds no state.
     """
-    return runner.for_each_batch(tables.stream(feed.table), lambda rows: loads.load_hospital_feed(store, rows, feed))
+
+    def merge(rows: DataFrame, batch: str) -> None:
+        loaded = loads.load_hospital_feed(store, rows, feed, origin=batch)
+        runner.tidy(loaded.snapshot, PARTICIPANTS, REPORTS, QUARANTINE)
+
+    return runner.for_each_batch(tables.stream(feed.table), merge)
 
 
 def load_nested_records(tables: Tables, store: Store, runner: Runner) -> StreamingQuery:
     """Apply nested records to a store as they arrive, in any order: an older record never overwrites a newer one."""
-    records = tables.stream("participant_record")
-    return runner.for_each_batch(records, lambda rows: loads.load_nested_records(store, rows, in_sequence=True))
+
+    def merge(rows: DataFrame, batch: str) -> None:
+        tables.require_in_files("participant_record", "in_ngrl", rows)
+        loaded = loads.load_nested_records(store, rows.drop("file"), in_sequence=True, origin=batch)
+        runner.tidy(loaded.snapshot, PARTICIPANTS, REPORTS, QUARANTINE, APPLIED_RECORDS)
+
+    return runner.for_each_batch(tables.stream("participant_record", with_file=True), merge)
 
 
 def keep_current_codes(tables: Tables, database: Database, runner: Runner) -> StreamingQuery:
     """Keep the table ``current_code`` up to date from a stream of encoded reports."""
     reports = Vocabulary(tables.read("concept")).decode_reports(tables.stream("reported_ethnicity"))
-    return runner.keep_current(live.current_codes(reports), database, live.CURRENT_CODES)
+    return runner.keep_current(live.current_codes(reports), database, CURRENT_CODES)
 
 
 def keep_monthly_counts(tables: Tables, database: Database, runner: Runner) -> StreamingQuery:
     """Keep the table ``monthly_count`` up to date from the three hospital feeds."""
     records = feeds.hospital_records(feeds.hospital_visits(tables.stream))
     counts = live.monthly_counts(records, Vocabulary(tables.read("concept")).taxonomy())
-    return runner.keep_current(counts, database, live.MONTHLY_COUNTS)
+    return runner.keep_current(counts, database, MONTHLY_COUNTS)
 
 
 def keep_conflict_alerts(tables: Tables, database: Database, runner: Runner) -> StreamingQuery:
     """Keep the table ``conflict_alert`` up to date from the three hospital feeds."""
     alerts = live.conflict_alerts(feeds.hospital_visits(tables.stream))
-    return runner.keep_current(alerts, database, live.CONFLICT_ALERTS)
+    return runner.keep_current(alerts, database, CONFLICT_ALERTS)
 
 
 def append_observations(

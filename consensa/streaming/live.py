@@ -11,28 +11,6 @@ from consensa.codes import USABLE_CODES
 from consensa.functions.ethnicity import is_usable
 from consensa.operators.policy import STANDARD_POLICY, Policy
 from consensa.operators.vocabulary import with_labels
-from consensa.store.database import Table
-
-CURRENT_CODES = Table(
-    "current_code",
-    {"participant_id": "string", "best_ethnicity_code": "string"},
-    key=("participant_id",),
-    mutable=True,
-)
-MONTHLY_COUNTS = Table(
-    "monthly_count",
-    {"source": "string", "visit_month": "date", "ethnicity_supercat": "string", "n_records": "bigint"},
-    key=("source", "visit_month", "ethnicity_supercat"),
-    mutable=True,
-    small=True,
-)
-CONFLICT_ALERTS = Table(
-    "conflict_alert",
-    {"participant_id": "string", "codes": "string", "conflict_date": "date", "last_date": "date"},
-    key=("participant_id",),
-    mutable=True,
-)
-LIVE_TABLES = (CURRENT_CODES, MONTHLY_COUNTS, CONFLICT_ALERTS)
 
 
 def current_codes(reports: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from consensa.session import session_settings
-from consensa.store.database import Database, Table
+from consensa.store.database import Database, Snapshot, Table
 
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 # State that is never expired outgrows the heap, so it lives in RocksDB unless the session has chosen a provider.
@@ -26,20 +26,26 @@ class Runner:
 
     ``checkpoint`` must be a durable, shared folder that only this stream uses. Without ``every`` (such as
     ``"5 minutes"``) the stream works off what has arrived and then stops. Its state is kept in ``partitions`` parts,
-    by default ``spark.sql.shuffle.partitions``; the first start fixes that number for the checkpoint's life.
+    by default ``spark.sql.shuffle.partitions``; the first start fixes that number for the checkpoint's life. A stream
+    compacts the tables that it writes, so that none is made up of over ``most_loads`` loads.
     """
 
     checkpoint: str
     every: str | None = None
     partitions: int | None = None
+    most_loads: int = 24
 
     def for_each_batch(
-        self, rows: DataFrame, handle: Callable[[DataFrame], object], mode: str = "append"
+        self, rows: DataFrame, handle: Callable[[DataFrame, str], object], mode: str = "append"
     ) -> StreamingQuery:
-        """Pass each batch to ``handle``, which must be idempotent: the last batch is replayed after a failure."""
+        """Pass each batch and a name of its own to ``handle``.
 
-        def run(batch: DataFrame, _batch_no: int) -> None:
-            handle(batch)
+        That must be idempotent: after a failure the last batch is replayed, under the same name.
+        """
+
+        def run(batch: DataFrame, number: int) -> None:
+            stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            handle(batch, f"{stream}/{number}")
 
         return self._start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(run))
 
@@ -54,11 +60,17 @@ class Runner:
         """
         database.ensure(table)
 
-        def publish(changed: DataFrame) -> None:
-            database.apply(f"{table.name} stream", lambda load: load.append(table, changed))
+        def publish(changed: DataFrame, _batch: str) -> None:
+            self.tidy(database.apply(f"{table.name} stream", lambda load: load.append(table, changed)), table)
 
         return self.for_each_batch(aggregates, publish, "update")
 
+    def tidy(self, after: Snapshot, *tables: Table) -> None:
+        """Between two batches, fold all but the first load of those ``tables`` that have over ``most_loads``."""
+        crowded = [table for table in tables if len(after.loads.get(table.name, ())) > self.most_loads]
+        if crowded:
+            after.database.compact(*crowded, spare=1)
+
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
         settings = {} if spark.conf.get(_PROVIDER, None) else dict(_STATE_ON_DISK)

@@ -10,7 +10,7 @@ from consensa.plans.inputs import Inputs
 from consensa.report import read_report
 from consensa.sources.delimited import read_taxonomy_csv, write_delimited
 from consensa.sources.tables import literal_table
-from tests.builders import awkward_tables, rows_of, write_tables
+from tests.builders import awkward_tables, concepts, rows_of, write_tables
 
 
 @pytest.fixture
@@ -77,6 +77,28 @@ def test_moving_an_exported_store_in(spark, awkward_folder):
         assert held[name] == len(awkward_tables()[name])
 
 
+def test_a_migrated_store_takes_json_and_reports_and_is_released(spark, tmp_path):
+    tables = write_tables(
+        tmp_path / "tables",
+        concept=concepts(),
+        participant=[(who, "g-A", True, "p-007") for who in "12"],
+        apc=[("2", "A", "2001-01-01")],
+        withdrawal=[(1, "2")],
+    )
+    (tmp_path / "records.json").write_text('{"id": "3", "group": "A", "programme": "007", "in_ngrl": true}')
+    flat = "SELECT '3' AS participant_id, 'H' AS ethnicity_code, 'dams' AS source, '2001-01-01' AS source_date"
+    spark.sql(flat).write.parquet(str(tmp_path / "reports"))
+    assert cli.run(spark, ["migrate", tables, "migrated", "--buckets", "1"]).count() == 2
+    cli.run(spark, ["load-json", "migrated", tmp_path / "records.json"])
+    cli.run(spark, ["load-reports", "migrated", tmp_path / "reports"])
+    assert cli.run(spark, ["withdraw", "migrated", tables]) == "-- withdrawn as of version 5"
+    released = cli.run(spark, ["release", "migrated", tables, tmp_path / "extract", tmp_path / "changes"])
+    assert "{'joined': 2}" in released
+    cli.run(spark, ["drop", "migrated"])
+    published = spark.read.parquet(str(tmp_path / "extract")).select("participant_id", "best_ethnicity_code")
+    assert rows_of(published) == [("1", None), ("3", "H")]
+
+
 def test_a_feed_without_its_code_column_is_refused(spark, store, tmp_path):
     spark.range(1).selectExpr("'1' AS participant_id", "'2001-01-01' AS admidate").write.parquet(
         str(tmp_path / "apc.parquet")

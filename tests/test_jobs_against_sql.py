@@ -8,6 +8,7 @@ import pytest
 
 from consensa.operators import joins
 from consensa.plans import ancestry, cohorts, drills, loading, profiling, quality, resolution, sql, streams
+from consensa.plans.inputs import drop_lasting
 from tests.comparison import assert_matches_sql
 
 
@@ -37,7 +38,9 @@ def comparisons(request, spark, awkward_folder) -> dict[Callable, Future]:
 
     selected = [item.callspec.params["job"] for item in request.session.items if "comparisons" in item.fixturenames]
     with ThreadPoolExecutor(4) as pool:
-        return {job: pool.submit(compare, job) for job in selected}
+        outcomes = {job: pool.submit(compare, job) for job in selected}
+    drop_lasting()
+    return outcomes
 
 
 @pytest.mark.parametrize("job", EXACT_JOBS)

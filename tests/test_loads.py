@@ -139,3 +139,24 @@ def test_a_refresh_publishes_changes_only(spark, store):
     assert rows_of(refresh_resolved(store)) == [("1", "A", "B"), ("5", None, "S")]
     assert rows_of(refresh_resolved(store)) == []
     assert rows_of(store.snapshot().read(RESOLVED)) == rows_of(store.resolved())
+
+
+def test_reports_alone_leave_the_participants_untouched(spark, store):
+    enrolled = frame(spark, "participant_record", [(1, "1", "A", False, "007")])
+    before = loads.load_nested_records(store, enrolled).snapshot
+    rows = [(who, "B", source, date(2001, 1, 1)) for who in ("1", "1", "stranger") for source in ("clinic", "nowhere")]
+    reports = frame(spark, REPORTS.name, rows).toDF("participant_id", "ethnicity_code", "source", "source_date")
+    with pytest.raises(LoadRefusedError) as refusal:
+        loads.load_reports(store, reports, strict=True)
+    assert refusal.value.reasons == {"unknown_participant": 2, "unknown_source": 2}
+    first, again = (loads.load_reports(store, reports).snapshot for _ in range(2))
+    assert rows_of(again.read(REPORTS)) == [("1", "e-B", "s-clinic", date(2001, 1, 1))]
+    assert again.loads == first.loads and again.loads[PARTICIPANTS.name] == before.loads[PARTICIPANTS.name]
+
+
+def test_records_without_a_sequence_must_not_share_an_id(spark, store):
+    records = [(None, "1", "A", True, "007", None), (None, "2", "A", True, "007", [None]), (7, "1", "A", True, "007")]
+    with pytest.raises(LoadRefusedError, match="2 repeated_id_without_sequence"):
+        loads.load_nested_records(store, frame(spark, "participant_record", records))
+    loaded = loads.load_nested_records(store, frame(spark, "participant_record", records[:2]))
+    assert (loaded.n_accepted(), loaded.n_quarantined()) == (1, 1)

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from consensa.operators.feeds import ADMISSIONS, Registry, registration_records
+from consensa.operators.joins import prefilter
 from consensa.operators.screening import sound
 from consensa.plans import cohorts, estimates, profiling, quality, resolution
 from consensa.plans.inputs import Inputs, dropping, scratch_name
+from consensa.scratch import materialise
 from consensa.session import session_settings
 from consensa.store import Store
 from consensa.store.database import Database, Load
@@ -95,10 +97,22 @@ def test_a_merge_shuffles_the_incoming_rows_and_not_the_store(spark, awkward_fol
     with dropping(Store.create(spark, scratch_name(), **seed)) as store:
         load, target = Load(store.snapshot(), "planned"), FeedTarget.of(store, [ADMISSIONS.source])
         accepted = sound(target.screen(inputs.read("apc"), ADMISSIONS))
+        assert "Not(In(ethnos" in plan_of(accepted)
+        accepted = materialise(accepted, "accepted")
         new_reports = load.absent(REPORTS, accepted.select(*REPORTS.columns).distinct())
         participants = load.beside_stored(PARTICIPANTS, target.participants_of(accepted))
         for merge in (new_reports, participants):
             assert shuffles(merge) == 1
             assert "Bucketed: true" in plan_of(merge)
-            assert "Not(In(ethnos" in plan_of(merge)
         assert plan_of(store.resolved()).count("BroadcastHashJoin") == 2
+        assert "SortAggregate(key=[participant_id" not in plan_of(store.resolved())
+
+
+@pytest.mark.parametrize(("n_ids", "narrowing"), [(20, r"PushedFilters: \[In\(participant_id"), (5000, "LeftSemi")])
+def test_a_small_merge_sorts_only_its_own_participants_rows(spark, awkward_folder, n_ids, narrowing):
+    rows = spark.range(n_ids).selectExpr("string(id)", "'e-A'", "'s-dams'", "DATE '2001-01-01'").toDF(*REPORTS.columns)
+    rows = materialise(rows, "incoming")
+    with dropping(Inputs(spark, awkward_folder).copy_store()) as store:
+        merge = Load(store.snapshot(), "planned").absent(REPORTS, rows, prefilter(rows.select("participant_id")))
+        below_the_stores_sort = plan_of(merge).rpartition("Sort [")[2]
+        assert "reported_ethnicity_rows" in below_the_stores_sort and re.search(narrowing, below_the_stores_sort)

@@ -1,18 +1,21 @@
 """A store's life: creation, vocabulary, atomic commits, rival loads, compaction and dropping."""
 
+import threading
 from datetime import date
+from functools import partial
+from types import SimpleNamespace
 
 import pytest
 
 from consensa.concurrency import run_together
-from consensa.errors import ConcurrentLoadError, StoreExistsError, StoreMissingError, VocabularyError
-from consensa.operators import integrity
+from consensa.errors import ConcurrentLoadError, ConsensaError, StoreExistsError, StoreMissingError, VocabularyError
+from consensa.operators import joins
 from consensa.operators.vocabulary import concepts_from
 from consensa.plans import sql
 from consensa.plans.inputs import Inputs, dropping, scratch_name
 from consensa.scratch import path_exists
 from consensa.store import Store
-from consensa.store.database import Load
+from consensa.store.database import Database, Load
 from consensa.store.tables import CONCEPTS, PARTICIPANTS, QUARANTINE, REPORTS
 from tests.builders import concepts, frame, rows_of
 from tests.comparison import assert_matches_sql
@@ -64,18 +67,30 @@ def test_an_unsound_vocabulary_leaves_no_store(spark, second):
     assert not spark.catalog.databaseExists(name)
 
 
-def test_concepts_are_added_once_and_within_bounds(store, monkeypatch):
+def test_concepts_are_added_once(store):
     added = store.add_concept("A", "test")
     with pytest.raises(VocabularyError, match="twice"):
         store.add_concept("A", "test", "again")
-    monkeypatch.setattr(integrity, "MAX_CONCEPTS", len(concepts()) + 1)
-    with pytest.raises(VocabularyError, match="at most"):
-        store.add_concept("B", "test")
     assert store.snapshot().version == added.version
     [(uid, *concept)] = set(rows_of(added.read(CONCEPTS))) - {row[:4] for row in concepts()}
     assert (len(uid), concept) == (36, ["A", "test", None])
 
 
+def test_a_vocabulary_may_outgrow_a_broadcast(spark, store, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 1024**2)
+    many = spark.range(110_000).selectExpr("string(id) AS concept_code", "'many' AS codesystem", "'' AS description")
+    assert store.add_concepts(many).read(CONCEPTS).count() == 110_000 + len(concepts())
+    store.apply("one", lambda load: put(load, "1"))
+    assert store.look_up("1") == "A"
+    assert "BROADCAST" not in spark.sql(f"SHOW CREATE TABLE {store.name}.vw_participant_ethnicity").first()[0]
+
+
+def test_a_cluster_gets_no_store_in_a_local_default_folder():
+    settings = {"spark.sql.warehouse.dir": "file:/home/analyst/spark-warehouse"}
+    with pytest.raises(ConsensaError, match="every executor"):
+        Database.create(SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf=settings), "study")
+
+
 def test_the_view_and_the_checks_see_a_moved_in_store(spark, awkward_folder):
     with dropping(Inputs(spark, awkward_folder).copy_store()) as store:
         assert_matches_sql(store.resolved(), sql.statement("best_ethnicity"), awkward_folder)
@@ -131,6 +146,29 @@ def test_simultaneous_loads_all_arrive(spark, store):
     assert visible(store) == ([("1", True), ("2", True), ("3", True)], 3)
 
 
+def test_one_statement_over_two_views_never_sees_half_a_commit(spark, store):
+    finished = threading.Event()
+    both = f"SELECT (SELECT count(*) FROM {store.name}.participant), count(*) FROM {store.name}.reported_ethnicity"
+
+    def write() -> None:
+        try:
+            for who in "123456":
+                store.apply(who, partial(put, who=who))
+        finally:
+            finished.set()
+
+    def read() -> set[tuple]:
+        return {tuple(spark.sql(both).first()) for _ in iter(finished.is_set, True)}
+
+    _, readings = run_together(spark, write, read)
+    assert len(readings) > 1 and all(n_participants == n_reports for n_participants, n_reports in readings)
+
+
+def test_a_load_that_changes_nothing_adds_no_load(store):
+    first, second = (store.apply("same", partial(put, who="1")) for _ in range(2))
+    assert (second.version, second.loads) == (first.version + 1, first.loads)
+
+
 def test_several_loads_may_add_the_same_table_at_once(spark, store):
     run_together(spark, *[lambda: store.ensure(QUARANTINE)] * 6)
     assert spark.table(f"{store.name}.quarantine").columns == QUARANTINE.columns

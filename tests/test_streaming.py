@@ -1,20 +1,23 @@
 """Streams that are fed in pieces, stopped after each, and made to replay a batch end where the batch jobs do."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from consensa.plans import sql
 from consensa.plans.inputs import Inputs, dropping, scratch_name
 from consensa.sources.tables import Tables
-from consensa.store import accounts, quarantine
+from consensa.store import accounts, loads, quarantine
 from consensa.store.database import Database
-from consensa.streaming import jobs, live
+from consensa.store.tables import CONFLICT_ALERTS, CURRENT_CODES, MONTHLY_COUNTS, PARTICIPANTS
+from consensa.streaming import jobs
 from consensa.streaming.runner import Runner
-from tests.builders import arrow_table, awkward_tables
+from tests.builders import arrow_table, awkward_tables, concepts, frame, rows_of
 from tests.comparison import assert_matches_sql, query
 
 
@@ -42,8 +45,8 @@ def test_admissions(spark, awkward_folder, tmp_path):
         drive(spark, jobs.load_hospital_feed, store, tmp_path)
         participants = accounts.participants_with_counts(store.snapshot())
         assert_matches_sql(participants, sql.statement("apc_load_restart"), awkward_folder)
-        set_aside = "-- uses: quarantine_summary\nSELECT reason, n_distinct FROM quarantine_summary WHERE feed = 'apc'"
-        summary = quarantine.summarise(store.snapshot()).select("reason", "n_distinct")
+        set_aside = "-- uses: quarantine_summary\nSELECT * FROM quarantine_summary WHERE feed = 'apc'"
+        summary = quarantine.summarise(store.snapshot())
         assert sorted(summary.collect()) == sorted(query(set_aside, awkward_folder))
 
 
@@ -57,9 +60,9 @@ def test_nested_records(spark, awkward_folder, tmp_path):
 @pytest.mark.parametrize(
     ("start", "table", "statement"),
     [
-        (jobs.keep_current_codes, live.CURRENT_CODES, "stream_best_ethnicity"),
-        (jobs.keep_monthly_counts, live.MONTHLY_COUNTS, "stream_monthly_code_counts"),
-        (jobs.keep_conflict_alerts, live.CONFLICT_ALERTS, "stream_conflict_alerts"),
+        (jobs.keep_current_codes, CURRENT_CODES, "stream_best_ethnicity"),
+        (jobs.keep_monthly_counts, MONTHLY_COUNTS, "stream_monthly_code_counts"),
+        (jobs.keep_conflict_alerts, CONFLICT_ALERTS, "stream_conflict_alerts"),
     ],
 )
 def test_live_tables(spark, awkward_folder, tmp_path, start, table, statement):
@@ -80,3 +83,51 @@ def test_appended_rows(spark, awkward_folder, tmp_path, start, statement):
     drive(spark, start, output, tmp_path)
     assert_matches_sql(spark.read.parquet(output), sql.statement(statement), awkward_folder)
     assert spark.conf.getAll == settings
+
+
+def deliver(folder: Path, name: str, file: str, rows: list[tuple], without: Sequence[str] = ()) -> None:
+    (folder / f"{name}.parquet").mkdir(exist_ok=True)
+    pq.write_table(arrow_table(name, rows).drop_columns(without), folder / f"{name}.parquet" / f"{file}.parquet")
+
+
+@pytest.mark.parametrize(
+    ("start", "name", "column"),
+    [
+        (jobs.load_hospital_feed, "apc", "ethnos"),
+        (jobs.load_nested_records, "participant_record", "in_ngrl"),
+        (jobs.load_nested_records, "participant_record", "reported_ethnicities"),
+        (jobs.keep_current_codes, "reported_ethnicity", "source_date"),
+        (jobs.append_observations, "op", "participant_id"),
+        (jobs.append_registrations, "event_detail", "event_date"),
+        (jobs.append_registrations, "registration", "subject_id"),
+    ],
+)
+def test_a_file_without_a_needed_column_stops_the_stream(spark, store, tmp_path, start, name, column):
+    for table, rows in awkward_tables().items():
+        deliver(tmp_path, table, "a sound one", rows)
+    deliver(tmp_path, name, "the faulty one", awkward_tables()[name], without=[column])
+    target = str(tmp_path / "output") if start.__name__.startswith("append") else store
+    with pytest.raises(StreamingQueryException, match=f"lacks the columns {column}"):
+        start(Tables(spark, str(tmp_path)), target, Runner(str(tmp_path / "progress"), partitions=1)).awaitTermination()
+    assert (store.snapshot().version, list((tmp_path / "progress" / "commits").iterdir())) == (1, [])
+
+
+def test_a_streamed_record_does_not_undo_a_newer_one_of_a_batch_load(spark, store, tmp_path):
+    loads.load_nested_records(store, frame(spark, "participant_record", [(10, "1", "A", True, "100k")]))
+    deliver(tmp_path, "participant_record", "late", [(5, "1", "100k_ca", None, "007")])
+    jobs.load_nested_records(Tables(spark, str(tmp_path)), store, Runner(str(tmp_path / "progress"))).awaitTermination()
+    assert rows_of(store.snapshot().read(PARTICIPANTS)) == [("1", "g-A", True, "p-100k")]
+
+
+def test_the_loads_of_a_live_table_stay_few_over_fifty_batches(spark, tmp_path):
+    deliver(tmp_path, "concept", "all", concepts())
+    for n in range(50):
+        report = (str(n % 20), "e-A" if n < 20 else "e-B", "s-dams", date(2000 + n, 1, 1))
+        deliver(tmp_path, "reported_ethnicity", str(n), [report])
+    runner = Runner(str(tmp_path / "progress"), partitions=1, most_loads=10)
+    with dropping(Database.create(spark, scratch_name(), buckets=1)) as database:
+        jobs.keep_current_codes(Tables(spark, str(tmp_path), bytes_per_batch=1), database, runner).awaitTermination()
+        n_loads = [len(row.loads[CURRENT_CODES.name]) for row in database.history().collect()]
+        assert len(n_loads) > 50 and max(n_loads) == 11
+        current = Database.open(spark, database.name).snapshot().read(CURRENT_CODES)
+        assert dict(rows_of(current)) == {str(n): "B" for n in range(20)}
