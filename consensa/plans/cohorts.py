@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from consensa.operators import activity, cohorts
 from consensa.operators.sampling import stratified_sample
-from consensa.plans.inputs import Inputs
+from consensa.plans.inputs import Inputs, dropping
+from consensa.release import extract_rows, publish_release
 from consensa.scratch import new_folder
 from consensa.sources.extracts import publish_extract, read_extract
 
@@ -33,6 +34,14 @@ def research_extract(spark: SparkSession, folder: str, output: str | None = None
     return read_extract(spark, output)
 
 
+def research_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Rehearse the next release on a copy of the store, starting from today's extract; return the list of changes."""
+    inputs, extract, changes = Inputs(spark, folder), new_folder(spark, "extract"), new_folder(spark, "changes")
+    with dropping(inputs.copy_store("apc", "op", "ae", "participant_record")) as store:
+        publish_extract(extract_rows(store.snapshot(), inputs.taxonomy()), extract, split_by="programme")
+        return publish_release(store, inputs.read, inputs.taxonomy(), extract, changes).changes
+
+
 def activity_by_resolved_code(spark: SparkSession, folder: str) -> DataFrame:
     """Hospital activity per year by the patient's resolved code, and how often it fills in or overrules the visit's."""
     inputs = Inputs(spark, folder)
