@@ -1,7 +1,6 @@
 """Balanced label propagation."""
 
 import zlib
-from collections import defaultdict
 from itertools import combinations
 
 from pyspark.sql import functions as F
