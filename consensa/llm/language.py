@@ -33,8 +33,6 @@ _MATCHING = {
     "chain_log": 16,
     "window_log": 19,
 }
-# For the score, every byte that a language needs more than the best makes it this many times less likely.
-_ODDS_PER_BYTE = 2.0
 _VERDICT = "struct<lang_pred: string, score: double, margin: double, rejected: boolean>"
 _MAYBE_LETTER = re.compile(r"[^\W\d_]")
 
@@ -90,7 +88,9 @@ def _judge(texts: list[bytes], dictionaries: Mapping[str, bytes], min_margin: fl
         known = sizes[:, : len(dictionaries)]
         best, runner_up = known.min(axis=1), np.partition(sizes, 1)[:, 1]
         guesses[has_letter] = np.array(list(dictionaries), object)[known.argmin(axis=1)]
-        scores[has_letter] = 1 / (_ODDS_PER_BYTE ** np.minimum(best[:, None] - sizes, 0)).sum(axis=1)
+        # Chance moves a size by about half its square root, so that is the unit in which leads are weighed.
+        leads = np.maximum(sizes - best[:, None], 0) / (np.sqrt(best[:, None]) / 2)
+        scores[has_letter] = 1 / np.exp(-leads).sum(axis=1)
         margins[has_letter] = 1 - best / runner_up
         rejected |= margins < min_margin
     columns = [pa.array(guesses, pa.string()), scores, margins, rejected]

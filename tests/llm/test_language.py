@@ -32,9 +32,11 @@ def test_held_out_texts_in_any_case(labelled, dictionaries):
 
 
 def test_narrow_margins_are_rejected(spark, dictionaries):
-    mixed = " ".join(word for pair in zip(VOCABULARIES["aa"], VOCABULARIES["bb"]) for word in pair)
+    pairs = zip(*(sorted(VOCABULARIES[language], key=len) for language in ("aa", "bb")))
+    mixed = " ".join(f"{one} {other}" for one, other in pairs if len(one) == len(other))
     table = documents(spark, [(1, mixed), (2, prose("greek", 200, "αβγδεζηθ"))])
-    assert all(row.rejected and row.lang_pred in LANGUAGES for row in identify(table, dictionaries).collect())
+    for row in identify(table, dictionaries).collect():
+        assert row.rejected and row.lang_pred in LANGUAGES and row.score < 0.9
     twins = {"second": dictionaries["aa"], "first": dictionaries["aa"]}
     assert rows_of(identify(table.where("doc_id = 1"), twins)) == [(1, "first", 0.5, 0.0, True)]
 
