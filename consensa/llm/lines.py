@@ -159,12 +159,12 @@ def deduplicate_lines(documents: DataFrame, n_batches: int = 4, min_chars: int =
 
 
 def without_repeated_lines(documents: DataFrame, n_batches: int = 4, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Every row with all its columns, and the ``text`` that ``deduplicate_lines`` leaves."""
+    """The rows with all their columns and the ``text`` that ``deduplicate_lines`` leaves, less those it blanks."""
     keyed = documents.select(document_key(documents).alias("key"), F.struct("*").alias("row"))
     joined = keyed.join(_dropped_in_batches(documents, n_batches, min_chars), "key", "left")
-    fields = {name: F.col("row")[name] for name in documents.columns}
-    fields["text"] = _remaining(fields["text"], F.col("numbers"))
-    return joined.select(*[value.alias(name) for name, value in fields.items()])
+    cleaned = joined.withColumn("text", _remaining(F.col("row.text"), F.col("numbers")))
+    kept = cleaned.where(F.col("numbers").isNull() | F.col("text").rlike(r"\S"))
+    return kept.select(*[name if name == "text" else F.col("row")[name].alias(name) for name in documents.columns])
 
 
 def _dropped_in_batches(documents: DataFrame, n_batches: int, min_chars: int) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from consensa.llm import jobs, sql
 from consensa.llm.lines import LineIndex, deduplicate_lines, without_repeated_lines
@@ -76,8 +77,10 @@ def test_odd_rows(spark):
         (long, 100_000, 0),
         ("end", 100_001, 100_000),
     ]
-    cleaned = without_repeated_lines(table.where("doc_id IN (3, 4)"), n_batches=1)
-    assert cleaned.columns == table.columns and rows_of(cleaned.where("doc_id = 4"), "text", "key") == [("", "my key")]
+    cleaned = without_repeated_lines(table, n_batches=1)
+    assert cleaned.columns == table.columns
+    lengths = rows_of(cleaned.where("key = 'my key'").orderBy("doc_id"), "doc_id", F.length("text"))
+    assert lengths == [(None, 17), (1, None), (2, 0), (3, 39), (3, 39), (5, len(long)), (6, 3)]
     assert rows_of(deduplicate_lines(table.limit(0))) == []
 
 
