@@ -24,7 +24,7 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take from each text the lines that a smaller id has, and bring ``n_chars`` up to date.
 
-    Every row stays, also one that is repeated, has no id or text, or loses all its lines.
+    A row that this leaves blank goes. All others stay, also those that are repeated or came without id or text.
     """
     cleaned = lines.without_repeated_lines(docs)
     if "n_chars" not in docs.columns:
