@@ -12,10 +12,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from consensa.llm.frames import checkpointed
+from consensa.llm.frames import Shared, checkpointed
 from consensa.llm.words import SPACED, describe_texts, split_words
 
 _PIECE = "doc_id long, source string, cluster long, piece long, start long, n_tokens long"
@@ -26,6 +27,20 @@ def word_tokens(text: Column | str = "text") -> Column:
     return describe_texts(lambda texts: pa.array(np.diff(split_words(texts, SPACED).bounds) + 1), "long", text)
 
 
+def model_tokens(spark: SparkSession, tokenizer_file: str, text: Column | str = "text") -> Column:
+    """A length in the tokens of a ``tokenizers`` JSON file, never truncated or padded, and one to end the document."""
+    tokenizer = Tokenizer.from_str(spark.read.text(tokenizer_file, wholetext=True).first().value)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    shared = Shared(spark, tokenizer)
+
+    def count(texts: list[bytes]) -> pa.Array:
+        encoded = (shared.value.encode(raw.decode(errors="replace"), add_special_tokens=False) for raw in texts)
+        return pa.array([len(tokens) + 1 for tokens in encoded], pa.int64())
+
+    return describe_texts(count, "long", text)
+
+
 def pack(
     documents: DataFrame,
     capacity: int,

@@ -54,6 +54,17 @@ def balanced_shards(
     return numbered.select("row.*", "shard", F.col("before").alias("slot"))
 
 
+def write_shards(documents: DataFrame, shards: DataFrame, folder: str) -> None:
+    """Write ``documents`` to a new folder with a sub-folder per shard, in order of slot. Many tasks share a shard.
+
+    Rows that share an id, or have none, all go to the first place of that id.
+    """
+    places = shards.groupBy(F.struct("doc_id").alias("key")).agg(F.min(F.struct("shard", "slot")).alias("place"))
+    rows = documents.drop("shard", "slot").select(F.struct("doc_id").alias("key"), F.struct("*").alias("row"))
+    placed = rows.join(places, "key", "left").select("row.*", "place.*").repartitionByRange("shard", "slot")
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+
+
 def cut_links(shards: DataFrame, links: DataFrame) -> DataFrame:
     """Those of ``links`` whose two ends lie in different shards."""
     homes = shards.select("doc_id", "shard").distinct()

@@ -5,9 +5,10 @@ from collections import Counter, defaultdict
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, models
 
 from consensa.llm import jobs
-from consensa.llm.packing import best_fit, pack
+from consensa.llm.packing import best_fit, model_tokens, pack
 from tests.llm.corpus import documents, prose, rows_of, with_clashing_columns
 
 LABELS = st.one_of(st.none(), st.integers(0, 4))
@@ -63,6 +64,15 @@ def test_a_dominant_cluster_is_spread_and_order_does_not_matter(spark):
     assert sorted(rows_of(packed)) == sorted(rows_of(pack(table.orderBy(F.desc("doc_id")), 10, **options)))
 
 
+def test_lengths_from_a_tokenizer_file_cover_the_whole_text(spark, tmp_path):
+    letters = Tokenizer(models.BPE({"a": 0, "b": 1, "ab": 2}, [("a", "b")]))
+    letters.enable_truncation(4)
+    letters.save(str(tmp_path / "tokenizer.json"))
+    table = documents(spark, [(1, None, "s"), (2, "abb" * 10, "s")], "source string")
+    packed = pack(table, 8, length=model_tokens(spark, str(tmp_path / "tokenizer.json")))
+    assert dict(rows_of(packed.groupBy("doc_id").sum("n_tokens"))) == {1: 1, 2: 21}
+
+
 def test_job_on_the_samples(spark, sample_folder):
     packed = jobs.packed_sequences(spark, sample_folder)
     texts = rows_of(jobs.read(spark, sample_folder, "documents"), "doc_id", "text")

@@ -3,10 +3,11 @@
 import zlib
 from itertools import combinations
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from consensa.llm import jobs
-from consensa.llm.sharding import balanced_shards, cut_links, links_within
+from consensa.llm.sharding import balanced_shards, cut_links, links_within, write_shards
 from consensa.session import session_settings
 from consensa.sources.tables import literal_table
 from tests.llm.corpus import documents, rows_of, with_clashing_columns, write_folder
@@ -52,6 +53,15 @@ def test_odd_rows(spark):
     assert rows_of(balanced_shards(rows.limit(0), links.limit(0), 3)) == []
 
 
+def test_written_shards_hold_every_row_in_order(spark, tmp_path):
+    rows = [(None, "nameless"), (None, None), *[(n, str(n)) for n in range(40)]]
+    places = [(None, 0, 40), (None, 1, 40), *[(n, n % 2, 39 - n) for n in range(40)]]
+    shards = literal_table(spark, places, "doc_id long, shard int, slot long")
+    write_shards(with_clashing_columns(documents(spark, rows)), shards, str(tmp_path / "out"))
+    for shard, ids in enumerate([[*range(38, -1, -2), None, None], [*range(39, 0, -2)]]):
+        assert pq.read_table(tmp_path / "out" / f"shard={shard}")["doc_id"].to_pylist() == ids
+
+
 def test_job_measures_odd_texts(spark, tmp_path):
     texts = [None, "", "é😀", "x" * 3_000_000]
     shards = jobs.document_shards(spark, write_folder(tmp_path, documents=documents(spark, enumerate(texts))))
