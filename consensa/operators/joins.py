@@ -13,6 +13,8 @@ BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 # A filter lists this many values at most, and only a table of this size is looked at for so few.
 _MOST_LISTED = 1000
 _LISTED_BYTES = 32 * 1024
+# A semi-join pays only before a table this many times the size of its values.
+_WORTHWHILE_RATIO = 20
 
 # A key is heavy when it holds this share of the rows, so there are at most 1,000 of them, and enough rows to matter.
 HEAVY_SHARE = 0.001
@@ -42,13 +44,18 @@ def prefilter(values: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
     A few values become a filter that lets Parquet skip the pages of a sorted table, more are broadcast, and too many
     for that let every row through. Rows that hold one of the values always pass.
     """
-    few = values.distinct().take(_MOST_LISTED + 1) if estimated_bytes(values) <= _LISTED_BYTES else None
-    if few is not None and len(few) <= _MOST_LISTED:
-        listed = ", ".join(sql_literal(value) for (value,) in few if value is not None)
-        return lambda rows, column: rows.where(f"{column} IN ({listed})" if listed else "false")
-    if is_small(values):
-        return lambda rows, column: rows.join(F.broadcast(values.toDF(column).distinct()), column, "left_semi")
-    return lambda rows, column: rows
+    size = estimated_bytes(values)
+    few = values.distinct().take(_MOST_LISTED + 1) if size <= _LISTED_BYTES else None
+
+    def narrowed(rows: DataFrame, column: str) -> DataFrame:
+        if few is not None and len(few) <= _MOST_LISTED:
+            listed = ", ".join(sql_literal(value) for (value,) in few if value is not None)
+            return rows.where(f"{column} IN ({listed})" if listed else "false")
+        if size <= min(BROADCAST_LIMIT_BYTES, estimated_bytes(rows) // _WORTHWHILE_RATIO):
+            return rows.join(F.broadcast(values.toDF(column).distinct()), column, "left_semi")
+        return rows
+
+    return narrowed
 
 
 def without_listed(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:

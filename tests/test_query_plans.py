@@ -108,11 +108,15 @@ def test_a_merge_shuffles_the_incoming_rows_and_not_the_store(spark, awkward_fol
         assert "SortAggregate(key=[participant_id" not in plan_of(store.resolved())
 
 
-@pytest.mark.parametrize(("n_ids", "narrowing"), [(20, r"PushedFilters: \[In\(participant_id"), (5000, "LeftSemi")])
-def test_a_small_merge_sorts_only_its_own_participants_rows(spark, awkward_folder, n_ids, narrowing):
-    rows = spark.range(n_ids).selectExpr("string(id)", "'e-A'", "'s-dams'", "DATE '2001-01-01'").toDF(*REPORTS.columns)
-    rows = materialise(rows, "incoming")
-    with dropping(Inputs(spark, awkward_folder).copy_store()) as store:
-        merge = Load(store.snapshot(), "planned").absent(REPORTS, rows, prefilter(rows.select("participant_id")))
-        below_the_stores_sort = plan_of(merge).rpartition("Sort [")[2]
-        assert "reported_ethnicity_rows" in below_the_stores_sort and re.search(narrowing, below_the_stores_sort)
+@pytest.mark.parametrize(("n_ids", "narrowing"), [(20, r"PushedFilters: \[In\(participant_id"), (2000, "LeftSemi")])
+def test_a_small_merge_sorts_only_its_own_participants_rows(spark, store, n_ids, narrowing):
+    def reports(first: int, end: int) -> DataFrame:
+        columns = ["md5(string(id))", "'e-A'", "'s-dams'", "DATE '2001-01-01'"]
+        return spark.range(first, end).selectExpr(*columns).toDF(*REPORTS.columns)
+
+    filled = store.apply("filling", lambda load: load.append(REPORTS, reports(3, 100_000)))
+    rows = materialise(reports(0, n_ids), "incoming")
+    merge = Load(filled, "planned").absent(REPORTS, rows, prefilter(rows.select("participant_id")))
+    below_the_stores_sort = plan_of(merge).rpartition("Sort [")[2]
+    assert "reported_ethnicity_rows" in below_the_stores_sort and re.search(narrowing, below_the_stores_sort)
+    assert merge.count() == 3
