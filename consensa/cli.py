@@ -37,7 +37,6 @@ _STREAMS_TO_STORES = {
     "monthly_count": jobs.keep_monthly_counts,
     "conflict_alert": jobs.keep_conflict_alerts,
 }
-_STREAMS_TO_FOLDERS = {"observations": jobs.append_observations, "registrations": jobs.append_registrations}
 
 
 def run(spark: SparkSession, arguments: Sequence[str]) -> DataFrame | str | None:
@@ -143,8 +142,10 @@ def _release(spark: SparkSession, options: argparse.Namespace) -> str:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job, resuming from its checkpoint."""
     tables, runner = Tables(spark, options.tables), Runner(options.checkpoint, options.every)
-    if options.job in _STREAMS_TO_FOLDERS:
-        running = _STREAMS_TO_FOLDERS[options.job](tables, options.target, runner)
+    if options.job == "observations":
+        running = jobs.append_observations(tables, options.target, runner)
+    elif options.job == "registrations":
+        running = jobs.append_registrations(tables, options.target, runner, options.salts)
     else:
         running = _STREAMS_TO_STORES[options.job](tables, Store.open(spark, options.target), runner)
     running.awaitTermination()
@@ -292,7 +293,8 @@ def _parser() -> argparse.ArgumentParser:
     for command in (database, verb("backfill", _backfill, "store", "tables"), verb("repair", _repair, "store")):
         command.add_argument("--feed", default="apc", choices=list(_FEEDS))
     stream = verb("stream", _stream, "tables", "target", "checkpoint")
-    stream.add_argument("--job", default="apc", choices=[*_STREAMS_TO_STORES, *_STREAMS_TO_FOLDERS])
+    stream.add_argument("--job", default="apc", choices=[*_STREAMS_TO_STORES, "observations", "registrations"])
+    stream.add_argument("--salts", type=int, default=jobs.LINK_SALTS, help="tasks per link of the job registrations")
     stream.add_argument("--every", help='how often to look for input, such as "5 minutes" (default: once)')
     verb("quarantine", _quarantine, "store")
     verb("add-concept", _add_concept, "store", "codesystem", "code").add_argument("--description")

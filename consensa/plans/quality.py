@@ -30,7 +30,8 @@ def concept_usage(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_constraint_check(spark: SparkSession, folder: str) -> DataFrame:
     """Every key and required column of the stored tables with the rows that break it; run it before moving a store."""
-    return check_constraints(Inputs(spark, folder).read, [CONCEPTS, PARTICIPANTS, REPORTS])
+    inputs = Inputs(spark, folder)
+    return check_constraints(lambda name: inputs.whole_vocabulary() if name == CONCEPTS.name else inputs.read(name))
 
 
 def unique_key_violations(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """A store's life: creation, vocabulary, atomic commits, rival loads, compaction and dropping."""
 
+import math
 import threading
 from datetime import date
 from functools import partial
@@ -17,7 +18,7 @@ from consensa.scratch import path_exists
 from consensa.store import Store
 from consensa.store.database import Database, Load
 from consensa.store.tables import CONCEPTS, PARTICIPANTS, QUARANTINE, REPORTS
-from tests.builders import concepts, frame, rows_of
+from tests.builders import awkward_tables, concepts, frame, rows_of
 from tests.comparison import assert_matches_sql
 
 
@@ -92,10 +93,13 @@ def test_a_cluster_gets_no_store_in_a_local_default_folder():
 
 
 def test_the_view_and_the_checks_see_a_moved_in_store(spark, awkward_folder):
-    with dropping(Inputs(spark, awkward_folder).copy_store()) as store:
+    with dropping(Inputs(spark, awkward_folder).copy_store(ancestry=True)) as store:
         assert_matches_sql(store.resolved(), sql.statement("best_ethnicity"), awkward_folder)
-        checked = store.check().where("table_name != 'predicted_ancestry'")
-        assert_matches_sql(checked, sql.statement("store_constraint_check"), awkward_folder)
+        # A stored proportion is a decimal, so one that was not a number is copied in as a null.
+        n_nans = sum(math.isnan(prop) for _, _, prop in awkward_tables()["predicted_ancestry"])
+        n_rows = f"n_rows + if(column_names = 'prop', {n_nans}, 0) AS n_rows"
+        expected = f"SELECT * REPLACE ({n_rows}) FROM ({sql.statement('store_constraint_check')})"
+        assert_matches_sql(store.check(), expected, awkward_folder)
 
 
 def test_nothing_shows_before_the_commit_and_everything_after(spark, store):
