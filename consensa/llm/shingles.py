@@ -16,16 +16,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from consensa.llm.frames import document_key, shuffle_partitions
-from consensa.llm.ragged import bounds_of, owners, to_lists
+from consensa.llm.ragged import bounds_of, to_lists
 from consensa.llm.words import SPACED, Words, gram_hashes, split_words, utf8, words_left
 
-_ENTRY = np.dtype([("low", "<u4"), ("count", "<u4")])
+_LEAST_TASK_BYTES = 32 << 10
+_PACKED = np.dtype("<u4")
 _MAX_COUNT = 0xFFFFFFFF
-_COUNTS = "asker long, range long, entries binary"
+_COUNTS = "asker int, range int, lows binary, counts binary"
 _PROFILE = "doc_id long, text_hash long, size long, digest string, shared array<long>, typicality double"
 
 
@@ -38,11 +39,17 @@ def ordered_sets(documents: DataFrame, width: int, percent: int, block_bytes: in
     """
     texts = documents.select(document_key(documents).alias("key"), utf8("text").alias("text"))
     n_bytes = texts.agg(F.sum(F.length("text") + 32)).first()[0] or 0
-    n_blocks = max(math.ceil(n_bytes / block_bytes), shuffle_partitions(documents))
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(n_blocks))).groupBy("block")
+    # Blocks are dealt out in turn, equally many to each task; hashing their numbers would give some tasks twice that.
+    n_tasks = min(shuffle_partitions(documents), n_bytes // _LEAST_TASK_BYTES + 1)
+    n_blocks = n_tasks * max(math.ceil(n_bytes / block_bytes / n_tasks), 1)
+
+    def dealt(rows: DataFrame, number: str) -> GroupedData:
+        return rows.repartitionById(n_tasks, number).groupBy(number)
+
+    blocks = dealt(texts.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(n_blocks)).cast("int")), "block")
     tallies = blocks.applyInArrow(lambda block: _tally(block, width, n_blocks), _COUNTS)
-    answers = tallies.groupBy("range").applyInArrow(_answer, _COUNTS)
-    profiles = blocks.cogroup(answers.groupBy("asker")).applyInArrow(
+    answers = dealt(tallies, "range").applyInArrow(_answer, _COUNTS)
+    profiles = blocks.cogroup(dealt(answers, "asker")).applyInArrow(
         lambda block, counts: _profile(block, counts, width, percent, n_blocks), _PROFILE
     )
     return profiles.select(F.struct("doc_id", "text_hash").alias("key"), "size", "digest", "shared", "typicality")
@@ -73,24 +80,22 @@ def _cells(hashes: np.ndarray, n_ranges: int) -> np.ndarray:
 def _tally(block: pa.Table, width: int, n_ranges: int) -> pa.Table:
     hashes = shingle_sets(block["text"].to_pylist(), width).hashes
     cells, counts = np.unique(_cells(hashes, n_ranges), return_counts=True)
-    ranges, entries = _packed(cells >> 32, cells & 0xFFFFFFFF, counts)
-    return pa.table({"asker": np.full(len(ranges), block["block"][0].as_py()), "range": ranges, "entries": entries})
+    return _packed(cells >> 32, "range", cells & 0xFFFFFFFF, counts, asker=block["block"][0])
 
 
 def _answer(tallies: pa.Table) -> pa.Table:
-    askers, entries = _unpacked(tallies, "asker")
-    places = np.unique(entries["low"], return_inverse=True)[1]
-    totals = np.minimum(np.bincount(places, entries["count"]), _MAX_COUNT)[places]
+    askers, lows, counts = _unpacked(tallies, "asker")
+    places = np.unique(lows, return_inverse=True)[1]
+    totals = np.minimum(np.bincount(places, counts), _MAX_COUNT)[places]
     repeats = totals > 1
-    askers, entries = _packed(askers[repeats], entries["low"][repeats], totals[repeats])
-    return pa.table({"asker": askers, "range": np.full(len(askers), tallies["range"][0].as_py()), "entries": entries})
+    return _packed(askers[repeats], "asker", lows[repeats], totals[repeats], range=tallies["range"][0])
 
 
 def _profile(block: pa.Table, answers: pa.Table, width: int, percent: int, n_ranges: int) -> pa.Table:
     hashes, bounds = shingle_sets(block["text"].to_pylist(), width)
-    ranges, entries = _unpacked(answers, "range")
-    places = pc.index_in(_cells(hashes, n_ranges), value_set=pa.array(ranges << 32 | entries["low"]))
-    counts = np.append(entries["count"], 1)[places.fill_null(-1).to_numpy()]
+    ranges, lows, totals = _unpacked(answers, "range")
+    places = pc.index_in(_cells(hashes, n_ranges), value_set=pa.array(ranges << 32 | lows))
+    counts = np.append(totals, 1)[places.fill_null(-1).to_numpy()]
     sizes = np.diff(bounds)
     n_shared = np.diff(bounds_of(counts > 1)[bounds])
     may_link = (sizes > 0) & (100 * n_shared >= percent * sizes)
@@ -106,17 +111,18 @@ def _profile(block: pa.Table, answers: pa.Table, width: int, percent: int, n_ran
     return pa.table(columns, ["doc_id", "text_hash", "size", "digest", "shared", "typicality"])
 
 
-def _packed(addresses: np.ndarray, lows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """Each of ``addresses``, whose repeats are adjacent, with all its entries as one binary value."""
-    entries = np.empty(len(lows), _ENTRY)
-    entries["low"], entries["count"] = lows, counts
+def _packed(addresses: np.ndarray, column: str, lows: np.ndarray, counts: np.ndarray, **sender: pa.Scalar) -> pa.Table:
+    """One row for each of ``addresses``, whose repeats are adjacent, with all its entries in two binary values."""
     starts = np.flatnonzero(np.diff(addresses, prepend=-1))
-    parts = [entries[start:end].tobytes() for start, end in pairwise([*starts.tolist(), len(entries)])]
-    return addresses[starts], pa.array(parts, pa.binary())
-
-
-def _unpacked(table: pa.Table, address: str) -> tuple[np.ndarray, np.ndarray]:
-    """All entries of a table, and for each the ``address`` of its row."""
-    parts = table["entries"].to_pylist()
-    rows = owners(bounds_of([len(part) // _ENTRY.itemsize for part in parts]))
-    return table[address].to_numpy()[rows], np.frombuffer(b"".join(parts), _ENTRY)
+    columns = {name: pa.repeat(value, len(starts)) for name, value in sender.items()}
+    for name, values in (("lows", lows.astype(_PACKED)), ("counts", counts.astype(_PACKED))):
+        parts = [values[start:end].tobytes() for start, end in pairwise([*starts.tolist(), len(values)])]
+        columns[name] = pa.array(parts, pa.binary())
+    return pa.table({column: addresses[starts].astype(np.int32), **columns})
+
+
+def _unpacked(table: pa.Table, address: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every entry of a table: the ``address`` of its row, its low bits and its count."""
+    lows, counts = (np.frombuffer(b"".join(table[name].to_pylist()), _PACKED) for name in ("lows", "counts"))
+    n_entries = pc.binary_length(table["lows"]).to_numpy() // _PACKED.itemsize
+    return np.repeat(table[address].to_numpy().astype(np.int64), n_entries), lows, counts

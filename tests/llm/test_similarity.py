@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 
 from consensa.llm import jobs, similarity, sql
+from consensa.llm.shingles import ordered_sets
 from consensa.llm.similarity import Similarity, similar_pairs, similarity_classes, without_near_copies
 from tests.comparison import assert_matches_sql
 from tests.llm.corpus import documents, prose, rows_of, with_clashing_columns
@@ -114,3 +115,10 @@ def test_odd_rows(spark):
 
 def test_job_on_the_samples(spark, sample_folder):
     assert_matches_sql(jobs.near_copy_classes(spark, sample_folder), sql.NEAR_COPY_CLASSES, sample_folder)
+
+
+def test_ordering_the_sets_shuffles_the_texts_once(spark, sample_folder):
+    ordered = ordered_sets(jobs.read(spark, sample_folder, "documents"), width=5, percent=80, block_bytes=100_000)
+    assert len(ordered.collect()) == 1000
+    plan = ordered._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert (plan.count("FileScan"), plan.count("- Exchange"), plan.count("Broadcast")) == (1, 3, 0)
