@@ -47,10 +47,12 @@ def fit_dictionaries(labelled: DataFrame, passages: int = 256, max_passages: int
     n_starts = F.greatest(F.length("text") - _PASSAGE_CHARS + 1, F.lit(1))
     passage = F.substring("text", (F.pmod(F.xxhash64("text"), n_starts) + 1).cast("int"), _PASSAGE_CHARS)
     drawn = labelled.select(F.col("lang").cast("string"), passage.alias("passage"))
-    usable = drawn.where(F.col("lang").isNotNull() & F.col("passage").rlike(r"\p{L}")).distinct()
-    # Spark applies a rank limit of up to 1,000 within each task first, so a language's rows do not meet in one.
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("passage"), "passage"))
-    sample = usable.withColumn("turn", turn).where(F.col("turn") <= passages).orderBy("turn", "lang")
+    usable = drawn.where(F.col("lang").isNotNull() & F.col("passage").rlike(r"\p{L}"))
+    # Passages compete for a few slots per language within each task, so only the winners are shuffled.
+    lots = usable.withColumn("lot", F.xxhash64("passage"))
+    slots = lots.groupBy("lang", F.pmod("lot", F.lit(2 * passages))).agg(F.min(F.struct("lot", "passage")).alias("won"))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("won")).alias("turn")
+    sample = slots.select("lang", "won.passage", turn).where(F.col("turn") <= passages).orderBy("turn", "lang")
     by_language = defaultdict(list)
     for row in sample.limit(max_passages).collect():
         by_language[row.lang].append(_letters(row.passage.encode()))
