@@ -140,7 +140,7 @@ def _with_total_before(
     of the hash, a few for each task; one window runs over the stretches' totals, and another within each stretch.
     """
     draw = F.xxhash64(*rows.columns)
-    stretch = F.shiftright(draw, 64 - (8 * shuffle_partitions(rows)).bit_length())
+    stretch = F.shiftright(draw, 64 - (2 * shuffle_partitions(rows)).bit_length())
     keyed = rows.withColumn("stretch", stretch if priority is None else priority * (1 << 32) + stretch)
     totals = keyed.groupBy(*within, "stretch").agg(F.sum(weight).alias("total"))
     start = F.sum("total").over(Window.partitionBy(*within).orderBy("stretch")) - F.col("total")
