@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -267,8 +268,14 @@ def _load_feed(
         near = prefilter(accepted.select("participant_id"))
 
         def stage(load: Load) -> None:
-            load.upsert(PARTICIPANTS, target.participants_of(accepted), near)
-            load.insert(REPORTS, accepted, near)
+            upsert = partial(load.upsert, PARTICIPANTS, target.participants_of(accepted), near)
+            insert = partial(load.insert, REPORTS, accepted, near)
+            if progress:
+                # Whoever watches the load may stop it between its two writes.
+                upsert()
+                insert()
+            else:
+                run_together(store.spark, upsert, insert)
 
         return commit(store, label, tally, stage, strict, progress, origin)
 
