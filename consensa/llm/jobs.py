@@ -43,7 +43,7 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: what the rules found, as counts and a digest, and all ``spans`` as kind:start:end.
 
-    The kind of a span that bootstrapping added starts with ``likely_``, and ``n_learnt`` counts those.
+    The kind of any other span starts with ``likely_``. Of those, ``n_learnt`` counts the ones that were no seed.
     """
 
     def listed(spans: Column) -> Column:
@@ -62,7 +62,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         *map(count_of, KINDS),
         F.sha2(listed(F.col("ruled")), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
-        (F.size("spans") - F.size("ruled")).cast("long").alias("n_learnt"),
+        F.size(F.filter("spans", lambda span: span["confidence"] < 1)).cast("long").alias("n_learnt"),
     )
 
 

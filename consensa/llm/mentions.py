@@ -18,10 +18,14 @@ _EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-
 _IP = r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"[0-9](?:[\x20-]?[0-9])++"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-# Anything that might be an identifier: digits in groups, or a token with a digit or an at sign.
-_CANDIDATE = (
-    r"(?<![\w.@/+-])(?:[+(]?[0-9]++(?:[\x20()./-]{1,2}[0-9]++)++\w*+|(?=[A-Za-z_./+-]*+[0-9@])[\w.@/+-]*\w)"
-)
+# The published forms of the access keys of AWS, GitHub, Google and Stripe.
+_ACCESS_KEY = r"(?:A[KS]IA[A-Z0-9]{16}|gh[oprsu]_[A-Za-z0-9]{36}|AIza[\w-]{35}|[rs]k_live_[A-Za-z0-9]{24,}+)(?!\w)"
+# Anything that might be an identifier: an access key, digits in groups, or a token with a digit or an at sign.
+_DIGIT_GROUPS = r"[+(]?[0-9]++(?:[\x20()./-]{1,2}[0-9]++)++\w*+"
+_TOKEN = r"(?=[A-Za-z_./+-]*+[0-9@])[\w.@/+-]*\w"
+_CANDIDATE = rf"(?<![\w.@/+-])(?:{_ACCESS_KEY}|{_DIGIT_GROUPS}|{_TOKEN})"
+# What ties a value to its label, as in: pin = "
+_ASSIGNMENT = r"""([=:#])[\x20\t]*+["']?\z"""
 _MIN_CANDIDATE_CHARS = 6
 _CONTEXT_CHARS = 64
 
@@ -35,7 +39,17 @@ def mentions(text: Column) -> Column:
     rules = ((_EMAIL, lambda _: F.lit(True)), (_IP, _is_address), (_CARD, _is_card), (_PHONE, _is_phone))
     searches = [*zip(KINDS, rules, strict=True), (None, (_CANDIDATE, _is_long_enough))]
     found = [_matches(text, order, kind, *rule) for order, (kind, rule) in enumerate(searches)]
-    return F.when(text.rlike("[0-9@]"), bound(F.sort_array(F.concat(*found)), _without_covered)).otherwise(F.array())
+    uncovered = bound(F.sort_array(F.concat(*found)), _without_covered)
+    return F.when(text.rlike(f"[0-9@]|{_ACCESS_KEY}"), uncovered).otherwise(F.array())
+
+
+def is_credential(value: Column, before: Column) -> Column:
+    """Whether a candidate is an access key of a published form, or 128 bits or more in hex, assigned in quotes.
+
+    Bare hex is as often a checksum or a commit, so that is left for its contexts to decide.
+    """
+    is_assigned_hex = value.rlike(r"^\p{XDigit}{32,}+\z") & before.rlike(r"""=[\x20\t]*+["']\z""")
+    return value.rlike(rf"^{_ACCESS_KEY}\z") | is_assigned_hex
 
 
 def _matches(text: Column, order: int, kind: str | None, pattern: str, is_valid) -> Column:
@@ -68,23 +82,34 @@ def _matches(text: Column, order: int, kind: str | None, pattern: str, is_valid)
     return bound(F.regexp_extract_all(text, F.lit(pattern), 0), described)
 
 
-def lexical_patterns(before: Column, after: Column) -> Column:
+def lexical_patterns(before: Column, value: Column, after: Column) -> Column:
     """The frames that a mention fills, such as ``call me _``, from the words of its line up to the next number.
 
     A frame has two words, since one like ``on`` goes before anything. Only a lone word, such as a label, is enough.
+    An assigned value also fills the frame of its label, ``token = _``, and that of its shape, ``= <hex>``, which
+    leads from the labels that seeds have to those that none has.
     """
     left = F.regexp_extract_all(F.lower(F.regexp_extract(before, r"[^0-9@\n]*\z", 0)), F.lit(r"\p{L}+"), 0)
     right = F.regexp_extract_all(F.lower(F.regexp_extract(after, r"^[^0-9@\n]*", 0)), F.lit(r"\p{L}+"), 0)
     second_last, last = (F.try_element_at(left, F.lit(at)) for at in (-2, -1))
     first, second = (F.try_element_at(right, F.lit(at)) for at in (1, 2))
+    sign = F.nullif(F.regexp_extract(before, _ASSIGNMENT, 1), F.lit(""))
     frames = F.array(
         F.concat(F.coalesce(second_last, F.lit("^")), F.lit(" "), last, F.lit(" _")),
         F.concat(last, F.lit(" _ "), first),
         F.concat(F.lit("_ "), first, F.lit(" "), second),
+        F.concat(last, F.lit(" "), sign, F.lit(" _")),
+        F.concat(sign, F.lit(" "), _shape(value)),
     )
     return F.filter(frames, F.isnotnull)
 
 
+def _shape(value: Column) -> Column:
+    """The alphabet of a value that looks drawn at random: 16 or more characters, letters among them. Else null."""
+    alphabet = F.when(value.rlike(r"^\p{XDigit}++\z"), "<hex>").otherwise("<alphanumeric>")
+    return F.when(value.rlike(r"^(?=[0-9]*+[A-Za-z])\p{Alnum}{16,}+\z"), alphabet)
+
+
 def _without_covered(found: Column) -> Column:
     """Candidates do not overlap each other, so whatever reaches into one or starts inside it is a rule's match."""
 

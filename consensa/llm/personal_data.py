@@ -1,9 +1,9 @@
 """Finding personal data by bootstrapping, after Agichtein and Gravano's Snowball (2000), in DataFrame operations only.
 
-What the rules recognise are the seeds. The words around every possible identifier are its patterns, which gives a graph
-of distinct patterns and values. Each pass scores the patterns by the values that fill them, and then the values by the
-patterns that are trusted, so a find of one pass can vouch for a pattern in the next. The texts are read once and are
-never shuffled.
+What the rules recognise, and credentials of an unmistakable form, are the seeds. The words around every possible
+identifier are its patterns, which gives a graph of distinct patterns and values. Each pass scores the patterns by the
+values that fill them, and then the values by the patterns that are trusted, so a find of one pass can vouch for a
+pattern in the next. The texts are read once and are never shuffled.
 """
 
 from dataclasses import dataclass
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from consensa.llm.arrays import bound, running
 from consensa.llm.frames import checkpointed, document_key
-from consensa.llm.mentions import lexical_patterns, mentions
+from consensa.llm.mentions import is_credential, lexical_patterns, mentions
 from consensa.operators.joins import heavy_keys, spread_join
 
 
@@ -39,8 +39,9 @@ def find_personal_data(
 
     A span has a ``start`` and an exclusive ``end`` in code points, a ``kind``, a ``confidence`` and ``by_rule``. Rules
     find e-mail and IP addresses, and card and phone numbers; those of different kinds may overlap. Every other span is
-    a value that bootstrapping found, anywhere in the corpus, or one of the further ``seeds`` (``value`` and ``kind``,
-    which may be a new one); it overlaps no other span. A tie between kinds goes to the last by name.
+    a value known from anywhere in the corpus, and overlaps no other span. At a confidence of 1 it is a ``secret`` by
+    its form or one of the further ``seeds`` (``value`` and ``kind``, which may be a new one); below 1, a pattern
+    discovered it. A tie between kinds goes to the last by name.
 
     Null and empty texts have no spans. Rows with null or repeated ids are searched like any other, and copies of a
     text add no support to a pattern. No rows give no rows.
@@ -48,7 +49,8 @@ def find_personal_data(
     found = documents.select(document_key(documents).alias("key"), mentions(F.col("text")).alias("mentions"))
     scanned = checkpointed(found, "mentions")
     each = scanned.select("key", F.inline("mentions"))
-    known = each.select("value", "kind")
+    by_form = F.when(is_credential(F.col("value"), F.col("before")), "secret")
+    known = each.select("value", F.coalesce("kind", by_form).alias("kind"))
     if seeds is not None:
         known = known.union(seeds.select("value", "kind"))
     identifiers = grow_identifiers(each, known, bootstrap)
@@ -64,7 +66,7 @@ def find_personal_data(
 
 def grow_identifiers(found: DataFrame, seeds: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """The ``seeds`` and the values of ``found`` mentions that they lead to: ``value``, ``kind`` and ``confidence``."""
-    patterns = F.explode(lexical_patterns(F.col("before"), F.col("after"))).alias("pattern")
+    patterns = F.explode(lexical_patterns(F.col("before"), F.col("value"), F.col("after"))).alias("pattern")
     graph = checkpointed(found.select("value", patterns).distinct(), "pattern-graph")
     heavy = heavy_keys(graph, "value", "pattern")
     certain = seeds.dropna().groupBy("value").agg(F.max("kind").alias("kind"), F.lit(1.0).alias("confidence"))

@@ -1,4 +1,4 @@
-"""Finding personal data. Every address and number is made up for the tests."""
+"""Finding personal data. Every address, number, key and password is made up for the tests."""
 
 import hashlib
 import random
@@ -89,6 +89,23 @@ def test_further_seeds_teach_a_new_kind(spark):
     assert len(found) == 9 and (0, "staff", "XY/77/21") in found
 
 
+def test_credentials_seed_the_search_for_those_of_other_labels_and_forms(spark):
+    # Made-up credentials: hashes of small numbers, and keys of one repeated letter.
+    tokens = [hashlib.sha1(bytes([n])).hexdigest() for n in range(60)]
+    passwords = [hashlib.md5(bytes([n])).hexdigest()[:20] for n in range(12)]
+    keys = ["AKIA" + "X" * 16, "ghp_" + "x" * 36]
+    secrets = [
+        *[(f'api_token = "{token}"', token) for token in tokens],
+        *[(f"passwd={password}", password) for password in [*passwords, "tulip-42"]],
+        *[(f"Use {key}.", key) for key in keys],
+    ]
+    harmless = [f"Fixed in {hashlib.sha1(b'commit').hexdigest()}.", "timeout = 3600000", "AKIA" + "X" * 17]
+    texts = [text for text, _ in secrets] + harmless
+    expected = {(at, "secret", value) for at, (_, value) in enumerate(secrets)}
+    assert learnt(spark, texts, bootstrap=Bootstrap(max_passes=1)) == expected - {(72, "secret", "tulip-42")}
+    assert learnt(spark, texts) == expected
+
+
 def test_odd_rows(spark):
     runs = " , ".join(["1 " * 100_000, "a" * 300_000 + "@", "7" * 300_000, "a@b" + ".c" * 100_000])
     rows = [(None, "a@b.c"), (1, None), (2, ""), (3, "1.2.3.4"), (3, "1.2.3.4"), (4, runs), (5, "é a@b.c " * 30_000)]
