@@ -1,8 +1,9 @@
 """Exact top-k search by inner product, accumulated term at a time.
 
-The corpus is cut into segments and the queries into blocks, both by a hash of the id, so a task holds one bounded
-tile whatever the vectors are, and nothing is broadcast. A tile inverts its segment; each query then scatters the
-postings of its terms into a dense array of scores and selects the best by partitioning it. Spark merges the tiles.
+Each side is reduced to one vector per id. The corpus is then cut into segments and the queries into blocks, both by a
+hash of the id, so a task holds one tile of bounded rows and entries, and nothing is broadcast. A tile inverts its
+segment; each query then scatters the postings of its terms into a dense array of scores and selects the best by
+partitioning it. Spark merges the tiles. Every block meets every segment, so larger tiles mean a smaller shuffle.
 """
 
 import math
@@ -12,8 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from consensa.llm.frames import checkpointed, shuffle_partitions
 from consensa.llm.ragged import owners, sparse_from_arrow
 
+# Segments shrink to keep all tasks busy, but below this size the calls would cost more than the postings they scatter.
+_LEAST_SEGMENT_ROWS = 4096
+
 
 def quantised(vectors: DataFrame, scale: int = 256) -> DataFrame:
     """Dense ``embedding`` vectors in sparse form: component ``x`` at place ``i`` is term ``i`` of floor(scale * x).
@@ -27,16 +32,20 @@ def quantised(vectors: DataFrame, scale: int = 256) -> DataFrame:
     return sparse.select("vec_id", F.col("entries.term").alias("terms"), F.col("entries.weight").alias("weights"))
 
 
-def top_k(queries: DataFrame, corpus: DataFrame, k: int, tile_rows: int = 4096) -> DataFrame:
+def top_k(
+    queries: DataFrame, corpus: DataFrame, k: int, tile_rows: int = 1 << 16, tile_entries: int = 1 << 21
+) -> DataFrame:
     """Each query's ``k`` rows of highest inner product: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both inputs have ``vec_id`` and equally long arrays of integer ``terms`` and ``weights``; scores must fit 64 bits.
     Every row but those with the query's own id is a candidate, also at a score of 0 or less, and ties go to the
     smaller id. Rows with a null id, array or entry take no part, and an empty vector scores 0. A repeated row counts
-    once; of different vectors under one id, one is chosen, the same each time. Empty inputs give no rows.
+    once; of different vectors under one id, the smallest is taken. Empty inputs give no rows.
+
+    Either side of a tile has about ``tile_rows`` vectors and ``tile_entries`` terms at most; the result is the same.
     """
     queries, corpus = _usable(queries), _usable(corpus)
-    n_blocks, n_segments = (max(math.ceil(side.count() / tile_rows), 1) for side in (queries, corpus))
+    n_blocks, n_segments = tiling(queries, corpus, tile_rows, tile_entries)
     asked = queries.select("*", _own_part(n_blocks).alias("block"), _every_part(n_segments).alias("segment"))
     offered = corpus.select("*", _every_part(n_blocks).alias("block"), _own_part(n_segments).alias("segment"))
     tiles = asked.groupBy("block", "segment").cogroup(offered.groupBy("block", "segment"))
@@ -47,10 +56,24 @@ def top_k(queries: DataFrame, corpus: DataFrame, k: int, tile_rows: int = 4096)
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def tiling(queries: DataFrame, corpus: DataFrame, tile_rows: int, tile_entries: int) -> tuple[int, int]:
+    """The numbers of query blocks and corpus segments: as few as the bounds allow, but a tile for every task."""
+
+    def n_parts(vectors: DataFrame, wanted: float) -> int:
+        n_rows, n_entries = vectors.agg(F.count("*"), F.coalesce(F.sum(F.size("terms")), F.lit(0))).first()
+        needed = max(n_rows / tile_rows, n_entries / tile_entries, 1)
+        return math.ceil(max(needed, min(wanted, n_rows / _LEAST_SEGMENT_ROWS)))
+
+    n_blocks = n_parts(queries, wanted=1)
+    return n_blocks, n_parts(corpus, wanted=2 * shuffle_partitions(corpus) / n_blocks)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     types = {"vec_id": "long", "terms": "array<long>", "weights": "array<long>"}
     typed = vectors.select(*[F.col(name).cast(sql_type).alias(name) for name, sql_type in types.items()])
-    return typed.dropna().where(~F.exists(F.concat("terms", "weights"), F.isnull))
+    whole = typed.dropna().where(~F.exists(F.concat("terms", "weights"), F.isnull))
+    smallest = whole.groupBy("vec_id").agg(F.min(F.struct("terms", "weights")).alias("vector"))
+    return checkpointed(smallest.select("vec_id", "vector.*"), "vectors")
 
 
 def _own_part(n_parts: int) -> Column:
@@ -62,7 +85,7 @@ def _every_part(n_parts: int) -> Column:
 
 
 def _search_tile(block: pa.Table, segment: pa.Table, k: int) -> pa.Table:
-    block, segment = _one_per_id(block), _one_per_id(segment)
+    segment = segment.sort_by("vec_id")
     ids, postings, queries = segment["vec_id"].to_numpy(), _inverted(segment), sparse_from_arrow(block)
     hits = [np.empty((3, 0), np.int64)]
     for query_id, start, end in zip(block["vec_id"].to_pylist(), queries.bounds, queries.bounds[1:]):
@@ -77,16 +100,6 @@ def _search_tile(block: pa.Table, segment: pa.Table, k: int) -> pa.Table:
     return pa.table(list(np.hstack(hits)), ["query_id", "vec_id", "score"])
 
 
-def _one_per_id(vectors: pa.Table) -> pa.Table:
-    """The rows in order of id, keeping the smallest vector of an id that repeats."""
-    vectors = vectors.sort_by("vec_id")
-    _, firsts, counts = np.unique(vectors["vec_id"].to_numpy(), return_index=True, return_counts=True)
-    for at in np.flatnonzero(counts > 1):
-        rivals = [(row["terms"], row["weights"]) for row in vectors.slice(firsts[at], counts[at]).to_pylist()]
-        firsts[at] += rivals.index(min(rivals))
-    return vectors.take(firsts)
-
-
 def _inverted(segment: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     """For each term, the rows that hold it and their weights."""
     vectors = sparse_from_arrow(segment)

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from consensa.llm import jobs, sql
-from consensa.llm.search import top_k
+from consensa.llm.search import tiling, top_k
 from consensa.sources.tables import literal_table
 from tests.comparison import assert_matches_sql
 from tests.llm.corpus import rows_of, with_clashing_columns, write_folder
@@ -34,6 +34,12 @@ def test_odd_rows(spark):
     assert rows_of(top_k(corpus, corpus.limit(0), 5)) == rows_of(top_k(corpus.limit(0), corpus, 5)) == []
 
 
+def test_tiles_are_bounded_by_rows_and_by_entries(spark):
+    narrow, wide = (spark.range(100).selectExpr(f"sequence(1, {n_terms}) AS terms") for n_terms in (2, 300))
+    assert tiling(narrow, wide, tile_rows=50, tile_entries=1000) == (2, 30)
+    assert tiling(narrow.limit(0), wide, tile_rows=1000, tile_entries=100_000) == (1, 1)
+
+
 def test_scores_beyond_the_precision_of_a_double_stay_exact(spark):
     corpus = literal_table(spark, [(0, [0, 1], [2**30, 1]), (1, [0], [2**30]), (2, [0, 1], [2**30, 1])], SPARSE)
     assert sorted(rows_of(top_k(corpus.where("vec_id = 0"), corpus, 2))) == [(0, 1, 2, 2**60 + 1), (0, 2, 1, 2**60)]
