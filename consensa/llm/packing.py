@@ -1,8 +1,9 @@
 """Packing documents into training sequences by best fit, keeping copies and documents of one source apart.
 
-Pieces are dealt into pools of bounded size by a hash of their id, so a dominant source or cluster is spread over all
-pools. A pool is packed longest piece first. Its open bins are ordered by the room they have left and carry bitmaps of
-their sources and clusters; the search starts at the first bin with enough room and goes on until one has no conflict.
+Pieces are dealt into pools of bounded size by a hash, so a dominant source or cluster is spread over all pools. Rows
+that no hash can tell apart are counted first and dealt in numbered bundles. A pool is packed longest piece first. Its
+open bins are ordered by the room they have left and carry bitmaps of their sources and clusters; the search starts at
+the first bin with enough room and goes on until one has no conflict.
 """
 
 import math
@@ -20,6 +21,7 @@ from consensa.llm.frames import Shared, checkpointed
 from consensa.llm.words import SPACED, describe_texts, split_words
 
 _PIECE = "doc_id long, source string, cluster long, piece long, start long, n_tokens long"
+_BUNDLES_PER_POOL = 8
 
 
 def word_tokens(text: Column | str = "text") -> Column:
@@ -72,10 +74,11 @@ def pack(
     )
     starts = F.posexplode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(capacity))).alias("piece", "start")
     n_tokens = F.least(F.col("length") - F.col("start"), F.lit(capacity))
-    cut = measured.select("*", starts).withColumns({"piece": F.col("piece").cast("long"), "n_tokens": n_tokens})
-    pieces = checkpointed(cut.drop("length"), "pieces")
-    n_pools = max(math.ceil(pieces.count() / pool_pieces), 1)
-    pools = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "cluster", "piece"), F.lit(n_pools))).groupBy("pool")
+    bundles = _bundled(measured, max(pool_pieces // _BUNDLES_PER_POOL, 1))
+    cut = bundles.select("*", starts).withColumns({"piece": F.col("piece").cast("long"), "n_tokens": n_tokens})
+    pieces = checkpointed(cut.withColumn("lot", F.xxhash64(*cut.columns)).drop("length", "first_copy"), "pieces")
+    n_pools = math.ceil((pieces.agg(F.sum("n_copies")).first()[0] or 1) / pool_pieces)
+    pools = pieces.withColumn("pool", F.pmod("lot", F.lit(n_pools))).drop("lot").groupBy("pool")
     return pools.applyInArrow(lambda pool: _pack_pool(pool, capacity), f"{_PIECE}, bin_id long, bin_offset long")
 
 
@@ -99,7 +102,15 @@ def best_fit(sizes: Sequence[int], sources: Sequence, clusters: Sequence, capaci
     return places
 
 
-def _pack_pool(pool: pa.Table, capacity: int) -> pa.Table:
+def _bundled(rows: DataFrame, most: int) -> DataFrame:
+    """Equal rows as bundles of ``n_copies``, up to ``most``, which the number of their ``first_copy`` tells apart."""
+    counted = rows.groupBy(*rows.columns).count()
+    bundles = counted.withColumn("first_copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(most))))
+    return bundles.withColumn("n_copies", F.least(F.col("count") - F.col("first_copy"), F.lit(most))).drop("count")
+
+
+def _pack_pool(bundles: pa.Table, capacity: int) -> pa.Table:
+    pool = bundles.drop_columns("n_copies").take(np.repeat(np.arange(len(bundles)), bundles["n_copies"].to_numpy()))
     ties = [(column, "ascending") for column in ("doc_id", "piece", "cluster", "source")]
     pool = pool.sort_by([("n_tokens", "descending"), *ties])
     places = best_fit(*(pool[column].to_pylist() for column in ("n_tokens", "source", "cluster")), capacity)

@@ -64,6 +64,14 @@ def test_a_dominant_cluster_is_spread_and_order_does_not_matter(spark):
     assert sorted(rows_of(packed)) == sorted(rows_of(pack(table.orderBy(F.desc("doc_id")), 10, **options)))
 
 
+def test_rows_that_are_all_alike_do_not_share_one_pool(spark):
+    rows = [(n, prose(n, 3), f"site {n}") if n % 3 else (None, "same old text", "mirror") for n in range(3000)]
+    packed = pack(documents(spark, rows, "source string"), 16, pool_pieces=100)
+    assert_sound_bins(packed, 16)
+    pools = Counter(bin_id >> 32 for (bin_id,) in rows_of(packed, "bin_id"))
+    assert pools.total() == 3000 and max(pools.values()) < 200
+
+
 def test_lengths_from_a_tokenizer_file_cover_the_whole_text(spark, tmp_path):
     letters = Tokenizer(models.BPE({"a": 0, "b": 1, "ab": 2}, [("a", "b")]))
     letters.enable_truncation(4)
