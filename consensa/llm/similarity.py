@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from consensa.llm.frames import checkpointed, document_key
@@ -83,13 +83,13 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
 
 def without_near_copies(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The first row of each of the ``similarity_classes``, with all its columns; once, even if it is repeated."""
-    firsts = similarity_classes(documents, similarity).where("is_first").select("key")
+    firsts = checkpointed(similarity_classes(documents, similarity).where("is_first").groupBy("key").count(), "firsts")
     keyed = documents.select(document_key(documents).alias("key"), F.struct("*").alias("row"))
+    single = keyed.join(firsts.where(F.col("count") == 1), "key", "left_semi")
+    # Only the texts of repeated rows are grouped. Their keys are written apart, so that Spark sees how few they are.
+    repeats = keyed.join(checkpointed(firsts.where(F.col("count") > 1), "repeats"), "key", "left_semi")
     rest = F.to_json(F.col("row").withField("text", F.lit("")))
-    numbered = keyed.join(firsts, "key", "left_semi").select(
-        "row", F.row_number().over(Window.partitionBy("key").orderBy(rest)).alias("turn")
-    )
-    return numbered.where(F.col("turn") == 1).select("row.*")
+    return single.union(repeats.groupBy("key").agg(F.min_by("row", rest))).select("row.*")
 
 
 def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
@@ -210,7 +210,7 @@ def _merged(sets: DataFrame, verified: DataFrame) -> DataFrame:
     n_links = links.count()
     if not n_links:
         return sets
-    shortened = links.coalesce(math.ceil(n_links / _LINKS_PER_TASK)).mapInArrow(_as_stars, links.schema)
+    shortened = links.repartition(math.ceil(n_links / _LINKS_PER_TASK)).mapInArrow(_as_stars, links.schema)
     roots = connected_components(shortened).withColumnRenamed("node", "component")
     rooted = spread_join(sets, roots, "component")
     return rooted.withColumn("component", F.coalesce("parent", "component")).drop("parent")
