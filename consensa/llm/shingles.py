@@ -5,6 +5,11 @@ bounded size, and counts travel as packed arrays: each block sends its tally for
 up and answers with those that occur more than once, and the block orders its sets by the answers. Nothing is broadcast,
 and a shingle that every document holds is one entry per block.
 
+There are as many ranges as blocks, so in a very large corpus a block has next to nothing to tell each range. Then the
+blocks stand in a square, and the tallies of one of its rows go to relays that each serve a stretch of the ranges. A
+relay adds up, asks the ranges as one sender and passes the answers back. Everybody talks only to a square root of the
+others, which keeps the arrays long and a common shingle's entries few. The counts are the same either way.
+
 Counts are kept by range and the low 32 bits of the hash. Shingles that agree in those share a count, which can only
 make them look more common: the order stays the same for all documents, and a count of one still proves uniqueness.
 """
@@ -26,16 +31,20 @@ from consensa.llm.words import SPACED, Words, gram_hashes, split_words, utf8, wo
 _LEAST_TASK_BYTES = 32 << 10
 _PACKED = np.dtype("<u4")
 _MAX_COUNT = 0xFFFFFFFF
-_COUNTS = "asker int, range int, lows binary, counts binary"
+_COUNTS = "sender int, receiver int, ranges binary, lows binary, counts binary"
 _PROFILE = "doc_id long, text_hash long, size long, digest string, shared array<long>, typicality double"
 
 
-def ordered_sets(documents: DataFrame, width: int, percent: int, block_bytes: int = 4 << 20) -> DataFrame:
+def ordered_sets(
+    documents: DataFrame, width: int, percent: int, block_bytes: int = 4 << 20, direct_blocks: int = 1 << 15
+) -> DataFrame:
     """Per row: its ``key`` and the ``size`` of its set of shingles of ``width`` words.
 
     A set can reach a similarity of ``percent`` only if other rows hold that share of it. Such a set also has a
     ``digest``, the 64-bit hashes of those ``shared`` shingles, rarest first, and a ``typicality`` that is highest for
     the centre of a family of near copies. For the other sets the digest is null.
+
+    With more than ``direct_blocks`` blocks of ``block_bytes``, counts go through relays, which changes only the plan.
     """
     texts = documents.select(document_key(documents).alias("key"), utf8("text").alias("text"))
     n_bytes = texts.agg(F.sum(F.length("text") + 32)).first()[0] or 0
@@ -43,13 +52,18 @@ def ordered_sets(documents: DataFrame, width: int, percent: int, block_bytes: in
     n_tasks = min(shuffle_partitions(documents), n_bytes // _LEAST_TASK_BYTES + 1)
     n_blocks = n_tasks * max(math.ceil(n_bytes / block_bytes / n_tasks), 1)
 
-    def dealt(rows: DataFrame, number: str) -> GroupedData:
+    def dealt(rows: DataFrame, number: str = "receiver") -> GroupedData:
         return rows.repartitionById(n_tasks, number).groupBy(number)
 
+    side = math.isqrt(n_blocks - 1) + 1 if n_blocks > direct_blocks else None
     blocks = dealt(texts.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(n_blocks)).cast("int")), "block")
-    tallies = blocks.applyInArrow(lambda block: _tally(block, width, n_blocks), _COUNTS)
-    answers = dealt(tallies, "range").applyInArrow(_answer, _COUNTS)
-    profiles = blocks.cogroup(dealt(answers, "asker")).applyInArrow(
+    tallies = dealt(blocks.applyInArrow(lambda block: _tally(block, width, n_blocks, side), _COUNTS))
+    if side:
+        totals = dealt(tallies.applyInArrow(_pass_on, _COUNTS)).applyInArrow(_answer, _COUNTS)
+        answers = tallies.cogroup(dealt(totals)).applyInArrow(_pass_back, _COUNTS)
+    else:
+        answers = tallies.applyInArrow(_answer, _COUNTS)
+    profiles = blocks.cogroup(dealt(answers)).applyInArrow(
         lambda block, counts: _profile(block, counts, width, percent, n_blocks), _PROFILE
     )
     return profiles.select(F.struct("doc_id", "text_hash").alias("key"), "size", "digest", "shared", "typicality")
@@ -77,25 +91,49 @@ def _cells(hashes: np.ndarray, n_ranges: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(n_ranges) & ~low | hashes & low).view(np.int64)
 
 
-def _tally(block: pa.Table, width: int, n_ranges: int) -> pa.Table:
+def _tally(block: pa.Table, width: int, n_ranges: int, side: int | None) -> pa.Table:
+    """A block's counts, addressed to their ranges or, given the ``side`` of the square, to the relays of its row."""
     hashes = shingle_sets(block["text"].to_pylist(), width).hashes
     cells, counts = np.unique(_cells(hashes, n_ranges), return_counts=True)
-    return _packed(cells >> 32, "range", cells & 0xFFFFFFFF, counts, asker=block["block"][0])
+    number, ranges = block["block"][0], cells >> 32
+    return _packed(number, number.as_py() // side * side + ranges // side if side else ranges, cells, counts)
+
+
+def _pass_on(tallies: pa.Table) -> pa.Table:
+    """A relay's sums, addressed to their ranges."""
+    _, cells, counts = _unpacked(tallies)
+    cells, places = np.unique(cells, return_inverse=True)
+    return _packed(tallies["receiver"][0], cells >> 32, cells, np.bincount(places, counts))
 
 
 def _answer(tallies: pa.Table) -> pa.Table:
-    askers, lows, counts = _unpacked(tallies, "asker")
-    places = np.unique(lows, return_inverse=True)[1]
-    totals = np.minimum(np.bincount(places, counts), _MAX_COUNT)[places]
+    """A range's totals above one, addressed to those who counted towards them."""
+    senders, cells, counts = _unpacked(tallies)
+    places = np.unique(cells.astype(_PACKED), return_inverse=True)[1]
+    return _repeats(tallies["receiver"][0], senders, cells, np.bincount(places, counts)[places])
+
+
+def _pass_back(tallies: pa.Table, answers: pa.Table) -> pa.Table:
+    """The answers that a relay got, addressed to the blocks that they concern."""
+    senders, cells, _ = _unpacked(tallies)
+    return _repeats(tallies["receiver"][0], senders, cells, _totals(cells, answers))
+
+
+def _repeats(sender: pa.Scalar, receivers: np.ndarray, cells: np.ndarray, totals: np.ndarray) -> pa.Table:
     repeats = totals > 1
-    return _packed(askers[repeats], "asker", lows[repeats], totals[repeats], range=tallies["range"][0])
+    return _packed(sender, receivers[repeats], cells[repeats], totals[repeats])
+
+
+def _totals(cells: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """Each cell's count in the corpus. One that the answers do not name occurs once."""
+    _, repeated, totals = _unpacked(answers)
+    places = pc.index_in(cells, value_set=pa.array(repeated))
+    return np.append(totals, 1)[places.fill_null(-1).to_numpy()]
 
 
 def _profile(block: pa.Table, answers: pa.Table, width: int, percent: int, n_ranges: int) -> pa.Table:
     hashes, bounds = shingle_sets(block["text"].to_pylist(), width)
-    ranges, lows, totals = _unpacked(answers, "range")
-    places = pc.index_in(_cells(hashes, n_ranges), value_set=pa.array(ranges << 32 | lows))
-    counts = np.append(totals, 1)[places.fill_null(-1).to_numpy()]
+    counts = _totals(_cells(hashes, n_ranges), answers)
     sizes = np.diff(bounds)
     n_shared = np.diff(bounds_of(counts > 1)[bounds])
     may_link = (sizes > 0) & (100 * n_shared >= percent * sizes)
@@ -111,18 +149,35 @@ def _profile(block: pa.Table, answers: pa.Table, width: int, percent: int, n_ran
     return pa.table(columns, ["doc_id", "text_hash", "size", "digest", "shared", "typicality"])
 
 
-def _packed(addresses: np.ndarray, column: str, lows: np.ndarray, counts: np.ndarray, **sender: pa.Scalar) -> pa.Table:
-    """One row for each of ``addresses``, whose repeats are adjacent, with all its entries in two binary values."""
-    starts = np.flatnonzero(np.diff(addresses, prepend=-1))
-    columns = {name: pa.repeat(value, len(starts)) for name, value in sender.items()}
-    for name, values in (("lows", lows.astype(_PACKED)), ("counts", counts.astype(_PACKED))):
-        parts = [values[start:end].tobytes() for start, end in pairwise([*starts.tolist(), len(values)])]
-        columns[name] = pa.array(parts, pa.binary())
-    return pa.table({column: addresses[starts].astype(np.int32), **columns})
+def _packed(sender: pa.Scalar, receivers: np.ndarray, cells: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """One row of binary values for each of ``receivers``, whose entries are adjacent and in order of cell.
+
+    A row lists the range of every entry, or a single one if all its entries share it.
+    """
+    starts = np.flatnonzero(np.diff(receivers, prepend=-1))
+    ends = np.append(starts, len(cells))[1:]
+
+    def cut(values: np.ndarray, stops: np.ndarray) -> pa.Array:
+        values = values.astype(_PACKED)
+        spans = zip(starts.tolist(), stops.tolist(), strict=True)
+        return pa.array([values[start:stop].tobytes() for start, stop in spans], pa.binary())
+
+    ranges = cells >> 32
+    return pa.table(
+        {
+            "sender": pa.repeat(sender, len(starts)),
+            "receiver": receivers[starts].astype(np.int32),
+            "ranges": cut(ranges, np.where(ranges[starts] == ranges[ends - 1], starts + 1, ends)),
+            "lows": cut(cells, ends),
+            "counts": cut(np.minimum(counts, _MAX_COUNT), ends),
+        }
+    )
 
 
-def _unpacked(table: pa.Table, address: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every entry of a table: the ``address`` of its row, its low bits and its count."""
-    lows, counts = (np.frombuffer(b"".join(table[name].to_pylist()), _PACKED) for name in ("lows", "counts"))
-    n_entries = pc.binary_length(table["lows"]).to_numpy() // _PACKED.itemsize
-    return np.repeat(table[address].to_numpy().astype(np.int64), n_entries), lows, counts
+def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every entry of a table: its sender, its cell and its count."""
+    columns = [table[name] for name in ("ranges", "lows", "counts")]
+    ranges, lows, counts = (np.frombuffer(b"".join(column.to_pylist()), _PACKED) for column in columns)
+    n_listed, n_entries = (pc.binary_length(column).to_numpy() // _PACKED.itemsize for column in columns[:2])
+    ranges = np.repeat(ranges.astype(np.int64), np.repeat(n_entries // n_listed, n_listed))
+    return np.repeat(table["sender"].to_numpy(), n_entries), ranges << 32 | lows, counts

@@ -3,10 +3,11 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from consensa.llm import jobs, similarity, sql
-from consensa.llm.shingles import ordered_sets
+from consensa.llm.shingles import _tally, ordered_sets
 from consensa.llm.similarity import Similarity, similar_pairs, similarity_classes, without_near_copies
 from tests.comparison import assert_matches_sql
 from tests.llm.corpus import documents, prose, rows_of, with_clashing_columns
@@ -122,3 +123,28 @@ def test_ordering_the_sets_shuffles_the_texts_once(spark, sample_folder):
     assert len(ordered.collect()) == 1000
     plan = ordered._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
     assert (plan.count("FileScan"), plan.count("- Exchange"), plan.count("Broadcast")) == (1, 3, 0)
+
+
+@pytest.mark.parametrize("block_bytes", [1_000, 20_000])
+def test_relays_order_the_sets_alike_and_tally_once(spark, block_bytes):
+    texts = [*families(300), *[prose(f"lone {n}", 60) for n in range(30)], *["one hot text"] * 150, None, ""]
+    table = documents(spark, enumerate(texts))
+    direct, relayed = (ordered_sets(table, 5, 80, block_bytes, direct_blocks) for direct_blocks in (10_000, 1))
+    by_id = [{row.key.doc_id: row for row in frame.collect()} for frame in (direct, relayed)]
+    assert by_id[0] == by_id[1] and len(by_id[0]) == len(texts)
+    plan = relayed._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert (plan.count("_pass_on"), plan.count("ReusedExchange")) == (1, 2)
+
+
+def test_relays_without_any_shingle(spark):
+    table = documents(spark, [(1, None), (2, " ")])
+    assert rows_of(ordered_sets(table, 5, 80, direct_blocks=0), "size", "digest") == [(0, None)] * 2
+    assert rows_of(ordered_sets(table.limit(0), 5, 80, direct_blocks=0)) == []
+
+
+def test_a_block_among_millions_still_sends_long_arrays():
+    side = 5_000
+    text = " ".join(map(str, range(600_000))).encode()
+    block = pa.table({"block": pa.array([side * side - 1], pa.int32()), "text": [text]})
+    receivers = _tally(block, 5, side * side, side)["receiver"].to_pylist()
+    assert receivers == list(range(side * (side - 1), side * side))
