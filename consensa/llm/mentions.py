@@ -31,7 +31,7 @@ _CONTEXT_CHARS = 64
 
 
 def mentions(text: Column) -> Column:
-    """The rules' matches, and the candidates that overlap none of them, by ``start`` and then by kind.
+    """The rules' matches, and the candidates that those do not account for, by ``start`` and then by kind.
 
     Each has its ``start`` and exclusive ``end`` in code points, its ``kind`` (null for a candidate), its ``value``, and
     some text ``before`` and ``after`` it. A null text has none.
@@ -49,7 +49,7 @@ def is_credential(value: Column, before: Column) -> Column:
     Bare hex is as often a checksum or a commit, so that is left for its contexts to decide.
     """
     is_assigned_hex = value.rlike(r"^\p{XDigit}{32,}+\z") & before.rlike(r"""=[\x20\t]*+["']\z""")
-    return value.rlike(rf"^{_ACCESS_KEY}\z") | is_assigned_hex
+    return _is_access_key(value) | is_assigned_hex
 
 
 def _matches(text: Column, order: int, kind: str | None, pattern: str, is_valid) -> Column:
@@ -111,11 +111,16 @@ def _shape(value: Column) -> Column:
 
 
 def _without_covered(found: Column) -> Column:
-    """Candidates do not overlap each other, so whatever reaches into one or starts inside it is a rule's match."""
+    """Candidates do not overlap each other, so whatever reaches into one or starts inside it is a rule's match.
+
+    That ends a candidate, unless it looks like a key and sticks out: a key's digits may pass for a card by chance.
+    """
 
     def stays(mention: Column, at: Column, reached: Column) -> Column:
         next_start = F.coalesce(F.get(found, at + 1)["start"], mention["end"])
-        return mention["kind"].isNotNull() | ((reached[at] <= mention["start"]) & (next_start >= mention["end"]))
+        is_apart = (reached[at] <= mention["start"]) & (next_start >= mention["end"])
+        is_like_key = _shape(mention["value"]).isNotNull() | _is_access_key(mention["value"])
+        return mention["kind"].isNotNull() | is_apart | ((reached[at] < mention["end"]) & is_like_key)
 
     furthest = running(found["end"], F.greatest)
     return bound(furthest, lambda reached: F.filter(found, lambda mention, at: stays(mention, at, reached)))
@@ -125,6 +130,10 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
+def _is_access_key(value: Column) -> Column:
+    return value.rlike(rf"^{_ACCESS_KEY}\z")
+
+
 def _is_address(value: Column) -> Column:
     return F.forall(F.split(value, r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
 

@@ -39,9 +39,9 @@ def find_personal_data(
 
     A span has a ``start`` and an exclusive ``end`` in code points, a ``kind``, a ``confidence`` and ``by_rule``. Rules
     find e-mail and IP addresses, and card and phone numbers; those of different kinds may overlap. Every other span is
-    a value known from anywhere in the corpus, and overlaps no other span. At a confidence of 1 it is a ``secret`` by
-    its form or one of the further ``seeds`` (``value`` and ``kind``, which may be a new one); below 1, a pattern
-    discovered it. A tie between kinds goes to the last by name.
+    a value known from anywhere in the corpus, and overlaps a rule's only where that matched a part of a key. At a
+    confidence of 1 it is a ``secret`` by its form or one of the further ``seeds`` (``value`` and ``kind``, which may be
+    a new one); below 1, a pattern discovered it. A tie between kinds goes to the last by name.
 
     Null and empty texts have no spans. Rows with null or repeated ids are searched like any other, and copies of a
     text add no support to a pattern. No rows give no rows.

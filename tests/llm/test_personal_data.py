@@ -106,6 +106,21 @@ def test_credentials_seed_the_search_for_those_of_other_labels_and_forms(spark):
     assert learnt(spark, texts) == expected
 
 
+def test_a_key_whose_digits_pass_for_a_card_is_masked_whole(spark):
+    # Made-up keys around a well-known test card number.
+    card = "4111111111111111"
+    masked = {
+        f'token = "abcdefab{card}cdefabcd"': ('token = "[secret]"', ["secret", "card"]),
+        f"Use AKIA{card}.": ("Use [secret].", ["secret", "card"]),
+        f"Fixed in abcd{card}ef.": ("Fixed in abcd[card]ef.", ["card"]),
+        f"AKIA{'X' * 16}%me@example.org": ("[email]", ["email"]),
+    }
+    table = documents(spark, enumerate(masked))
+    found = table.join(find_personal_data(table), "doc_id").orderBy("doc_id")
+    rows = found.select(redacted(F.col("text"), F.col("spans")), "spans.kind").collect()
+    assert list(map(tuple, rows)) == list(masked.values())
+
+
 def test_odd_rows(spark):
     runs = " , ".join(["1 " * 100_000, "a" * 300_000 + "@", "7" * 300_000, "a@b" + ".c" * 100_000])
     rows = [(None, "a@b.c"), (1, None), (2, ""), (3, "1.2.3.4"), (3, "1.2.3.4"), (4, runs), (5, "é a@b.c " * 30_000)]
