@@ -52,7 +52,8 @@ def participant_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def all_feeds_load(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all five feeds in one commit, and account for each source: offered, set aside, added and now stored."""
     inputs = Inputs(spark, folder)
-    return accounts.by_source(loads.load_records(lasting(inputs.copy_store("apc", "op", "ae")), inputs.records()))
+    store = lasting(inputs.copy_store("apc", "op", "ae", "registration"))
+    return accounts.by_source(loads.load_records(store, inputs.records()))
 
 
 def apc_delivery_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +101,7 @@ def participant_withdrawal(spark: SparkSession, folder: str) -> DataFrame:
 def store_migration(spark: SparkSession, folder: str) -> DataFrame:
     """Move the store into a new one with other concept keys; count what moved and what broke a key, per concept."""
     inputs = Inputs(spark, folder)
-    concepts, buckets = inputs.whole_vocabulary(), inputs.partitions_for("participant", REPORTS.name)
+    concepts, buckets = inputs.whole_vocabulary(), inputs.buckets_for("participant", REPORTS.name)
     store = lasting(migration.migrate(concepts, inputs.read, scratch_name(), new_folder(spark, "store"), buckets))
     return migration.migration_account(store.snapshot(), concepts)
 
@@ -108,7 +109,7 @@ def store_migration(spark: SparkSession, folder: str) -> DataFrame:
 def create_load_resolve(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """A store's whole life through the command line: create it, load the admissions, save the codes and drop it."""
     name, output = scratch_name(), output or new_folder(spark, "resolved")
-    layout = ["--root", new_folder(spark, "store"), "--buckets", str(Inputs(spark, folder).partitions_for("apc"))]
+    layout = ["--root", new_folder(spark, "store"), "--buckets", str(Inputs(spark, folder).buckets_for("apc"))]
     cli.run(spark, ["create", name, "--vocabulary-from", folder, *layout])
     try:
         cli.run(spark, ["load", name, folder, "--quarantine"])

@@ -7,6 +7,8 @@ from consensa.codes import SOURCE_SYSTEM
 from consensa.operators.feeds import STORE_SOURCES, stack
 from consensa.operators.screening import screen_participants, sound
 from consensa.operators.vocabulary import Vocabulary
+from consensa.scratch import materialise
+from consensa.session import small_tasks
 from consensa.sources.tables import literal_table
 from consensa.store.database import Snapshot
 from consensa.store.loads import Loaded
@@ -66,7 +68,9 @@ def by_source(loaded: Loaded) -> DataFrame:
             F.count_distinct("participant_id").alias("n_participants"),
         )
     )
-    return offered.join(stored, "source_cid", "left").drop("source_cid").fillna(0)
+    # A participant's reports lie in all buckets, so a task that counts participants holds most of the rows it reads.
+    with small_tasks(stored.sparkSession):
+        return materialise(offered.join(stored, "source_cid", "left").drop("source_cid").fillna(0), "by-source")
 
 
 def totals(after: Snapshot) -> DataFrame:

@@ -10,8 +10,8 @@ participants it names, so a small load stays cheap in a large store.
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -28,6 +28,7 @@ from consensa.operators.joins import prefilter, spread_join
 from consensa.operators.screening import Enrolment, sound
 from consensa.operators.vocabulary import Vocabulary, concept_key, concepts_from
 from consensa.scratch import materialised
+from consensa.session import small_tasks
 from consensa.sources.json_lines import BROKEN_LINE
 from consensa.store.database import Load, Prefilter, Progress, Snapshot
 from consensa.store.store import Store
@@ -210,16 +211,21 @@ def load_ancestry(store: Store, samples: DataFrame, *, strict: bool = False) ->
             return commit(store, "sample_stats", tally, stage, strict)
 
 
+@contextmanager
 def tallied(
     screened: DataFrame, raw_columns: Sequence[str], owner: str = "participant_id", keep: Sequence[str] = ()
-) -> AbstractContextManager[DataFrame]:
-    """The input reduced, with ``n_copies``: bad rows as JSON beside their ``owner``, and sound ones cut to ``keep``."""
+) -> Iterator[DataFrame]:
+    """The input reduced, with ``n_copies``: bad rows as JSON beside their ``owner``, and sound ones cut to ``keep``.
+
+    Most reports differ, so a task holds nearly every row that it reads. The tally and the block run in ``small_tasks``.
+    """
     is_bad = F.col("fault").isNotNull()
     record = F.when(is_bad, F.to_json(F.struct(*raw_columns), QUARANTINE_JSON)).alias("record")
     participant = F.when(is_bad | F.lit(owner in keep), F.col(owner)).alias("participant_id")
     kept = [F.when(~is_bad, F.col(column)).alias(column) for column in keep if column != owner]
     counted = screened.groupBy("feed", "fault", record, participant, *kept).agg(F.count("*").alias("n_copies"))
-    return materialised(counted, "tally")
+    with small_tasks(screened.sparkSession), materialised(counted, "tally") as tally:
+        yield tally
 
 
 def commit(
