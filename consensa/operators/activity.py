@@ -1,13 +1,15 @@
 """Hospital visits set against the codes resolved for their participants.
 
 Visits are counted per participant before they meet the resolved codes, so a placeholder id with a third of a feed
-reaches the join as a handful of rows.
+reaches the join as a handful of rows. Most counts stand for a visit or two, though, so the join gets more tasks as the
+feeds grow.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from consensa.functions.ethnicity import is_other, is_unknown, is_usable
+from consensa.operators.joins import tasks_for
 
 
 def activity_by_resolved_code(visits: DataFrame, resolved: DataFrame) -> DataFrame:
@@ -15,7 +17,7 @@ def activity_by_resolved_code(visits: DataFrame, resolved: DataFrame) -> DataFra
     cell = ["feed", "visit_year", "best_ethnicity_code"]
     dated = visits.withColumn("visit_year", F.year("source_date"))
     counted = dated.groupBy("participant_id", "feed", "visit_year", _usable_code()).count()
-    matched = counted.join(resolved, "participant_id", "left")
+    matched = _with_resolved(counted, resolved)
     is_resolved = is_usable(F.col("best_ethnicity_code"))
     per_participant = matched.groupBy("participant_id", *cell).agg(
         F.sum("count").alias("n_rows"),
@@ -37,7 +39,7 @@ def provider_quality(visits: DataFrame, resolved: DataFrame) -> DataFrame:
         F.count_if(is_unknown(F.col("ethnos"))).alias("n_unknown"),
         F.count_if(is_other(F.col("ethnos"))).alias("n_other"),
     )
-    matched = counted.join(resolved.where(is_usable(F.col("best_ethnicity_code"))), "participant_id", "left")
+    matched = _with_resolved(counted, resolved.where(is_usable(F.col("best_ethnicity_code"))))
     disagrees = F.col("usable_code") != F.col("best_ethnicity_code")
     return matched.groupBy("provider").agg(
         F.sum("count").alias("n_rows"),
@@ -48,6 +50,12 @@ def provider_quality(visits: DataFrame, resolved: DataFrame) -> DataFrame:
     )
 
 
+def _with_resolved(counted: DataFrame, resolved: DataFrame) -> DataFrame:
+    tasks = tasks_for(counted, resolved)
+    counted, resolved = (side.repartition(tasks, "participant_id") for side in (counted, resolved))
+    return counted.join(resolved, "participant_id", "left")
+
+
 def _usable_code() -> Column:
     return F.when(is_usable(F.col("ethnos")), F.col("ethnos")).alias("usable_code")
 
