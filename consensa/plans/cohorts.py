@@ -7,6 +7,7 @@ from consensa.operators.sampling import stratified_sample
 from consensa.plans.inputs import Inputs, dropping
 from consensa.release import extract_rows, publish_release
 from consensa.scratch import new_folder
+from consensa.session import small_tasks
 from consensa.sources.extracts import publish_extract, read_extract
 
 
@@ -37,7 +38,8 @@ def research_extract(spark: SparkSession, folder: str, output: str | None = None
 def research_release(spark: SparkSession, folder: str) -> DataFrame:
     """Rehearse the next release on a copy of the store, starting from today's extract; return the list of changes."""
     inputs, extract, changes = Inputs(spark, folder), new_folder(spark, "extract"), new_folder(spark, "changes")
-    with dropping(inputs.copy_store("apc", "op", "ae", "participant_record")) as store:
+    incoming = ("apc", "op", "ae", "registration", "participant_record")
+    with small_tasks(spark), dropping(inputs.copy_store(*incoming)) as store:
         publish_extract(extract_rows(store.snapshot(), inputs.taxonomy()), extract, split_by="programme")
         return publish_release(store, inputs.read, inputs.taxonomy(), extract, changes).changes
 
